@@ -1,0 +1,124 @@
+"""Balances and the set of unspent outputs, kept current from a stream of blocks.
+
+A batch writes only the keys that it changes. History is probed with the batch's keys, which are
+broadcast behind a size check, so it is scanned but neither shuffled nor rewritten.
+"""
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chainloom import schemas
+from chainloom.operators import flatten, spends
+from chainloom.operators.display import display
+from chainloom.operators.skew import broadcast_if_small
+from chainloom.operators.spends import OUTPOINT, Increment
+from chainloom.plans.workspace import new_store
+from chainloom.rules import Rules
+from chainloom.sources.dataset import Dataset
+from chainloom.store.scratch import Scratch, Staged
+from chainloom.store.tables import Table, Transaction
+from chainloom.streaming.job import BlockStreamJob
+from chainloom.streaming.landing import REPLAY_PARTS, replay_feed
+
+_OUTPOINTS = schemas.columns(tx_hash="binary", index="integer")
+_CREDITS = schemas.columns(_OUTPOINTS, address="string", value="long")
+_DEBITS = schemas.columns(in_hash="binary", in_index="integer", times="long", height="long")
+
+
+class BalanceKeeper(BlockStreamJob):
+    """Upserts into ``balances`` every address that a batch credits or debits.
+
+    An input debits each address of the output that it names, whichever of the two arrives first.
+    """
+
+    tables = BlockStreamJob.tables | {
+        "credits": Table(_CREDITS),
+        "debits": Table(_DEBITS),
+        "balances": Table(
+            schemas.columns(
+                address="string", received="long", spent="long", balance="long", last_height="long"
+            ),
+            key=("address",),
+        ),
+    }
+
+    def apply_blocks(self, transaction: Transaction, blocks: Staged, scratch: Scratch) -> None:
+        outputs = flatten.outputs(blocks.frame)
+        credits = outputs.select(*_CREDITS.names)
+        debits = (
+            flatten.inputs(blocks.frame, Rules.BULK)
+            .groupBy(*spends.NAMED_OUTPOINT)
+            .agg(F.expr("count(*) as times"), F.expr("max(height) as height"))
+        )
+        settled = spends.new_pairs(
+            Increment(transaction.read("credits"), credits, blocks.measures["credits"]),
+            Increment(transaction.read("debits"), debits, blocks.measures["inputs"]),
+            "times",
+            "height",
+        )
+        entries = outputs.selectExpr(
+            "address", "value as received", "0L as spent", "height as last_height"
+        ).union(settled.selectExpr("address", "0L", "value * times", "height"))
+        changes = scratch.stage(_add_up(entries))
+        addresses = broadcast_if_small(changes.frame.select("address"), changes.rows)
+        balances = _add_up(transaction.read("balances", among=addresses).unionByName(changes.frame))
+        transaction.append(credits=credits, debits=debits, balances=balances)
+
+
+def _add_up(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("address").agg(
+        F.expr("sum(received) as received"),
+        F.expr("sum(spent) as spent"),
+        F.expr("sum(received) - sum(spent) as balance"),
+        F.expr("max(last_height) as last_height"),
+    )
+
+
+class UnspentKeeper(BlockStreamJob):
+    """Inserts new outputs into ``unspent`` and deletes the spent ones.
+
+    ``named`` remembers every outpoint that an input has named, so an output that arrives after its
+    spender, or arrives again under a repeated txid, stays spent.
+    """
+
+    tables = BlockStreamJob.tables | {
+        "named": Table(_OUTPOINTS),
+        "unspent": Table(
+            schemas.columns(
+                _OUTPOINTS, height="long", tx_pos="integer", value="long", address="string"
+            ),
+            key=tuple(OUTPOINT),
+        ),
+    }
+
+    def apply_blocks(self, transaction: Transaction, blocks: Staged, scratch: Scratch) -> None:
+        made = flatten.whole_outputs(blocks.frame).withColumn("address", F.array_min("addresses"))
+        named = spends.named_outpoints(flatten.inputs(blocks.frame, Rules.FOLLOW)).where("index >= 0")
+        sought = broadcast_if_small(made.select(*OUTPOINT), blocks.measures["outputs"])
+        facts = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            [made, named, transaction.read("unspent", sought), transaction.read("named", sought)],
+        )
+        changes = facts.groupBy(*OUTPOINT).agg(
+            F.expr("min(struct(height, tx_pos, value, address)) as first"),
+            F.expr("any(height is null) as deleted"),
+        )
+        transaction.append(named=named, unspent=changes.select("*", "first.*"))
+
+
+def stream_account_balances(
+    spark: SparkSession, data_dir: str, parts: int = REPLAY_PARTS
+) -> DataFrame:
+    """Every address's balance after streaming the feed, with restarts."""
+    store = new_store(spark, "balances")
+    replay_feed(BalanceKeeper(store), Dataset(spark, data_dir)["feed"], parts)
+    return store.read("balances")
+
+
+def stream_utxo_set(spark: SparkSession, data_dir: str, parts: int = REPLAY_PARTS) -> DataFrame:
+    """The outputs that are unspent after streaming the feed, with restarts."""
+    store = new_store(spark, "unspent")
+    replay_feed(UnspentKeeper(store), Dataset(spark, data_dir)["feed"], parts)
+    return display(store.read("unspent").drop("tx_pos"))

@@ -69,7 +69,7 @@ def percentile_groups(balances: Staged) -> DataFrame:
     )
     # Summed over a piece's ranks i, (2i - n - 1) * balance; all pieces together give n * T * Gini.
     spread = f"cast(balance * (up_to - below) as decimal(38, 0)) * (below + up_to - {count}L)"
-    groups = pieces.groupBy("percentile").agg(
+    groups = pieces.where("up_to > below").groupBy("percentile").agg(
         F.expr("sum(up_to - below) as owners"),
         F.expr("min(balance) as min_balance"),
         F.expr("max(balance) as max_balance"),

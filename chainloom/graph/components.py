@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.operators.forest import find_roots
-from chainloom.operators.skew import attach
+from chainloom.operators.forest import compose, find_roots
 from chainloom.store.scratch import materialize, stage
 
 
@@ -20,7 +19,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
         between = edges.toDF("a", "b").where("a != b")
         ordered = stage(between.selectExpr("greatest(a, b) as high", "least(a, b) as low").distinct())
         if not ordered.rows:
-            break
+            return compose(phases or [ordered.frame.toDF("node", "root")])
         hooks = ordered.frame.groupBy(F.expr("high as node")).agg(F.expr("min(low) as parent"))
         roots = find_roots(materialize(hooks)).select("node", "root")
         phases.append(roots)
@@ -29,11 +28,3 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
             .join(roots.toDF("low", "low_root"), "low", "left")
             .selectExpr("high_root", "coalesce(low_root, low)")
         )
-
-    # Later phases are smaller, so the roots are resolved from the last phase back to the first.
-    resolved = ordered.frame.toDF("node", "root")
-    for roots in reversed(phases):
-        moved = attach(roots, resolved.toDF("root", "final"), "root", how="left")
-        resolved = moved.selectExpr("node", "coalesce(final, root) as root").union(resolved)
-        resolved = materialize(resolved)
-    return resolved

@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.store.scratch import stage
+from chainloom.operators.skew import attach
+from chainloom.store.scratch import materialize, stage
 
 
 def find_roots(links: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
@@ -44,6 +45,18 @@ def _jump(moving: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def compose(levels: list[DataFrame]) -> DataFrame:
+    """Chain maps from ``node`` to ``root``, where each level's nodes are roots of the earlier ones.
+
+    Later levels are smaller, so they are resolved from the last back to the first.
+    """
+    resolved = levels[-1]
+    for roots in reversed(levels[:-1]):
+        moved = attach(roots, resolved.toDF("root", "final"), "root", how="left")
+        resolved = materialize(moved.selectExpr("node", "coalesce(final, root) root").union(resolved))
+    return resolved
+
+
 def mark_ancestors(links: DataFrame) -> DataFrame:
     """The ``node`` values that are ``marked`` or lie above a marked one.
 

@@ -76,7 +76,7 @@ def incomplete_matches(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     incomplete = stage(outputs.where("address is null or value is null"))
     sought = broadcast_if_small(incomplete.frame, incomplete.rows)
     named = named_outpoints(inputs).join(sought, OUTPOINT, "left_semi")
-    return incomplete.frame.join(named, OUTPOINT, "left_semi")
+    return incomplete.frame.join(named, OUTPOINT, "left_semi").select(*outputs.columns)
 
 
 def lowest_matches(outputs: DataFrame) -> DataFrame:

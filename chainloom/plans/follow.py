@@ -1,8 +1,8 @@
 """Keep a ledger current from a node's landed replies, a few blocks at a time."""
 
 import logging
-import time
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ class Follower:
                     self._report_missing(cycle.tip)
                 if until_caught_up:
                     return cycle
-            time.sleep(pause_seconds)
+            sleep(pause_seconds)
 
     def cycle(self, blocks: int = BLOCKS_PER_CYCLE) -> Cycle:
         """Append the lowest missing heights whose replies are complete, in one commit."""

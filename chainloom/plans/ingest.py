@@ -66,7 +66,7 @@ def settle(transaction: Transaction, before: Snapshot | None) -> None:
     if rules_of(transaction) is Rules.FOLLOW:
         resolve_inputs(transaction, outputs, inputs)
     else:
-        with _joining_by_bucket(transaction, outputs, inputs):
+        with joining_by_bucket(transaction, outputs, inputs):
             transaction.append(spent=spends.new_pairs(outputs, inputs))
     if "totals" in transaction.tables:
         update_totals(transaction, before)
@@ -145,7 +145,7 @@ def update_totals(transaction: Transaction, before: Snapshot | None) -> None:
 
 
 @contextmanager
-def _joining_by_bucket(snapshot: Snapshot, *sides: Increment) -> Iterator[None]:
+def joining_by_bucket(snapshot: Snapshot, *sides: Increment) -> Iterator[None]:
     """Let a large spend join run bucket by bucket, without a shuffle, where that is safe.
 
     One task joins one bucket, so there must be enough buckets and none may be much larger than the

@@ -68,7 +68,8 @@ def _remove_heights(transaction: Transaction, heights: DataFrame, scratch: Scrat
     inputs = before.read("inputs", among=named).join(lost, "tx_hash", "left_anti")
     if rules_of(transaction) is Rules.BULK:
         transaction.delete(**doomed, spent=disturbed)
-        transaction.append(spent=spends.pairs(outputs, inputs))
+        old = {"output_is_new": F.lit(False), "input_is_new": F.lit(False)}
+        transaction.append(spent=spends.pairs(outputs, inputs).withColumns(old))
     else:
         transaction.delete(**doomed, spent=named, pending=named)
         transaction.append(

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from chainloom.ledger import Ledger
 from chainloom.sources.dataset import TABLES
 
 
@@ -17,7 +18,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path)).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -25,6 +26,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _ordered(frame.toArrow())
 
 
+def contents(ledger: Ledger) -> dict[str, list[tuple]]:
+    """All that a user can see of a ledger."""
+    return {name: rows_of(rows) for name, rows in ledger.views().items()}
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert frame.columns == expected.column_names

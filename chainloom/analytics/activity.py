@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions.heights import period_of, weeks_covering
-from chainloom.operators.coins import coins_of, spent_coins, tx_heights
+from chainloom.operators.coins import coins_of, named_coins, tx_heights
 from chainloom.operators.frames import stacked
 from chainloom.operators.skew import attach
 from chainloom.sources.dataset import Dataset
@@ -24,10 +24,10 @@ def payments_by_period(outputs: DataFrame, trxs: DataFrame) -> DataFrame:
 
 def activity(trxs: DataFrame, outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """Per period with a transaction: transactions, volume, and active and new owners."""
-    coins, periods = coins_of(outputs), tx_periods(trxs)
+    coins, periods = materialize(coins_of(outputs)), tx_periods(trxs)
     touches = stacked(
         coins.select("tx_hash", "address", "value"),
-        spent_coins(coins, inputs).selectExpr("spender as tx_hash", "address"),
+        named_coins(coins, inputs).selectExpr("spender as tx_hash", "address"),
     )
     active = materialize(
         attach(touches, periods, "tx_hash")
@@ -40,7 +40,7 @@ def activity(trxs: DataFrame, outputs: DataFrame, inputs: DataFrame) -> DataFram
         active.selectExpr("period", "value", "true as is_active"),
         debuts.selectExpr("period", "true as is_new"),
         tx_counts,
-        tx_counts.select(F.explode(weeks_covering("period")).alias("period"), F.expr("txs as week")),
+        tx_counts.select(F.explode(weeks_covering("period")), "txs").toDF("period", "week_txs"),
     )
     return (
         facts.groupBy("period")
@@ -49,7 +49,7 @@ def activity(trxs: DataFrame, outputs: DataFrame, inputs: DataFrame) -> DataFram
             F.expr("coalesce(sum(value), 0) as volume"),
             F.expr("count(is_active) as active_addresses"),
             F.expr("count(is_new) as new_addresses"),
-            F.expr("sum(week) as week_tx_count"),
+            F.expr("sum(week_txs) as week_tx_count"),
         )
         .where("tx_count is not null")
     )

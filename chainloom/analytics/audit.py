@@ -8,7 +8,7 @@ from chainloom.operators import spends
 from chainloom.operators.coins import with_height
 from chainloom.operators.display import display
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import attach, broadcast_if_small, running_totals, with_range_span
+from chainloom.operators.skew import among, attach, running_totals, with_range_span
 from chainloom.operators.spends import NAMED_OUTPOINT, OUTPOINT
 from chainloom.plans.workspace import published
 from chainloom.sources.dataset import Dataset
@@ -26,11 +26,14 @@ ISSUES = {
 
 def contested_spends(inputs: DataFrame, trxs: DataFrame) -> DataFrame:
     """Each transaction that spends an output which another spends too, in order of height."""
-    claims = _real(inputs).select(*NAMED_OUTPOINT, "tx_hash").distinct()
-    contested = claims.groupBy(*NAMED_OUTPOINT).agg(F.expr("count(*) as spenders"))
-    rivals = stage(attach(claims, contested.where("spenders > 1"), *NAMED_OUTPOINT))
-    hashes = broadcast_if_small(rivals.frame.selectExpr("tx_hash as hash"), rivals.rows)
-    placed = with_height(rivals.frame, trxs.join(hashes, "hash", "left_semi"), how="left")
+    claims = _real(inputs).select(*NAMED_OUTPOINT, "tx_hash")
+    is_contested = F.expr("min(tx_hash) != max(tx_hash) as contested")
+    outpoints = claims.groupBy(*NAMED_OUTPOINT).agg(is_contested)
+    contested = stage(outpoints.where("contested").drop("contested"))
+    rivals = stage(among(claims, contested.frame, contested.rows).distinct())
+    counts = rivals.frame.groupBy(*NAMED_OUTPOINT).agg(F.expr("count(*) as spenders"))
+    rival_trxs = among(trxs, rivals.frame.selectExpr("tx_hash as hash"), rivals.rows)
+    placed = with_height(attach(rivals.frame, counts, *NAMED_OUTPOINT), rival_trxs, how="left")
     order = [F.asc_nulls_last("height"), "tx_hash"]
     spans = with_range_span(placed.withColumn("one", F.lit(1)), *NAMED_OUTPOINT, *order)
     return running_totals(spans.frame, NAMED_OUTPOINT, order, place="one").selectExpr(
@@ -56,15 +59,17 @@ def unmatched_inputs(inputs: DataFrame, outputs: DataFrame, trxs: DataFrame) ->
     )
 
 
-def findings(blocks: DataFrame, trxs: DataFrame, outputs: DataFrame, inputs: DataFrame) -> DataFrame:
+def findings(
+    blocks: DataFrame, trxs: DataFrame, outputs: DataFrame, inputs: DataFrame
+) -> DataFrame:
     """One row per transaction hash and entry of ``ISSUES`` that it has."""
-    heights = blocks.selectExpr("id as block_id", "true as in_block")
+    placed = trxs.join(blocks.selectExpr("id as block_id", "true as in_block"), "block_id", "left")
     positions = stacked(
         inputs.selectExpr("tx_hash", "index as input_position"),
         outputs.where("tx_hash is not null").selectExpr("tx_hash", "index as output_position"),
     )
     facts = stacked(
-        trxs.join(heights, "block_id", "left").selectExpr("hash tx_hash", "ins", "outs", "in_block"),
+        placed.selectExpr("hash as tx_hash", "ins", "outs", "in_block"),
         positions.distinct(),
         blocks.selectExpr("coinbase as tx_hash"),
     )

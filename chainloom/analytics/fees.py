@@ -7,7 +7,7 @@ from chainloom.functions.heights import period_of
 from chainloom.operators.coins import coins_of, spent_coins
 from chainloom.operators.display import display
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import attach, exact_median
+from chainloom.operators.skew import among, attach, exact_median
 from chainloom.sources.dataset import Dataset
 from chainloom.store.scratch import materialize
 
@@ -61,7 +61,7 @@ def miners_by_period(blocks: DataFrame, outputs: DataFrame) -> DataFrame:
     """Per period and miner, the owner of a block's largest coinbase coin: blocks and rewards."""
     coinbases = blocks.select(period_of("id").alias("period"), F.expr("coinbase as tx_hash"))
     payouts = (
-        coins_of(outputs.join(coinbases, "tx_hash", "left_semi"))
+        coins_of(among(outputs, coinbases.select("tx_hash"), blocks.count()))
         .groupBy("tx_hash")
         .agg(
             F.expr("min_by(address, struct(-value, index)) as miner"),

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions.heights import BLOCKS_PER_PERIOD
-from chainloom.operators.coins import coins_of, lives, movements
-from chainloom.operators.skew import attach, running_totals, with_height_span
+from chainloom.operators import spends
+from chainloom.operators.coins import coins_of, coins_owned_by, lives, movements
+from chainloom.operators.skew import among, attach, running_totals, with_height_span
 from chainloom.sources.dataset import Dataset
-from chainloom.store.scratch import materialize
+from chainloom.store.scratch import materialize, stage
 
 UNITS_PER_COIN = 100_000_000
 _AFTER_ALL_HEIGHTS = 2**63 - 1
@@ -66,7 +67,8 @@ def unspent_by_height(coin_lives: DataFrame) -> DataFrame:
         .selectExpr("*", "coins_born - coins_spent as net_coins")
     )
     totals = {"unspent_coins": "net_coins", "unspent_value": "net_value"}
-    return running_totals(with_height_span(changes), [], ["height"], **totals).drop(*totals.values())
+    totalled = running_totals(with_height_span(changes), [], ["height"], **totals)
+    return totalled.drop("net_coins", "net_value")
 
 
 def spent_ages(coin_lives: DataFrame) -> DataFrame:
@@ -93,8 +95,12 @@ def balance_at_height(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of each requested address as it stood at the requested height."""
     data = Dataset(spark, data_dir)
     requests = data["lookups"]
-    coins = attach(coins_of(data["outputs"]), requests.select("address"), "address", how="left_semi")
-    return balances_as_of(requests, lives(coins, data["inputs"], data["trxs"]))
+    coins = coins_owned_by(data["outputs"], requests)
+    outpoints = spends.as_named(coins.frame.select(*spends.OUTPOINT))
+    inputs = stage(among(data["inputs"], outpoints, coins.rows))
+    hashes = coins.frame.selectExpr("tx_hash as hash").union(inputs.frame.select("tx_hash"))
+    trxs = among(data["trxs"], hashes, coins.rows + inputs.rows)
+    return balances_as_of(requests, lives(coins.frame, inputs.frame, trxs))
 
 
 def utxo_growth(spark: SparkSession, data_dir: str) -> DataFrame:

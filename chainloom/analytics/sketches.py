@@ -39,10 +39,11 @@ def daily_and_weekly_addresses(sketches: DataFrame) -> DataFrame:
     """Distinct addresses per period and per trailing week, from the sketches alone."""
     return (
         sketches.withColumn("week_end", F.explode(weeks_covering("period")))
+        .selectExpr("*", "period = week_end as last_day")
         .groupBy("week_end")
         .agg(
-            F.expr("max(row_count) filter (where period = week_end) as row_count"),
-            F.expr("max(hll_sketch_estimate(sketch)) filter (where period = week_end) as addresses"),
+            F.expr("max(row_count) filter (where last_day) as row_count"),
+            F.expr("max(hll_sketch_estimate(sketch)) filter (where last_day) as addresses"),
             F.expr("hll_sketch_estimate(hll_union_agg(sketch)) as week_addresses"),
         )
         .where("row_count is not null")
@@ -57,7 +58,8 @@ def value_quantiles(coins: DataFrame, trxs: DataFrame) -> DataFrame:
         attach(coins, tx_periods(trxs), "tx_hash")
         .groupBy("period")
         .agg(F.expr("count(*) as coins"), estimates.alias("values"))
-        .selectExpr("period", "coins", *[f"values[{i}] as {name}" for i, name in enumerate(QUANTILES)])
+        .withColumns({name: F.col("values")[place] for place, name in enumerate(QUANTILES)})
+        .drop("values")
     )
 
 
@@ -79,7 +81,8 @@ def period_filters(payments: DataFrame) -> DataFrame:
     the filter of a huge period is spread over all tasks.
     """
     hashed = materialize(payments.select("period", F.xxhash64("address").alias("digest")))
-    words = f"greatest(hll_sketch_estimate(hll_sketch_agg(digest)) * {FILTER_BITS_PER_ADDRESS} / 64, 1)"
+    bits = f"hll_sketch_estimate(hll_sketch_agg(digest)) * {FILTER_BITS_PER_ADDRESS}"
+    words = f"greatest({bits} / 64, 1)"
     scales = hashed.groupBy("period").agg(F.expr(f"cast(ceil(log2({words})) as int) as scale"))
     return (
         attach(hashed, scales, "period")

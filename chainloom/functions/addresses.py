@@ -2,7 +2,10 @@
 
 import hashlib
 import sys
+from collections import defaultdict
+from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -24,56 +27,73 @@ BECH32_CONSTANT = 1
 BECH32M_CONSTANT = 0x2BC830A3
 
 
-def _feedback_table() -> list[int]:
-    """What each value of the five bits shifted out of the checksum feeds back into it."""
-    table = [0]
+def _spelled(digits: np.ndarray, alphabet: str) -> list[str]:
+    """One text for each row of digits."""
+    letters = np.array(list(alphabet))[np.ascontiguousarray(digits)]
+    return letters.view(f"U{digits.shape[1]}").ravel().tolist()
+
+
+def _base58check(version: bytes, hashes: list[bytes]) -> list[str]:
+    bodies = [version + one for one in hashes]
+    checked = [body + sha256(sha256(body).digest()).digest()[:4] for body in bodies]
+    # The 25 bytes of each address are a number of seven 32-bit limbs, or of 35 digits.
+    padded = b"".join(one.rjust(28, b"\x00") for one in checked)
+    limbs = np.frombuffer(padded, ">u4").reshape(-1, 7).T.astype(np.uint64, order="C")
+    digits = []
+    for _ in range(35):
+        rest = 0
+        for limb in limbs:
+            limb[:], rest = np.divmod(rest << 32 | limb, 58)
+        digits.insert(0, rest)
+    zero, numbers = BASE58_DIGITS[0], _spelled(np.column_stack(digits), BASE58_DIGITS)
+    leading = [len(one) - len(one.lstrip(b"\x00")) for one in checked]
+    return [zero * count + number.lstrip(zero) for count, number in zip(leading, numbers)]
+
+
+def _bech32(version: int, programs: list[bytes]) -> list[str]:
+    count = len(programs)
+    bits = np.unpackbits(np.frombuffer(b"".join(programs), np.uint8).reshape(count, -1), axis=1)
+    fives = np.pad(bits, [(0, 0), (0, -bits.shape[1] % 5)]).reshape(count, -1, 5)
+    digits = [np.full(count, version), *(fives @ [16, 8, 4, 2, 1]).T]
+
+    # What each value of the five bits that leave the checksum feeds back into it.
+    feedback = np.zeros(1, int)
     for term in BECH32_GENERATOR:
-        table += [entry ^ term for entry in table]
-    return table
-
-
-_FEEDBACK = _feedback_table()
-_PREFIX_GROUPS = [*(ord(c) >> 5 for c in BECH32_PREFIX), 0, *(ord(c) & 31 for c in BECH32_PREFIX)]
-
-
-def _base58check(body: bytes) -> str:
-    checked = body + hashlib.sha256(hashlib.sha256(body).digest()).digest()[:4]
-    number, text = int.from_bytes(checked), ""
-    while number:
-        number, digit = divmod(number, 58)
-        text = BASE58_DIGITS[digit] + text
-    return BASE58_DIGITS[0] * (len(checked) - len(checked.lstrip(b"\x00"))) + text
-
-
-def _five_bit_groups(number: int, bits: int) -> list[int]:
-    padding = -bits % 5
-    number <<= padding
-    return [number >> shift & 31 for shift in range(bits + padding - 5, -1, -5)]
-
-
-def _bech32(version: int, program: bytes) -> str:
-    groups = [version, *_five_bit_groups(int.from_bytes(program), 8 * len(program))]
-    checksum = 1
-    for group in _PREFIX_GROUPS + groups + [0] * 6:
-        checksum = ((checksum & 0x1FFFFFF) << 5 | group) ^ _FEEDBACK[checksum >> 25]
+        feedback = np.append(feedback, feedback ^ term)
+    prefix = np.array(list(BECH32_PREFIX.encode()))
+    checksum = np.ones(count, int)
+    for digit in [*prefix >> 5, 0, *prefix & 31, *digits, *[0] * 6]:
+        checksum = ((checksum & 0x1FFFFFF) << 5 | digit) ^ feedback[checksum >> 25]
     checksum ^= BECH32M_CONSTANT if version else BECH32_CONSTANT
-    digits = [BECH32_DIGITS[group] for group in groups + _five_bit_groups(checksum, 30)]
-    return f"{BECH32_PREFIX}1{''.join(digits)}"
+    digits += [checksum >> shift & 31 for shift in range(25, -1, -5)]
+    return [f"{BECH32_PREFIX}1{text}" for text in _spelled(np.column_stack(digits), BECH32_DIGITS)]
 
 
-def _address(kind: str, witness_version: int | None, payload: bytes) -> str:
-    if witness_version is not None:
-        return _bech32(witness_version, payload)
+def _encode_alike(kind: str, witness_version: int, payloads: list[bytes]) -> list[str]:
+    if kind.startswith("witness"):
+        return _bech32(witness_version, payloads)
     if kind == "p2sh":
-        return _base58check(SCRIPT_HASH_VERSION + payload)
+        return _base58check(SCRIPT_HASH_VERSION, payloads)
     if kind != "p2pkh":
-        payload = hashlib.new("ripemd160", hashlib.sha256(payload).digest()).digest()
-    return _base58check(KEY_HASH_VERSION + payload)
+        payloads = [hashlib.new("ripemd160", sha256(key).digest()).digest() for key in payloads]
+    return _base58check(KEY_HASH_VERSION, payloads)
 
 
 @F.arrow_udf(ArrayType(StringType()))
 def encode_addresses(kinds: pa.Array, witness_versions: pa.Array, payloads: pa.Array) -> pa.Array:
-    """One address for each key, hash or witness program that a script of the given kind holds."""
-    scripts = zip(kinds.to_pylist(), witness_versions.to_pylist(), payloads.to_pylist())
-    addresses = [[_address(kind, version, one) for one in held] for kind, version, held in scripts]
+    """One address for each key, hash or witness program that a script of the given kind holds.
+
+    The distinct payloads of one kind and length are encoded together, as NumPy columns.
+    """
+    columns = (kinds, witness_versions, payloads)
+    scripts = list(zip(*[column.to_numpy(zero_copy_only=False).tolist() for column in columns]))
+    groups: dict[tuple, dict[bytes, str]] = defaultdict(dict)
+    for kind, version, held in scripts:
+        for one in held:
+            groups[kind, version, len(one)][one] = ""
+    for (kind, version, _), texts in groups.items():
+        texts.update(zip(list(texts), _encode_alike(kind, version, list(texts))))
+    addresses = [
+        [groups[kind, version, len(one)][one] for one in held] for kind, version, held in scripts
+    ]
     return pa.array(addresses, pa.list_(pa.string()))

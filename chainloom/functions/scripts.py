@@ -56,9 +56,6 @@ def script_addresses(script: str, kind: str) -> Column:
             when '{NO_KIND}' then array()
             else array(substring({script}, 3))
         end""")
-    witness_version = F.expr(f"""
-        case {kind}
-            when 'witness_v0' then 0
-            when 'witness_later' then {_byte_at(script, 1)} - {_NUMBER_OPCODE}
-        end""")
+    version = f"{_byte_at(script, 1)} - {_NUMBER_OPCODE}"
+    witness_version = F.expr(f"if({kind} = 'witness_later', {version}, 0)")
     return encode_addresses(kind, witness_version, payloads)

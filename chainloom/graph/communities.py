@@ -67,14 +67,12 @@ def _merge_links(graph: DataFrame, nodes: Staged) -> DataFrame:
     The gain is divided by the geometric mean of the degrees, so hubs do not swallow everything.
     """
     degrees = nodes.frame.selectExpr("a", "cast(degree as double)")
-    product = "(degree_a * degree_b)"
+    by_chance = f"degree_a * degree_b / {nodes.measures['total'] or 1}"
     choices = materialize(
         graph.where("a != b")
         .join(degrees.toDF("a", "degree_a"), "a")
         .join(degrees.toDF("b", "degree_b"), "b")
-        .selectExpr(
-            "a", "b", f"(weight - {product} / {nodes.measures['total'] or 1}) / sqrt({product}) gain"
-        )
+        .selectExpr("a", "b", f"(weight - {by_chance}) / sqrt(degree_a * degree_b) as gain")
         .where("gain > 0")
         .groupBy(F.expr("a as node"))
         .agg(F.expr("min_by(b, struct(-gain, b)) as parent"))
@@ -91,14 +89,19 @@ def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     the same in every row, rates the whole split: 0 is chance and 1 the upper limit.
     """
     data = Dataset(spark, data_dir)
-    tx_parties = materialize(parties(coins_of(data["outputs"]), data["inputs"]))
+    coins = materialize(coins_of(data["outputs"]))
+    # Digests are far cheaper to shuffle than addresses; a collision would only join two owners.
+    digest = F.xxhash64("address")
+    tx_parties = materialize(parties(coins.withColumn("address", digest), data["inputs"]))
     ties = payments(tx_parties).where("sender != recipient")
-    roots, modularity = merge_by_modularity(ties.selectExpr("sender a", "recipient b", "1 weight"))
+    roots, modularity = merge_by_modularity(
+        ties.selectExpr("sender as a", "recipient as b", "1 as weight")
+    )
     members = materialize(
-        tx_parties.select("address")
+        coins.select("address")
         .distinct()
-        .join(roots.toDF("address", "root"), "address", "left")
-        .selectExpr("address", "coalesce(root, address) as root")
+        .join(roots, digest == F.col("node"), "left")
+        .select("address", F.coalesce("root", digest).alias("root"))
     )
     named = members.groupBy("root").agg(
         F.expr("min(address) as community_id"), F.expr("count(*) as community_size")

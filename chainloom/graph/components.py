@@ -16,8 +16,8 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     """
     phases: list[DataFrame] = []
     while True:
-        between = edges.toDF("a", "b").where("a != b")
-        ordered = stage(between.selectExpr("greatest(a, b) as high", "least(a, b) as low").distinct())
+        ends = edges.toDF("a", "b").selectExpr("greatest(a, b) as high", "least(a, b) as low")
+        ordered = stage(ends.where("high != low").distinct())
         if not ordered.rows:
             return compose(phases or [ordered.frame.toDF("node", "root")])
         hooks = ordered.frame.groupBy(F.expr("high as node")).agg(F.expr("min(low) as parent"))

@@ -17,7 +17,7 @@ MIN_CHAIN_LENGTH = 4
 
 
 def mixes(coins: DataFrame, inputs: DataFrame, min_participants: int) -> DataFrame:
-    """Transactions that pay one ``denomination`` to several owners, from at least as many inputs."""
+    """Transactions that pay one ``denomination`` to several owners from as many inputs or more."""
     by_value = coins.groupBy("tx_hash", "value").agg(
         F.expr("count(*) as coins"), F.expr("if(value > 0, count(distinct address), 0) as owners")
     )

@@ -1,16 +1,17 @@
 """The payment graph: who paid whom, and how much."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainloom.operators.coins import coins_of, spent_coins
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import attach
+from chainloom.operators.skew import join_side
 from chainloom.plans.workspace import published
 from chainloom.sources.dataset import Dataset
-from chainloom.store.scratch import materialize
+from chainloom.store.scratch import materialize, stage
 
 TILE_SIDE = 256
+_TILE = ["tx_hash", "tile_row", "tile_column"]
 
 
 def parties(coins: DataFrame, inputs: DataFrame) -> DataFrame:
@@ -32,21 +33,22 @@ def payments(tx_parties: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     key of its own. No task gets a whole wide transaction; ordinary ones are a single tile.
     """
     shapes = tx_parties.groupBy("tx_hash").agg(
-        F.expr("sum(sent) as total_sent"),
+        F.expr("sum(sent) as wide_total"),
         F.expr(f"ceil(count(sent) / {tile_side}) as tile_rows"),
         F.expr(f"ceil(count(received) / {tile_side}) as tile_columns"),
     )
-    sides = materialize(
-        attach(tx_parties, shapes.where("tile_rows > 0 and tile_columns > 0"), "tx_hash")
-    )
+    wide = join_side(stage(shapes.where("tile_rows * tile_columns > 1")))
+    sides = tx_parties.join(wide, "tx_hash", "left").fillna(1, ["tile_rows", "tile_columns"])
     senders = sides.where("sent is not null").selectExpr(
         "tx_hash",
         "pmod(xxhash64(address), tile_rows) as tile_row",
         "explode(sequence(0, tile_columns - 1)) as tile_column",
         "address as sender",
         "sent",
-        "total_sent",
+        "wide_total",
     )
+    tile_total = F.sum("sent").over(Window.partitionBy(*_TILE))
+    senders = senders.withColumn("total_sent", F.coalesce("wide_total", tile_total))
     recipients = sides.where("received is not null").selectExpr(
         "tx_hash",
         "explode(sequence(0, tile_rows - 1)) as tile_row",
@@ -55,8 +57,8 @@ def payments(tx_parties: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
         "received",
     )
     # A broadcast would leave all tiles of a transaction in the task that read it.
-    tiles = senders.hint("merge").join(recipients, ["tx_hash", "tile_row", "tile_column"])
-    return tiles.drop("tile_row", "tile_column")
+    tiles = senders.hint("merge").join(recipients, _TILE)
+    return tiles.select("tx_hash", "sender", "recipient", "sent", "total_sent", "received")
 
 
 def flows(tx_payments: DataFrame) -> DataFrame:

@@ -8,68 +8,76 @@ from chainloom.graph.payments import parties, payments
 from chainloom.operators.coins import coins_of
 from chainloom.operators.frames import stacked
 from chainloom.sources.dataset import Dataset
-from chainloom.store.scratch import materialize, stage
+from chainloom.store.scratch import Staged, materialize, stage
 
 ITERATIONS = 20
 DAMPING = 0.85
 EDGES_PER_SLICE = 10_000
+_MIN_EDGES_PER_TASK = 50_000
 
 
 def page_rank(
-    addresses: DataFrame,
+    nodes: DataFrame,
     edges: DataFrame,
     iterations: int = ITERATIONS,
     edges_per_slice: int = EDGES_PER_SLICE,
 ) -> DataFrame:
-    """The ``score``, ``in_degree`` and ``out_degree`` of each ``address``.
+    """The ``score``, ``in_degree`` and ``out_degree`` of each node ``id``.
 
-    ``edges`` are distinct rows of ``sender`` and ``recipient``, cheap to read again. Addresses
-    without outgoing edges share their score with everybody, so the scores add up to 1.
+    ``edges`` are distinct rows of ``sender`` and ``recipient``, cheap to read again. Nodes without
+    outgoing edges share their score with everybody, so the scores add up to 1.
     """
     ends = stacked(
-        addresses.select("address"),
-        edges.selectExpr("sender as address", "true as sends"),
-        edges.selectExpr("recipient as address", "true as receives"),
+        nodes.select("id"),
+        edges.selectExpr("sender as id", "true as sends"),
+        edges.selectExpr("recipient as id", "true as receives"),
     )
-    nodes = stage(
-        ends.groupBy("address")
+    degrees = stage(
+        ends.groupBy("id")
         .agg(F.expr("count(receives) as in_degree"), F.expr("count(sends) as out_degree"))
-        .selectExpr(
-            "*", "monotonically_increasing_id() as id", f"ceil(out_degree / {edges_per_slice}) slices"
-        )
+        .selectExpr("*", f"ceil(out_degree / {edges_per_slice}) as slices"),
+        edges=F.expr("coalesce(sum(out_degree), 0)"),
     )
-    links = _sliced_links(edges, nodes.frame).persist(StorageLevel.MEMORY_AND_DISK)
+    links = _sliced_links(edges, degrees).persist(StorageLevel.MEMORY_AND_DISK)
 
-    # A score is ``base + DAMPING * inflow``; only the inflows need to be kept in a table.
-    count = max(nodes.rows, 1)
+    # A score is the ``base`` that all nodes get plus its own damped ``inflow`` along edges.
+    count = max(degrees.rows, 1)
     base = 1 / count
-    inflows, previous = nodes.frame.selectExpr("id", "slices", "0D as inflow").limit(0), None
+    inflows, previous = degrees.frame.selectExpr("id", "slices", "0D as inflow").limit(0), None
     try:
         for _ in range(iterations):
             current = stage(_pass_on(links, inflows, base), passed=F.sum("inflow"))
             if previous:
                 previous.discard()
             inflows, previous = current.frame, current
-            base = (1 - DAMPING * (current.measures["passed"] or 0)) / count
+            base = (1 - (current.measures["passed"] or 0)) / count
     finally:
         links.unpersist()
-    return nodes.frame.join(inflows, "id", "left").selectExpr(
-        "address", f"{_score(base)} as score", "in_degree", "out_degree"
+    return degrees.frame.join(inflows, "id", "left").selectExpr(
+        "id", f"{base}D + coalesce(inflow, 0D) as score", "in_degree", "out_degree"
     )
 
 
-def _sliced_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges between numbered nodes, partitioned once so that no iteration moves them.
+def _sliced_links(edges: DataFrame, degrees: Staged) -> DataFrame:
+    """The edges, partitioned once so that no iteration moves them.
 
     A sender's edges are cut into slices by its degree, so a hub is spread over many tasks.
     """
-    senders = nodes.selectExpr("address as sender", "id", "out_degree", "slices")
-    recipients = nodes.selectExpr("address as recipient", "id as to_id", "slices as to_slices")
+    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(degrees.measures["edges"] // _MIN_EDGES_PER_TASK + 1, most_tasks)
+    senders = degrees.frame.selectExpr("id as sender", "1 / out_degree as share", "slices")
+    recipients = degrees.frame.selectExpr("id as recipient", "slices as recipient_slices")
     return (
         edges.join(senders, "sender")
         .join(recipients, "recipient")
-        .selectExpr("id", "pmod(xxhash64(to_id), slices) slice", "out_degree", "to_id", "to_slices")
-        .repartition("id", "slice")
+        .selectExpr(
+            "sender as id",
+            "pmod(xxhash64(recipient), slices) as slice",
+            "share",
+            "recipient",
+            "recipient_slices",
+        )
+        .repartition(tasks, "id", "slice")
         .sortWithinPartitions("id", "slice")
     )
 
@@ -78,21 +86,24 @@ def _pass_on(links: DataFrame, inflows: DataFrame, base: float) -> DataFrame:
     per_slice = inflows.where("slices > 0").selectExpr(
         "id", "explode(sequence(0, slices - 1)) as slice", "inflow"
     )
+    received = f"{base}D * sum(share) + coalesce(sum(inflow * share), 0D)"
     return (
         links.join(per_slice, ["id", "slice"], "left")
-        .groupBy("to_id", "to_slices")
-        .agg(F.expr(f"sum({_score(base)} / out_degree)"))
+        .groupBy("recipient", "recipient_slices")
+        .agg(F.expr(f"{DAMPING}D * ({received})"))
         .toDF("id", "slices", "inflow")
     )
 
 
-def _score(base: float) -> str:
-    return f"({base!r}D + {DAMPING}D * coalesce(inflow, 0D))"
-
-
 def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all owners by their importance in the payment graph."""
     data = Dataset(spark, data_dir)
-    tx_parties = materialize(parties(coins_of(data["outputs"]), data["inputs"]))
-    edges = payments(tx_parties).where("sender != recipient").select("sender", "recipient")
-    return page_rank(tx_parties, materialize(edges.distinct()))
+    coins = materialize(coins_of(data["outputs"]))
+    # Numbers are far cheaper to shuffle than addresses. They are written once, so they stay put.
+    owners = materialize(
+        coins.select("address").distinct().withColumn("id", F.monotonically_increasing_id())
+    )
+    numbered = coins.join(owners, "address").drop("address").withColumnRenamed("id", "address")
+    paid = payments(materialize(parties(materialize(numbered), data["inputs"])))
+    edges = paid.where("sender != recipient").select("sender", "recipient").distinct()
+    return owners.join(page_rank(owners, materialize(edges)), "id").drop("id")

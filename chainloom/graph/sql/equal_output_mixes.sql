@@ -6,7 +6,8 @@ WITH best AS (
 )
 SELECT * FROM (
     SELECT hex(hash) AS tx_hash, denomination, participants,
-           (SELECT count(DISTINCT index) FROM stored_inputs i WHERE i.tx_hash = hash) AS input_count,
+           (SELECT count(DISTINCT index) FROM stored_inputs i WHERE i.tx_hash = hash)
+               AS input_count,
            (SELECT count(*) FROM coins c WHERE c.tx_hash = hash) AS coins
     FROM best
 )

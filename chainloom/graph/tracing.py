@@ -4,30 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.operators import spends
-from chainloom.operators.coins import coins_of, spent_coins, with_spent_flag
+from chainloom.operators.coins import coins_of, coins_owned_by, spent_coins, with_spent_flag
 from chainloom.operators.display import display
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import attach, broadcast_if_small
+from chainloom.operators.skew import attach, broadcast_if_small, join_side
 from chainloom.sources.dataset import Dataset
-from chainloom.store.scratch import materialize, stage
+from chainloom.store.scratch import Staged, materialize, stage
 
 MAX_HOPS = 6
 TAINT_STEPS = 8
 
 
+def flagged_addresses(watchlist: DataFrame) -> DataFrame:
+    return watchlist.where("reason = 'flagged'").select("address")
+
+
 def with_flag(coins: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Add whether the watchlist has each coin's owner as ``flagged``."""
-    flagged = watchlist.where("reason = 'flagged'").selectExpr("address", "true as flagged")
-    return attach(coins, flagged.distinct(), "address", how="left").fillna({"flagged": False})
+    flagged = flagged_addresses(watchlist).distinct().withColumn("flagged", F.lit(True))
+    return attach(coins, flagged, "address", how="left").fillna({"flagged": False})
 
 
-def reached_transactions(sources: DataFrame, inputs: DataFrame, max_hops: int) -> DataFrame:
+def reached_transactions(sources: Staged, inputs: DataFrame, max_hops: int) -> DataFrame:
     """Each ``tx_hash`` within ``max_hops`` of the source coins, with its nearest ``origin``.
 
     A breadth-first search: each hop extends only the transactions that the last one found.
     """
-    frontier = stage(spends.as_named(sources.selectExpr("tx_hash", "index", "address as origin")))
-    named, key = frontier.frame, spends.NAMED_OUTPOINT
+    frontier, key = sources, spends.NAMED_OUTPOINT
+    named = spends.as_named(sources.frame.selectExpr("tx_hash", "index", "address as origin"))
     levels = [inputs.selectExpr("tx_hash", "0 as hops", "'' as origin").limit(0)]
     for hops in range(1, max_hops + 1):
         if not frontier.rows:
@@ -67,7 +71,7 @@ def with_taint(coins: DataFrame, inputs: DataFrame, steps: int) -> DataFrame:
             .where("taint != 0")
             .selectExpr("spender as funder", "taint")
         )
-        tainted = broadcast_if_small(step.frame, step.rows)
+        tainted = join_side(step)
     mixed = coins.join(tainted.toDF("tx_hash", "taint"), "tx_hash", "left")
     return mixed.withColumn("taint", F.expr("if(flagged, 1D, coalesce(taint, 0D))"))
 
@@ -75,7 +79,7 @@ def with_taint(coins: DataFrame, inputs: DataFrame, steps: int) -> DataFrame:
 def trace_flagged_funds(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
     """The transactions that funds of flagged addresses reach within a few hops."""
     data = Dataset(spark, data_dir)
-    sources = with_flag(coins_of(data["outputs"]), data["watchlist"]).where("flagged")
+    sources = coins_owned_by(data["outputs"], flagged_addresses(data["watchlist"]))
     return display(reached_transactions(sources, data["inputs"], max_hops))
 
 

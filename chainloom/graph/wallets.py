@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.graph.components import lowest_connected
-from chainloom.operators.coins import coins_of, holdings, spent_coins
+from chainloom.operators.coins import coins_of, holdings, named_coins
 from chainloom.operators.skew import attach
 from chainloom.plans.workspace import published
 from chainloom.sources.dataset import Dataset
@@ -54,7 +54,7 @@ def labelled_balances(balances: DataFrame, roots: DataFrame, labels: DataFrame)
 def address_clusters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Group all owners into likely wallets and write the address-to-cluster table."""
     data = Dataset(spark, data_dir)
-    coins = coins_of(data["outputs"])
+    coins = materialize(coins_of(data["outputs"]))
     owners = coins.select("address").distinct()
     return published("address_clusters", clusters(owners, _roots(coins, data)), target)
 
@@ -62,9 +62,10 @@ def address_clusters(spark: SparkSession, data_dir: str, target: str | None = No
 def cluster_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings per likely wallet, tagged with the label that most of its addresses carry."""
     data = Dataset(spark, data_dir)
-    coins = coins_of(data["outputs"])
+    coins = materialize(coins_of(data["outputs"]))
     return labelled_balances(holdings(coins, data["inputs"]), _roots(coins, data), data["labels"])
 
 
 def _roots(coins: DataFrame, data: Dataset) -> DataFrame:
-    return wallet_roots(materialize(spent_coins(coins, data["inputs"]).select("spender", "address")))
+    senders = named_coins(coins, data["inputs"]).select("spender", "address")
+    return wallet_roots(materialize(senders))

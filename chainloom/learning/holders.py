@@ -26,7 +26,7 @@ FEATURES = {
     "typical_value": "avg(log1p(greatest(value, 0)))",
     "value_range": "log1p(max(value) - min(value))",
     "roundness": f"avg({trailing_zeros('value')})",
-    "position": "avg(log1p(abs(index)))",
+    "position": "avg(log1p(greatest(index, 0)))",
     "mined_share": "avg(int(maker.coinbase))",
     "maker_inputs": "avg(log1p(maker.ins))",
     "maker_outputs": "avg(log1p(maker.outs))",
@@ -62,7 +62,8 @@ def behaviour(trxs: DataFrame, outputs: DataFrame, inputs: DataFrame) -> DataFra
 
 def with_label(addresses: DataFrame, tags: DataFrame) -> DataFrame:
     """Add the ``label`` on which an address's tags agree, and its ``split``."""
-    agreed = tags.groupBy("address").agg(F.expr("if(min(label) = max(label), min(label), null) label"))
+    only_label = F.expr("if(min(label) = max(label), min(label), null) as label")
+    agreed = tags.groupBy("address").agg(only_label)
     split = (
         F.when(F.col("label").isNull(), "unlabeled")
         .when(is_held_out("address"), "test")
@@ -77,7 +78,8 @@ def classify(examples: DataFrame, store: ModelStore) -> DataFrame:
     train = examples.where("split = 'train'")
     sizes = dict(train.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES))
     if not sizes:
-        return examples.selectExpr(*known, "string(null) as predicted", "double(null) as confidence")
+        unknown = ["string(null) as predicted", "double(null) as confidence"]
+        return examples.selectExpr(*known, *unknown)
     labels = F.lit(list(sizes))
     targets = train.withColumn("target", F.array_position(labels, F.col("label")) - 1)
     forest = fit_forest(

@@ -40,10 +40,9 @@ FEATURES = {
 
 def owner_records(coin_lives: DataFrame) -> DataFrame:
     """Per owner and height of a birth: its coins, spends and quick spends at lower heights."""
-    events = stacked(
-        coin_lives.selectExpr("address", "born as height"),
-        coin_lives.where("spent_at is not null").selectExpr("address", "spent_at height", "quick"),
-    )
+    births = coin_lives.selectExpr("address", "born as height")
+    spends = coin_lives.selectExpr("address", "spent_at as height", "quick")
+    events = stacked(births, spends.where("height is not null"))
     counts = events.groupBy("address", "height").agg(
         F.expr("count_if(quick is null) as coins"),
         F.expr("count(quick) as spends"),
@@ -62,15 +61,14 @@ def examples(trxs: DataFrame, outputs: DataFrame, inputs: DataFrame) -> DataFram
     """Each coin with its ``height``, its ``features`` and whether it was ``quick``."""
     is_quick = F.expr(f"coalesce(spent_at - born <= {QUICK_BLOCKS}, false)")
     coins = materialize(lives(coins_of(outputs), inputs, trxs).withColumn("quick", is_quick))
-    shapes = (
-        stacked(coins.select("tx_hash", "value"), trxs.selectExpr("hash tx_hash", "ins", "block_id"))
-        .groupBy("tx_hash")
-        .agg(
-            F.expr("sum(value) as tx_value"),
-            F.expr("count(value) as tx_coins"),
-            F.expr(f"max({trailing_zeros('value')}) as tx_roundness"),
-            F.expr("min(if(block_id is null, null, struct(block_id, ins))).ins as tx_inputs"),
-        )
+    facts = stacked(
+        coins.select("tx_hash", "value"), trxs.selectExpr("hash as tx_hash", "ins", "block_id")
+    )
+    shapes = facts.groupBy("tx_hash").agg(
+        F.expr("sum(value) as tx_value"),
+        F.expr("count(value) as tx_coins"),
+        F.expr(f"max({trailing_zeros('value')}) as tx_roundness"),
+        F.expr("min(if(block_id is null, null, struct(block_id, ins))).ins as tx_inputs"),
     )
     return (
         coins.transform(attach, shapes, "tx_hash")
@@ -99,7 +97,8 @@ def predict(coins: DataFrame, tip: int | None, store: ModelStore) -> DataFrame:
     else:
         test = test.withColumn("probability", F.lit(0.5))
 
-    scored = stage(test.select(*OUTPOINT, "height", "quick", "probability"), quick=F.count_if("quick"))
+    answers = test.select(*OUTPOINT, "height", "quick", "probability")
+    scored = stage(answers, quick=F.count_if("quick"))
     if 0 < scored.measures["quick"] < scored.rows:
         outcomes = scored.frame.selectExpr("probability as rawPrediction", "double(quick) as label")
         store.record(area_under_roc=BinaryClassificationEvaluator().evaluate(outcomes))

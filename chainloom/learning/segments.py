@@ -30,7 +30,8 @@ def segment(owners: DataFrame, store: ModelStore, segments: int = SEGMENTS) -> D
         mean, deviation = staged.measures[f"{name}_mean"], staged.measures[f"{name}_deviation"]
         return f"({logs[name]} - {mean}D) / {deviation}D" if deviation > _MIN_DEVIATION else "0"
 
-    points = staged.frame.select("*", feature_vector({name: standardized(name) for name in FIGURES}))
+    features = feature_vector({name: standardized(name) for name in FIGURES})
+    points = staged.frame.select("*", features)
     model = KMeans(k=segments, seed=SEED, tol=TOLERANCE, predictionCol="segment").fit(points)
     return store.save(model, scaling=staged.measures).transform(points).drop("features")
 

@@ -1,12 +1,11 @@
-"""The ledger: ``blocks``, ``trxs``, ``outputs``, ``inputs``, ``spent`` and the view ``accounts``."""
-
-from functools import reduce
+"""The ledger: the tables blocks, trxs, outputs, inputs and spent, and the view accounts."""
 
 from pyspark.sql import DataFrame
 
 from chainloom import schemas
 from chainloom.functions.heights import band_start, in_range
 from chainloom.operators import accounts
+from chainloom.operators.frames import stacked
 from chainloom.rules import Rules
 from chainloom.store.layouts import Banded, Bucketed, Plain
 from chainloom.store.tables import Snapshot, Table, TableStore
@@ -121,4 +120,4 @@ def control_totals(tables: dict[str, DataFrame], **figures: dict[str, str | int]
         )
         for name, rows in tables.items()
     ]
-    return reduce(DataFrame.union, lines)
+    return stacked(*lines)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainloom.operators.frames import stacked
 from chainloom.operators.skew import attach
 from chainloom.operators.spends import OUTPOINT, spend_counts
 
@@ -18,7 +19,7 @@ def totals(outputs: DataFrame, spent: DataFrame) -> DataFrame:
     credits = outputs.selectExpr("address", "cast(value as bigint) as credit")
     debits = spent.selectExpr("address", "cast(value as bigint) as debit")
     return (
-        credits.unionByName(debits, allowMissingColumns=True)
+        stacked(credits, debits)
         .where("address is not null")
         .groupBy("address")
         .agg(

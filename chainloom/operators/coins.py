@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.operators import spends
-from chainloom.operators.skew import attach
+from chainloom.operators.skew import among, attach
 from chainloom.operators.spends import OUTPOINT
+from chainloom.store.scratch import Staged, stage
 
 
 def coins_of(outputs: DataFrame, *figures: str) -> DataFrame:
@@ -26,6 +27,15 @@ def coins_of(outputs: DataFrame, *figures: str) -> DataFrame:
     )
 
 
+def coins_owned_by(outputs: DataFrame, addresses: DataFrame) -> Staged:
+    """The coins of some addresses. While they are few, ``outputs`` is scanned but not shuffled."""
+    wanted, count = addresses.select("address"), addresses.count()
+    listing = stage(among(outputs, wanted, count).select(*OUTPOINT))
+    # An output that lists a wanted address may still belong to a lower one.
+    coins = coins_of(among(outputs, listing.frame, listing.rows))
+    return stage(among(coins, wanted, count))
+
+
 def tx_heights(trxs: DataFrame) -> DataFrame:
     """The ``height`` of each ``tx_hash`` that has one."""
     placed = trxs.where("block_id is not null")
@@ -48,10 +58,14 @@ def with_spent_flag(coins: DataFrame, inputs: DataFrame) -> DataFrame:
     return coins.join(named, OUTPOINT, "left").fillna({"is_spent": False})
 
 
+def named_coins(coins: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Each coin once for every input row that names it, with that row's txid as ``spender``."""
+    return attach(spends.named_outpoints(inputs, "tx_hash as spender"), coins, *OUTPOINT)
+
+
 def spent_coins(coins: DataFrame, inputs: DataFrame) -> DataFrame:
-    """Each coin once for every transaction that spends it, which is its ``spender``."""
-    named = spends.named_outpoints(inputs, "tx_hash as spender").distinct()
-    return attach(named, coins, *OUTPOINT)
+    """``named_coins`` without repeats, for sums: each coin once per transaction that spends it."""
+    return named_coins(coins, inputs.select("tx_hash", *spends.NAMED_OUTPOINT).distinct())
 
 
 def lives(coins: DataFrame, inputs: DataFrame, trxs: DataFrame) -> DataFrame:

@@ -70,9 +70,11 @@ def whole_outputs(nested: DataFrame, block: str = "height") -> DataFrame:
 
 def outputs(nested: DataFrame) -> DataFrame:
     """One row per address of each output, each with the whole value; none without an address."""
-    return whole_outputs(nested).selectExpr(
-        "height", "tx_pos", "value", "index", "explode(addresses) as address", "tx_hash"
+    # A plain explode would test each list's size first, and so encode every address twice.
+    rows = whole_outputs(nested).selectExpr(
+        "height", "tx_pos", "value", "index", "explode_outer(addresses) as address", "tx_hash"
     )
+    return rows.where("address is not null")
 
 
 def inputs(nested: DataFrame, rules: Rules) -> DataFrame:

@@ -1,10 +1,9 @@
 """Follow parent links to their end by pointer jumping, in a logarithmic number of passes."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainloom.operators.frames import stacked
 from chainloom.operators.skew import attach
 from chainloom.store.scratch import materialize, stage
 
@@ -21,7 +20,7 @@ def find_roots(links: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
     current = links.selectExpr("*", "parent as root", "1L as depth", "false as arrived")
     finished: list[DataFrame] = []
     while True:
-        known = reduce(DataFrame.unionByName, finished, current)
+        known = stacked(current, *finished)
         moving = current.where("not arrived")
         for _ in range(jumps_per_pass):
             moving = _jump(moving, known)
@@ -29,7 +28,7 @@ def find_roots(links: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
         finished.append(result.frame.where("arrived"))
         # Outside cycles, the node nearest to its root arrives in every pass.
         if result.measures["arrived"] in (0, result.rows):
-            return reduce(DataFrame.unionByName, finished).drop("arrived")
+            return stacked(*finished).drop("arrived")
         current = result.frame.where("not arrived")
 
 
@@ -53,7 +52,8 @@ def compose(levels: list[DataFrame]) -> DataFrame:
     resolved = levels[-1]
     for roots in reversed(levels[:-1]):
         moved = attach(roots, resolved.toDF("root", "final"), "root", how="left")
-        resolved = materialize(moved.selectExpr("node", "coalesce(final, root) root").union(resolved))
+        settled = moved.selectExpr("node", "coalesce(final, root) as root")
+        resolved = materialize(stacked(settled, resolved))
     return resolved
 
 

@@ -1,28 +1,29 @@
 """Answer batches of requests about the ledger with joins, in place of index lookups.
 
-Spark broadcasts a small batch by its file size, and then the large tables are only scanned.
+The size of the batch decides how much of the large tables is touched. A handful of keys is pushed
+into the scan, which skips buckets and row groups. A small batch is broadcast, so the tables are
+scanned but not shuffled. Only a large batch is joined by a shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions.hashes import parse_hash
 from chainloom.operators import spends
-from chainloom.operators.skew import attach, broadcast_if_small
-from chainloom.operators.spends import OUTPOINT
+from chainloom.operators.frames import stacked
+from chainloom.operators.skew import among, attach, broadcast_if_small, join_side
+from chainloom.operators.spends import NAMED_OUTPOINT, OUTPOINT
 from chainloom.store.scratch import stage
 
-
-def _by_txid(requests: DataFrame) -> DataFrame:
-    """The requests that give a txid; ``tx_hash`` is null where it is malformed."""
-    tx_hash = parse_hash(F.trim("txid")).alias("tx_hash")
-    return requests.where("txid is not null").select("request_id", tx_hash, "out_index")
+MAX_PUSHED_KEYS = 100
 
 
 def outpoints(requests: DataFrame, outputs: DataFrame) -> DataFrame:
     """Per request for one output: its ``status`` and, if found, the lowest address and value."""
-    asked = _by_txid(requests).where("out_index is not null").withColumnRenamed("out_index", "index")
-    found = spends.lowest_matches(outputs.join(asked, OUTPOINT, "left_semi"))
+    count = requests.count()
+    asked = _by_txid(requests, *OUTPOINT).where("index is not null")
+    candidates = outputs.where(_scan_filter(asked, "tx_hash", count))
+    found = spends.lowest_matches(among(candidates, asked.select(*OUTPOINT), count))
     return attach(asked, found, *OUTPOINT, how="left").selectExpr(
         "request_id",
         """case when tx_hash is null then 'malformed'
@@ -37,12 +38,14 @@ def transactions(
     requests: DataFrame, trxs: DataFrame, outputs: DataFrame, inputs: DataFrame
 ) -> DataFrame:
     """Per request, the rows that its transaction has in the three tables."""
-    own = trxs.selectExpr("hash as tx_hash", "'trxs' as table_name", "block_id", "ins", "outs")
-    made = outputs.selectExpr("tx_hash", "'outputs' as table_name", "index", "address", "value")
-    used = inputs.selectExpr("tx_hash", "'inputs' as table_name", "index", "in_hash", "in_index")
-    rows = own.unionByName(made, allowMissingColumns=True)
-    rows = rows.unionByName(used, allowMissingColumns=True)
-    return _by_txid(requests).join(rows, "tx_hash").drop("tx_hash", "out_index")
+    count = requests.count()
+    asked = _by_txid(requests, *OUTPOINT).drop("index")
+    rows = stacked(
+        trxs.selectExpr("hash as tx_hash", "'trxs' as table_name", "block_id", "ins", "outs"),
+        outputs.selectExpr("tx_hash", "'outputs' as table_name", "index", "address", "value"),
+        inputs.selectExpr("tx_hash", "'inputs' as table_name", "index", "in_hash", "in_index"),
+    ).where(_scan_filter(asked, "tx_hash", count))
+    return broadcast_if_small(asked, count).join(rows, "tx_hash").drop("tx_hash")
 
 
 def spenders(requests: DataFrame, inputs: DataFrame) -> DataFrame:
@@ -51,17 +54,41 @@ def spenders(requests: DataFrame, inputs: DataFrame) -> DataFrame:
     Both kinds of request are equi-joins, so that asking for one output of a wide transaction
     does not meet the spenders of all its other outputs.
     """
-    asked = _by_txid(requests).withColumnsRenamed({"tx_hash": "in_hash", "out_index": "in_index"})
-    of_one = inputs.join(asked, spends.NAMED_OUTPOINT)
-    of_any = inputs.join(asked.where("in_index is null").drop("in_index"), "in_hash")
-    found = of_one.unionByName(of_any)
+    count = requests.count()
+    asked = _by_txid(requests, *NAMED_OUTPOINT)
+    candidates = inputs.where(_scan_filter(asked, "in_hash", count))
+    probe = broadcast_if_small(asked, count)
+    found = stacked(
+        candidates.join(probe, NAMED_OUTPOINT),
+        candidates.join(probe.where("in_index is null").drop("in_index"), "in_hash"),
+    )
     return found.select("request_id", "tx_hash", "index", "in_index").distinct()
 
 
 def address_entries(requests: DataFrame, outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """The receipts and spends of the requested addresses, each address answered once."""
-    received = stage(outputs.join(requests.select("address"), "address", "left_semi"))
-    spent = spends.pairs(broadcast_if_small(received.frame, received.rows), inputs)
-    return received.frame.selectExpr("address", "'received' as direction", *OUTPOINT, "value").union(
-        spent.selectExpr("address", "'spent'", *OUTPOINT, "value")
+    count = requests.count()
+    candidates = outputs.where(_scan_filter(requests, "address", count))
+    received = stage(among(candidates, requests.select("address"), count))
+    naming = inputs.where(_scan_filter(spends.as_named(received.frame), "in_hash", received.rows))
+    spent = spends.pairs(join_side(received), naming)
+    return stacked(
+        received.frame.selectExpr("address", "'received' as direction", *OUTPOINT, "value"),
+        spent.selectExpr("address", "'spent' as direction", *OUTPOINT, "value"),
+    )
+
+
+def _by_txid(requests: DataFrame, hash_name: str, index_name: str) -> DataFrame:
+    """The requests that give a txid; the hash is null where it is malformed."""
+    return requests.where("txid is not null").select(
+        "request_id",
+        parse_hash(F.trim("txid")).alias(hash_name),
+        F.col("out_index").alias(index_name),
     )
+
+
+def _scan_filter(asked: DataFrame, key: str, at_most: int) -> Column:
+    """A filter on the asked keys that Parquet can apply, if they are few; otherwise no filter."""
+    if at_most > MAX_PUSHED_KEYS:
+        return F.lit(True)
+    return F.col(key).isin([row[0] for row in asked.select(key).dropna().collect()])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainloom.operators.frames import stacked
 from chainloom.store.scratch import Staged, stage
 
 BROADCAST_ROWS = 1_000_000
@@ -17,9 +18,17 @@ def broadcast_if_small(frame: DataFrame, rows: int | None) -> DataFrame:
     A larger or uncounted frame is joined by a shuffle, as is any frame in a session that has
     turned broadcasts off.
     """
+    return F.broadcast(frame) if _may_broadcast(frame, rows) else frame
+
+
+def _may_broadcast(frame: DataFrame, rows: int | None) -> bool:
     threshold = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    small = rows is not None and rows <= BROADCAST_ROWS and not threshold.startswith("-")
-    return F.broadcast(frame) if small else frame
+    return rows is not None and rows <= BROADCAST_ROWS and not threshold.startswith("-")
+
+
+def join_side(staged: Staged) -> DataFrame:
+    """A staged table as the side of a join that is broadcast if its row count allows."""
+    return broadcast_if_small(staged.frame, staged.rows)
 
 
 def attach(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -35,6 +44,16 @@ def attach(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") ->
     return rows.join(keyed.withColumnsRenamed(names), condition, how).drop(*names.values())
 
 
+def among(rows: DataFrame, keys: DataFrame, at_most: int | None) -> DataFrame:
+    """The rows that agree with a row of ``keys``, which has ``at_most`` so many rows.
+
+    Few keys are broadcast, so that a large table is only scanned. Many are made distinct and
+    joined by a shuffle in which a hot key can be split.
+    """
+    side = F.broadcast(keys) if _may_broadcast(keys, at_most) else keys.distinct()
+    return attach(rows, side, *keys.columns, how="left_semi")
+
+
 def with_height_span(rows: DataFrame) -> DataFrame:
     """Add the ``span`` for running totals over rows that are unique by key and ``height``."""
     return rows.withColumn("span", F.shiftright("height", HEIGHT_SPAN_BITS))
@@ -73,7 +92,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
+        stacked(rows, carried)
         .withColumns({total: F.sum(name).over(so_far) for total, name in totals.items()})
         .where("carried is null")
         .drop("carried", "span")

@@ -5,12 +5,12 @@ input. Output rows with a null take no part in a match.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.operators.skew import attach, broadcast_if_small
+from chainloom.operators.frames import stacked
+from chainloom.operators.skew import among, attach, broadcast_if_small
 from chainloom.store.scratch import stage
 
 OUTPOINT = ["tx_hash", "index"]
@@ -68,15 +68,14 @@ def new_pairs(outputs: Increment, inputs: Increment, *of_input: str) -> DataFram
         part.selectExpr("*", f"{new_output} as output_is_new", f"{new_input} as input_is_new")
         for (new_output, new_input), part in parts.items()
     ]
-    return reduce(DataFrame.unionByName, marked)
+    return stacked(*marked)
 
 
 def incomplete_matches(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """The output rows that an input names but whose null address or value keeps out of spent."""
     incomplete = stage(outputs.where("address is null or value is null"))
-    sought = broadcast_if_small(incomplete.frame, incomplete.rows)
-    named = named_outpoints(inputs).join(sought, OUTPOINT, "left_semi")
-    return incomplete.frame.join(named, OUTPOINT, "left_semi").select(*outputs.columns)
+    named = among(named_outpoints(inputs), incomplete.frame.select(*OUTPOINT), incomplete.rows)
+    return among(incomplete.frame, named.distinct(), incomplete.rows)
 
 
 def lowest_matches(outputs: DataFrame) -> DataFrame:
@@ -97,9 +96,8 @@ def touched_matches(outputs: Increment, inputs: Increment) -> DataFrame:
     """
     touched = named_outpoints(inputs.new).union(outputs.new.select(*OUTPOINT))
     counts = [outputs.new_rows, inputs.new_rows]
-    sought = broadcast_if_small(touched, None if None in counts else sum(counts))
+    old = among(complete(outputs.old), touched, None if None in counts else sum(counts))
     match = "struct(address, cast(value as bigint) as value) as match"
-    old = complete(outputs.old).join(sought, OUTPOINT, "left_semi")
     return (
         old.selectExpr(*OUTPOINT, match, "true as old")
         .union(complete(outputs.new).selectExpr(*OUTPOINT, match, "false"))

@@ -1,11 +1,10 @@
 """Deliver the stored tables to a relational database, directly or as bulk-copy text."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.ledger import LOADED_TABLES, control_totals
 from chainloom.operators import spends
+from chainloom.operators.frames import stacked
 from chainloom.sinks import copy_text, jdbc
 from chainloom.sources.dataset import Dataset
 from chainloom.store.scratch import materialize, work_folder
@@ -27,11 +26,11 @@ def export_jdbc(
     url = url or spark.conf.get(URL_SETTING, None) or jdbc.embedded_url(spark)
     database = jdbc.Database(spark, url, writers=writers)
     database.export(tables)
-    hashes = {name: "hash" if "hash" in rows.columns else "tx_hash" for name, rows in tables.items()}
-    return control_totals(
-        {name: database.read(name) for name in tables},
-        hash_count={name: f"count(distinct {column})" for name, column in hashes.items()},
-    )
+    hash_counts = {
+        name: "count(distinct hash)" if "hash" in rows.columns else "count(distinct tx_hash)"
+        for name, rows in tables.items()
+    }
+    return control_totals({name: database.read(name) for name in tables}, hash_count=hash_counts)
 
 
 def export_copy_text(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -43,4 +42,4 @@ def export_copy_text(spark: SparkSession, data_dir: str, target: str | None = No
         spark.read.text(folder, lineSep="\n").selectExpr(f"'{name}' as table_name", "value as line")
         for name, folder in folders.items()
     ]
-    return reduce(DataFrame.union, lines)
+    return stacked(*lines)

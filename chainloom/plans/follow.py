@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chainloom.ledger import Ledger
 from chainloom.operators import assembly, flatten, gaps
 from chainloom.operators.display import display
+from chainloom.operators.frames import stacked
 from chainloom.operators.skew import attach
 from chainloom.operators.spends import NAMED_OUTPOINT
 from chainloom.plans import inbox, ingest
@@ -19,7 +20,7 @@ from chainloom.rules import Rules
 from chainloom.sources import replies
 from chainloom.sources.dataset import Dataset
 from chainloom.store.scratch import Scratch, materialize
-from chainloom.store.tables import Snapshot, Table, Transaction, row_count
+from chainloom.store.tables import Snapshot, Table, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -69,15 +70,20 @@ class Follower:
             sleep(pause_seconds)
 
     def cycle(self, blocks: int = BLOCKS_PER_CYCLE) -> Cycle:
-        """Append the lowest missing heights whose replies are complete, in one commit."""
+        """Append the lowest missing heights whose replies are complete, in one commit.
+
+        The node's tip and the number of missing heights are logged and kept as the ledger's
+        properties ``source_tip`` and ``backlog``.
+        """
         with self.ledger.transaction() as transaction:
             self._take_new_replies(transaction)
             tip = gaps.tip_of(transaction.read("summaries"))
             appended = _append_lowest(transaction, blocks)
-        cycle = Cycle(tip, appended, gaps.read_status(transaction.read("blocks"), tip).missing_count)
-        log.info("tip %s: appended %d blocks, %d heights missing", tip, appended, cycle.missing)
+            missing = gaps.read_status(transaction.read("blocks"), tip).missing_count
+            transaction.properties.update(source_tip=tip, backlog=missing)
+        log.info("tip %s: appended %d blocks, %d heights missing", tip, appended, missing)
         merge_small_loads(self.ledger)
-        return cycle
+        return Cycle(tip, appended, missing)
 
     def _take_new_replies(self, transaction: Transaction) -> None:
         spark = transaction.spark
@@ -103,7 +109,7 @@ class Follower:
 
 def _append_lowest(transaction: Transaction, count: int) -> int:
     wanted = gaps.absent(transaction.read("summaries"), transaction.read("blocks"))
-    known = inbox.replies_to(transaction, wanted, row_count(transaction.tables["summaries"].loads))
+    known = inbox.replies_to(transaction, wanted, transaction.row_count("summaries"))
     ready = assembly.progress(wanted, known).where("missing_txs = 0")
     with Scratch(transaction.spark) as scratch:
         lowest = scratch.stage(ready.select("height").orderBy("height").limit(count))
@@ -174,15 +180,16 @@ def rows_added_per_block(now: Snapshot, before: Snapshot) -> DataFrame:
     nested = materialize(_assembled(now, blocks.new.selectExpr("id as height"), blocks.new_rows))
     spent = ingest.increment(now, before, "spent").new.select(*NAMED_OUTPOINT, "value").distinct()
     inputs = attach(flatten.inputs(nested, Rules.FOLLOW), spent, *NAMED_OUTPOINT, how="left")
-    rows = (
-        inputs.selectExpr("height as id", "'inputs' as table_name", "cast(value as bigint) as value")
-        .union(flatten.outputs(nested).selectExpr("height", "'outputs'", "null"))
-        .union(ingest.increment(now, before, "trxs").new.selectExpr("block_id", "'trxs'", "null"))
+    trxs = ingest.increment(now, before, "trxs").new
+    rows = stacked(
+        trxs.selectExpr("block_id as id", "true as is_trx"),
+        flatten.outputs(nested).selectExpr("height as id", "true as is_output"),
+        inputs.selectExpr("height as id", "true as is_input", "cast(value as bigint) as value"),
     )
     counts = rows.groupBy("id").agg(
-        F.expr("count_if(table_name = 'trxs') as trxs_rows"),
-        F.expr("count_if(table_name = 'outputs') as output_rows"),
-        F.expr("count_if(table_name = 'inputs') as input_rows"),
+        F.expr("count(is_trx) as trxs_rows"),
+        F.expr("count(is_output) as output_rows"),
+        F.expr("count(is_input) as input_rows"),
         F.expr("count(value) as spent_rows"),
         F.expr("coalesce(sum(value), 0) as spent_value"),
     )

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chainloom import schemas
+from chainloom.operators.frames import stacked
 from chainloom.operators.skew import broadcast_if_small
 from chainloom.sources import replies
 from chainloom.store.scratch import Scratch
@@ -38,9 +39,7 @@ def take_replies(transaction: Transaction, block_replies: DataFrame, tx_replies:
             tx_replies=replies.first_transactions(txs.frame).join(
                 transaction.read("tx_replies", among=answered), _TX_KEY, "left_anti"
             ),
-            unreadable_replies=blocks.frame.unionByName(txs.frame, allowMissingColumns=True).where(
-                "not readable"
-            ),
+            unreadable_replies=stacked(blocks.frame, txs.frame).where("not readable"),
         )
 
 

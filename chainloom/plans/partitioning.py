@@ -1,12 +1,11 @@
 """Move stored tables into the partitioned layout: height bands and aligned hash buckets."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.ledger import DEFAULT_BUCKETS
 from chainloom.operators.display import display
+from chainloom.operators.frames import stacked
 from chainloom.plans.ingest import import_tables, rebuild_spent
 from chainloom.plans.workspace import empty_ledger
 from chainloom.sources.dataset import Dataset
@@ -51,7 +50,7 @@ def write_hash_bucketed(
         for name in ("outputs", "inputs", "spent")
     ]
     counts = (
-        reduce(DataFrame.union, found)
+        stacked(*found)
         .where("hash is not null")
         .groupBy("hash", "bucket")
         .agg(

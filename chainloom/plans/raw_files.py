@@ -7,7 +7,7 @@ from chainloom.functions.hashes import reverse_bytes
 from chainloom.ledger import DEFAULT_BUCKETS, Ledger
 from chainloom.operators import flatten
 from chainloom.operators.display import display
-from chainloom.operators.skew import attach, broadcast_if_small
+from chainloom.operators.skew import among, attach, join_side
 from chainloom.plans.loader import load_chain
 from chainloom.plans.statistics import refresh_statistics
 from chainloom.plans.workspace import new_store
@@ -85,15 +85,11 @@ def stale_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks off the main chain: where they forked, and how many transactions were lost."""
     files = _decoded(spark, data_dir, "txid")
     branches = stage(files.side_branches())
-    beside = broadcast_if_small(branches.frame, branches.rows)
+    beside = join_side(branches)
     txids = flatten.transactions(files.blocks(), "txid", block="hash")
     candidates = stage(txids.join(beside, "hash"))
-    kept = (
-        txids.join(beside, "hash", "left_anti")
-        .join(broadcast_if_small(candidates.frame, candidates.rows), "txid", "left_semi")
-        .selectExpr("txid", "true as kept")
-        .distinct()
-    )
+    on_main_chain = txids.join(beside, "hash", "left_anti").selectExpr("txid", "true as kept")
+    kept = among(on_main_chain, candidates.frame.select("txid"), candidates.rows).distinct()
     counted = (
         attach(candidates.frame, kept, "txid", how="left")
         .groupBy(*branches.frame.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chainloom import schemas
 from chainloom.ledger import Ledger, control_totals, rules_of
 from chainloom.operators import spends
-from chainloom.operators.skew import broadcast_if_small
+from chainloom.operators.skew import join_side
 from chainloom.plans import ingest
 from chainloom.plans.workspace import imported_ledger
 from chainloom.rules import Rules
@@ -35,7 +35,7 @@ def replace_blocks(ledger: Ledger, chain: Chain) -> int:
         offered = chain.blocks().selectExpr("height", "hash as new_hash")
         swaps = scratch.stage(stored.join(offered, "height").where("old_hash != new_hash"))
         if swaps.rows:
-            heights = broadcast_if_small(swaps.frame.select("height"), swaps.rows)
+            heights = join_side(swaps).select("height")
             _remove_heights(transaction, heights, scratch)
             successors = replace(chain, index=chain.index.join(heights, "height", "left_semi"))
             ingest.append_blocks(transaction, successors.blocks())
@@ -48,21 +48,20 @@ def _remove_heights(transaction: Transaction, heights: DataFrame, scratch: Scrat
     """Delete blocks, and all that stems from the transactions that no other block holds."""
     before = transaction.mark()
     block_ids = heights.toDF("block_id")
-    suspects = _keys(scratch, before.read("trxs", among=block_ids).select("hash"))
-    lost = _keys(
-        scratch,
+    suspects = join_side(scratch.stage(before.read("trxs", among=block_ids).select("hash")))
+    fates = (
         before.read("trxs", among=suspects)
         .join(block_ids.withColumn("removed", F.lit(True)), "block_id", "left")
         .groupBy(F.expr("hash as tx_hash"))
         .agg(F.expr("every(removed is not null) as lost"))
-        .where("lost")
-        .select("tx_hash"),
     )
+    lost = join_side(scratch.stage(fates.where("lost").select("tx_hash")))
     doomed = {"blocks": heights.toDF("id"), "trxs": block_ids, "outputs": lost, "inputs": lost}
 
     # Spends are derived again for the outpoints that lose an output row or an input.
     made = before.read("outputs", among=lost).select(*spends.OUTPOINT)
-    disturbed = _keys(scratch, made.union(spends.named_outpoints(before.read("inputs", among=lost))))
+    used = spends.named_outpoints(before.read("inputs", among=lost))
+    disturbed = join_side(scratch.stage(made.union(used)))
     named = spends.as_named(disturbed)
     outputs = before.read("outputs", among=disturbed).join(lost, "tx_hash", "left_anti")
     inputs = before.read("inputs", among=named).join(lost, "tx_hash", "left_anti")
@@ -80,11 +79,6 @@ def _remove_heights(transaction: Transaction, heights: DataFrame, scratch: Scrat
         ingest.update_totals(transaction, before)
 
 
-def _keys(scratch: Scratch, rows: DataFrame) -> DataFrame:
-    keys = scratch.stage(rows)
-    return broadcast_if_small(keys.frame, keys.rows)
-
-
 def replace_reorganized_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap the stored blocks that the feed has replaced and give the ledger's control totals."""
     ledger = imported_ledger(spark, data_dir, Rules.FOLLOW)

@@ -7,6 +7,7 @@ from chainloom import schemas
 from chainloom.ledger import Ledger
 from chainloom.operators import accounts, spends
 from chainloom.operators.display import display
+from chainloom.operators.frames import stacked
 from chainloom.operators.skew import attach
 from chainloom.operators.spends import OUTPOINT
 from chainloom.plans.ingest import rebuild_spent
@@ -22,7 +23,8 @@ def build_spent(ledger: Ledger) -> DataFrame:
     """
     rebuild_spent(ledger)
     views = ledger.views()
-    ledger.publish("incomplete_spends", spends.incomplete_matches(views["outputs"], views["inputs"]))
+    incomplete = spends.incomplete_matches(views["outputs"], views["inputs"])
+    ledger.publish("incomplete_spends", incomplete)
     refresh_statistics(ledger, ["spent"])
     return views["spent"]
 
@@ -67,14 +69,16 @@ def spend_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that the bulk rules and the follow rules debit by different totals."""
     data = Dataset(spark, data_dir)
     outputs = data["outputs"].withColumn("value", F.expr("cast(value as bigint)"))
-    every = spends.complete(outputs).selectExpr(*OUTPOINT, "address", "value as bulk", "0L as follow")
-    lowest = spends.lowest_matches(outputs).selectExpr(*OUTPOINT, "address", "0L", "value")
+    debits = stacked(
+        spends.complete(outputs).withColumnRenamed("value", "bulk"),
+        spends.lowest_matches(outputs).withColumnRenamed("value", "follow"),
+    )
     return (
-        attach(every.union(lowest), spends.spend_counts(data["inputs"]), *OUTPOINT)
+        attach(debits, spends.spend_counts(data["inputs"]), *OUTPOINT)
         .groupBy("address")
         .agg(
             F.expr("sum(bulk * spends) as spent_bulk"),
-            F.expr("sum(follow * spends) as spent_follow"),
+            F.expr("coalesce(sum(follow * spends), 0) as spent_follow"),
         )
         .selectExpr("*", "spent_bulk - spent_follow as difference")
         .where("difference != 0")

@@ -1,13 +1,13 @@
 """Column statistics that are kept in the ledger, beside the tables that they describe."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom import schemas
 from chainloom.operators import profiles
+from chainloom.operators.frames import stacked
 from chainloom.plans.workspace import imported_ledger
 from chainloom.store.tables import Table, TableStore
 
@@ -27,7 +27,7 @@ def refresh_statistics(store: TableStore, names: Sequence[str] = PROFILED_TABLES
                 fresh.append(profiles.profile_loads(name, rows, schemas.LEDGER[name].names))
             profiled[name] = [load.name for load in loads]
         if fresh:
-            transaction.append(statistics=reduce(DataFrame.union, fresh))
+            transaction.append(statistics=stacked(*fresh))
         transaction.properties["profiled_loads"] = profiled
 
 
@@ -42,7 +42,7 @@ def read_statistics(store: TableStore) -> DataFrame:
     lines = store.spark.range(1).selectExpr(
         f"stack({len(pairs)}, {', '.join(pairs)}) as (table_name, column_name)"
     )
-    return profiles.merge_profiles(stored.unionByName(lines, allowMissingColumns=True))
+    return profiles.merge_profiles(stacked(stored, lines))
 
 
 def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

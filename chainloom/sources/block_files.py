@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chainloom import schemas
 from chainloom.functions.hashes import double_sha256, little_endian, reverse_bytes
 from chainloom.operators import main_chain
-from chainloom.operators.skew import broadcast_if_small
+from chainloom.operators.skew import among
 from chainloom.sources import wire
 from chainloom.sources.chain import Chain
 from chainloom.store import files
@@ -83,8 +83,7 @@ class DecodedFiles:
 
     def blocks(self) -> DataFrame:
         """The first record of each block hash, on the main chain or not."""
-        firsts = broadcast_if_small(self.headers().select(*LOCATION), self._headers.rows)
-        return self.records.join(firsts, LOCATION, "left_semi")
+        return among(self.records, self.headers().select(*LOCATION), self._headers.rows)
 
     @cached_property
     def main_chain(self) -> Chain:

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, StringType
 from chainloom import schemas
 from chainloom.functions.heights import in_range
 from chainloom.functions.soundness import broken_rules, is_sound
+from chainloom.operators.frames import stacked
 from chainloom.operators.skew import attach
 from chainloom.sources.chain import Chain
 from chainloom.store.scratch import materialize, stage
@@ -53,7 +54,7 @@ def verdicts(feed: DataFrame, stored_blocks: DataFrame) -> DataFrame:
     delivered = judged.where("size(rules) = 0").select("height", "arrival_id")
     stored = stored_blocks.selectExpr("id as height", "true as stored")
     claims = (
-        delivered.unionByName(stored, allowMissingColumns=True)
+        stacked(delivered, stored)
         .groupBy("height")
         .agg(F.expr("min(arrival_id) as taken_by"), F.expr("any(stored) as stored"))
     )

@@ -19,11 +19,13 @@ from chainloom import schemas
 # Executors receive this module's code with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The block file format: the bytes that start a record, fixed lengths, and the mark of witness data.
+# The block file format: the bytes that start a record, fixed lengths, the mark of witness data,
+# and the first bytes that announce a count of so many further bytes.
 RECORD_START = bytes.fromhex("F9BEB4D9")
 FRAME_BYTES = 8
 HEADER_BYTES = 80
 WITNESS_MARK = bytes.fromhex("0001")
+WIDE_COUNTS = {0xFD: 2, 0xFE: 4, 0xFF: 8}
 
 RECORD = schemas.columns(file_no="long", byte_offset="long", payload="binary")
 RAW_TRANSACTIONS = ArrayType(
@@ -36,6 +38,8 @@ RAW_TRANSACTIONS = ArrayType(
 )
 _ARROW_RECORD = to_arrow_schema(RECORD)
 _ARROW_TRANSACTIONS = to_arrow_type(RAW_TRANSACTIONS)
+# Python objects are many times the size of their bytes, so they become Arrow data in portions.
+_BYTES_PER_CONVERSION = 2**16
 
 
 def split_records(files: Iterator[pa.RecordBatch], key: bytes = b"") -> Iterator[pa.RecordBatch]:
@@ -83,7 +87,8 @@ class _Cursor:
 
     def count(self) -> int:
         first = self.take(1)[0]
-        return first if first < 0xFD else int.from_bytes(self.take(2 << first - 0xFD), "little")
+        width = WIDE_COUNTS.get(first)
+        return int.from_bytes(self.take(width), "little") if width else first
 
     def input(self) -> dict:
         outpoint = self.take(36)
@@ -125,5 +130,11 @@ def _transactions(block: bytes) -> list[dict] | None:
 @F.arrow_udf(RAW_TRANSACTIONS)
 def split_transactions(payloads: pa.Array) -> pa.Array:
     """A block's transactions, each with its ``body`` without witness data; null if damaged."""
-    found = [_transactions(payload or b"") for payload in payloads.to_pylist()]
-    return pa.array(found, _ARROW_TRANSACTIONS)
+    parts, found, parsed_bytes = [], [], 0
+    for payload in payloads.fill_null(b"").to_pylist():
+        found.append(_transactions(payload))
+        parsed_bytes += len(payload)
+        if parsed_bytes > _BYTES_PER_CONVERSION:
+            parts.append(pa.array(found, _ARROW_TRANSACTIONS))
+            found, parsed_bytes = [], 0
+    return pa.concat_arrays([*parts, pa.array(found, _ARROW_TRANSACTIONS)])

@@ -20,6 +20,12 @@ def _glob(spark: SparkSession, pattern: str):
     return file_system.globStatus(location) or []
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as Spark's readers would resolve it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last components of the paths that match a glob pattern, in order."""
     return [status.getPath().getName() for status in _glob(spark, pattern)]

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from chainloom import schemas
 from chainloom.functions.heights import band_of
+from chainloom.store.files import absolute
 
 
 @dataclass(frozen=True)
@@ -81,9 +82,9 @@ class Bucketed(Plain):
 
     def _catalog_table(self, spark: SparkSession, folder: str, schema: StructType) -> str:
         fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        identity = hashlib.sha256(f"{folder} {fields} {self}".encode()).hexdigest()[:16]
+        location = absolute(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+        identity = hashlib.sha256(f"{location} {fields} {self}".encode()).hexdigest()[:16]
         name = f"chainloom_{folder.rpartition('/')[2]}_{identity}"
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {name} ({fields}, load string) USING parquet
             OPTIONS (
@@ -108,4 +109,5 @@ def from_json(record: dict) -> Plain:
 
 def file_bucket() -> Column:
     """The bucket that a row of a bucketed scan was read from, taken from its file's name."""
-    return F.expr(r"cast(regexp_extract(input_file_name(), r'_(\d+)\.[^/]*$', 1) as int)")
+    ending = F.substring_index(F.input_file_name(), "_", -1)
+    return F.substring_index(ending, ".", 1).cast("int")

@@ -153,6 +153,10 @@ class Snapshot:
         known = earlier.tables[name].loads if name in earlier.tables else ()
         return [load for load in self.tables[name].loads if load not in known]
 
+    def row_count(self, name: str) -> int | None:
+        """The rows in a table's files, from the commit record alone."""
+        return row_count(self.tables[name].loads)
+
     def size_in_bytes(self, name: str, loads: Sequence[Load]) -> int:
         paths = [load.path or f"{self.folder(name)}/load={load.name}" for load in loads]
         return sum(size_in_bytes(self.spark, path) for path in paths)

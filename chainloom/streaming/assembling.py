@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chainloom import schemas
 from chainloom.operators import assembly
 from chainloom.operators.display import display
+from chainloom.operators.frames import stacked
 from chainloom.plans import inbox
 from chainloom.plans.workspace import new_store
 from chainloom.sources.dataset import Dataset
 from chainloom.store.scratch import Scratch
-from chainloom.store.tables import Snapshot, Table, Transaction, row_count
+from chainloom.store.tables import Snapshot, Table, Transaction
 from chainloom.streaming.job import StreamJob
 from chainloom.streaming.landing import REPLAY_PARTS, consecutive_parts, read_landing
 
@@ -18,8 +19,8 @@ def read_reply_landings(spark: SparkSession, block_folder: str, tx_folder: str)
     """Both landing folders as one stream for a ``BlockAssembler``."""
     blocks = read_landing(spark, block_folder, schemas.BLOCK_REPLIES)
     txs = read_landing(spark, tx_folder, schemas.TX_REPLIES)
-    return blocks.selectExpr("*", "true as is_summary").unionByName(
-        txs.selectExpr("*", "false as is_summary"), allowMissingColumns=True
+    return stacked(
+        blocks.selectExpr("*", "true as is_summary"), txs.selectExpr("*", "false as is_summary")
     )
 
 
@@ -47,8 +48,7 @@ class BlockAssembler(StreamJob):
             "0L as missing_txs",
             "completed_at",
         )
-        waiting = assembly.progress(*_open_blocks(snapshot))
-        return complete.unionByName(waiting, allowMissingColumns=True)
+        return stacked(complete, assembly.progress(*_open_blocks(snapshot)))
 
 
 def _open_blocks(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
@@ -56,8 +56,8 @@ def _open_blocks(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
     summaries = snapshot.read("summaries").join(
         snapshot.read("complete_blocks"), "height", "left_anti"
     )
-    taken, released = (row_count(snapshot.tables[n].loads) for n in ("summaries", "complete_blocks"))
-    return summaries, inbox.replies_to(snapshot, summaries, taken - released)
+    waiting = snapshot.row_count("summaries") - snapshot.row_count("complete_blocks")
+    return summaries, inbox.replies_to(snapshot, summaries, waiting)
 
 
 def stream_assemble_blocks(

@@ -4,14 +4,13 @@ A batch writes only the keys that it changes. History is probed with the batch's
 broadcast behind a size check, so it is scanned but neither shuffled nor rewritten.
 """
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom import schemas
 from chainloom.operators import flatten, spends
 from chainloom.operators.display import display
+from chainloom.operators.frames import stacked
 from chainloom.operators.skew import broadcast_if_small
 from chainloom.operators.spends import OUTPOINT, Increment
 from chainloom.plans.workspace import new_store
@@ -58,12 +57,13 @@ class BalanceKeeper(BlockStreamJob):
             "times",
             "height",
         )
-        entries = outputs.selectExpr(
-            "address", "value as received", "0L as spent", "height as last_height"
-        ).union(settled.selectExpr("address", "0L", "value * times", "height"))
-        changes = scratch.stage(_add_up(entries))
+        entries = stacked(
+            outputs.selectExpr("address", "value as received", "height as last_height"),
+            settled.selectExpr("address", "value * times as spent", "height as last_height"),
+        )
+        changes = scratch.stage(_add_up(entries.fillna(0)))
         addresses = broadcast_if_small(changes.frame.select("address"), changes.rows)
-        balances = _add_up(transaction.read("balances", among=addresses).unionByName(changes.frame))
+        balances = _add_up(stacked(transaction.read("balances", among=addresses), changes.frame))
         transaction.append(credits=credits, debits=debits, balances=balances)
 
 
@@ -95,12 +95,11 @@ class UnspentKeeper(BlockStreamJob):
 
     def apply_blocks(self, transaction: Transaction, blocks: Staged, scratch: Scratch) -> None:
         made = flatten.whole_outputs(blocks.frame).withColumn("address", F.array_min("addresses"))
-        named = spends.named_outpoints(flatten.inputs(blocks.frame, Rules.FOLLOW)).where("index >= 0")
+        inputs = flatten.inputs(blocks.frame, Rules.FOLLOW)
+        named = spends.named_outpoints(inputs).where("index >= 0")
         sought = broadcast_if_small(made.select(*OUTPOINT), blocks.measures["outputs"])
-        facts = reduce(
-            partial(DataFrame.unionByName, allowMissingColumns=True),
-            [made, named, transaction.read("unspent", sought), transaction.read("named", sought)],
-        )
+        remembered = [transaction.read(name, among=sought) for name in ("unspent", "named")]
+        facts = stacked(made, named, *remembered)
         changes = facts.groupBy(*OUTPOINT).agg(
             F.expr("min(struct(height, tx_pos, value, address)) as first"),
             F.expr("any(height is null) as deleted"),

@@ -7,7 +7,7 @@ from chainloom import schemas
 from chainloom.functions.soundness import is_sound
 from chainloom.operators import flatten, gaps
 from chainloom.operators.display import display
-from chainloom.operators.skew import attach, broadcast_if_small
+from chainloom.operators.skew import among, attach
 from chainloom.plans.workspace import new_store
 from chainloom.sources import feed
 from chainloom.sources.dataset import Dataset
@@ -85,9 +85,8 @@ class ForkMonitor(StreamJob):
 
     def apply(self, transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
         delivered = scratch.stage(batch)
-        heights = broadcast_if_small(delivered.frame.selectExpr("height as id"), delivered.rows)
         known = self._stored.union(transaction.read("first_seen").selectExpr("*", "false"))
-        known = known.join(heights, "id", "left_semi")
+        known = among(known, delivered.frame.selectExpr("height as id"), delivered.rows)
         first_seen = (
             gaps.absent(delivered.frame, known)
             .groupBy(F.expr("height as id"))
@@ -125,7 +124,8 @@ class HealthMonitor(StreamJob):
         seen_heights = "bitmap_construct_agg(if(sound, bitmap_bit_position(height + 1), null))"
         return (
             stream.withColumn("sound", is_sound())
-            .groupBy(F.window("sent_at", "1 hour"), F.expr("bitmap_bucket_number(height + 1) span"))
+            .withColumn("span", F.expr("bitmap_bucket_number(height + 1)"))
+            .groupBy(F.window("sent_at", "1 hour"), "span")
             .agg(
                 F.expr("count(*) as deliveries"),
                 F.expr("count_if(not sound) as unsound"),
@@ -142,12 +142,10 @@ class HealthMonitor(StreamJob):
 
     def hours(self) -> DataFrame:
         """The current figures, one row per hour."""
-        sums = ["deliveries", "unsound", "heights", "tx_count", "bytes_total"]
-        return (
-            self.store.read("hour_parts")
-            .groupBy("hour_start")
-            .agg(*[F.sum(name).alias(name) for name in sums], F.expr("max(max_height) max_height"))
-        )
+        counts = ["deliveries", "unsound", "heights", "tx_count", "bytes_total"]
+        figures = [*map(F.sum, counts), F.max("max_height")]
+        hours = self.store.read("hour_parts").groupBy("hour_start").agg(*figures)
+        return hours.toDF("hour_start", *counts, "max_height")
 
 
 def stream_watchlist_alerts(

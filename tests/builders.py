@@ -30,7 +30,8 @@ def tx(name: str, spends: list[tuple[str, int]], pays: list[tuple[int, str]]) ->
 
 
 def block(height: int, *txs: dict, name: str = "") -> dict:
-    return {"height": height, "hash": digest(f"block {height}{name}"), "size": 500, "txs": list(txs)}
+    block_hash = digest(f"block {height}{name}")
+    return {"height": height, "hash": block_hash, "size": 500, "txs": list(txs)}
 
 
 def deliveries(*blocks: dict, first_id: int = 1) -> list[dict]:
@@ -44,7 +45,11 @@ def three_blocks() -> list[dict]:
     """A shared output, one without an address, and a spend within its own block."""
     return [
         block(0, tx("t0", [], [(50, "A")])),
-        block(1, tx("t1", [], [(50, "B")]), tx("t2", [("t0", 0)], [(30, "CD"), (0, ""), (20, "A")])),
+        block(
+            1,
+            tx("t1", [], [(50, "B")]),
+            tx("t2", [("t0", 0)], [(30, "CD"), (0, ""), (20, "A")]),
+        ),
         block(
             2,
             tx("t3", [], [(50, "E")]),

@@ -31,10 +31,19 @@ def contents(ledger: Ledger) -> dict[str, list[tuple]]:
     return {name: rows_of(rows) for name, rows in ledger.views().items()}
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and give the physical plan that adaptive execution settled on."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    expected = run_sql(sql, data_dir)
-    assert frame.columns == expected.column_names
-    assert_same_rows(rows_of(frame), _ordered(expected))
+    assert_same_table(frame.toArrow(), run_sql(sql, data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.column_names == expected.column_names
+    assert_same_rows(_ordered(actual), _ordered(expected))
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

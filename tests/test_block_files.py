@@ -222,7 +222,8 @@ def test_a_node_folder_is_loaded_in_parts(spark, tmp_path, key):
 
 
 def test_loaded_accounts_equal_a_walk_over_the_decoded_blocks(spark, medium_dir):
-    decoded = decode(read_records(spark, f"{medium_dir}/block_files.parquet")).where("fault is null")
+    records = read_records(spark, f"{medium_dir}/block_files.parquet")
+    decoded = decode(records).where("fault is null")
     blocks = {row.hash: row for row in sorted(decoded.collect(), reverse=True)}
 
     def line_to(tip: bytes) -> list:

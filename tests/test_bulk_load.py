@@ -19,6 +19,7 @@ from chainloom.schemas import FEED, LEDGER
 from chainloom.sources.chain import Chain
 from chainloom.sources.dataset import Dataset
 from chainloom.sources.feed import first_deliveries
+from chainloom.store.scratch import materialize
 from chainloom.store.tables import ConstraintError, TableStore
 from tests.builders import block, deliveries, digest, frame, land, read_table, three_blocks, tx
 from tests.comparing import contents, rows_of, run_sql
@@ -182,7 +183,8 @@ def test_a_hash_lies_in_the_same_bucket_of_all_three_tables(spark, data_dir, buc
             (spent, "tx_hash"),
         ]
     ]
-    expected = [(name, *(count[name] for count in counts)) for name in sorted(counts[0] | counts[1])]
+    hashes = sorted(counts[0] | counts[1])
+    expected = [(name, *(count[name] for count in counts)) for name in hashes]
     assert [(name, *found) for name, _, *found in rows] == expected
     assert {row[1] for row in rows} == set(range(buckets))
 

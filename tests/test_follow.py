@@ -46,7 +46,8 @@ def test_an_incomplete_block_waits_for_a_later_cycle(spark, tmp_path, monkeypatc
     assert Follower(ledger, block_folder, tx_folder).cycle() == Cycle(tip=2, appended=1, missing=0)
     assert contents(ledger)["accounts"] == [("A", 20), ("C", 0), ("F", 0)]
     assert ledger.read("pending").isEmpty()
-    assert rows_of(ledger.read("unreadable_replies").select("kind", "body")) == [("tx", "timed out")]
+    unreadable = ledger.read("unreadable_replies").select("kind", "body")
+    assert rows_of(unreadable) == [("tx", "timed out")]
 
 
 def test_cycle_size_and_restarts_do_not_change_the_result(spark, tangled_dir):

@@ -54,7 +54,8 @@ def test_components_of_paths_stars_and_random_edges(spark):
 
 
 def test_address_clusters(spark, data_dir):
-    expected = [(owner, min(group), len(group)) for owner, group in wallets_by_hand(data_dir).items()]
+    groups = wallets_by_hand(data_dir)
+    expected = [(owner, min(group), len(group)) for owner, group in groups.items()]
     assert_same_rows(rows_of(wallets.address_clusters(spark, data_dir)), expected)
 
 
@@ -85,7 +86,7 @@ def test_slicing_a_hub_does_not_change_ranks(spark):
     edges = {("hub", f"n{n}") for n in range(30)} | {(f"n{n}", "hub") for n in range(0, 30, 3)}
     nodes = {"alone"} | {node for edge in edges for node in edge}
     ranks = rank.page_rank(
-        frame(spark, [(node,) for node in nodes], "address string"),
+        frame(spark, [(node,) for node in nodes], "id string"),
         frame(spark, list(edges), "sender string, recipient string"),
         iterations=3,
         edges_per_slice=4,

@@ -148,7 +148,8 @@ def test_segments_explain_most_of_the_variance(spark, medium_dir, store):
 def test_segment_figures(spark, tangled_dir):
     sql = """-- uses: coins, unspent_coins
         SELECT c.address, count(*) AS coins, sum(c.value)::BIGINT AS received,
-               count(*) - count(u.value) AS spent_coins, coalesce(sum(u.value), 0)::BIGINT AS balance
+               count(*) - count(u.value) AS spent_coins,
+               coalesce(sum(u.value), 0)::BIGINT AS balance
         FROM coins c LEFT JOIN unspent_coins u USING (tx_hash, index) GROUP BY c.address"""
     figures = segment_addresses(spark, tangled_dir).drop("segment")
     assert_matches_sql(figures, sqlfiles.expand(sql), tangled_dir)

@@ -74,7 +74,7 @@ def test_period_filters_miss_no_watched_address(spark, data_dir):
 
 
 def test_period_filters_are_small_and_rarely_wrong(spark):
-    payments = spark.range(40_000).selectExpr("concat('in', id) as address", "id div 30000 as period")
+    payments = spark.range(40_000).selectExpr("string(id) as address", "id div 30000 as period")
     filters = sketches.period_filters(payments)
     assert filters.count() * 64 <= 2 * sketches.FILTER_BITS_PER_ADDRESS * 40_000
     strangers = frame(spark, [(f"out{n}",) for n in range(10_000)], "address string")

@@ -5,7 +5,6 @@ from itertools import accumulate
 from random import Random
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.operators import flatten, gaps, spends
@@ -25,17 +24,12 @@ from chainloom.sources.dataset import Dataset
 from chainloom.sources.feed import first_deliveries
 from chainloom.store.scratch import materialize
 from tests.builders import digest, frame, write_dataset
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, final_plan, rows_of
 
 # With a threshold of one byte Spark broadcasts nothing on its own, as with very large tables.
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
-def final_plan(rows: DataFrame) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 def test_attach_splits_a_hot_key_between_two_aggregations(spark, settings):
     settings(LARGE_TABLES)
     settings({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"})
@@ -53,7 +47,9 @@ def test_attach_never_matches_null_keys(spark):
     assert rows_of(attach(rows, facts, "k", how="left")) == [(None, None), (0, "zero"), (1, None)]
 
 
-@pytest.mark.parametrize(("rows", "broadcast"), [(5, True), (BROADCAST_ROWS + 1, False), (None, False)])
+@pytest.mark.parametrize(
+    ("rows", "broadcast"), [(5, True), (BROADCAST_ROWS + 1, False), (None, False)]
+)
 def test_only_a_counted_small_side_is_broadcast(spark, settings, rows, broadcast):
     settings(LARGE_TABLES)
     joined = spark.range(50).join(broadcast_if_small(spark.range(5), rows), "id")
@@ -87,7 +83,8 @@ def test_gaps_cost_nothing_for_their_length(spark):
     tip = 10**15
     blocks = frame(spark, [(-4,), (0,), (2,), (tip + 5,)], "id long")
     offered = frame(spark, [(2,), (9,), (tip,)], "height long")
-    assert rows_of(gaps.missing_ranges(blocks, offered, tip)) == [(1, 1, 1, 0), (3, tip, tip - 2, 2)]
+    ranges = gaps.missing_ranges(blocks, offered, tip)
+    assert rows_of(ranges) == [(1, 1, 1, 0), (3, tip, tip - 2, 2)]
     sync = gaps.read_status(blocks, tip)
     assert sync.missing_count == tip - 1
     assert rows_of(gaps.lowest_missing(blocks, sync, 3)) == [(1, 1), (3, 2), (4, 3)]

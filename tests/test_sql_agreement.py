@@ -1,25 +1,54 @@
 """Every job that has a SQL statement must return what the statement returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from chainloom import catalog, sqlfiles
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_table, run_sql
 
 JOBS = catalog.jobs()
 STATED = sorted(JOBS.keys() & sqlfiles.statement_files().keys())
+UNSTATED = sorted(JOBS.keys() - set(STATED))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected jobs several at a time, since a job on small tables mostly waits.
+
+    Each has a session of its own, so that their views do not meet.
+    """
+
+    def run(name: str, folder: str) -> pa.Table:
+        return JOBS[name](spark.newSession(), folder).toArrow()
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["medium_dir", "tangled_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), sqlfiles.statement(name), data_dir)
+def test_job_matches_its_sql(request, results, name, tables):
+    expected = run_sql(sqlfiles.statement(name), request.getfixturevalue(tables))
+    assert_same_table(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_accepts_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, sqlfiles.statement(name), empty_dir)
-    elif name == "table_statistics":
-        assert [row[2:] for row in result.collect()] == [(0, 0, 0)] * 19
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_job_without_sql_accepts_empty_tables(results, name, tables):
+    result = results[name, tables].result()
+    if name == "table_statistics":
+        assert [column.to_pylist() for column in result.columns[2:]] == [[0] * 19] * 3
     else:
-        assert result.isEmpty()
+        assert result.num_rows == 0

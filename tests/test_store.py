@@ -26,8 +26,9 @@ def store(spark, tmp_path) -> TableStore:
 
 
 def add(store: TableStore, **tables: list) -> None:
+    frames = {name: frame(store.spark, rows, PAIR) for name, rows in tables.items()}
     with store.transaction() as transaction:
-        transaction.append(**{name: frame(store.spark, rows, PAIR) for name, rows in tables.items()})
+        transaction.append(**frames)
 
 
 def test_readers_see_a_transaction_only_once_it_is_committed(spark, store):

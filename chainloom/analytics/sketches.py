@@ -104,7 +104,7 @@ def candidate_periods(filters: DataFrame, addresses: DataFrame) -> DataFrame:
         .select("address", "scale", _filter_word(), _filter_bits().alias("wanted"))
     )
     found = filters.join(probes, ["scale", "word"]).where("bits & wanted = wanted")
-    return found.select("address", "period")
+    return found.select("address", "period").distinct()
 
 
 def _filter_word() -> Column:

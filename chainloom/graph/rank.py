@@ -65,7 +65,7 @@ def _sliced_links(edges: DataFrame, degrees: Staged) -> DataFrame:
     """
     most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(degrees.measures["edges"] // _MIN_EDGES_PER_TASK + 1, most_tasks)
-    senders = degrees.frame.selectExpr("id as sender", "1 / out_degree as share", "slices")
+    senders = degrees.frame.selectExpr("id as sender", "out_degree", "slices")
     recipients = degrees.frame.selectExpr("id as recipient", "slices as recipient_slices")
     return (
         edges.join(senders, "sender")
@@ -73,7 +73,7 @@ def _sliced_links(edges: DataFrame, degrees: Staged) -> DataFrame:
         .selectExpr(
             "sender as id",
             "pmod(xxhash64(recipient), slices) as slice",
-            "share",
+            "1 / out_degree as share",
             "recipient",
             "recipient_slices",
         )

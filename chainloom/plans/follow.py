@@ -75,9 +75,15 @@ class Follower:
         The node's tip and the number of missing heights are logged and kept as the ledger's
         properties ``source_tip`` and ``backlog``.
         """
+        block_replies = replies.read_block_replies(self.ledger.spark, self._block_replies)
+        tx_replies = replies.read_tx_replies(self.ledger.spark, self._tx_replies)
         with self.ledger.transaction() as transaction:
-            self._take_new_replies(transaction)
-            tip = gaps.tip_of(transaction.read("summaries"))
+            inbox.take_replies(
+                transaction,
+                inbox.not_yet_taken(transaction, "block", block_replies),
+                inbox.not_yet_taken(transaction, "tx", tx_replies),
+            )
+            tip = inbox.source_tip(transaction)
             appended = _append_lowest(transaction, blocks)
             missing = gaps.read_status(transaction.read("blocks"), tip).missing_count
             transaction.properties.update(source_tip=tip, backlog=missing)
@@ -85,22 +91,6 @@ class Follower:
         merge_small_loads(self.ledger)
         return Cycle(tip, appended, missing)
 
-    def _take_new_replies(self, transaction: Transaction) -> None:
-        spark = transaction.spark
-        landed = {
-            "block": replies.read_block_replies(spark, self._block_replies),
-            "tx": replies.read_tx_replies(spark, self._tx_replies),
-        }
-        taken = transaction.properties.get("last_reply_ids", {})
-        for kind, last in taken.items():
-            landed[kind] = landed[kind].where(f"reply_id > {last}")
-        ids = [rows.selectExpr(f"'{kind}' as kind", "reply_id") for kind, rows in landed.items()]
-        newest = dict(DataFrame.union(*ids).groupBy("kind").max("reply_id").take(len(landed)))
-        transaction.create(**inbox.TABLES)
-        if newest:
-            inbox.take_replies(transaction, landed["block"], landed["tx"])
-            transaction.properties["last_reply_ids"] = taken | newest
-
     def _report_missing(self, tip: int | None) -> None:
         snapshot = self.ledger.snapshot()
         ranges = gaps.missing_ranges(snapshot.read("blocks"), snapshot.read("summaries"), tip)

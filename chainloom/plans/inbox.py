@@ -2,13 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chainloom import schemas
 from chainloom.operators.frames import stacked
 from chainloom.operators.skew import broadcast_if_small
 from chainloom.sources import replies
-from chainloom.store.scratch import Scratch
+from chainloom.store.scratch import Scratch, Staged
 from chainloom.store.tables import Snapshot, Table, Transaction, side_by_side
 
 TABLES = {
@@ -22,15 +23,20 @@ _TX_KEY = ["block_hash", "txid"]
 def take_replies(transaction: Transaction, block_replies: DataFrame, tx_replies: DataFrame) -> None:
     """Keep the first readable reply per height and per transaction; quarantine the unreadable.
 
-    The replies must have landed after all that were taken before.
+    A reply never displaces one that an earlier call has kept.
     """
     transaction.create(**TABLES)
     with Scratch(transaction.spark) as scratch:
+        parse = partial(_parse_new, transaction, scratch)
+        tip = F.expr("max(if(readable, height, null))")
         parsing = {
-            "block": partial(scratch.stage, _slim(replies.parse_summaries(block_replies), "block")),
-            "tx": partial(scratch.stage, _slim(replies.parse_transactions(tx_replies), "tx")),
+            "block": partial(parse, "block", replies.parse_summaries(block_replies), tip=tip),
+            "tx": partial(parse, "tx", replies.parse_transactions(tx_replies)),
         }
         blocks, txs = side_by_side(transaction.spark, parsing).values()
+        if not (blocks.rows or txs.rows):
+            return
+        _raise_to(transaction, "source_tip", blocks.measures["tip"])
         answered = broadcast_if_small(txs.frame.select(*_TX_KEY), txs.rows)
         transaction.append(
             summaries=replies.first_summaries(blocks.frame).join(
@@ -43,13 +49,32 @@ def take_replies(transaction: Transaction, block_replies: DataFrame, tx_replies:
         )
 
 
+def not_yet_taken(snapshot: Snapshot, kind: str, landed: DataFrame) -> DataFrame:
+    """The ``block`` or ``tx`` replies that landed after the last one taken, judged by their ids."""
+    last_id = snapshot.properties.get(f"last_{kind}_reply_id")
+    return landed if last_id is None else landed.where(F.col("reply_id") > last_id)
+
+
+def source_tip(snapshot: Snapshot) -> int | None:
+    """The greatest height of any summary taken."""
+    return snapshot.properties.get("source_tip")
+
+
 def replies_to(snapshot: Snapshot, summaries: DataFrame, at_most: int | None) -> DataFrame:
     """The kept transaction replies under the block hashes of ``at_most`` so many summaries."""
     hashes = broadcast_if_small(summaries.selectExpr("hash as block_hash"), at_most)
     return snapshot.read("tx_replies", among=hashes)
 
 
-def _slim(parsed: DataFrame, kind: str) -> DataFrame:
-    return parsed.selectExpr(
-        "* except (body)", "if(readable, null, body) as body", f"'{kind}' as kind"
-    )
+def _parse_new(
+    transaction: Transaction, scratch: Scratch, kind: str, parsed: DataFrame, **measures: Column
+) -> Staged:
+    kept = ["* except (body)", "if(readable, null, body) as body", f"'{kind}' as kind"]
+    staged = scratch.stage(parsed.selectExpr(*kept), last_id=F.max("reply_id"), **measures)
+    _raise_to(transaction, f"last_{kind}_reply_id", staged.measures["last_id"])
+    return staged
+
+
+def _raise_to(transaction: Transaction, name: str, value: int | None) -> None:
+    if value is not None:
+        transaction.properties[name] = max(value, transaction.properties.get(name, value))

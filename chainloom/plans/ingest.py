@@ -44,7 +44,16 @@ def import_tables(store: TableStore, paths: dict[str, str]) -> None:
                 transaction.adopt(name, path)
             else:
                 copies[name] = store.spark.read.schema(table.schema).parquet(path)
-        transaction.append(**copies)
+        transaction.carry_over(**copies)
+
+
+def take_over(ledger: Ledger, tables: dict[str, DataFrame]) -> None:
+    """Copy the loaded tables of another system into an empty ledger and derive ``spent``."""
+    with ledger.transaction() as transaction:
+        if filled := [name for name in tables if transaction.tables[name].loads]:
+            raise ValueError(f"{ledger.path} already has rows in {filled}")
+        transaction.carry_over(**tables)
+        settle(transaction, before=None)
 
 
 def unseen_rejects(snapshot: Snapshot, deliveries: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ class Load:
 class Table:
     """A table's definition and content.
 
-    Every written row must fill the columns that are not nullable and satisfy the SQL ``checks``.
+    Every new row must fill the columns that are not nullable and satisfy the SQL ``checks``.
     With a ``key``, a row supersedes the row of an earlier load that has the same key, so an upsert
     writes only what changed; a row whose extra column ``deleted`` is true removes its key.
     """
@@ -204,23 +204,11 @@ class Transaction(Snapshot):
         If any write fails or breaks a constraint, all are discarded and the transaction stays
         as it was.
         """
-        folders = {
-            name: OwnFolder(self.spark, self.folder(name), f"load={self._next_number(name)}")
-            for name in frames
-        }
-        writes = {name: partial(self._write, name, frames[name], folders[name]) for name in frames}
-        try:
-            loads = side_by_side(self.spark, writes)
-        except Exception:
-            for folder in folders.values():
-                folder.remove()
-            raise
-        for name, load in loads.items():
-            if load.rows:
-                self._add_load(name, load)
-                self._folders.append(folders[name])
-            else:
-                folders[name].remove()
+        self._write_all(frames, checked=True)
+
+    def carry_over(self, **frames: DataFrame) -> None:
+        """``append`` rows that were stored before, here or elsewhere; they are not judged again."""
+        self._write_all(frames, checked=False)
 
     def replace(self, **frames: DataFrame) -> None:
         """Make the given rows the whole content of their tables."""
@@ -240,7 +228,7 @@ class Transaction(Snapshot):
                 rows = self.scan(name, touched)
                 survivors[name] = rows.join(keys[name], keys[name].columns, "left_anti")
                 self._forget(name, touched)
-        self.append(**survivors)
+        self.carry_over(**survivors)
 
     def merge_newest(self, **counts: int) -> None:
         """Rewrite the newest loads of each table as one load of evenly sized files."""
@@ -259,14 +247,36 @@ class Transaction(Snapshot):
                 rows = rows.coalesce(max(1, min(wanted, len(rows.inputFiles()))))
             merged[name] = rows
             self._forget(name, newest)
-        self.append(**merged)
+        self.carry_over(**merged)
 
     def discard(self) -> None:
         """Remove the files that this transaction wrote."""
         for folder in self._folders:
             folder.remove()
 
-    def _write(self, name: str, rows: DataFrame, folder: OwnFolder) -> Load:
+    def _write_all(self, frames: dict[str, DataFrame], checked: bool) -> None:
+        folders = {
+            name: OwnFolder(self.spark, self.folder(name), f"load={self._next_number(name)}")
+            for name in frames
+        }
+        writes = {
+            name: partial(self._write, name, rows, folders[name], checked)
+            for name, rows in frames.items()
+        }
+        try:
+            loads = side_by_side(self.spark, writes)
+        except Exception:
+            for folder in folders.values():
+                folder.remove()
+            raise
+        for name, load in loads.items():
+            if load.rows:
+                self._add_load(name, load)
+                self._folders.append(folders[name])
+            else:
+                folders[name].remove()
+
+    def _write(self, name: str, rows: DataFrame, folder: OwnFolder, checked: bool) -> Load:
         table = self.tables[name]
         if table.key and "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
@@ -274,7 +284,7 @@ class Transaction(Snapshot):
             f"cast(`{field.name}` as {field.dataType.simpleString()}) as `{field.name}`"
             for field in table.file_schema
         ]
-        valid = " and ".join(f"({rule})" for rule in table.constraints) or "true"
+        valid = " and ".join(f"({rule})" for rule in table.constraints if checked) or "true"
         observation = Observation()
         observed = table.layout.arrange(rows.selectExpr(*typed)).observe(
             observation, F.expr("count(*) as rows"), F.expr(f"count_if(not ({valid})) as invalid")

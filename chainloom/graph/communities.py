@@ -61,7 +61,7 @@ def _modularity(nodes: Staged) -> float:
     return inside / total - int(squares) / total**2 if total else 0.0
 
 
-def _merge_links(graph: DataFrame, nodes: Staged) -> DataFrame:
+def _merge_links(graph: DataFrame, nodes: Staged) -> Staged:
     """Link each node to its best partner. Of two that choose each other, the lower is the root.
 
     The gain is divided by the geometric mean of the degrees, so hubs do not swallow everything.
@@ -78,7 +78,7 @@ def _merge_links(graph: DataFrame, nodes: Staged) -> DataFrame:
         .agg(F.expr("min_by(b, struct(-gain, b)) as parent"))
     )
     downward = choices.where("node > parent").selectExpr("parent as node", "node as parent")
-    return materialize(choices.join(downward, ["node", "parent"], "left_anti"))
+    return stage(choices.join(downward, ["node", "parent"], "left_anti"))
 
 
 def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:

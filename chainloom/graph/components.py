@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.operators.forest import compose, find_roots
-from chainloom.store.scratch import materialize, stage
+from chainloom.store.scratch import stage
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
         if not ordered.rows:
             return compose(phases or [ordered.frame.toDF("node", "root")])
         hooks = ordered.frame.groupBy(F.expr("high as node")).agg(F.expr("min(low) as parent"))
-        roots = find_roots(materialize(hooks)).select("node", "root")
+        roots = find_roots(stage(hooks)).select("node", "root")
         phases.append(roots)
         edges = (
             ordered.frame.join(roots.toDF("high", "high_root"), "high")

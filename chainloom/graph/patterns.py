@@ -10,7 +10,7 @@ from chainloom.operators.frames import stacked
 from chainloom.operators.skew import attach
 from chainloom.operators.spends import NAMED_OUTPOINT
 from chainloom.sources.dataset import Dataset
-from chainloom.store.scratch import materialize
+from chainloom.store.scratch import materialize, stage
 
 MIN_PARTICIPANTS = 3
 MIN_CHAIN_LENGTH = 4
@@ -66,7 +66,7 @@ def chains(found_peels: DataFrame, min_length: int) -> DataFrame:
     successors = found_peels.groupBy(*NAMED_OUTPOINT).agg(F.expr("min(tx_hash) as node"))
     kept = found_peels.selectExpr("tx_hash as in_hash", "kept_index as in_index")
     links = successors.join(kept, NAMED_OUTPOINT).selectExpr("node", "in_hash as parent")
-    followers = find_roots(materialize(links), jumps_per_pass=7).selectExpr(
+    followers = find_roots(stage(links)).selectExpr(
         "node as tx_hash", "root as head", "depth + 1 as step"
     )
     lengths = (

@@ -4,36 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import attach
-from chainloom.store.scratch import materialize, stage
+from chainloom.operators.skew import attach, broadcast_if_small, may_broadcast
+from chainloom.store.scratch import Staged, materialize, stage
 
+# A pass of n jumps covers n + 1 times the distance. Jumps cost little if they need no shuffle.
+JUMPS_BY_BROADCAST = 7
+JUMPS_BY_SHUFFLE = 3
 
-def find_roots(links: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
-    """Add to each link from ``node`` to ``parent`` the ``root`` it leads to and its ``depth``.
 
-    ``links`` has one row per node and should be cheap to read again. A parent without a row of
-    its own is a root. Nodes that lead into a cycle have no root and are left out.
+def find_roots(links: Staged) -> DataFrame:
+    """Add to each link from ``node`` to ``parent`` the ``root`` it leads to and its ``depth``.
 
-    A pass multiplies the distance covered by ``jumps_per_pass + 1`` and works only on the nodes
-    that have not arrived yet. More jumps suit long chains, fewer suit shallow trees.
+    ``links`` has one row per node. A parent without a row of its own is a root. Nodes that lead
+    into a cycle have no root and are left out. A pass moves only the nodes still under way.
     """
-    current = links.selectExpr("*", "parent as root", "1L as depth", "false as arrived")
+    jumps = JUMPS_BY_BROADCAST if may_broadcast(links.frame, links.rows) else JUMPS_BY_SHUFFLE
+    moving = links.frame.selectExpr("*", "parent as root", "1L as depth", "false as arrived")
     finished: list[DataFrame] = []
     while True:
-        known = stacked(current, *finished)
-        moving = current.where("not arrived")
-        for _ in range(jumps_per_pass):
-            moving = _jump(moving, known)
-        result = stage(moving, arrived=F.expr("count_if(arrived)"))
+        known = stacked(moving, *finished)
+        onward = known.selectExpr("node as via", "struct(root, depth, arrived) as onward")
+        onward = broadcast_if_small(onward, links.rows)
+        for _ in range(jumps):
+            moving = _jump(moving, onward)
+        result = stage(moving, arrived=F.count_if("arrived"))
         finished.append(result.frame.where("arrived"))
         # Outside cycles, the node nearest to its root arrives in every pass.
         if result.measures["arrived"] in (0, result.rows):
             return stacked(*finished).drop("arrived")
-        current = result.frame.where("not arrived")
+        moving = result.frame.where("not arrived")
 
 
-def _jump(moving: DataFrame, known: DataFrame) -> DataFrame:
-    onward = known.selectExpr("node as via", "struct(root, depth, arrived) as onward")
+def _jump(moving: DataFrame, onward: DataFrame) -> DataFrame:
     # Nodes that have arrived share a few roots, so they join on their own key to stay spread.
     joined = moving.join(onward, F.expr("if(arrived, node, root) = via and not arrived"), "left")
     return joined.selectExpr(
@@ -47,14 +49,20 @@ def _jump(moving: DataFrame, known: DataFrame) -> DataFrame:
 def compose(levels: list[DataFrame]) -> DataFrame:
     """Chain maps from ``node`` to ``root``, where each level's nodes are roots of the earlier ones.
 
-    Later levels are smaller, so they are resolved from the last back to the first.
+    The first level is by far the largest, so the others are chained first and it is joined once.
     """
-    resolved = levels[-1]
-    for roots in reversed(levels[:-1]):
-        moved = attach(roots, resolved.toDF("root", "final"), "root", how="left")
-        settled = moved.selectExpr("node", "coalesce(final, root) as root")
-        resolved = materialize(stacked(settled, resolved))
-    return resolved
+    first, *later = levels
+    if not later:
+        return first
+    rest = stacked(*later)
+    for level in later[1:]:
+        rest = _move_roots(rest, level)
+    return materialize(stacked(_move_roots(first, rest), rest))
+
+
+def _move_roots(roots: DataFrame, onward: DataFrame) -> DataFrame:
+    moved = attach(roots, onward.toDF("root", "new_root"), "root", how="left")
+    return moved.selectExpr("node", "coalesce(new_root, root) as root")
 
 
 def mark_ancestors(links: DataFrame) -> DataFrame:

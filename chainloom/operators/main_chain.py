@@ -5,24 +5,23 @@ from pyspark.sql import functions as F
 
 from chainloom.functions.hashes import NULL_HASH
 from chainloom.operators.forest import find_roots, mark_ancestors
+from chainloom.operators.frames import stacked
 from chainloom.operators.skew import attach
-from chainloom.store.scratch import stage
+from chainloom.store.scratch import Staged, stage
 
-# Seven jumps cover eight times the distance per pass: seven passes number two million blocks.
-_JUMPS_PER_PASS = 7
+_AS_LINKS = ("hash as node", "prev_hash as parent")
 
 
-def number_main_chain(headers: DataFrame) -> DataFrame:
+def number_main_chain(headers: Staged) -> DataFrame:
     """The headers of the main chain, each with its ``height``.
 
     ``headers`` has one row per ``hash``, with ``prev_hash``. The main chain is the longest line
     from a block whose previous hash is all zeros; a tie goes to the lowest tip hash.
     """
-    links = headers.selectExpr("*", "hash as node", "prev_hash as parent")
     rooted = (
-        find_roots(links, _JUMPS_PER_PASS)
+        find_roots(headers.select("*", *_AS_LINKS))
         .where(F.col("root") == NULL_HASH)
-        .selectExpr("depth - 1 as height", *headers.columns)
+        .selectExpr("depth - 1 as height", *headers.frame.columns)
     )
     contests = rooted.groupBy("height").agg(F.expr("count(*) > 1 as contested"))
     numbered = stage(
@@ -35,18 +34,15 @@ def number_main_chain(headers: DataFrame) -> DataFrame:
     rivals = numbered.frame.where(F.col("contested") & ~is_tip)
     named = certain.selectExpr("prev_hash as hash", "true as named")
     winners = mark_ancestors(
-        rivals.join(named, "hash", "left").selectExpr(
-            "hash as node", "prev_hash as parent", "named is not null as marked"
-        )
+        rivals.join(named, "hash", "left").selectExpr(*_AS_LINKS, "named is not null as marked")
     )
     won = rivals.join(winners.toDF("hash"), "hash", "left_semi")
-    return certain.unionByName(won).drop("contested")
+    return stacked(certain, won).drop("contested")
 
 
 def side_branches(headers: DataFrame, main: DataFrame) -> DataFrame:
     """Per ``hash`` off the main chain: ``status`` and, if stale, ``fork_height`` and ``depth``."""
-    beside = headers.join(main, "hash", "left_anti")
-    traced = find_roots(stage(beside.selectExpr("hash as node", "prev_hash as parent")).frame)
+    traced = find_roots(stage(headers.join(main, "hash", "left_anti").selectExpr(*_AS_LINKS)))
     forks = main.selectExpr("hash as root", "height as fork_height")
     return traced.join(forks, "root", "left").selectExpr(
         "node as hash",

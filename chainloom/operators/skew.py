@@ -12,20 +12,20 @@ BROADCAST_ROWS = 1_000_000
 HEIGHT_SPAN_BITS = 10
 
 
-def broadcast_if_small(frame: DataFrame, rows: int | None) -> DataFrame:
-    """Broadcast a narrow frame known to have at most ``rows`` rows, if that is few enough.
+def may_broadcast(frame: DataFrame, rows: int | None) -> bool:
+    """Whether a narrow frame known to have at most ``rows`` rows is small enough to broadcast.
 
-    A larger or uncounted frame is joined by a shuffle, as is any frame in a session that has
-    turned broadcasts off.
+    An uncounted frame never is, nor is any frame in a session that has turned broadcasts off.
     """
-    return F.broadcast(frame) if _may_broadcast(frame, rows) else frame
-
-
-def _may_broadcast(frame: DataFrame, rows: int | None) -> bool:
     threshold = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     return rows is not None and rows <= BROADCAST_ROWS and not threshold.startswith("-")
 
 
+def broadcast_if_small(frame: DataFrame, rows: int | None) -> DataFrame:
+    """A join side that is broadcast if ``may_broadcast`` allows, and shuffled otherwise."""
+    return F.broadcast(frame) if may_broadcast(frame, rows) else frame
+
+
 def join_side(staged: Staged) -> DataFrame:
     """A staged table as the side of a join that is broadcast if its row count allows."""
     return broadcast_if_small(staged.frame, staged.rows)
@@ -50,7 +50,7 @@ def among(rows: DataFrame, keys: DataFrame, at_most: int | None) -> DataFrame:
     Few keys are broadcast, so that a large table is only scanned. Many are made distinct and
     joined by a shuffle in which a hot key can be split.
     """
-    side = F.broadcast(keys) if _may_broadcast(keys, at_most) else keys.distinct()
+    side = F.broadcast(keys) if may_broadcast(keys, at_most) else keys.distinct()
     return attach(rows, side, *keys.columns, how="left_semi")
 
 

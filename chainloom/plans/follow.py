@@ -86,7 +86,7 @@ class Follower:
             tip = inbox.source_tip(transaction)
             appended = _append_lowest(transaction, blocks)
             missing = gaps.read_status(transaction.read("blocks"), tip).missing_count
-            transaction.properties.update(source_tip=tip, backlog=missing)
+            transaction.properties["backlog"] = missing
         log.info("tip %s: appended %d blocks, %d heights missing", tip, appended, missing)
         merge_small_loads(self.ledger)
         return Cycle(tip, appended, missing)

@@ -87,7 +87,7 @@ class DecodedFiles:
 
     @cached_property
     def main_chain(self) -> Chain:
-        index = stage(main_chain.number_main_chain(self.headers()), tip=F.max("height"))
+        index = stage(main_chain.number_main_chain(self._headers), tip=F.max("height"))
         return Chain(self.records, index.frame, index.rows, index.measures["tip"])
 
     def side_branches(self) -> DataFrame:

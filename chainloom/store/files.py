@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A folder is read only after its write has returned, so nothing looks for a _SUCCESS file.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed first; the losing change was not published."""

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from chainloom import schemas
 from chainloom.functions.heights import band_of
-from chainloom.store.files import absolute
+from chainloom.store.files import WRITE_OPTIONS, absolute
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class Plain:
         return rows
 
     def write(self, rows: DataFrame, folder: str, load: str) -> None:
-        rows.write.parquet(f"{folder}/load={load}")
+        rows.write.options(**WRITE_OPTIONS).parquet(f"{folder}/load={load}")
 
     def scan(
         self, spark: SparkSession, folder: str, schema: StructType, loads: list[str]
@@ -45,7 +45,7 @@ class Banded(Plain):
 
     def write(self, rows: DataFrame, folder: str, load: str) -> None:
         ordered = rows.sortWithinPartitions("band", self.height)
-        ordered.write.partitionBy("band").parquet(f"{folder}/load={load}")
+        ordered.write.options(**WRITE_OPTIONS).partitionBy("band").parquet(f"{folder}/load={load}")
 
     def scan(
         self, spark: SparkSession, folder: str, schema: StructType, loads: list[str]

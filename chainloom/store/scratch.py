@@ -5,13 +5,13 @@ lineage of iterative jobs, and give the planner their true size.
 """
 
 import tempfile
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.store.files import OwnFolder
+from chainloom.store.files import WRITE_OPTIONS, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +40,10 @@ class Staged:
     measures: dict[str, Any]
     folder: OwnFolder
 
+    def select(self, *expressions: str) -> Self:
+        """The same rows, seen through SQL expressions."""
+        return replace(self, frame=self.frame.selectExpr(*expressions))
+
     def discard(self) -> None:
         """Free the table's files early; nothing may read ``frame`` afterwards."""
         self.folder.remove()
@@ -54,7 +58,8 @@ def _write(
 ) -> Staged:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    frame.observe(observation, F.expr("count(*) as rows"), *named).write.parquet(folder.path)
+    measured = frame.observe(observation, F.expr("count(*) as rows"), *named)
+    measured.write.options(**WRITE_OPTIONS).parquet(folder.path)
     observed = dict(observation.get)
     written = spark.read.schema(frame.schema).parquet(folder.path)
     return Staged(written, observed.pop("rows"), observed, folder)

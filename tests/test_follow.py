@@ -50,6 +50,21 @@ def test_an_incomplete_block_waits_for_a_later_cycle(spark, tmp_path, monkeypatc
     assert rows_of(unreadable) == [("tx", "timed out")]
 
 
+def test_a_follower_can_start_before_the_node_has_answered(spark, tmp_path):
+    first = three_blocks()[0]
+    block_folder = land(tmp_path / "blocks", [reply(1, "starting up", 0)], BLOCK_REPLIES)
+    tx_folder = land(tmp_path / "txs", [], TX_REPLIES)
+    follower = Follower(empty_ledger(spark), block_folder, tx_folder)
+    assert follower.cycle() == Cycle(tip=None, appended=0, missing=0)
+
+    version = follower.ledger.snapshot().version
+    follower.cycle()
+    assert follower.ledger.snapshot().version == version
+
+    land(tmp_path / "blocks", [reply(2, summary_body(first), 0)], BLOCK_REPLIES)
+    assert follower.cycle() == Cycle(tip=0, appended=0, missing=1)
+
+
 def test_cycle_size_and_restarts_do_not_change_the_result(spark, tangled_dir):
     sources = Dataset(spark, tangled_dir).paths("block_replies", "tx_replies")
     ledger = imported_ledger(spark, tangled_dir, Rules.FOLLOW, with_spent=False)

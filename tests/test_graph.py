@@ -12,7 +12,7 @@ from chainloom.graph.payments import parties, payments
 from chainloom.operators.coins import coins_of
 from chainloom.operators.forest import find_roots
 from chainloom.sources.dataset import Dataset
-from chainloom.store.scratch import materialize
+from chainloom.store.scratch import materialize, stage
 from tests import by_hand
 from tests.builders import frame, read_table
 from tests.comparing import assert_same_rows, rows_of
@@ -35,10 +35,12 @@ def rank_by_hand(nodes: set, edges: set, iterations: int) -> list[tuple]:
     return [(node, scores[node], receives[node], sends[node]) for node in nodes]
 
 
-def test_roots_are_found_on_long_paths_and_cycles_are_left_out(spark):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_roots_are_found_on_long_paths_and_cycles_are_left_out(spark, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
     path = [(n + 1, n) for n in range(300)]
     cycle_with_tail = [(-1, -2), (-2, -3), (-3, -1), (-4, -1), (-5, -5)]
-    found = find_roots(frame(spark, path + cycle_with_tail, "node int, parent int"))
+    found = find_roots(stage(frame(spark, path + cycle_with_tail, "node int, parent int")))
     assert rows_of(found) == [(node, parent, 0, node) for node, parent in path]
 
 

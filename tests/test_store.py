@@ -90,12 +90,12 @@ def test_a_delete_rewrites_only_the_loads_that_it_touches(spark, store):
 
 
 def test_adopted_files_are_read_in_place_and_never_removed(store, tmp_path):
-    outside = land(tmp_path / "outside", [(1, "a")], PAIR)
+    outside = land(tmp_path / "outside", [(-1, "breaks the check")], PAIR)
     with store.transaction() as transaction:
         transaction.adopt("plain", outside)
     add(store, plain=[(2, "b")])
     compaction.compact(store)
-    assert rows_of(store.read("plain")) == [(1, "a"), (2, "b")]
+    assert rows_of(store.read("plain")) == [(-1, "breaks the check"), (2, "b")]
     with store.transaction() as transaction:
         transaction.drop_all()
     assert list(Path(outside).glob("*.parquet"))

@@ -1,7 +1,6 @@
 """The steps that every loader takes inside a transaction, whether batch or streaming."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from chainloom.operators import accounts, flatten, spends
 from chainloom.operators.skew import BROADCAST_ROWS, broadcast_if_small
 from chainloom.operators.spends import NAMED_OUTPOINT, Increment
 from chainloom.rules import Rules
+from chainloom.session import changed_settings
 from chainloom.sources import feed
 from chainloom.store.layouts import Bucketed, Plain, file_bucket
 from chainloom.store.scratch import Scratch
@@ -25,7 +25,8 @@ TOTALS = Table(
     key=("address",),
 )
 
-_WHOLE_KEY_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+# The buckets are by hash alone, which is only a part of the join key.
+_JOIN_ON_BUCKET_KEY = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 _MAX_BUCKET_SKEW = 2
 
 
@@ -153,28 +154,19 @@ def update_totals(transaction: Transaction, before: Snapshot | None) -> None:
         transaction.append(totals=merged)
 
 
-@contextmanager
-def joining_by_bucket(snapshot: Snapshot, *sides: Increment) -> Iterator[None]:
+def joining_by_bucket(snapshot: Snapshot, *sides: Increment) -> AbstractContextManager:
     """Let a large spend join run bucket by bucket, without a shuffle, where that is safe.
 
     One task joins one bucket, so there must be enough buckets and none may be much larger than the
     mean. Otherwise the join shuffles on the whole outpoint, and Spark can split what is hot.
     """
     layout = snapshot.tables["outputs"].layout
-    settings = snapshot.spark.conf
-    if not (
+    is_safe = (
         isinstance(layout, Bucketed)
         and layout.buckets >= snapshot.spark.sparkContext.defaultParallelism
         and all(_evenly_spread(side, layout.buckets) for side in sides)
-    ):
-        yield
-        return
-    previous = settings.get(_WHOLE_KEY_SETTING)
-    settings.set(_WHOLE_KEY_SETTING, "false")
-    try:
-        yield
-    finally:
-        settings.set(_WHOLE_KEY_SETTING, previous)
+    )
+    return changed_settings(snapshot.spark, _JOIN_ON_BUCKET_KEY if is_safe else {})
 
 
 def _evenly_spread(side: Increment, buckets: int) -> bool:

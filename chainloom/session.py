@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit the jobs. Any other session works too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -17,3 +20,16 @@ SETTINGS = {
 def build_session(name: str = "chainloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; the master and resources are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Give a session other SQL settings for the length of a ``with`` block."""
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)

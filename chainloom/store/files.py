@@ -23,9 +23,11 @@ def _glob(spark: SparkSession, pattern: str):
     return file_system.globStatus(location) or []
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """A path with its scheme, as Spark's readers would resolve it."""
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, and give its full path as Spark's readers resolve it."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
     return file_system.makeQualified(location).toString()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from chainloom import schemas
 from chainloom.functions.heights import band_of
-from chainloom.store.files import WRITE_OPTIONS, absolute
+from chainloom.store.files import WRITE_OPTIONS, ensure_folder
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ class Bucketed(Plain):
 
     def _catalog_table(self, spark: SparkSession, folder: str, schema: StructType) -> str:
         fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        location = absolute(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+        location = ensure_folder(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
         identity = hashlib.sha256(f"{location} {fields} {self}".encode()).hexdigest()[:16]
         name = f"chainloom_{folder.rpartition('/')[2]}_{identity}"
         spark.sql(f"""

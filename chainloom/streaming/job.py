@@ -16,6 +16,7 @@ from chainloom import schemas
 from chainloom.operators import gaps
 from chainloom.plans import ingest
 from chainloom.plans.compaction import merge_small_loads
+from chainloom.session import changed_settings
 from chainloom.sources import feed
 from chainloom.store.scratch import Scratch, Staged
 from chainloom.store.tables import Table, TableStore, Transaction, side_by_side
@@ -46,8 +47,15 @@ class StreamJob(ABC):
             .option("checkpointLocation", checkpoint or self._own_checkpoint())
         )
         if until_drained:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{every_seconds} seconds").start()
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+        with changed_settings(stream.sparkSession, self.stream_settings()):
+            return writer.start()
+
+    def stream_settings(self) -> dict[str, str]:
+        """SQL settings that the stream keeps in place of the session's."""
+        return {}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming operators, if any, that come before ``apply``."""
@@ -84,6 +92,15 @@ class StreamJob(ABC):
         self.after_commit()
 
 
+class AggregatingStreamJob(StreamJob):
+    """A job whose ``transform`` aggregates in Spark's state; ``apply`` gets the changed groups."""
+
+    def stream_settings(self) -> dict[str, str]:
+        # Every state partition writes a file in every batch, so there is at most one per core.
+        spark, key = self.store.spark, "spark.sql.shuffle.partitions"
+        return {key: str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))}
+
+
 class BlockStreamJob(StreamJob):
     """A job on a block feed that sees each height once: its first sound delivery, however late.
 

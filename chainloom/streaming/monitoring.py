@@ -13,7 +13,7 @@ from chainloom.sources import feed
 from chainloom.sources.dataset import Dataset
 from chainloom.store.scratch import Scratch, Staged
 from chainloom.store.tables import Table, TableStore, Transaction
-from chainloom.streaming.job import BlockStreamJob, StreamJob
+from chainloom.streaming.job import AggregatingStreamJob, BlockStreamJob
 from chainloom.streaming.landing import REPLAY_PARTS, replay_feed
 
 
@@ -50,7 +50,7 @@ class WatchlistMonitor(BlockStreamJob):
         transaction.append(alerts=alerts)
 
 
-class ForkMonitor(StreamJob):
+class ForkMonitor(AggregatingStreamJob):
     """Upserts into ``alerts`` each delivered block that differs from the one kept at its height.
 
     Spark's state counts the deliveries of each block. The kept block is the stored one, or else
@@ -97,7 +97,7 @@ class ForkMonitor(StreamJob):
         transaction.append(first_seen=first_seen, alerts=compared.where("rival_hash != kept_hash"))
 
 
-class HealthMonitor(StreamJob):
+class HealthMonitor(AggregatingStreamJob):
     """Keeps figures for each UTC hour of ``sent_at`` and updates them when late rows arrive.
 
     Distinct heights are counted exactly with bitmaps. An hour has one row of Spark state, and one

@@ -1,10 +1,11 @@
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from chainloom.session import build_session
+from chainloom.session import build_session, changed_settings
 from tests import builders, tangled
 
 
@@ -29,16 +30,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def settings(spark) -> Iterator:
     """Change session settings for one test."""
-    changed = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            changed.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in changed.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture(scope="session")

@@ -20,7 +20,7 @@ from chainloom.rules import Rules
 from chainloom.sources import replies
 from chainloom.sources.dataset import Dataset
 from chainloom.store.scratch import Scratch, materialize
-from chainloom.store.tables import Snapshot, Table, Transaction
+from chainloom.store.tables import Snapshot, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -125,12 +125,10 @@ def fetch_blocks_by_height(spark: SparkSession, data_dir: str) -> DataFrame:
         inbox.take_replies(transaction, data["block_replies"], data["tx_replies"])
         wanted = gaps.absent(transaction.read("summaries"), data["blocks"])
         answers = transaction.read("tx_replies")
-        results = {
-            "complete_blocks": assembly.complete_blocks(wanted, answers),
-            "missing_transactions": assembly.missing_transactions(wanted, answers),
-        }
-        transaction.create(**{name: Table(rows.schema) for name, rows in results.items()})
-        transaction.append(**results)
+        transaction.publish(
+            complete_blocks=assembly.complete_blocks(wanted, answers),
+            missing_transactions=assembly.missing_transactions(wanted, answers),
+        )
     listed = store.read("complete_blocks").selectExpr("*", "posexplode(txs) as (tx_pos, tx)")
     return display(
         listed,

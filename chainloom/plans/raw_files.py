@@ -15,7 +15,6 @@ from chainloom.rules import Rules
 from chainloom.sources.block_files import LOCATION, DecodedFiles, decode, read_records
 from chainloom.sources.dataset import Dataset
 from chainloom.store.scratch import Scratch, materialize, stage, work_folder
-from chainloom.store.tables import Table
 
 
 def load_block_files(
@@ -42,8 +41,7 @@ def load_block_files(
             ledger.wipe()
         ledger.create(rules, partition, buckets)
         with ledger.transaction() as transaction:
-            transaction.create(**{name: Table(rows.schema) for name, rows in reports.items()})
-            transaction.replace(**reports)
+            transaction.publish(**reports)
         load_chain(ledger, files.main_chain.between(start, end))
     refresh_statistics(ledger)
     ledger.register_views()

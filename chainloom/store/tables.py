@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from chainloom import schemas
 from chainloom.store import layouts
-from chainloom.store.files import CommitLog, OwnFolder, size_in_bytes
+from chainloom.store.files import CommitLog, ConcurrentCommitError, OwnFolder, size_in_bytes
 
 T = TypeVar("T")
 
@@ -122,8 +122,8 @@ class Snapshot:
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """A table's current rows; with ``among``, only those that agree with one of its rows."""
-        table = self.tables[name]
         rows = self.scan(name)
+        table = self.tables[name]
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if table.key:
@@ -134,6 +134,8 @@ class Snapshot:
 
     def scan(self, name: str, loads: Sequence[Load] | None = None) -> DataFrame:
         """The rows of all or some loads as they lie in the files, with their folder columns."""
+        if name not in self.tables:
+            raise LookupError(f"{self.path} has no table {name}")
         table = self.tables[name]
         loads = table.loads if loads is None else loads
         if not loads:
@@ -216,6 +218,12 @@ class Transaction(Snapshot):
             self.truncate(name)
         self.append(**frames)
 
+    def publish(self, **results: DataFrame) -> None:
+        """Store results as plain tables with their own schemas, in place of the last ones."""
+        for name, rows in results.items():
+            self.tables[name] = Table(rows.schema.toNullable())
+        self.append(**results)
+
     def delete(self, **keys: DataFrame) -> None:
         """Delete the rows that agree with a row of ``keys``, from tables without a key.
 
@@ -346,11 +354,14 @@ class TableStore:
         if (transaction.tables, transaction.properties) != (base.tables, base.properties):
             tables = {name: table.to_json() for name, table in transaction.tables.items()}
             record = {"tables": tables, "properties": transaction.properties}
-            self._log.publish(transaction.version, record)
+            try:
+                self._log.publish(transaction.version, record)
+            except ConcurrentCommitError:
+                transaction.discard()
+                raise
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a result as a table, in place of the last one, and return it as stored."""
         with self.transaction() as transaction:
-            transaction.tables[name] = Table(rows.schema.toNullable())
-            transaction.append(**{name: rows})
+            transaction.publish(**{name: rows})
         return transaction.read(name)

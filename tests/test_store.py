@@ -65,6 +65,12 @@ def test_the_second_of_two_writers_fails(spark, store):
         slower.append(plain=frame(spark, [(1, "slower")], PAIR))
         add(store, plain=[(2, "faster")])
     assert rows_of(store.read("plain")) == [(2, "faster")]
+    assert compaction.unlisted_folders(store) == []
+
+
+def test_reading_an_absent_table_names_the_store(store):
+    with pytest.raises(LookupError, match="store has no table blocks"):
+        store.read("blocks")
 
 
 def test_upserts_and_deletions_survive_merging(spark, store):

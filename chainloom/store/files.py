@@ -58,6 +58,16 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class OwnFolder:
     """A folder with a fresh random name: the only kind of path that this library removes."""
 
@@ -91,10 +101,7 @@ class CommitLog:
         """Make a record visible in one rename, unless its version has been taken meanwhile."""
         file_system, final = _locate(self._spark, f"{self._folder}/{version:012d}.json")
         draft = final.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps({"version": version, **record}, indent=1).encode())
-        finally:
-            stream.close()
+        content = json.dumps({"version": version, **record}, indent=1).encode()
+        write_bytes(self._spark, draft.toString(), content)
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise ConcurrentCommitError(f"{self._folder} already has version {version}")

@@ -149,9 +149,10 @@ class _Join:
         )
         names = rooted.groupBy("root").agg(F.min("set_id").alias("name"))
         named = attach(rooted, names, "root").select(*_DIGEST, "name").distinct()
+        component_id = "if(doc_id is null, null, coalesce(name, set_id)) as component_id"
         result = stage(
             attach(members.frame, named, *_DIGEST, how="left").selectExpr(
-                "doc_id", "key", "copies", "n_shingles", "coalesce(name, set_id) as component_id"
+                "doc_id", "key", "copies", "n_shingles", component_id
             ),
             repeated_rows=F.expr("count_if(copies > 1)"),
         )

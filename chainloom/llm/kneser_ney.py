@@ -44,10 +44,11 @@ class CharacterGrams:
         points = code_points(pc.utf8_lower(texts))
         lettered = points.sums(classes().take(points.values) == LETTER) > 0
         inside = _word_characters().take(points.values) & points.spread(lettered)
-        gaps = np.repeat(points.offsets, order)
-        padded = np.insert(np.where(inside, points.values, _SPACE), gaps, _SPACE)
+        spaced = Ragged(np.where(inside, points.values, _SPACE), points.offsets)
+        words = spaced.where(inside | np.roll(inside, 1))
+        padded = np.insert(words.values, np.repeat(words.offsets, order), _SPACE)
         inside = padded != _SPACE
-        counted = Ragged((inside | np.roll(inside, 1))[order:], offsets_of(points.lengths + order))
+        counted = Ragged((inside | np.roll(inside, 1))[order:], offsets_of(words.lengths + order))
         starts = np.flatnonzero(counted.values) + 1
         codes = pa.array(gram_hashes(padded.astype(np.uint64), order)[starts]).dictionary_encode()
         numbers = codes.indices.to_numpy()

@@ -7,12 +7,15 @@ from chainloom.functions.heights import band_start, in_range
 from chainloom.operators import accounts
 from chainloom.operators.frames import stacked
 from chainloom.rules import Rules
-from chainloom.store.layouts import Banded, Bucketed, Plain
+from chainloom.store.files import ensure_folder
+from chainloom.store.layouts import Banded, Bucketed, Plain, sql_text
 from chainloom.store.tables import Snapshot, Table, TableStore
 
 LOADED_TABLES = ("blocks", "trxs", "outputs", "inputs")
 DEFAULT_BUCKETS = 8
 CHECKS = {"trxs": ("txsize > 0",)}
+# The hashes by which loads and lookups search the tables.
+INDEXED = {"trxs": ("hash",), "outputs": ("tx_hash",), "inputs": ("in_hash",)}
 
 # The column whose sum goes with the row count as a table's control total.
 CONTROL_COLUMNS = {
@@ -31,6 +34,16 @@ _SPENT_ORIGIN = {
     Rules.FOLLOW: {"in_hash": "binary", "in_index": "integer"},
 }
 
+_SQL_DATABASE = "sql_database"
+_ACCOUNTS_SQL = """
+    SELECT address, coalesce(sum(credit), 0) - sum(debit) AS value
+    FROM (SELECT address, bigint(value) AS credit, NULL AS debit FROM ({outputs})
+          UNION ALL
+          SELECT address, NULL, bigint(value) FROM ({spent}))
+    WHERE address IS NOT NULL
+    GROUP BY address
+    HAVING count(debit) > 0"""
+
 
 def rules_of(snapshot: Snapshot) -> Rules:
     return Rules(snapshot.properties["rules"])
@@ -51,6 +64,7 @@ def _definitions(rules: Rules, partition: bool, buckets: int) -> dict[str, Table
             schema,
             layouts.get(name, Plain()) if partition else Plain(),
             checks=CHECKS.get(name, ()),
+            indexed=INDEXED.get(name, ()),
         )
         for name, schema in stored.items()
     }
@@ -72,11 +86,53 @@ class Ledger(TableStore):
             transaction.create(**_definitions(rules_of(transaction), partition, buckets))
 
     def wipe(self) -> None:
-        """Drop the views and all tables. Wiping an absent ledger does nothing."""
+        """Drop the views and all tables, also from the catalog; ``expire`` then frees their files.
+
+        Wiping an absent ledger does nothing. Published views return when it is created again.
+        """
         for name in CONTROL_COLUMNS:
             self.spark.catalog.dropTempView(name)
         with self.transaction() as transaction:
+            dropped = transaction.mark()
             transaction.drop_all()
+            if database := dropped.properties.get(_SQL_DATABASE):
+                transaction.properties[_SQL_DATABASE] = database
+        for name in CONTROL_COLUMNS if database else ():
+            self.spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
+        for name, table in dropped.tables.items():
+            entry = table.layout.catalog_name(self.spark, dropped.folder(name), table.file_schema)
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
+    def publish_views(self, database: str) -> None:
+        """Keep the five tables and ``accounts`` as lasting views in a database of the catalog.
+
+        The ledger remembers this. Whichever job commits to it moves the views on, so all sessions
+        of the catalog see each finished load, and no other, without doing anything.
+        """
+        if not database.isidentifier():
+            raise ValueError(f"{database!r} is not a plain name for a database")
+        with self.transaction() as transaction:
+            is_new = transaction.properties.get(_SQL_DATABASE) != database
+            transaction.properties[_SQL_DATABASE] = database
+        if not is_new:
+            self._define_views(transaction, database)
+
+    def _committed(self, before: Snapshot, now: Snapshot) -> None:
+        def shown(snapshot: Snapshot) -> list:
+            return [snapshot.properties.get(_SQL_DATABASE), *map(snapshot.tables.get, schemas.LEDGER)]
+
+        if all(shown(now)) and shown(now) != shown(before):
+            self._define_views(now, now.properties[_SQL_DATABASE])
+
+    def _define_views(self, snapshot: Snapshot, database: str) -> None:
+        location = sql_text(ensure_folder(self.spark, f"{self.path}/_catalog"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+        queries = {name: snapshot.query(name, own.names) for name, own in schemas.LEDGER.items()}
+        queries["accounts"] = _ACCOUNTS_SQL.format(**queries)
+        # Blocks come last, so that whoever sees a block finds its rows in all other views.
+        for name, query in reversed(queries.items()):
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} AS {query}")
+            self.spark.sql(f"ALTER VIEW {database}.{name} AS {query}")
 
     def views(self) -> dict[str, DataFrame]:
         """The five tables and ``accounts``, all as of the latest commit."""

@@ -1,5 +1,7 @@
 """What each address received and spent. All sums are partial before they are shuffled."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +32,14 @@ def totals(outputs: DataFrame, spent: DataFrame) -> DataFrame:
     )
 
 
-def totals_from_inputs(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
+def totals_from_inputs(outputs: DataFrame, inputs: DataFrame, join: Callable = attach) -> DataFrame:
     """``totals`` under the bulk rules, and ``receipts``, for tables that have no ``spent`` yet.
 
     Output rows are weighted by how often they are named, so repeated rows never multiply.
     """
     paid = outputs.where("address is not null").withColumn("value", F.expr("cast(value as bigint)"))
     return (
-        attach(paid, spend_counts(inputs), *OUTPOINT, how="left")
+        join(paid, spend_counts(inputs), *OUTPOINT, how="left")
         .groupBy("address")
         .agg(
             F.expr("count(*) as receipts"),

@@ -70,9 +70,12 @@ def mark_ancestors(links: DataFrame) -> DataFrame:
 
     ``links`` has ``node``, ``parent`` and ``marked``. Each pass doubles how far the marks reach.
     """
+    previous = None
     while True:
         result = stage(links, climbing=F.expr("count_if(marked and parent is not null)"))
-        links = result.frame
+        if previous:
+            previous.discard()
+        links, previous = result.frame, result
         if not result.measures["climbing"]:
             return links.where("marked").select("node")
         reached = links.where("marked").selectExpr("parent as node", "true as reached").distinct()

@@ -1,11 +1,10 @@
 """Answer batches of requests about the ledger with joins, in place of index lookups.
 
-The size of the batch decides how much of the large tables is touched. A handful of keys is pushed
-into the scan, which skips buckets and row groups. A small batch is broadcast, so the tables are
-scanned but not shuffled. Only a large batch is joined by a shuffle.
+The distinct keys of a batch are pushed into the scans, which skip the buckets and row groups that
+have none of them. The requests are then broadcast; only a very large batch is joined by a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions.hashes import parse_hash
@@ -13,16 +12,15 @@ from chainloom.operators import spends
 from chainloom.operators.frames import stacked
 from chainloom.operators.skew import among, attach, broadcast_if_small, join_side
 from chainloom.operators.spends import NAMED_OUTPOINT, OUTPOINT
+from chainloom.store.pruning import narrowed
 from chainloom.store.scratch import stage
 
-MAX_PUSHED_KEYS = 100
-
 
 def outpoints(requests: DataFrame, outputs: DataFrame) -> DataFrame:
     """Per request for one output: its ``status`` and, if found, the lowest address and value."""
     count = requests.count()
     asked = _by_txid(requests, *OUTPOINT).where("index is not null")
-    candidates = outputs.where(_scan_filter(asked, "tx_hash", count))
+    candidates = narrowed(outputs, "tx_hash", asked)
     found = spends.lowest_matches(among(candidates, asked.select(*OUTPOINT), count))
     return attach(asked, found, *OUTPOINT, how="left").selectExpr(
         "request_id",
@@ -44,33 +42,33 @@ def transactions(
         trxs.selectExpr("hash as tx_hash", "'trxs' as table_name", "block_id", "ins", "outs"),
         outputs.selectExpr("tx_hash", "'outputs' as table_name", "index", "address", "value"),
         inputs.selectExpr("tx_hash", "'inputs' as table_name", "index", "in_hash", "in_index"),
-    ).where(_scan_filter(asked, "tx_hash", count))
-    return broadcast_if_small(asked, count).join(rows, "tx_hash").drop("tx_hash")
+    )
+    candidates = narrowed(rows, "tx_hash", asked)
+    return broadcast_if_small(asked, count).join(candidates, "tx_hash").drop("tx_hash")
 
 
 def spenders(requests: DataFrame, inputs: DataFrame) -> DataFrame:
     """Per request, the distinct inputs that spend its output, or any output without a position.
 
-    Both kinds of request are equi-joins, so that asking for one output of a wide transaction
-    does not meet the spenders of all its other outputs.
+    An input is offered under its position and under none. So one equi-join serves both kinds of
+    request, and asking for one output of a wide transaction does not meet all its other spenders.
     """
     count = requests.count()
-    asked = _by_txid(requests, *NAMED_OUTPOINT)
-    candidates = inputs.where(_scan_filter(asked, "in_hash", count))
-    probe = broadcast_if_small(asked, count)
-    found = stacked(
-        candidates.join(probe, NAMED_OUTPOINT),
-        candidates.join(probe.where("in_index is null").drop("in_index"), "in_hash"),
+    asked = _by_txid(requests, "in_hash", "asked_index")
+    offered = narrowed(inputs, "in_hash", asked).selectExpr(
+        "* except (in_hash)", "in_hash as funder", "explode(array(in_index, null)) as offered_index"
     )
+    matches = F.expr("funder = in_hash and offered_index <=> asked_index")
+    found = offered.join(broadcast_if_small(asked, count), matches)
     return found.select("request_id", "tx_hash", "index", "in_index").distinct()
 
 
 def address_entries(requests: DataFrame, outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """The receipts and spends of the requested addresses, each address answered once."""
     count = requests.count()
-    candidates = outputs.where(_scan_filter(requests, "address", count))
+    candidates = narrowed(outputs, "address", requests)
     received = stage(among(candidates, requests.select("address"), count))
-    naming = inputs.where(_scan_filter(spends.as_named(received.frame), "in_hash", received.rows))
+    naming = narrowed(inputs, "in_hash", spends.as_named(received.frame))
     spent = spends.pairs(join_side(received), naming)
     return stacked(
         received.frame.selectExpr("address", "'received' as direction", *OUTPOINT, "value"),
@@ -85,10 +83,3 @@ def _by_txid(requests: DataFrame, hash_name: str, index_name: str) -> DataFrame:
         parse_hash(F.trim("txid")).alias(hash_name),
         F.col("out_index").alias(index_name),
     )
-
-
-def _scan_filter(asked: DataFrame, key: str, at_most: int) -> Column:
-    """A filter on the asked keys that Parquet can apply, if they are few; otherwise no filter."""
-    if at_most > MAX_PUSHED_KEYS:
-        return F.lit(True)
-    return F.col(key).isin([row[0] for row in asked.select(key).dropna().collect()])

@@ -1,34 +1,53 @@
 """Joins, running totals and medians that stay parallel when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from chainloom.operators.frames import stacked
 from chainloom.store.scratch import Staged, stage
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 128 << 20
+BROADCAST_BYTES_SETTING = "spark.chainloom.broadcastBytes"
 HEIGHT_SPAN_BITS = 10
 
+# What a value takes beyond its 8-byte slot: a hash, the longest valid address, or anything at all.
+_VALUE_BYTES = {"binary": 32, "string": 90, "array": math.inf, "map": math.inf}
 
-def may_broadcast(frame: DataFrame, rows: int | None) -> bool:
-    """Whether a narrow frame known to have at most ``rows`` rows is small enough to broadcast.
 
-    An uncounted frame never is, nor is any frame in a session that has turned broadcasts off.
+def may_broadcast(frame: DataFrame, rows: int | None, text_bytes: int = 0) -> bool:
+    """Whether a frame known to have at most ``rows`` rows is small enough to broadcast.
+
+    Its bytes, from its schema and any measured ``text_bytes``, must stay within the session's
+    ``spark.chainloom.broadcastBytes``. An uncounted frame or one with lists never is small enough,
+    nor is any frame in a session that has turned broadcasts off.
     """
-    threshold = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return rows is not None and rows <= BROADCAST_ROWS and not threshold.startswith("-")
+    if rows is None or rows > BROADCAST_ROWS:
+        return False
+    settings = frame.sparkSession.conf
+    size = max(max(rows, 1) * _width(frame.schema), text_bytes)
+    is_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not is_off and size <= int(settings.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+
 
+def _width(kind: DataType) -> float:
+    if isinstance(kind, StructType):
+        return 8 + sum(_width(field.dataType) for field in kind)
+    return 8 + _VALUE_BYTES.get(kind.typeName(), 0)
 
-def broadcast_if_small(frame: DataFrame, rows: int | None) -> DataFrame:
+
+def broadcast_if_small(frame: DataFrame, rows: int | None, text_bytes: int = 0) -> DataFrame:
     """A join side that is broadcast if ``may_broadcast`` allows, and shuffled otherwise."""
-    return F.broadcast(frame) if may_broadcast(frame, rows) else frame
+    return F.broadcast(frame) if may_broadcast(frame, rows, text_bytes) else frame
 
 
 def join_side(staged: Staged) -> DataFrame:
-    """A staged table as the side of a join that is broadcast if its row count allows."""
-    return broadcast_if_small(staged.frame, staged.rows)
+    """A staged table as the side of a join that is broadcast if its measured size allows."""
+    return broadcast_if_small(staged.frame, staged.rows, staged.text_bytes)
 
 
 def attach(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -44,6 +63,14 @@ def attach(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") ->
     return rows.join(keyed.withColumnsRenamed(names), condition, how).drop(*names.values())
 
 
+def attach_in_place(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """``attach`` for sides that lie in aligned buckets of even size, and so have no hot key.
+
+    Nothing is shuffled in a session that joins on part of the keys, as ``session.SETTINGS`` do.
+    """
+    return rows.join(facts, list(keys), how)
+
+
 def among(rows: DataFrame, keys: DataFrame, at_most: int | None) -> DataFrame:
     """The rows that agree with a row of ``keys``, which has ``at_most`` so many rows.
 

@@ -4,6 +4,7 @@ An *outpoint* names an output: ``(tx_hash, index)`` on the output, ``(in_hash, i
 input. Output rows with a null take no part in a match.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chainloom.operators.frames import stacked
 from chainloom.operators.skew import among, attach, broadcast_if_small
+from chainloom.store.pruning import narrowed
 from chainloom.store.scratch import stage
 
 OUTPOINT = ["tx_hash", "index"]
@@ -58,11 +60,14 @@ def new_pairs(outputs: Increment, inputs: Increment, *of_input: str) -> DataFram
     """The ``pairs`` with at least one new side, marked ``output_is_new`` and ``input_is_new``.
 
     Together with the old pairs they are all pairs, each once, in whatever order blocks arrive.
+    The new rows' hashes are pushed into the scans of the old rows.
     """
+    old_inputs = narrowed(inputs.old, "in_hash", as_named(outputs.new))
+    old_outputs = narrowed(outputs.old, "tx_hash", named_outpoints(inputs.new))
     parts = {
         (True, True): pairs(outputs.new, inputs.new, *of_input),
-        (True, False): pairs(outputs.probe(), inputs.old, *of_input),
-        (False, True): pairs(outputs.old, inputs.probe(), *of_input),
+        (True, False): pairs(outputs.probe(), old_inputs, *of_input),
+        (False, True): pairs(old_outputs, inputs.probe(), *of_input),
     }
     marked = [
         part.selectExpr("*", f"{new_output} as output_is_new", f"{new_input} as input_is_new")
@@ -84,9 +89,9 @@ def lowest_matches(outputs: DataFrame) -> DataFrame:
     return complete(outputs).groupBy(*OUTPOINT).agg(lowest).select(*OUTPOINT, "lowest.*")
 
 
-def by_spender(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
+def by_spender(outputs: DataFrame, inputs: DataFrame, join: Callable = attach) -> DataFrame:
     """``spent`` under the follow rules: each matched input with its lowest address and value."""
-    return attach(inputs, as_named(lowest_matches(outputs)), *NAMED_OUTPOINT)
+    return join(inputs, as_named(lowest_matches(outputs)), *NAMED_OUTPOINT)
 
 
 def touched_matches(outputs: Increment, inputs: Increment) -> DataFrame:
@@ -96,7 +101,8 @@ def touched_matches(outputs: Increment, inputs: Increment) -> DataFrame:
     """
     touched = named_outpoints(inputs.new).union(outputs.new.select(*OUTPOINT))
     counts = [outputs.new_rows, inputs.new_rows]
-    old = among(complete(outputs.old), touched, None if None in counts else sum(counts))
+    candidates = complete(narrowed(outputs.old, "tx_hash", touched))
+    old = among(candidates, touched, None if None in counts else sum(counts))
     match = "struct(address, cast(value as bigint) as value) as match"
     return (
         old.selectExpr(*OUTPOINT, match, "true as old")

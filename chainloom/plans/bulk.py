@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chainloom.ledger import DEFAULT_BUCKETS, Ledger, control_totals
 from chainloom.operators import gaps
 from chainloom.operators.display import display
-from chainloom.operators.skew import broadcast_if_small
+from chainloom.operators.skew import join_side
 from chainloom.plans import ingest
 from chainloom.plans.loader import load_chain
 from chainloom.plans.statistics import refresh_statistics
@@ -37,16 +37,15 @@ def load_feed(
     Every height from ``start`` to before ``end`` that the ledger lacks is loaded from its first
     sound delivery. Unsound deliveries go to the table ``quarantine`` with the rules they break.
     """
-    deliveries = feed.read_feed(spark, source)
-    chain = feed.first_deliveries(deliveries, start, end)
+    chain, rejects = feed.sort_out(feed.read_feed(spark, source))
     ledger = Ledger(spark, target)
     if wipe:
         ledger.wipe()
     ledger.create(rules, partition, buckets)
     with ledger.transaction() as transaction:
         transaction.create(quarantine=ingest.QUARANTINE)
-        transaction.append(quarantine=ingest.unseen_rejects(transaction, deliveries))
-    load_chain(ledger, chain)
+        transaction.append(quarantine=ingest.unseen_rejects(transaction, rejects))
+    load_chain(ledger, chain.between(start, end))
     refresh_statistics(ledger)
     ledger.register_views()
     return ledger
@@ -73,11 +72,12 @@ def keep_totals(ledger: Ledger) -> None:
 def screen_feed(deliveries: DataFrame, stored_blocks: DataFrame, store: TableStore) -> None:
     """Split deliveries into the tables ``quarantine``, with their rules, and ``accepted``."""
     rejects = stage(feed.verdicts(deliveries, stored_blocks).where("size(rules) > 0"))
-    rules = broadcast_if_small(rejects.frame.select("arrival_id", "rules"), rejects.rows)
+    rules = join_side(rejects.select("arrival_id", "array_join(rules, ' ') as rules"))
+    listed = F.split("rules", " ")
     with store.transaction() as transaction:
         transaction.create(quarantine=ingest.QUARANTINE, accepted=Table(FEED))
         transaction.replace(
-            quarantine=deliveries.join(rules, "arrival_id"),
+            quarantine=deliveries.join(rules, "arrival_id").withColumn("rules", listed),
             accepted=deliveries.join(rules, "arrival_id", "left_anti"),
         )
 
@@ -120,6 +120,7 @@ def wipe_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = imported_ledger(spark, data_dir)
     ledger.register_views()
     load_feed(spark, Dataset(spark, data_dir).path("feed"), ledger.path, wipe=True)
+    ledger.expire()
     return ledger.views()["accounts"]
 
 

@@ -5,6 +5,8 @@ loses nothing. Old files stay for readers of earlier snapshots; ``unlisted_folde
 """
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import takewhile
 
 from chainloom.store.files import matching_names
 from chainloom.store.tables import FILE_BYTES, Load, Snapshot, TableStore
@@ -18,17 +20,16 @@ class FileCounts:
     after: int
 
 
-def compact(store: TableStore) -> dict[str, FileCounts]:
-    """Rewrite each table that has small files as one load, in its own bands or buckets."""
+def compact(store: TableStore, small_file_bytes: int = FILE_BYTES // 2) -> dict[str, FileCounts]:
+    """Merge each table's loads of small files into one, in the table's own bands or buckets.
+
+    A load whose files are large stays where it is, however many small ones lie beside it.
+    """
     with store.transaction() as transaction:
         before = _file_counts(transaction)
-        transaction.merge_newest(
-            **{
-                name: len(table.loads)
-                for name, table in transaction.tables.items()
-                if before[name] > 1
-                and transaction.size_in_bytes(name, table.loads) < before[name] * FILE_BYTES / 2
-            }
+        small = {name: _small_loads(transaction, name, small_file_bytes) for name in before}
+        transaction.merge(
+            **{name: own for name, own in small.items() if transaction.file_count(name, own) > 1}
         )
     after = _file_counts(transaction)
     return {name: FileCounts(before[name], after[name]) for name in before}
@@ -66,7 +67,18 @@ def unlisted_folders(store: TableStore) -> list[str]:
 
 
 def _file_counts(snapshot: Snapshot) -> dict[str, int]:
-    return {name: len(snapshot.scan(name).inputFiles()) for name in snapshot.tables}
+    return {name: snapshot.file_count(name, table.loads) for name, table in snapshot.tables.items()}
+
+
+def _small_loads(snapshot: Snapshot, name: str, small_file_bytes: int) -> list[Load]:
+    table, is_small = snapshot.tables[name], partial(_is_small, snapshot, name, small_file_bytes)
+    pick = takewhile if table.key else filter
+    return list(pick(is_small, reversed(table.loads)))[::-1]
+
+
+def _is_small(snapshot: Snapshot, name: str, small_file_bytes: int, load: Load) -> bool:
+    size = snapshot.size_in_bytes(name, [load])
+    return size < snapshot.file_count(name, [load]) * small_file_bytes
 
 
 def _newest_of_similar_size(loads: tuple[Load, ...]) -> int:

@@ -1,31 +1,72 @@
-"""Deliver the stored tables to a relational database, directly or as bulk-copy text."""
+"""Deliver the ledger to SQL users: in Spark's catalog, in a relational database, or as text."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainloom.ledger import LOADED_TABLES, control_totals
-from chainloom.operators import spends
+from chainloom import schemas
+from chainloom.ledger import CONTROL_COLUMNS, LOADED_TABLES, control_totals
+from chainloom.operators import flatten, spends
 from chainloom.operators.frames import stacked
+from chainloom.plans import ingest
+from chainloom.plans.loader import load_chain
+from chainloom.plans.workspace import empty_ledger
+from chainloom.rules import Rules
 from chainloom.sinks import copy_text, jdbc
+from chainloom.sources.chain import Chain
 from chainloom.sources.dataset import Dataset
-from chainloom.store.scratch import materialize, work_folder
+from chainloom.sources.feed import first_deliveries
+from chainloom.store.scratch import Scratch, materialize, work_folder
 
 URL_SETTING = "spark.chainloom.jdbc.url"
 
 
+def target_database(
+    spark: SparkSession, url: str | None = None, connections: int = jdbc.DEFAULT_WRITERS
+) -> jdbc.Database:
+    """The database at ``url``, else at the session's ``spark.chainloom.jdbc.url``, else a new
+    embedded one, which only a local session can reach."""
+    url = url or spark.conf.get(URL_SETTING, None) or jdbc.embedded_url(spark)
+    return jdbc.Database(spark, url, writers=connections)
+
+
+def stored_tables(data: Dataset) -> dict[str, DataFrame]:
+    """The four loaded tables, and ``spent`` under the bulk rules."""
+    tables = {name: data[name] for name in LOADED_TABLES}
+    return tables | {"spent": materialize(spends.pairs(tables["outputs"], tables["inputs"]))}
+
+
+def send_missing_blocks(database: jdbc.Database, chain: Chain) -> dict[str, int]:
+    """Append the blocks whose heights a database lacks, and their spends, under the bulk rules.
+
+    The work is found from the database alone and all tables change together, so a failed run is
+    simply repeated. Gives the number of rows sent for each table.
+    """
+    spark = chain.records.sparkSession
+    absent = [name for name in schemas.LEDGER if not database.has_table(name)]
+    database.append({name: spark.createDataFrame([], schemas.LEDGER[name]) for name in absent})
+    with Scratch(spark) as scratch:
+        blocks = scratch.stage(chain.absent_from(database.read("blocks")).blocks())
+        if not blocks.rows:
+            return dict.fromkeys(schemas.LEDGER, 0)
+        tables, sides = flatten.tables(blocks.frame, Rules.BULK), []
+        for name in ("outputs", "inputs"):
+            new = scratch.stage(tables[name].to(schemas.LEDGER[name].toNullable()))
+            sides.append(spends.Increment(database.read(name), new.frame, new.rows))
+        return database.append(tables | {"spent": scratch.stage(spends.new_pairs(*sides)).frame})
+
+
 def export_jdbc(
     spark: SparkSession, data_dir: str, url: str | None = None, writers: int = jdbc.DEFAULT_WRITERS
 ) -> DataFrame:
-    """Copy the five tables to a database and give their control totals as read back from it.
+    """Copy the five tables to the ``target_database``, index them and add the view ``accounts``.
 
-    The target is ``url``, else the session's ``spark.chainloom.jdbc.url``, else a new embedded
-    database, which only a local session can write to.
+    Gives the tables' control totals as read back from the database.
     """
-    data = Dataset(spark, data_dir)
-    tables = {name: data[name] for name in LOADED_TABLES}
-    tables["spent"] = materialize(spends.pairs(tables["outputs"], tables["inputs"]))
-    url = url or spark.conf.get(URL_SETTING, None) or jdbc.embedded_url(spark)
-    database = jdbc.Database(spark, url, writers=writers)
+    tables, database = stored_tables(Dataset(spark, data_dir)), target_database(spark, url, writers)
     database.export(tables)
+    database.prepare_for_queries()
     hash_counts = {
         name: "count(distinct hash)" if "hash" in rows.columns else "count(distinct tx_hash)"
         for name, rows in tables.items()
@@ -33,6 +74,47 @@ def export_jdbc(
     return control_totals({name: database.read(name) for name in tables}, hash_count=hash_counts)
 
 
+def provision_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, writers: int = jdbc.DEFAULT_WRITERS
+) -> DataFrame:
+    """Set up the ``target_database`` with bands, buckets, indexes, statistics and ``accounts``.
+
+    Gives what the database then says of each name: control totals, parts and indexed columns.
+    """
+    database = target_database(spark, url, writers)
+    database.provision(stored_tables(Dataset(spark, data_dir)))
+    lines = []
+    for name in CONTROL_COLUMNS:
+        parts, indexed = database.layout(name)
+        lines.append((name, *database.control_total(name), parts, ",".join(indexed)))
+    columns = "table_name string, row_count long, total long, parts int, indexed_columns string"
+    return spark.createDataFrame(lines, columns)
+
+
+def publish_sql_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the stored tables as lasting views, then load the feed's new blocks behind them.
+
+    Gives the control totals that another session reads from the views before and after the load.
+    They are put in ``database`` of the catalog, by default in a new one.
+    """
+    data, database = Dataset(spark, data_dir), database or f"ledger_{uuid.uuid4().hex[:12]}"
+    ledger = empty_ledger(spark, Rules.FOLLOW)
+    with ledger.transaction() as transaction:
+        transaction.carry_over(**{name: data[name] for name in LOADED_TABLES})
+        ingest.settle(transaction, before=None)
+    ledger.publish_views(database)
+    reader = spark.newSession()
+    reader.catalog.setCurrentDatabase(database)
+
+    def seen(stage: str) -> DataFrame:
+        totals = control_totals({name: reader.table(name) for name in CONTROL_COLUMNS})
+        return spark.createDataFrame(totals.select(F.lit(stage).alias("stage"), "*").toArrow())
+
+    before = seen("before")
+    load_chain(ledger, first_deliveries(data["feed"]))
+    return before.union(seen("after"))
+
+
 def export_copy_text(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the four loaded tables as bulk-copy text and give the lines as read back."""
     data = Dataset(spark, data_dir)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom import schemas
-from chainloom.ledger import Ledger, rules_of
+from chainloom.ledger import LOADED_TABLES, Ledger, rules_of
 from chainloom.operators import accounts, flatten, spends
-from chainloom.operators.skew import BROADCAST_ROWS, broadcast_if_small
+from chainloom.operators.skew import BROADCAST_ROWS, broadcast_if_small, join_side
 from chainloom.operators.spends import NAMED_OUTPOINT, Increment
 from chainloom.rules import Rules
 from chainloom.session import changed_settings
+from chainloom.sinks.jdbc import Database, TransferError
 from chainloom.sources import feed
 from chainloom.store.layouts import Bucketed, Plain, file_bucket
 from chainloom.store.scratch import Scratch
@@ -23,10 +24,11 @@ TOTALS = Table(
         address="string", received="long", spent="long", inserted_in="long", updated_in="long"
     ),
     key=("address",),
+    indexed=("address",),
 )
 
 # The buckets are by hash alone, which is only a part of the join key.
-_JOIN_ON_BUCKET_KEY = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+_SHUFFLE_ON_WHOLE_KEY = "spark.sql.requireAllClusterKeysForCoPartition"
 _MAX_BUCKET_SKEW = 2
 
 
@@ -48,18 +50,29 @@ def import_tables(store: TableStore, paths: dict[str, str]) -> None:
         transaction.carry_over(**copies)
 
 
-def take_over(ledger: Ledger, tables: dict[str, DataFrame]) -> None:
-    """Copy the loaded tables of another system into an empty ledger and derive ``spent``."""
+def take_over(ledger: Ledger, database: Database) -> None:
+    """Copy the loaded tables of a database into an empty ledger and derive ``spent`` anew.
+
+    Nothing is committed unless every table gave as many rows as the database counts. Taking over
+    the same database again changes nothing.
+    """
     with ledger.transaction() as transaction:
-        if filled := [name for name in tables if transaction.tables[name].loads]:
+        if transaction.properties.get("taken_over_from") == database.identity:
+            return
+        if filled := [name for name in LOADED_TABLES if transaction.tables[name].loads]:
             raise ValueError(f"{ledger.path} already has rows in {filled}")
-        transaction.carry_over(**tables)
+        transaction.carry_over(**{name: database.read(name) for name in LOADED_TABLES})
+        for name in LOADED_TABLES:
+            read, counted = transaction.row_count(name), database.control_total(name)[0]
+            if read != counted:
+                raise TransferError(f"{name} gave {read} of its {counted} rows")
         settle(transaction, before=None)
+        transaction.properties["taken_over_from"] = database.identity
 
 
-def unseen_rejects(snapshot: Snapshot, deliveries: DataFrame) -> DataFrame:
+def unseen_rejects(snapshot: Snapshot, rejects: DataFrame) -> DataFrame:
     """The unsound deliveries that the table ``quarantine`` does not hold yet."""
-    return feed.unsound(deliveries).join(snapshot.read("quarantine"), "arrival_id", "left_anti")
+    return rejects.join(snapshot.read("quarantine"), "arrival_id", "left_anti")
 
 
 def append_blocks(transaction: Transaction, nested: DataFrame) -> None:
@@ -131,15 +144,16 @@ def update_totals(transaction: Transaction, before: Snapshot | None) -> None:
     Each row names the commits that inserted it and last updated it. If rows were taken out of
     ``outputs`` or ``spent`` meanwhile, or there is no ``before``, the table is built anew.
     """
-    if before is None or any(before.loads_since(transaction, n) for n in ("outputs", "spent")):
+    sources = ("outputs", "spent")
+    if before is None or not all(transaction.only_grew_since(before, name) for name in sources):
         transaction.truncate("totals")
         before = None
-    added = [increment(transaction, before, name).new for name in ("outputs", "spent")]
+    added = [increment(transaction, before, name).new for name in sources]
     with Scratch(transaction.spark) as scratch:
         changes = scratch.stage(
             accounts.totals(*added).selectExpr("address", "received as credit", "spent as debit")
         )
-        addresses = broadcast_if_small(changes.frame.select("address"), changes.rows)
+        addresses = join_side(changes.select("address"))
         merged = (
             changes.frame.join(transaction.read("totals", among=addresses), "address", "left")
             .where("inserted_in is null or credit != 0 or debit != 0")
@@ -160,13 +174,18 @@ def joining_by_bucket(snapshot: Snapshot, *sides: Increment) -> AbstractContextM
     One task joins one bucket, so there must be enough buckets and none may be much larger than the
     mean. Otherwise the join shuffles on the whole outpoint, and Spark can split what is hot.
     """
+    is_safe = has_even_buckets(snapshot, *sides)
+    return changed_settings(snapshot.spark, {_SHUFFLE_ON_WHOLE_KEY: str(not is_safe).lower()})
+
+
+def has_even_buckets(snapshot: Snapshot, *sides: Increment) -> bool:
+    """Whether the new rows of outputs and inputs lie in enough buckets of about equal size."""
     layout = snapshot.tables["outputs"].layout
-    is_safe = (
+    return (
         isinstance(layout, Bucketed)
         and layout.buckets >= snapshot.spark.sparkContext.defaultParallelism
         and all(_evenly_spread(side, layout.buckets) for side in sides)
     )
-    return changed_settings(snapshot.spark, _JOIN_ON_BUCKET_KEY if is_safe else {})
 
 
 def _evenly_spread(side: Increment, buckets: int) -> bool:

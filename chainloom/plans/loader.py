@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Iterator
+from dataclasses import replace
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,12 @@ from chainloom.store.tables import ConstraintError, Snapshot, Transaction, row_c
 log = logging.getLogger(__name__)
 
 CHUNKS_PER_COMMIT = 2000
-# More failures than this in one commit point to the cluster, not to the data.
-MAX_FAILED_CHUNKS = 4
+# The SQLSTATE classes of bad values, of broken constraints and of errors that an expression raises.
+_DATA_ERROR_STATES = ("22", "23", "P0")
 
 
 class LoadError(RuntimeError):
-    """Some chunks could not be loaded. All others are committed; run the load again to finish."""
+    """Some chunks could not be loaded. What was written is committed; run the load again."""
 
     def __init__(self, failures: dict[int, Exception]):
         starts = [chunk * BLOCKS_PER_CHUNK for chunk in failures]
@@ -35,14 +37,15 @@ def load_chain(ledger: Ledger, chain: Chain, chunks_per_commit: int = CHUNKS_PER
 
     The work is found from the ledger and the chain alone, so the same call starts a load, fills
     gaps and finishes a load that failed. Many chunks are written by the same Spark jobs and
-    committed together; a block is in all five tables or in none.
+    committed together; a block is in all five tables or in none. Every good chunk is committed,
+    however many are bad. A failure of the cluster ends the load after what it had written.
     """
     work = chain.absent_from(ledger.read("blocks"))
     failures: dict[int, Exception] = {}
     for block_counts in _commit_groups(work, chunks_per_commit):
         with ledger.transaction() as transaction:
             before = transaction.mark()
-            failed = _write_chunks(transaction, work, list(block_counts))
+            failed = _write_chunks(transaction, work, block_counts)
             expected = sum(count for chunk, count in block_counts.items() if chunk not in failed)
             written = row_count(transaction.loads_since(before, "blocks"))
             if written != expected:
@@ -51,6 +54,8 @@ def load_chain(ledger: Ledger, chain: Chain, chunks_per_commit: int = CHUNKS_PER
                 settle(transaction, before)
         log.info("committed %d blocks to %s", written, ledger.path)
         failures |= failed
+        if not all(map(_is_data_error, failed.values())):
+            break
     if failures:
         raise LoadError(failures) from next(iter(failures.values()))
 
@@ -89,21 +94,30 @@ def _commit_groups(work: Chain, size: int) -> Iterator[dict[int, int]]:
         work = work.between(start=(max(group) + 1) * BLOCKS_PER_CHUNK)
 
 
-def _write_chunks(transaction: Transaction, work: Chain, chunks: list[int]) -> dict[int, Exception]:
-    """Write all chunks at once. If that fails, halve them until the failing ones stand alone."""
+def _write_chunks(
+    transaction: Transaction, work: Chain, block_counts: dict[int, int]
+) -> dict[int, Exception]:
+    """Write all chunks at once. If their data is bad, halve them until the bad ones stand alone."""
     failures: dict[int, Exception] = {}
-    attempts = [chunks]
+    attempts = [list(block_counts)]
     while attempts:
         attempt = attempts.pop()
         part = work.between(attempt[0] * BLOCKS_PER_CHUNK, (attempt[-1] + 1) * BLOCKS_PER_CHUNK)
+        part = replace(part, length=sum(block_counts[chunk] for chunk in attempt))
         try:
             transaction.append(**flatten.tables(part.blocks(), rules_of(transaction)))
         except Exception as error:
             log.warning("writing chunks %d to %d failed: %s", attempt[0], attempt[-1], error)
-            if len(failures) == MAX_FAILED_CHUNKS:
-                raise
+            if not _is_data_error(error):
+                return failures | {chunk: error for chunk in block_counts if chunk >= attempt[0]}
             if middle := len(attempt) // 2:
                 attempts += [attempt[middle:], attempt[:middle]]
             else:
                 failures[attempt[0]] = error
     return failures
+
+
+def _is_data_error(error: Exception) -> bool:
+    if isinstance(error, PySparkException):
+        return (error.getSqlState() or "").startswith(_DATA_ERROR_STATES)
+    return isinstance(error, ConstraintError)

@@ -19,12 +19,12 @@ def scan_block_range(
 ) -> DataFrame:
     """The blocks rows from height ``start`` to before ``end``.
 
-    By default the range is the newer half of the chain, without its tip, which may still change.
+    A bound that is left out is open. Without either, the range is the newer half of the chain,
+    up to but without its tip, which may still change.
     """
     chain = first_deliveries(Dataset(spark, data_dir)["feed"], start, end)
-    if end is None:
+    if start is None and end is None:
         end = chain.tip or 0
-    if start is None:
         start = end // 2
     return display(flatten.blocks(chain.between(start, end).blocks()))
 

@@ -37,7 +37,8 @@ def replace_blocks(ledger: Ledger, chain: Chain) -> int:
         if swaps.rows:
             heights = join_side(swaps).select("height")
             _remove_heights(transaction, heights, scratch)
-            successors = replace(chain, index=chain.index.join(heights, "height", "left_semi"))
+            index = chain.index.join(heights, "height", "left_semi")
+            successors = replace(chain, index=index, length=swaps.rows)
             ingest.append_blocks(transaction, successors.blocks())
             transaction.create(replaced_blocks=REPLACED_BLOCKS)
             transaction.append(replaced_blocks=swaps.frame)

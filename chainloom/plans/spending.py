@@ -1,5 +1,7 @@
 """Spends and balances of the stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from chainloom.ledger import Ledger
 from chainloom.operators import accounts, spends
 from chainloom.operators.display import display
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import attach
+from chainloom.operators.skew import attach, attach_in_place
 from chainloom.operators.spends import OUTPOINT
-from chainloom.plans.ingest import rebuild_spent
+from chainloom.plans.ingest import has_even_buckets, increment, rebuild_spent
 from chainloom.plans.statistics import refresh_statistics
 from chainloom.plans.workspace import imported_ledger
 from chainloom.sources.dataset import Dataset
@@ -38,14 +40,23 @@ def spent_by_outpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 def spent_by_spender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table spent under the follow rules: every matched input with one address and value."""
     data = Dataset(spark, data_dir)
-    return display(spends.by_spender(data["outputs"], data["inputs"]), *schemas.SPENT.names)
+    spent = spends.by_spender(data["outputs"], data["inputs"], _outpoint_join(data))
+    return display(spent, *schemas.SPENT.names)
 
 
 def account_balances(
     spark: SparkSession, data_dir: str, include_unspent: bool = False
 ) -> DataFrame:
-    """Received minus spent for every address that has done both, registered as ``accounts``."""
-    balances = accounts.balances(_totals(spark, data_dir), include_unspent)
+    """Received minus spent for every address that has done both, registered as ``accounts``.
+
+    A ledger's own ``spent`` is used, whatever its rules; other tables are matched by the bulk rules.
+    """
+    data = Dataset(spark, data_dir)
+    if "spent" in data.ledger.tables:
+        totals = accounts.totals(data["outputs"], data.ledger.read("spent"))
+    else:
+        totals = accounts.totals_from_inputs(data["outputs"], data["inputs"])
+    balances = accounts.balances(totals, include_unspent)
     balances.createOrReplaceTempView("accounts")
     return balances
 
@@ -87,4 +98,11 @@ def spend_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return accounts.totals_from_inputs(data["outputs"], data["inputs"])
+    return accounts.totals_from_inputs(data["outputs"], data["inputs"], _outpoint_join(data))
+
+
+def _outpoint_join(data: Dataset) -> Callable:
+    """Join bucket by bucket where a ledger's buckets are even, and else so that hot keys split."""
+    names = {"outputs", "inputs"} & data.ledger.tables.keys()
+    sides = [increment(data.ledger, None, name) for name in names]
+    return attach_in_place if len(sides) == 2 and has_even_buckets(data.ledger, *sides) else attach

@@ -22,10 +22,11 @@ def refresh_statistics(store: TableStore, names: Sequence[str] = PROFILED_TABLES
         fresh = []
         for name in names:
             loads = transaction.tables[name].loads
-            if new := [load for load in loads if load.name not in profiled.get(name, [])]:
-                rows = transaction.scan(name, new)
+            if new := [load for load in loads if load.revision not in profiled.get(name, [])]:
+                revisions = {load.name: load.revision for load in new}
+                rows = transaction.scan(name, new).replace(revisions, subset="load")
                 fresh.append(profiles.profile_loads(name, rows, schemas.LEDGER[name].names))
-            profiled[name] = [load.name for load in loads]
+            profiled[name] = [load.revision for load in loads]
         if fresh:
             transaction.append(statistics=stacked(*fresh))
         transaction.properties["profiled_loads"] = profiled

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Join by hashing instead of sorting wherever every partition of one side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Outputs and inputs are bucketed by hash, which is only a part of the key that joins them.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,11 +27,14 @@ def build_session(name: str = "chainloom", settings: dict[str, str] | None = Non
 @contextmanager
 def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Give a session other SQL settings for the length of a ``with`` block."""
-    previous = {key: spark.conf.get(key) for key in settings}
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in previous.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
-from chainloom.store.files import CommitLog, OwnFolder
+from chainloom.store.files import CommitLog, OwnFolder, ensure_folder, exists, rename
 from chainloom.store.tables import side_by_side
 
 # Each table's delimiter and the order of its fields.
@@ -22,6 +22,9 @@ NULL_TEXT = "\\N"
 BINARY_PREFIX = "\\\\x"
 ESCAPES = {"\\": "\\\\", "|": "\\|", "\n": "\\n", "\r": "\\r"}
 
+# The table folders that this process has exported, by their export's name and their table.
+_own_exports: dict[tuple[str, str], OwnFolder] = {}
+
 
 def lines(name: str, rows: DataFrame) -> DataFrame:
     """One ``line`` of text for each row of the named table."""
@@ -31,31 +34,48 @@ def lines(name: str, rows: DataFrame) -> DataFrame:
 
 
 def export(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, str]:
-    """Write one folder of text files per table and return the folders.
+    """Write each table's text files to the folder ``<target>/<table>`` and return the folders.
 
-    The export replaces the last one under ``target`` in one step, once all of it is written:
-    ``current_export`` never names a partial export or a mix of two.
+    A folder only ever holds one whole export: all tables are written elsewhere first, and then
+    take the place of the last export. That one is removed if this process wrote it. If an earlier
+    run did, it is kept under ``_replaced``, which readers skip, for a retention policy to clear.
     """
     log = CommitLog(spark, target)
-    version = (log.latest() or {"version": 0})["version"] + 1
-    generation = OwnFolder(spark, target, f"export-{version:06d}")
+    last = log.latest() or {"version": 0}
+    exports = last.get("exports", {})
+    for name in tables.keys() - exports.keys():
+        if exists(spark, f"{target}/{name}"):
+            raise FileExistsError(f"{target}/{name} exists and is not an export")
+    draft = OwnFolder(spark, target, "_export")
+    folders = {name: OwnFolder(spark, draft.path, name) for name in tables}
     writes = {
-        name: partial(lines(name, rows).write.text, f"{generation.path}/{name}")
+        name: partial(lines(name, rows).write.text, folders[name].path)
         for name, rows in tables.items()
     }
     try:
         side_by_side(spark, writes)
-    except Exception:
-        generation.remove()
-        raise
-    log.publish(version, {"folders": {name: f"{generation.name}/{name}" for name in tables}})
-    return current_export(spark, target)
+        log.publish(last["version"] + 1, {"exports": exports | dict.fromkeys(tables, draft.name)})
+        for name, folder in folders.items():
+            _make_room(spark, target, name, exports.get(name))
+            folder.move(f"{target}/{name}")
+            _own_exports[draft.name, name] = folder
+    finally:
+        draft.remove()
+    return {name: folder.path for name, folder in folders.items()}
 
 
 def current_export(spark: SparkSession, target: str) -> dict[str, str]:
-    """The folder of each table in the latest complete export under ``target``."""
-    record = CommitLog(spark, target).latest() or {"folders": {}}
-    return {name: f"{target}/{folder}" for name, folder in record["folders"].items()}
+    """The folder of each table that has been exported to ``target``."""
+    record = CommitLog(spark, target).latest() or {}
+    return {name: f"{target}/{name}" for name in record.get("exports", {})}
+
+
+def _make_room(spark: SparkSession, target: str, name: str, last_export: str | None) -> None:
+    if own := _own_exports.pop((last_export, name), None):
+        own.remove()
+    elif exists(spark, f"{target}/{name}"):
+        kept = ensure_folder(spark, f"{target}/_replaced/{last_export}")
+        rename(spark, f"{target}/{name}", f"{kept}/{name}")
 
 
 def _field_text(field: StructField) -> Column:

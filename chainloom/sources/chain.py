@@ -26,7 +26,9 @@ class Chain:
 
     def between(self, start: int | None = None, end: int | None = None) -> Self:
         """Only the heights from ``start``, included, to ``end``, excluded."""
-        return replace(self, index=self.index.where(in_range("height", start, end)))
+        span = self.length if start is None or end is None else max(end - start, 0)
+        index = self.index.where(in_range("height", start, end))
+        return replace(self, index=index, length=min(self.length, span))
 
     def absent_from(self, stored_blocks: DataFrame) -> Self:
         """Only the heights that a ``blocks`` table lacks."""

@@ -36,8 +36,8 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         schema = TABLES[name][1]
-        if name in self._ledger.tables:
-            return self._ledger.read(name).select(*schema.names)
+        if name in self.ledger.tables:
+            return self.ledger.read(name).select(*schema.names)
         return self._spark.read.schema(schema).parquet(self.path(name))
 
     def highest_block(self) -> int | None:
@@ -51,5 +51,6 @@ class Dataset:
         return {name: self.path(name) for name in names}
 
     @cached_property
-    def _ledger(self) -> Snapshot:
+    def ledger(self) -> Snapshot:
+        """The folder as a ledger; it has no tables if it is not one."""
         return TableStore(self._spark, self._folder).snapshot()

@@ -8,8 +8,9 @@ from chainloom import schemas
 from chainloom.functions.heights import in_range
 from chainloom.functions.soundness import broken_rules, is_sound
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import attach
+from chainloom.operators.skew import among, attach
 from chainloom.sources.chain import Chain
+from chainloom.store.pruning import narrowed
 from chainloom.store.scratch import materialize, stage
 
 REJECTED = schemas.columns(schemas.FEED, rules=ArrayType(StringType()))
@@ -38,6 +39,27 @@ def last_deliveries(feed: DataFrame) -> Chain:
     return _pick(feed, "max")
 
 
+def sort_out(feed: DataFrame) -> tuple[Chain, DataFrame]:
+    """The ``first_deliveries`` and the ``unsound`` ones, for which the feed is judged only once.
+
+    The unsound are fetched by their ids, so row groups without one are not read again.
+    """
+    judged = feed.select("height", "arrival_id", is_sound().alias("sound"))
+    picks = stage(
+        judged.groupBy("height", F.expr("if(sound, null, arrival_id) as rejected")).agg(
+            F.expr("min(arrival_id) as arrival_id")
+        ),
+        tip=F.expr("max(if(rejected is null, height, null))"),
+        rejects=F.count("rejected"),
+    )
+    count = picks.measures["rejects"]
+    index = picks.frame.where("rejected is null").drop("rejected")
+    ids = picks.frame.where("rejected is not null").select("arrival_id")
+    rejects = among(narrowed(feed, "arrival_id", ids), ids, count) if count else feed.limit(0)
+    chain = Chain(feed, index, picks.rows - count, picks.measures["tip"])
+    return chain, rejects.withColumn("rules", broken_rules())
+
+
 def _pick(feed: DataFrame, which: str) -> Chain:
     picks = sound(feed).groupBy("height").agg(F.expr(f"{which}(arrival_id) as arrival_id"))
     index = stage(picks, tip=F.max("height"))

@@ -48,6 +48,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free, in an existing folder."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"{source} could not become {target}")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file, such as a commit record."""
     file_system, location = _locate(spark, path)
@@ -76,6 +88,11 @@ class OwnFolder:
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         self.path = f"{parent}/{self.name}"
 
+    def move(self, path: str) -> None:
+        """Publish the folder under a path that is still free."""
+        rename(self._spark, self.path, path)
+        self.path = path
+
     def remove(self) -> None:
         file_system, location = _locate(self._spark, self.path)
         file_system.delete(location, True)
@@ -91,17 +108,35 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = f"{path}/_commits"
+        self._seen = 0
 
     def latest(self) -> dict | None:
-        """The newest record, or ``None`` if nothing has been committed."""
-        path = last_match(self._spark, f"{self._folder}/*.json")
+        """The newest record, or ``None`` if nothing has been committed.
+
+        Versions have no gaps, so the newest is found by probing in growing and then shrinking
+        steps. The folder is listed only if its first records have been cleared away.
+        """
+        version, step = self._seen, 1
+        while step:
+            if exists(self._spark, self._path(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._seen = version
+        path = self._path(version)
+        if not exists(self._spark, path):
+            path = last_match(self._spark, f"{self._folder}/*.json")
         return json.loads(read_bytes(self._spark, path)) if path else None
 
     def publish(self, version: int, record: dict) -> None:
         """Make a record visible in one rename, unless its version has been taken meanwhile."""
-        file_system, final = _locate(self._spark, f"{self._folder}/{version:012d}.json")
-        draft = final.suffix(f".{uuid.uuid4().hex}.draft")
+        draft = f"{self._path(version)}.{uuid.uuid4().hex}.draft"
         content = json.dumps({"version": version, **record}, indent=1).encode()
-        write_bytes(self._spark, draft.toString(), content)
-        if file_system.exists(final) or not file_system.rename(draft, final):
-            raise ConcurrentCommitError(f"{self._folder} already has version {version}")
+        write_bytes(self._spark, draft, content)
+        try:
+            rename(self._spark, draft, self._path(version))
+        except FileExistsError as error:
+            raise ConcurrentCommitError(f"{self._folder} already has version {version}") from error
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:012d}.json"

@@ -5,6 +5,7 @@ as the column ``load``.
 """
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from chainloom import schemas
 from chainloom.functions.heights import band_of
-from chainloom.store.files import WRITE_OPTIONS, ensure_folder
+from chainloom.store.files import WRITE_OPTIONS, ensure_folder, matching_names
+from chainloom.store.pruning import bloom_options
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,10 @@ class Plain:
         """Move rows to the tasks that will write them."""
         return rows
 
-    def write(self, rows: DataFrame, folder: str, load: str) -> None:
-        rows.write.options(**WRITE_OPTIONS).parquet(f"{folder}/load={load}")
+    def write(self, rows: DataFrame, folder: str, load: str, indexed: Sequence[str]) -> None:
+        """Write one load, with a Bloom filter on each ``indexed`` column."""
+        options = WRITE_OPTIONS | bloom_options(indexed)
+        rows.write.options(**options).parquet(f"{folder}/load={load}")
 
     def scan(
         self, spark: SparkSession, folder: str, schema: StructType, loads: list[str]
@@ -33,6 +37,31 @@ class Plain:
         reader = spark.read.schema(schemas.columns(schema, load="string"))
         return reader.option("basePath", folder).parquet(*[f"{folder}/load={n}" for n in loads])
 
+    def register(
+        self, spark: SparkSession, folder: str, schema: StructType, loads: list[str]
+    ) -> str:
+        """Enter a folder and its loads in the catalog as an external table, and give its name."""
+        name = self.catalog_name(spark, folder, schema)
+        spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {name} ({_fields(schema)}) USING parquet
+            {self._definition()} LOCATION {sql_text(ensure_folder(spark, folder))}""")
+        found = [each for load in loads for each in self._partitions(spark, folder, load)]
+        if found:
+            partitions = " ".join(f"PARTITION ({values})" for values in found)
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        return name
+
+    def catalog_name(self, spark: SparkSession, folder: str, schema: StructType) -> str:
+        described = f"{ensure_folder(spark, folder)} {_fields(schema)} {self}"
+        identity = hashlib.sha256(described.encode()).hexdigest()[:16]
+        return f"default.chainloom_{folder.rpartition('/')[2]}_{identity}"
+
+    def _definition(self) -> str:
+        return "PARTITIONED BY (load string)"
+
+    def _partitions(self, spark: SparkSession, folder: str, load: str) -> list[str]:
+        return [f"load = '{load}'"]
+
 
 @dataclass(frozen=True)
 class Banded(Plain):
@@ -43,22 +72,29 @@ class Banded(Plain):
     def arrange(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("band", band_of(self.height)).hint("rebalance", "band")
 
-    def write(self, rows: DataFrame, folder: str, load: str) -> None:
-        ordered = rows.sortWithinPartitions("band", self.height)
-        ordered.write.options(**WRITE_OPTIONS).partitionBy("band").parquet(f"{folder}/load={load}")
+    def write(self, rows: DataFrame, folder: str, load: str, indexed: Sequence[str]) -> None:
+        writer = rows.sortWithinPartitions("band", self.height).write.partitionBy("band")
+        writer.options(**WRITE_OPTIONS, **bloom_options(indexed)).parquet(f"{folder}/load={load}")
 
     def scan(
         self, spark: SparkSession, folder: str, schema: StructType, loads: list[str]
     ) -> DataFrame:
         return super().scan(spark, folder, schemas.columns(schema, band="long"), loads)
 
+    def _definition(self) -> str:
+        return "PARTITIONED BY (load string, band bigint)"
+
+    def _partitions(self, spark: SparkSession, folder: str, load: str) -> list[str]:
+        bands = matching_names(spark, f"{folder}/load={load}/band=*")
+        return [f"load = '{load}', band = '{band.removeprefix('band=')}'" for band in bands]
+
 
 @dataclass(frozen=True)
 class Bucketed(Plain):
-    """A Spark bucketed table, sorted by its hash, with a Parquet Bloom filter on a second column.
+    """A Spark bucketed table, sorted by its hash, with Parquet Bloom filters on two columns.
 
-    A lookup by ``hash`` opens one bucket, and one by ``lookup`` skips most row groups. Spark keeps
-    bucket definitions in its catalog, so the folder is entered there as an external table.
+    A lookup by ``hash`` opens one bucket, and one by either column skips most row groups. Spark
+    keeps bucket definitions in its catalog, so the folder is entered there as an external table.
     """
 
     hash: str
@@ -68,32 +104,31 @@ class Bucketed(Plain):
     def arrange(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.buckets, self.hash)
 
-    def write(self, rows: DataFrame, folder: str, load: str) -> None:
-        name = self._catalog_table(rows.sparkSession, folder, rows.schema)
+    def write(self, rows: DataFrame, folder: str, load: str, indexed: Sequence[str]) -> None:
+        name = self.register(rows.sparkSession, folder, rows.schema, [])
         rows.withColumn("load", F.lit(load)).write.insertInto(name)
 
     def scan(
         self, spark: SparkSession, folder: str, schema: StructType, loads: list[str]
     ) -> DataFrame:
-        name = self._catalog_table(spark, folder, schema)
-        partitions = " ".join(f"PARTITION (load = '{load}')" for load in loads)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        name = self.register(spark, folder, schema, loads)
         return spark.table(name).where(F.col("load").isin(loads))
 
-    def _catalog_table(self, spark: SparkSession, folder: str, schema: StructType) -> str:
-        fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        location = ensure_folder(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
-        identity = hashlib.sha256(f"{location} {fields} {self}".encode()).hexdigest()[:16]
-        name = f"chainloom_{folder.rpartition('/')[2]}_{identity}"
-        spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {name} ({fields}, load string) USING parquet
-            OPTIONS (
-                'parquet.bloom.filter.enabled#{self.lookup}' = 'true',
-                'parquet.bloom.filter.adaptive.enabled' = 'true')
-            PARTITIONED BY (load)
-            CLUSTERED BY ({self.hash}) SORTED BY ({self.hash}) INTO {self.buckets} BUCKETS
-            LOCATION '{location}'""")
-        return name
+    def _definition(self) -> str:
+        options = bloom_options([self.hash, self.lookup])
+        return f"""
+            OPTIONS ({", ".join(f"'{key}' = '{value}'" for key, value in options.items())})
+            PARTITIONED BY (load string)
+            CLUSTERED BY ({self.hash}) SORTED BY ({self.hash}) INTO {self.buckets} BUCKETS"""
+
+
+def sql_text(text: str) -> str:
+    """A string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _fields(schema: StructType) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
 _KINDS = {kind.__name__: kind for kind in (Plain, Banded, Bucketed)}

@@ -6,6 +6,7 @@ lineage of iterative jobs, and give the planner their true size.
 
 import tempfile
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,10 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chainloom-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_run()
+
+
+@cache
+def _folder_of_local_run() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='chainloom-')}"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,10 +38,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class Staged:
-    """An intermediate table, with what was measured while it was written."""
+    """An intermediate table, with what was measured while it was written.
+
+    ``text_bytes`` is the size of all values in its string and binary columns.
+    """
 
     frame: DataFrame
     rows: int
+    text_bytes: int
     measures: dict[str, Any]
     folder: OwnFolder
 
@@ -58,11 +67,14 @@ def _write(
 ) -> Staged:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    measured = frame.observe(observation, F.expr("count(*) as rows"), *named)
+    texts = [name.replace("`", "``") for name, kind in frame.dtypes if kind in ("string", "binary")]
+    sizes = " + ".join(["0", *(f"coalesce(sum(octet_length(`{name}`)), 0)" for name in texts)])
+    own = F.expr("count(*) as rows"), F.expr(f"{sizes} as text_bytes")
+    measured = frame.observe(observation, *own, *named)
     measured.write.options(**WRITE_OPTIONS).parquet(folder.path)
     observed = dict(observation.get)
     written = spark.read.schema(frame.schema).parquet(folder.path)
-    return Staged(written, observed.pop("rows"), observed, folder)
+    return Staged(written, observed.pop("rows"), observed.pop("text_bytes"), observed, folder)
 
 
 def stage(frame: DataFrame, **measures: Column) -> Staged:

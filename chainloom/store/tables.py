@@ -2,12 +2,13 @@
 
 Every write makes a new folder, a *load*, and a commit record lists the loads of each table.
 Readers see only listed loads, so a job that stops midway leaves nothing visible. Committed files
-are never changed or removed: replacing or dropping a table stops listing them, and whoever holds
-an earlier snapshot can go on reading it. A store has one writer at a time.
+are never changed: replacing or dropping a table stops listing them, and whoever holds an earlier
+snapshot can go on reading it until ``expire`` is called. A store has one writer at a time.
 """
 
 import dataclasses
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,11 +24,17 @@ from pyspark.sql.types import StructType
 from chainloom import schemas
 from chainloom.store import layouts
 from chainloom.store.files import CommitLog, ConcurrentCommitError, OwnFolder, size_in_bytes
+from chainloom.store.pruning import narrowed
 
 T = TypeVar("T")
 
 FILE_BYTES = 128 * 2**20
 
+# A row's file, named from its load's folder on. Spark applies a filter on it when it lists files.
+_FILE = "substring_index(_metadata.file_path, '/load=', -1)"
+# The load folders that this process has committed to each store.
+_own_loads: dict[str, list[OwnFolder]] = defaultdict(list)
+
 
 class ConstraintError(ValueError):
     """Rows broke a table's constraints and were not stored."""
@@ -37,12 +44,19 @@ class ConstraintError(ValueError):
 class Load:
     """The rows of one write. Names sort in the order of writing.
 
-    An adopted load is Parquet data outside the store; it has a ``path`` and no row count.
+    An adopted load is Parquet data outside the store; it has a ``path`` and no row count. The
+    ``skipped`` files no longer count, because a delete has moved their other rows to a later load.
     """
 
     name: str
     rows: int | None
     path: str | None = None
+    skipped: tuple[str, ...] = ()
+
+    @property
+    def revision(self) -> str:
+        """A name that changes whenever the load's rows do."""
+        return f"{self.name}~{len(self.skipped)}" if self.skipped else self.name
 
 
 @dataclass(frozen=True)
@@ -52,6 +66,7 @@ class Table:
     Every new row must fill the columns that are not nullable and satisfy the SQL ``checks``.
     With a ``key``, a row supersedes the row of an earlier load that has the same key, so an upsert
     writes only what changed; a row whose extra column ``deleted`` is true removes its key.
+    The ``indexed`` columns get Bloom filters, so that a read by their values skips row groups.
     """
 
     schema: StructType
@@ -59,6 +74,7 @@ class Table:
     key: tuple[str, ...] = ()
     checks: tuple[str, ...] = ()
     loads: tuple[Load, ...] = ()
+    indexed: tuple[str, ...] = ()
 
     @property
     def file_schema(self) -> StructType:
@@ -76,6 +92,7 @@ class Table:
             "key": self.key,
             "checks": self.checks,
             "loads": [dataclasses.asdict(load) for load in self.loads],
+            "indexed": self.indexed,
         }
 
     @classmethod
@@ -85,7 +102,11 @@ class Table:
             layouts.from_json(record["layout"]),
             tuple(record["key"]),
             tuple(record["checks"]),
-            tuple(Load(**load) for load in record["loads"]),
+            tuple(
+                Load(load["name"], load["rows"], load["path"], tuple(load.get("skipped", ())))
+                for load in record["loads"]
+            ),
+            tuple(record.get("indexed", ())),
         )
 
 
@@ -104,6 +125,14 @@ def row_count(loads: Sequence[Load]) -> int | None:
     return None if None in counts else sum(counts)
 
 
+def _in_files(names: Sequence[str]) -> str:
+    return f"{_FILE} in ({', '.join(map(layouts.sql_text, names))})" if names else "false"
+
+
+def _not_skipped(loads: Sequence[Load]) -> str:
+    return f"not {_in_files([name for load in loads for name in load.skipped])}"
+
+
 def _latest_per_key(rows: DataFrame, table: Table) -> DataFrame:
     values = [name for name in table.file_schema.names if name not in table.key]
     latest = F.max_by(F.struct(*values), "load").alias("latest")
@@ -125,6 +154,8 @@ class Snapshot:
         rows = self.scan(name)
         table = self.tables[name]
         if among is not None:
+            for column in set(table.indexed).intersection(among.columns):
+                rows = narrowed(rows, column, among)
             rows = rows.join(among, among.columns, "left_semi")
         if table.key:
             if len(table.loads) > 1:
@@ -140,20 +171,35 @@ class Snapshot:
         loads = table.loads if loads is None else loads
         if not loads:
             return self._no_rows(table)
-        reader = self.spark.read.schema(table.schema)
-        parts = [
-            reader.parquet(load.path).withColumn("load", F.lit(load.name))
-            for load in loads
+        return reduce(DataFrame.unionByName, self._file_scans(name, loads))
+
+    def query(self, name: str, columns: Sequence[str]) -> str:
+        """SQL that gives any session of the catalog the rows of a table without a key."""
+        table, picked = self.tables[name], ", ".join(f"`{column}`" for column in columns)
+        own = [load for load in table.loads if not load.path]
+        names = [load.name for load in own]
+        source = table.layout.register(self.spark, self.folder(name), table.schema, names)
+        listed = ", ".join(map(layouts.sql_text, names or [""]))
+        parts = [f"{source} WHERE load IN ({listed}) AND {_not_skipped(own)}"] + [
+            f"parquet.`{load.path.replace('`', '``')}` WHERE {_not_skipped([load])}"
+            for load in table.loads
             if load.path
         ]
-        if own := [load.name for load in loads if not load.path]:
-            parts.append(table.layout.scan(self.spark, self.folder(name), table.file_schema, own))
-        return reduce(DataFrame.unionByName, parts)
+        return " UNION ALL ".join(f"SELECT {picked} FROM {part}" for part in parts)
 
     def loads_since(self, earlier: "Snapshot", name: str) -> list[Load]:
         """The loads of a table that an earlier snapshot does not have."""
-        known = earlier.tables[name].loads if name in earlier.tables else ()
-        return [load for load in self.tables[name].loads if load not in known]
+        loads = earlier.tables[name].loads if name in earlier.tables else ()
+        known = {load.name for load in loads}
+        return [load for load in self.tables[name].loads if load.name not in known]
+
+    def only_grew_since(self, earlier: "Snapshot", name: str) -> bool:
+        """Whether a table still has all the loads of an earlier snapshot, unchanged."""
+        return set(earlier.tables[name].loads) <= set(self.tables[name].loads)
+
+    def file_count(self, name: str, loads: Sequence[Load]) -> int:
+        listed = len(self.scan(name, loads)._jdf.inputFiles())
+        return listed - sum(len(load.skipped) for load in loads)
 
     def row_count(self, name: str) -> int | None:
         """The rows in a table's files, from the commit record alone."""
@@ -166,6 +212,20 @@ class Snapshot:
     def folder(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def _file_scans(self, name: str, loads: Sequence[Load]) -> list[DataFrame]:
+        table = self.tables[name]
+        reader = self.spark.read.schema(table.schema)
+        scans = [
+            reader.parquet(load.path).where(_not_skipped([load])).withColumn("load", F.lit(load.name))
+            for load in loads
+            if load.path
+        ]
+        if own := [load for load in loads if not load.path]:
+            names = [load.name for load in own]
+            rows = table.layout.scan(self.spark, self.folder(name), table.file_schema, names)
+            scans.append(rows.where(_not_skipped(own)))
+        return scans
+
     def _no_rows(self, table: Table) -> DataFrame:
         fields = schemas.columns(table.file_schema, load="string")
         nulls = [f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in fields]
@@ -179,7 +239,7 @@ class Transaction(Snapshot):
     def __init__(self, base: Snapshot):
         tables, properties = dict(base.tables), dict(base.properties)
         super().__init__(base.spark, base.path, base.version + 1, tables, properties)
-        self._folders: list[OwnFolder] = []
+        self.folders: list[OwnFolder] = []
 
     def mark(self) -> Snapshot:
         """The tables as they stand now, unaffected by the writes that follow."""
@@ -227,39 +287,45 @@ class Transaction(Snapshot):
     def delete(self, **keys: DataFrame) -> None:
         """Delete the rows that agree with a row of ``keys``, from tables without a key.
 
-        Only the loads that hold such rows are written again.
+        Only the files that hold such rows are written again.
         """
-        searches = {name: partial(self._loads_holding, name, keys[name]) for name in keys}
-        survivors = {}
-        for name, touched in side_by_side(self.spark, searches).items():
-            if touched:
-                rows = self.scan(name, touched)
-                survivors[name] = rows.join(keys[name], keys[name].columns, "left_anti")
-                self._forget(name, touched)
+        releases = {name: partial(self._release_files, name, keys[name]) for name in keys}
+        survivors = {
+            name: rows.join(keys[name], keys[name].columns, "left_anti")
+            for name, rows in side_by_side(self.spark, releases).items()
+            if rows is not None
+        }
         self.carry_over(**survivors)
 
-    def merge_newest(self, **counts: int) -> None:
-        """Rewrite the newest loads of each table as one load of evenly sized files."""
+    def merge(self, **chosen: Sequence[Load]) -> None:
+        """Rewrite some loads of each table as one load of evenly sized files.
+
+        The result is the newest load, so of a table with a key only the newest can be merged.
+        """
         merged = {}
-        for name, count in counts.items():
+        for name, loads in chosen.items():
             table = self.tables[name]
-            newest = table.loads[len(table.loads) - count :]
-            rows = self.scan(name, newest)
+            rows = self.scan(name, loads)
             if table.key:
+                if tuple(loads) != table.loads[-len(loads) :]:
+                    raise ValueError(f"merging older loads of {name} would undo its updates")
                 rows = _latest_per_key(rows, table)
-            if table.key and newest == table.loads:
-                rows = rows.where("not deleted")
+                rows = rows.where("not deleted") if len(loads) == len(table.loads) else rows
             # The other layouts size their files with a shuffle of their own.
             if table.layout == layouts.Plain():
-                wanted = math.ceil(self.size_in_bytes(name, newest) / FILE_BYTES)
-                rows = rows.coalesce(max(1, min(wanted, len(rows.inputFiles()))))
+                wanted = math.ceil(self.size_in_bytes(name, loads) / FILE_BYTES)
+                rows = rows.coalesce(max(1, min(wanted, self.file_count(name, loads))))
             merged[name] = rows
-            self._forget(name, newest)
+            self._set_loads(name, [load for load in table.loads if load not in loads])
         self.carry_over(**merged)
 
+    def merge_newest(self, **counts: int) -> None:
+        """``merge`` so many of each table's newest loads."""
+        self.merge(**{name: self.tables[name].loads[-count:] for name, count in counts.items()})
+
     def discard(self) -> None:
         """Remove the files that this transaction wrote."""
-        for folder in self._folders:
+        for folder in self.folders:
             folder.remove()
 
     def _write_all(self, frames: dict[str, DataFrame], checked: bool) -> None:
@@ -280,7 +346,7 @@ class Transaction(Snapshot):
         for name, load in loads.items():
             if load.rows:
                 self._add_load(name, load)
-                self._folders.append(folders[name])
+                self.folders.append(folders[name])
             else:
                 folders[name].remove()
 
@@ -298,17 +364,35 @@ class Transaction(Snapshot):
             observation, F.expr("count(*) as rows"), F.expr(f"count_if(not ({valid})) as invalid")
         )
         load = folder.name.removeprefix("load=")
-        table.layout.write(observed, self.folder(name), load)
+        table.layout.write(observed, self.folder(name), load, table.indexed)
         counts = observation.get
         if counts["invalid"]:
             raise ConstraintError(f"{counts['invalid']} rows for {name} do not satisfy {valid}")
         return Load(load, counts["rows"])
 
-    def _loads_holding(self, name: str, keys: DataFrame) -> list[Load]:
-        matches = self.scan(name).join(keys, keys.columns, "left_semi")
-        # At most one row for each load that the commit record lists.
-        names = {row.load for row in matches.select("load").distinct().collect()}
-        return [load for load in self.tables[name].loads if load.name in names]
+    def _release_files(self, name: str, keys: DataFrame) -> DataFrame | None:
+        """Stop listing the files that hold any of the keys, and give all rows of those files."""
+        loads = self.tables[name].loads
+        if not loads:
+            return None
+        scans = [scan.withColumn("file", F.expr(_FILE)) for scan in self._file_scans(name, loads)]
+        rows = reduce(DataFrame.unionByName, scans)
+        holding = rows.join(keys, keys.columns, "left_semi").groupBy("load")
+        files = dict(holding.agg(F.sort_array(F.collect_set("file"))).collect())
+        if not files:
+            return None
+        released = rows.where(F.col("file").isin([file for own in files.values() for file in own]))
+        counts = dict(released.groupBy("load").count().collect())
+        reduced = [
+            dataclasses.replace(
+                load,
+                rows=load.rows and load.rows - counts.get(load.name, 0),
+                skipped=(*load.skipped, *files.get(load.name, ())),
+            )
+            for load in loads
+        ]
+        self._set_loads(name, [load for load in reduced if load.rows != 0])
+        return released.drop("file")
 
     def _next_number(self, name: str) -> str:
         loads = self.tables[name].loads
@@ -317,9 +401,6 @@ class Transaction(Snapshot):
     def _add_load(self, name: str, load: Load) -> None:
         self._set_loads(name, [*self.tables[name].loads, load])
 
-    def _forget(self, name: str, loads: Sequence[Load]) -> None:
-        self._set_loads(name, [load for load in self.tables[name].loads if load not in loads])
-
     def _set_loads(self, name: str, loads: Sequence[Load]) -> None:
         self.tables[name] = dataclasses.replace(self.tables[name], loads=tuple(loads))
 
@@ -359,6 +440,25 @@ class TableStore:
             except ConcurrentCommitError:
                 transaction.discard()
                 raise
+            _own_loads[self.path] += transaction.folders
+            self._committed(base, transaction)
+
+    def _committed(self, before: Snapshot, now: Snapshot) -> None:
+        """What a kind of store does after each of its commits."""
+
+    def expire(self) -> int:
+        """Remove the loads that this process wrote and that are no longer listed; count them.
+
+        Snapshots from before can then no longer be read. What other runs wrote is never removed;
+        ``compaction.unlisted_folders`` names it for a retention policy.
+        """
+        tables = self.snapshot().tables.values()
+        listed = {f"load={load.name}" for table in tables for load in table.loads}
+        expired = [folder for folder in _own_loads[self.path] if folder.name not in listed]
+        for folder in expired:
+            folder.remove()
+            _own_loads[self.path].remove(folder)
+        return len(expired)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a result as a table, in place of the last one, and return it as stored."""

@@ -22,6 +22,7 @@ from chainloom.store.scratch import Scratch, Staged
 from chainloom.store.tables import Table, TableStore, Transaction, side_by_side
 
 TRIGGER_SECONDS = 15
+STATE_PARTITIONS_SETTING = "spark.chainloom.statePartitions"
 
 
 class StreamJob(ABC):
@@ -96,9 +97,12 @@ class AggregatingStreamJob(StreamJob):
     """A job whose ``transform`` aggregates in Spark's state; ``apply`` gets the changed groups."""
 
     def stream_settings(self) -> dict[str, str]:
-        # Every state partition writes a file in every batch, so there is at most one per core.
-        spark, key = self.store.spark, "spark.sql.shuffle.partitions"
-        return {key: str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))}
+        """The state has ``spark.chainloom.statePartitions``, by default as many as any shuffle.
+
+        Each writes a file in every batch, and a checkpoint keeps the number that it began with.
+        """
+        settings, key = self.store.spark.conf, "spark.sql.shuffle.partitions"
+        return {key: settings.get(STATE_PARTITIONS_SETTING, settings.get(key))}
 
 
 class BlockStreamJob(StreamJob):
@@ -128,7 +132,7 @@ class BlockStreamJob(StreamJob):
             outputs=F.expr("sum(size(flatten(txs.vout)))"),
             credits=F.expr("sum(size(flatten(flatten(txs.vout).addresses)))"),
         )
-        rejects = ingest.unseen_rejects(transaction, batch)
+        rejects = ingest.unseen_rejects(transaction, feed.unsound(batch))
         steps = {"record": partial(transaction.append, arrivals=blocks.frame, quarantine=rejects)}
         if blocks.rows:
             steps["apply"] = partial(self.apply_blocks, transaction, blocks, scratch)

@@ -1,7 +1,8 @@
 """Balances and the set of unspent outputs, kept current from a stream of blocks.
 
 A batch writes only the keys that it changes. History is probed with the batch's keys, which are
-broadcast behind a size check, so it is scanned but neither shuffled nor rewritten.
+pushed into the scans and broadcast behind a size check. So row groups without them are skipped, and
+nothing old is shuffled or rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from chainloom import schemas
 from chainloom.operators import flatten, spends
 from chainloom.operators.display import display
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import broadcast_if_small
+from chainloom.operators.skew import broadcast_if_small, join_side
 from chainloom.operators.spends import OUTPOINT, Increment
 from chainloom.plans.workspace import new_store
 from chainloom.rules import Rules
@@ -33,13 +34,14 @@ class BalanceKeeper(BlockStreamJob):
     """
 
     tables = BlockStreamJob.tables | {
-        "credits": Table(_CREDITS),
-        "debits": Table(_DEBITS),
+        "credits": Table(_CREDITS, indexed=("tx_hash",)),
+        "debits": Table(_DEBITS, indexed=("in_hash",)),
         "balances": Table(
             schemas.columns(
                 address="string", received="long", spent="long", balance="long", last_height="long"
             ),
             key=("address",),
+            indexed=("address",),
         ),
     }
 
@@ -62,7 +64,7 @@ class BalanceKeeper(BlockStreamJob):
             settled.selectExpr("address", "value * times as spent", "height as last_height"),
         )
         changes = scratch.stage(_add_up(entries.fillna(0)))
-        addresses = broadcast_if_small(changes.frame.select("address"), changes.rows)
+        addresses = join_side(changes.select("address"))
         balances = _add_up(stacked(transaction.read("balances", among=addresses), changes.frame))
         transaction.append(credits=credits, debits=debits, balances=balances)
 
@@ -84,12 +86,13 @@ class UnspentKeeper(BlockStreamJob):
     """
 
     tables = BlockStreamJob.tables | {
-        "named": Table(_OUTPOINTS),
+        "named": Table(_OUTPOINTS, indexed=("tx_hash",)),
         "unspent": Table(
             schemas.columns(
                 _OUTPOINTS, height="long", tx_pos="integer", value="long", address="string"
             ),
             key=tuple(OUTPOINT),
+            indexed=("tx_hash",),
         ),
     }
 

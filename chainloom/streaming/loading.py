@@ -54,7 +54,7 @@ class SpendResolver(BlockStreamJob):
 
     tables = BlockStreamJob.tables | {
         "blocks": Table(schemas.BLOCKS),
-        "outputs": Table(schemas.OUTPUTS),
+        "outputs": Table(schemas.OUTPUTS, indexed=("tx_hash",)),
         "pending": Table(_PLACED_INPUTS),
         "spent": Table(schemas.columns(_PLACED_INPUTS, address="string", value="long")),
     }

@@ -7,13 +7,14 @@ from chainloom import schemas
 from chainloom.functions.soundness import is_sound
 from chainloom.operators import flatten, gaps
 from chainloom.operators.display import display
-from chainloom.operators.skew import among, attach
+from chainloom.operators.frames import stacked
+from chainloom.operators.skew import among, attach, join_side
 from chainloom.plans.workspace import new_store
 from chainloom.sources import feed
 from chainloom.sources.dataset import Dataset
 from chainloom.store.scratch import Scratch, Staged
 from chainloom.store.tables import Table, TableStore, Transaction
-from chainloom.streaming.job import AggregatingStreamJob, BlockStreamJob
+from chainloom.streaming.job import AggregatingStreamJob, BlockStreamJob, StreamJob
 from chainloom.streaming.landing import REPLAY_PARTS, replay_feed
 
 
@@ -50,11 +51,11 @@ class WatchlistMonitor(BlockStreamJob):
         transaction.append(alerts=alerts)
 
 
-class ForkMonitor(AggregatingStreamJob):
+class ForkMonitor(StreamJob):
     """Upserts into ``alerts`` each delivered block that differs from the one kept at its height.
 
-    Spark's state counts the deliveries of each block. The kept block is the stored one, or else
-    the first delivered, which ``first_seen`` remembers.
+    The kept block is the stored one, or else the first delivered, which ``first_seen`` remembers.
+    Only rivals are counted, in ``alerts`` itself, so the stream holds no state in memory.
     """
 
     tables = {
@@ -76,15 +77,11 @@ class ForkMonitor(AggregatingStreamJob):
         super().__init__(store)
         self._stored = stored_blocks.selectExpr("id", "hash", "true as was_stored")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            feed.sound(stream)
-            .groupBy("height", F.expr("hash as rival_hash"))
-            .agg(F.expr("min(arrival_id) as first_arrival_id"), F.expr("count(*) as deliveries"))
-        )
-
     def apply(self, transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        delivered = scratch.stage(batch)
+        arrived = feed.sound(batch).selectExpr(
+            "height", "hash as rival_hash", "arrival_id as first_arrival_id", "1L as deliveries"
+        )
+        delivered = scratch.stage(_count_deliveries(arrived))
         known = self._stored.union(transaction.read("first_seen").selectExpr("*", "false"))
         known = among(known, delivered.frame.selectExpr("height as id"), delivered.rows)
         first_seen = (
@@ -94,7 +91,15 @@ class ForkMonitor(AggregatingStreamJob):
         )
         kept = known.union(first_seen.selectExpr("*", "false"))
         compared = attach(delivered.frame, kept.toDF("height", "kept_hash", "was_stored"), "height")
-        transaction.append(first_seen=first_seen, alerts=compared.where("rival_hash != kept_hash"))
+        earlier = transaction.read("alerts", join_side(delivered.select("height", "rival_hash")))
+        alerts = _count_deliveries(stacked(earlier, compared.where("rival_hash != kept_hash")))
+        transaction.append(first_seen=first_seen, alerts=alerts)
+
+
+def _count_deliveries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop("first_arrival_id", "deliveries").columns).agg(
+        F.expr("min(first_arrival_id) as first_arrival_id"), F.expr("sum(deliveries) as deliveries")
+    )
 
 
 class HealthMonitor(AggregatingStreamJob):

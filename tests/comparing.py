@@ -37,6 +37,33 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def executed_nodes(frame: DataFrame, kind: str) -> list:
+    """Run a frame and give the nodes of its physical plan whose names start with ``kind``."""
+    (frame := frame.select("*")).collect()
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return [node for node in nodes if node.nodeName().startswith(kind)]
+
+
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    exchanges = executed_nodes(frame, "Exchange")
+    return {name for exchange in exchanges for name in exchange.schema().fieldNames()}
+
+
+def rows_scanned(frame: DataFrame, table: str) -> int:
+    """Run a frame and count the rows that it reads from the files of a table."""
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in executed_nodes(frame, "Scan parquet")
+        if f"/{table}" in scan.relation().location().rootPaths().toString()
+    )
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(frame.toArrow(), run_sql(sql, data_dir))
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from chainloom import sqlfiles
 from chainloom.functions.heights import band_of, band_start
 from chainloom.ledger import Ledger
-from chainloom.operators import accounts
-from chainloom.plans import bulk, compaction, partitioning, spending, statistics
+from chainloom.operators import accounts, skew
+from chainloom.plans import bulk, compaction, partitioning, projections, spending, statistics
 from chainloom.plans.loader import LoadError, load_chain
 from chainloom.plans.reorganization import replace_blocks
 from chainloom.plans.workspace import empty_ledger, imported_ledger
@@ -20,9 +21,9 @@ from chainloom.sources.chain import Chain
 from chainloom.sources.dataset import Dataset
 from chainloom.sources.feed import first_deliveries
 from chainloom.store.scratch import materialize
-from chainloom.store.tables import ConstraintError, TableStore
+from chainloom.store.tables import ConstraintError, TableStore, Transaction
 from tests.builders import block, deliveries, digest, frame, land, read_table, three_blocks, tx
-from tests.comparing import contents, rows_of, run_sql
+from tests.comparing import contents, rows_of, run_sql, shuffled_columns
 
 
 def chain_of(spark, *blocks: dict) -> Chain:
@@ -213,3 +214,76 @@ def test_statistics_count_exactly_and_estimate_closely(spark, data_dir):
         values = [row[line.column_name] for row in tables[line.table_name]]
         assert (line.row_count, line.null_count) == (len(values), values.count(None))
         assert line.distinct_estimate == pytest.approx(len(set(values) - {None}), rel=0.06)
+
+
+def one_block_per_chunk(spark, chunks: int) -> Chain:
+    chain = chain_of(spark, *[block(200 * n, tx(str(n), [], [(1, "A")])) for n in range(chunks)])
+    return replace(chain, records=materialize(chain.records))
+
+
+def test_every_good_chunk_is_stored_however_many_are_bad(spark):
+    chain, ledger = one_block_per_chunk(spark, 8), empty_ledger(spark)
+    # Damage made up for the test: five of the eight blocks lose their hash.
+    hashes = F.expr("if(height in (200, 800, 1400), hash, null)")
+    with pytest.raises(LoadError) as failed:
+        load_chain(ledger, replace(chain, records=chain.records.withColumn("hash", hashes)))
+    assert list(failed.value.failures) == [0, 2, 3, 5, 6]
+    assert rows_of(ledger.read("blocks").select("id")) == [(200,), (800,), (1400,)]
+
+
+def test_a_failure_of_the_cluster_is_not_searched_for_in_the_data(spark, monkeypatch):
+    attempts = []
+
+    def unreachable(*arguments, **tables) -> None:
+        attempts.append(tables)
+        raise ConnectionError("an outage made up for the test")
+
+    chain, ledger = one_block_per_chunk(spark, 8), empty_ledger(spark)
+    monkeypatch.setattr(Transaction, "append", unreachable)
+    with pytest.raises(LoadError):
+        load_chain(ledger, chain, chunks_per_commit=4)
+    assert len(attempts) == 1
+
+
+def test_a_chain_too_long_to_broadcast_is_loaded_without_a_shuffle(spark, monkeypatch, settings):
+    chain, shuffled, blocks = one_block_per_chunk(spark, 4), [], Chain.blocks
+
+    def recorded(part: Chain):
+        shuffled.append(shuffled_columns(blocks(part)))
+        return blocks(part)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 3)
+    monkeypatch.setattr(Chain, "blocks", recorded)
+    load_chain(empty_ledger(spark), chain, chunks_per_commit=2)
+    assert len(shuffled) == 2 and "txs" not in set().union(*shuffled)
+
+
+def test_the_two_sides_of_a_height_make_up_all_blocks(spark, medium_dir):
+    whole = rows_of(projections.project_blocks(spark, medium_dir))
+    middle = whole[len(whole) // 2][0]
+    below = rows_of(projections.scan_block_range(spark, medium_dir, end=middle))
+    assert below + rows_of(projections.scan_block_range(spark, medium_dir, start=middle)) == whole
+    assert len(below) == len(whole) // 2
+
+
+def test_balances_of_a_ledger_follow_its_own_rules(spark):
+    ledger = loaded(spark, *three_blocks(), rules=Rules.FOLLOW)
+    spending.account_balances(spark, ledger.path)
+    assert rows_of(spark.table("accounts")) == [("A", 20), ("C", 0), ("F", 0)]
+
+
+def test_a_wipe_clears_the_catalog_and_expiry_frees_only_what_this_run_wrote(spark):
+    def catalog_tables() -> set[str]:
+        return {row.tableName for row in spark.sql("SHOW TABLES LIKE 'chainloom_*'").collect()}
+
+    others, ledger = catalog_tables(), empty_ledger(spark, partition=True)
+    ledger.publish_views("wiped")
+    load_chain(ledger, chain_of(spark, *three_blocks()))
+    foreign = land(Path(ledger.path, "blocks", "load=of-another-run"), [], LEDGER["blocks"])
+    ledger.wipe()
+    assert catalog_tables() == others and not spark.catalog.tableExists("wiped.accounts")
+    assert ledger.expire() == 5
+    assert compaction.unlisted_folders(ledger) == [foreign]
+    ledger.create()
+    assert spark.table("wiped.accounts").isEmpty()

@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from chainloom import schemas
-from chainloom.plans.workspace import imported_ledger
+from chainloom.ledger import LOADED_TABLES
+from chainloom.plans.compaction import compact
+from chainloom.plans.ingest import take_over
+from chainloom.plans.loader import load_chain
+from chainloom.plans.workspace import empty_ledger, imported_ledger
+from chainloom.schemas import FEED
 from chainloom.sinks import copy_text, jdbc
-from tests.builders import frame
+from chainloom.sources.feed import first_deliveries
+from tests.builders import deliveries, digest, frame, three_blocks
 from tests.comparing import rows_of
 
 
@@ -83,3 +89,61 @@ def test_a_text_export_replaces_the_last_only_when_it_is_whole(spark, tmp_path):
 
     copy_text.export(spark, {"outputs": outputs(None, 7, "a|\\\n", b"\xab")}, str(tmp_path))
     assert exported() == "\\N|7|a\\|\\\\\\n|\\\\xAB\n"
+
+
+def test_a_table_folder_holds_only_the_latest_export(spark, tmp_path, monkeypatch):
+    def export(value: int) -> dict[str, str]:
+        rows = frame(spark, [(value, 0, "a", None)], schemas.OUTPUTS)
+        copy_text.export(spark, {"outputs": rows}, str(tmp_path))
+        parts = [path for path in tmp_path.rglob("part-*") if path.stat().st_size]
+        return {path.relative_to(tmp_path).parts[0]: path.read_text()[0] for path in parts}
+
+    assert [export(1), export(2)] == [{"outputs": "1"}, {"outputs": "2"}]
+    monkeypatch.setattr(copy_text, "_own_exports", {})
+    assert export(3) == {"outputs": "3", "_replaced": "2"}
+
+    (tmp_path / "inputs").mkdir()
+    with pytest.raises(FileExistsError, match="not an export"):
+        copy_text.export(spark, {"inputs": frame(spark, [], schemas.INPUTS)}, str(tmp_path))
+
+
+@pytest.mark.parametrize("partition", [False, True])
+def test_a_later_export_sends_only_the_new_rows(spark, partition):
+    first, second, third = three_blocks()
+    chain = first_deliveries(frame(spark, deliveries(first, second, third | {"height": 250_000}), FEED))
+    ledger, database = empty_ledger(spark), jdbc.Database(spark, jdbc.embedded_url(spark))
+
+    def rows_sent() -> list[int]:
+        sent = database.export_ledger(ledger.snapshot())
+        return [sent[name] for name in schemas.LEDGER]
+
+    for _ in range(2 * partition):
+        database.provision({name: ledger.read(name) for name in schemas.LEDGER})
+    load_chain(ledger, chain.between(end=2))
+    assert rows_sent() == [2, 3, 5, 1, 1]
+    load_chain(ledger, chain)
+    assert rows_sent() == [1, 3, 3, 2, 3]
+    compact(ledger)
+    with ledger.transaction() as transaction:
+        transaction.delete(blocks=frame(spark, [(0,)], "id long"))
+    assert rows_sent() == [2, 0, 0, 0, 0]
+    for name in schemas.LEDGER:
+        assert rows_of(database.read(name)) == rows_of(ledger.views()[name])
+    assert database.layout("trxs") == ((2, ["hash"]) if partition else (0, []))
+
+
+def test_readers_share_a_table_evenly_even_if_all_positions_are_equal(spark):
+    database = jdbc.Database(spark, jdbc.embedded_url(spark), writers=4)
+    rows = [(1, 0, None, digest(number)) for number in range(2000)]
+    database.export({"outputs": frame(spark, rows, schemas.OUTPUTS)})
+    shares = database.read("outputs").groupBy(F.spark_partition_id()).count().collect()
+    assert [share for _, share in shares] == pytest.approx([500] * 4, rel=0.15)
+
+
+def test_an_incomplete_read_imports_nothing(spark, views, monkeypatch):
+    database, ledger = jdbc.Database(spark, jdbc.embedded_url(spark)), empty_ledger(spark)
+    database.export({name: views[name] for name in LOADED_TABLES})
+    monkeypatch.setattr(database, "read", lambda name: views[name].limit(1))
+    with pytest.raises(jdbc.TransferError, match="blocks gave 1 of its"):
+        take_over(ledger, database)
+    assert ledger.read("blocks").isEmpty()

@@ -1,4 +1,4 @@
-"""A handful of requests is pushed into the scan and answered like any larger batch."""
+"""The keys of a batch of requests are pushed into the scans, which changes no answer."""
 
 import re
 
@@ -10,18 +10,18 @@ from chainloom.plans.ingest import import_tables
 from chainloom.plans.workspace import empty_ledger
 from chainloom.schemas import LOOKUPS
 from chainloom.sources.dataset import Dataset
-from tests.builders import digest, frame, read_table, write_dataset
+from chainloom.store import pruning
+from tests.builders import digest, frame
 from tests.comparing import assert_matches_sql, final_plan, rows_of
 
 JOBS = {name: job for name, job in catalog.jobs().items() if name.startswith("lookup_")}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_pushed_keys_give_the_same_answers(spark, tangled_dir, tmp_path, name):
-    tables = {table: read_table(tangled_dir, table) for table in ("trxs", "outputs", "inputs")}
-    requests = read_table(tangled_dir, "lookups")[: lookups.MAX_PUSHED_KEYS]
-    data = write_dataset(tmp_path, **tables, lookups=requests)
-    assert_matches_sql(JOBS[name](spark, data), sqlfiles.statement(name), data)
+def test_too_many_keys_to_push_give_the_same_answers(spark, tangled_dir, monkeypatch, name):
+    for most in (pruning.MAX_PUSHED_KEYS, 2):
+        monkeypatch.setattr(pruning, "MAX_PUSHED_KEYS", most)
+        assert_matches_sql(JOBS[name](spark, tangled_dir), sqlfiles.statement(name), tangled_dir)
 
 
 def test_one_request_opens_one_bucket(spark, tangled_dir):

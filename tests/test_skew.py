@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from chainloom.operators import flatten, gaps, spends
 from chainloom.operators.skew import (
+    BROADCAST_BYTES_SETTING,
     BROADCAST_ROWS,
     attach,
     broadcast_if_small,
     exact_median,
+    may_broadcast,
     running_totals,
     with_height_span,
     with_range_span,
@@ -22,7 +24,7 @@ from chainloom.plans.workspace import empty_ledger
 from chainloom.rules import Rules
 from chainloom.sources.dataset import Dataset
 from chainloom.sources.feed import first_deliveries
-from chainloom.store.scratch import materialize
+from chainloom.store.scratch import materialize, stage
 from tests.builders import digest, frame, write_dataset
 from tests.comparing import assert_same_rows, final_plan, rows_of
 
@@ -124,3 +126,12 @@ def test_buckets_are_joined_in_place_unless_one_is_hot(spark, tmp_path, settings
     sides = [ingest.increment(snapshot, None, name) for name in ("outputs", "inputs")]
     with ingest.joining_by_bucket(snapshot, *sides):
         assert ("Exchange" in final_plan(spends.new_pairs(*sides))) == hot
+
+
+def test_bytes_count_as_well_as_rows_before_a_broadcast(spark, settings):
+    settings({BROADCAST_BYTES_SETTING: "10000"})
+    numbers = spark.range(10)
+    wide = stage(numbers.selectExpr("repeat('x', 2000) as address"))
+    assert may_broadcast(numbers, 10) and not may_broadcast(numbers, 1000)
+    assert not may_broadcast(numbers.selectExpr("array(id)"), 10)
+    assert not may_broadcast(wide.frame, wide.rows, wide.text_bytes)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from chainloom import schemas
 from chainloom.plans import compaction
-from chainloom.store.files import ConcurrentCommitError
+from chainloom.store import files as store_files
+from chainloom.store.files import CommitLog, ConcurrentCommitError
 from chainloom.store.layouts import Banded, Bucketed, Plain
 from chainloom.store.scratch import Scratch, shared_folder, stage
 from chainloom.store.tables import ConstraintError, Table, TableStore
-from tests.builders import frame, land
+from tests.builders import digest, frame, land
 from tests.comparing import rows_of
 
 PAIR = schemas.columns(k="long", v="string")
@@ -87,7 +88,8 @@ def test_upserts_and_deletions_survive_merging(spark, store):
 
 def test_a_delete_rewrites_only_the_loads_that_it_touches(spark, store):
     add(store, plain=[(1, "a"), (None, "b")])
-    add(store, plain=[(2, "c"), (2, "c"), (3, "d")])
+    with store.transaction() as transaction:
+        transaction.append(plain=frame(spark, [(2, "c"), (2, "c"), (3, "d")], PAIR).coalesce(1))
     before = store.snapshot()
     with store.transaction() as transaction:
         transaction.delete(plain=frame(spark, [(2,), (None,)], "k long"))
@@ -157,3 +159,28 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+def test_small_files_beside_a_large_load_are_merged_and_it_is_left_alone(store):
+    add(store, plain=[(0, "small")])
+    add(store, plain=[(k, digest(k).hex()) for k in range(4000)])
+    large = store.snapshot().tables["plain"].loads[-1]
+    for k in range(3):
+        add(store, plain=[(k, "small")])
+    counts = compaction.compact(store, small_file_bytes=10_000)["plain"]
+    kept, merged = store.snapshot().tables["plain"].loads
+    assert (kept, merged.rows, counts.before - counts.after) == (large, 4, 3)
+
+
+def test_the_latest_commit_is_found_without_listing_them_all(spark, tmp_path, monkeypatch):
+    for version in range(1, 38):
+        CommitLog(spark, str(tmp_path)).publish(version, {})
+    monkeypatch.delattr(store_files, "last_match")
+    assert CommitLog(spark, str(tmp_path)).latest() == {"version": 37}
+
+
+def test_a_local_run_gets_a_folder_without_a_change_to_its_session(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *args: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", None)
+    assert shared_folder(spark) == shared_folder(spark)

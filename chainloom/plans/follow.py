@@ -11,21 +11,21 @@ from chainloom.ledger import Ledger
 from chainloom.operators import assembly, flatten, gaps
 from chainloom.operators.display import display
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import attach
+from chainloom.operators.skew import attach, join_side
 from chainloom.operators.spends import NAMED_OUTPOINT
 from chainloom.plans import inbox, ingest
 from chainloom.plans.compaction import merge_small_loads
 from chainloom.plans.workspace import imported_ledger, new_store
 from chainloom.rules import Rules
-from chainloom.sources import replies
 from chainloom.sources.dataset import Dataset
-from chainloom.store.scratch import Scratch, materialize
+from chainloom.store.scratch import Scratch
 from chainloom.store.tables import Snapshot, Transaction
 
 log = logging.getLogger(__name__)
 
 BLOCKS_PER_CYCLE = 10
 PAUSE_SECONDS = 15
+BLOCKS_PER_CATCH_UP_CYCLE = 250
 
 
 @dataclass(frozen=True)
@@ -73,22 +73,17 @@ class Follower:
         """Append the lowest missing heights whose replies are complete, in one commit.
 
         The node's tip and the number of missing heights are logged and kept as the ledger's
-        properties ``source_tip`` and ``backlog``.
+        properties ``source_tip`` and ``backlog``. The session's SQL views then show the commit.
         """
-        block_replies = replies.read_block_replies(self.ledger.spark, self._block_replies)
-        tx_replies = replies.read_tx_replies(self.ledger.spark, self._tx_replies)
         with self.ledger.transaction() as transaction:
-            inbox.take_replies(
-                transaction,
-                inbox.not_yet_taken(transaction, "block", block_replies),
-                inbox.not_yet_taken(transaction, "tx", tx_replies),
-            )
+            inbox.take_landed_files(transaction, self._block_replies, self._tx_replies)
             tip = inbox.source_tip(transaction)
             appended = _append_lowest(transaction, blocks)
             missing = gaps.read_status(transaction.read("blocks"), tip).missing_count
             transaction.properties["backlog"] = missing
         log.info("tip %s: appended %d blocks, %d heights missing", tip, appended, missing)
         merge_small_loads(self.ledger)
+        self.ledger.register_views()
         return Cycle(tip, appended, missing)
 
     def _report_missing(self, tip: int | None) -> None:
@@ -98,22 +93,19 @@ class Follower:
 
 
 def _append_lowest(transaction: Transaction, count: int) -> int:
-    wanted = gaps.absent(transaction.read("summaries"), transaction.read("blocks"))
-    known = inbox.replies_to(transaction, wanted, transaction.row_count("summaries"))
-    ready = assembly.progress(wanted, known).where("missing_txs = 0")
+    """Choose by the heights alone, and read only the chosen blocks, however long the backlog is."""
+    heights = transaction.read("ready_blocks").select("height")
+    waiting = gaps.absent(heights, transaction.read("blocks"))
     with Scratch(transaction.spark) as scratch:
-        lowest = scratch.stage(ready.select("height").orderBy("height").limit(count))
+        lowest = scratch.stage(waiting.orderBy("height").limit(count))
         if lowest.rows:
-            blocks = scratch.stage(_assembled(transaction, lowest.frame, lowest.rows))
+            blocks = scratch.stage(transaction.read("ready_blocks", among=join_side(lowest)))
             ingest.append_blocks(transaction, blocks.frame)
+        else:
+            transaction.truncate("ready_blocks")
     return lowest.rows
 
 
-def _assembled(snapshot: Snapshot, heights: DataFrame, count: int | None) -> DataFrame:
-    summaries = snapshot.read("summaries", among=heights)
-    return assembly.complete_blocks(summaries, inbox.replies_to(snapshot, summaries, count))
-
-
 def fetch_blocks_by_height(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the missing blocks from the node's replies and list their transactions in order.
 
@@ -151,21 +143,22 @@ def follow_round(spark: SparkSession, data_dir: str, blocks: int = BLOCKS_PER_CY
     return display(rows_added_per_block(follower.ledger.snapshot(), before))
 
 
-def follow_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_catch_up(
+    spark: SparkSession, data_dir: str, blocks_per_cycle: int = BLOCKS_PER_CATCH_UP_CYCLE
+) -> DataFrame:
     """Follow until every complete block is stored, and give the spends that this resolved.
 
-    All replies have landed already, so the backlog is taken in two large cycles without a pause.
+    All replies have landed already, so the cycles are large and follow each other without a pause.
     """
     follower = _follower(spark, data_dir)
-    half = Dataset(spark, data_dir)["block_replies"].count() // 2 + 1
-    follower.run(max(half, BLOCKS_PER_CYCLE), pause_seconds=0, until_caught_up=True)
+    follower.run(blocks_per_cycle, pause_seconds=0, until_caught_up=True)
     return display(follower.ledger.views()["spent"])
 
 
 def rows_added_per_block(now: Snapshot, before: Snapshot) -> DataFrame:
-    """The blocks followed since ``before`` under the follow rules, with their rows per table."""
+    """The blocks of the one cycle since ``before``, with their rows under the follow rules."""
     blocks = ingest.increment(now, before, "blocks")
-    nested = materialize(_assembled(now, blocks.new.selectExpr("id as height"), blocks.new_rows))
+    nested = now.read("ready_blocks").join(blocks.new.selectExpr("id as height"), "height")
     spent = ingest.increment(now, before, "spent").new.select(*NAMED_OUTPOINT, "value").distinct()
     inputs = attach(flatten.inputs(nested, Rules.FOLLOW), spent, *NAMED_OUTPOINT, how="left")
     trxs = ingest.increment(now, before, "trxs").new

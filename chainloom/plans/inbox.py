@@ -4,8 +4,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainloom import schemas
+from chainloom.operators import assembly, gaps
 from chainloom.operators.frames import stacked
 from chainloom.operators.skew import broadcast_if_small
 from chainloom.sources import replies
@@ -14,9 +16,15 @@ from chainloom.store.tables import Snapshot, Table, Transaction, side_by_side
 
 TABLES = {
     "summaries": Table(replies.SUMMARY),
-    "tx_replies": Table(replies.TRANSACTION),
+    "tx_replies": Table(replies.TRANSACTION, indexed=("block_hash",)),
     "unreadable_replies": Table(schemas.columns(schemas.BLOCK_REPLIES, kind="string")),
 }
+# What a follower keeps besides: the files read, the incomplete blocks and the complete ones.
+FOLLOWER_TABLES = {
+    "taken_files": Table(schemas.columns(path="string")),
+    "open_summaries": Table(replies.SUMMARY),
+    "ready_blocks": Table(schemas.NESTED_BLOCK, indexed=("height",)),
+}
 _TX_KEY = ["block_hash", "txid"]
 
 
@@ -27,7 +35,7 @@ def take_replies(transaction: Transaction, block_replies: DataFrame, tx_replies:
     """
     transaction.create(**TABLES)
     with Scratch(transaction.spark) as scratch:
-        parse = partial(_parse_new, transaction, scratch)
+        parse = partial(_parse_new, scratch)
         tip = F.expr("max(if(readable, height, null))")
         parsing = {
             "block": partial(parse, "block", replies.parse_summaries(block_replies), tip=tip),
@@ -49,10 +57,42 @@ def take_replies(transaction: Transaction, block_replies: DataFrame, tx_replies:
         )
 
 
-def not_yet_taken(snapshot: Snapshot, kind: str, landed: DataFrame) -> DataFrame:
-    """The ``block`` or ``tx`` replies that landed after the last one taken, judged by their ids."""
-    last_id = snapshot.properties.get(f"last_{kind}_reply_id")
-    return landed if last_id is None else landed.where(F.col("reply_id") > last_id)
+def take_landed_files(transaction: Transaction, block_folder: str, tx_folder: str) -> None:
+    """Read the reply files that are new, and move the blocks that they complete to ``ready_blocks``.
+
+    Files are known by their paths, so fetchers may land replies in any order of their ids.
+    """
+    transaction.create(**TABLES, **FOLLOWER_TABLES)
+    spark, before = transaction.spark, transaction.mark()
+    listings = [
+        spark.read.format("binaryFile").load(folder).select("path", F.lit(kind).alias("kind"))
+        for kind, folder in (("block", block_folder), ("tx", tx_folder))
+    ]
+    landed = stacked(*listings).join(before.read("taken_files"), "path", "left_anti").toArrow()
+    if not landed.num_rows:
+        return
+
+    def rows_of(kind: str, schema: StructType) -> DataFrame:
+        paths = [file["path"] for file in landed.to_pylist() if file["kind"] == kind]
+        return spark.read.schema(schema).parquet(*paths)
+
+    take_replies(
+        transaction, rows_of("block", schemas.BLOCK_REPLIES), rows_of("tx", schemas.TX_REPLIES)
+    )
+    fresh = transaction.scan("summaries", transaction.loads_since(before, "summaries"))
+    wanted = gaps.absent(stacked(before.read("open_summaries"), fresh), before.read("blocks"))
+    complete = assembly.complete_blocks(wanted, transaction.read("tx_replies"))
+    transaction.append(taken_files=spark.createDataFrame(landed), ready_blocks=complete)
+    _retire(transaction, wanted.join(transaction.read("ready_blocks"), "height", "left_anti"))
+
+
+def _retire(transaction: Transaction, still_open: DataFrame) -> None:
+    """Keep only the open summaries, and the replies whose block is open or not yet announced."""
+    closed = transaction.read("summaries").join(still_open, "hash", "left_anti")
+    waiting = transaction.read("tx_replies").join(
+        closed.selectExpr("hash as block_hash"), "block_hash", "left_anti"
+    )
+    transaction.replace(open_summaries=still_open, tx_replies=waiting)
 
 
 def source_tip(snapshot: Snapshot) -> int | None:
@@ -66,13 +106,9 @@ def replies_to(snapshot: Snapshot, summaries: DataFrame, at_most: int | None) ->
     return snapshot.read("tx_replies", among=hashes)
 
 
-def _parse_new(
-    transaction: Transaction, scratch: Scratch, kind: str, parsed: DataFrame, **measures: Column
-) -> Staged:
+def _parse_new(scratch: Scratch, kind: str, parsed: DataFrame, **measures: Column) -> Staged:
     kept = ["* except (body)", "if(readable, null, body) as body", f"'{kind}' as kind"]
-    staged = scratch.stage(parsed.selectExpr(*kept), last_id=F.max("reply_id"), **measures)
-    _raise_to(transaction, f"last_{kind}_reply_id", staged.measures["last_id"])
-    return staged
+    return scratch.stage(parsed.selectExpr(*kept), **measures)
 
 
 def _raise_to(transaction: Transaction, name: str, value: int | None) -> None:

@@ -72,3 +72,26 @@ def test_cycle_size_and_restarts_do_not_change_the_result(spark, tangled_dir):
         pass
     spent = display(ledger.views()["spent"])
     assert_matches_sql(spent, sqlfiles.statement("follow_catch_up"), tangled_dir)
+
+
+def test_a_late_reply_with_a_lower_id_completes_its_block(spark, tmp_path):
+    first, second, _ = three_blocks()
+    summaries = [reply(n, summary_body(one), one["height"]) for n, one in enumerate([first, second])]
+    answers = [tx_body(one, entry) for one in (first, second) for entry in one["txs"]]
+    ledger = empty_ledger(spark, Rules.FOLLOW)
+    ledger.publish_views("followed")
+    reader = spark.newSession()
+    follower = Follower(
+        ledger,
+        land(tmp_path / "blocks", summaries, BLOCK_REPLIES),
+        land(tmp_path / "txs", [reply(50, answers[0]), reply(51, answers[1])], TX_REPLIES),
+    )
+
+    def blocks_seen_and_replies_kept() -> tuple[int, int, int]:
+        follower.cycle()
+        views = spark.table("blocks"), reader.table("followed.blocks")
+        return *(view.count() for view in views), ledger.snapshot().row_count("tx_replies")
+
+    assert blocks_seen_and_replies_kept() == (1, 1, 1)
+    land(tmp_path / "txs", [reply(7, answers[2]), reply(8, answers[0])], TX_REPLIES)
+    assert blocks_seen_and_replies_kept() == (2, 2, 0)

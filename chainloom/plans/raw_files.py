@@ -126,8 +126,8 @@ def extract_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode(read_records(spark, Dataset(spark, data_dir).path("block_files")))
+def _decode(spark: SparkSession, data_dir: str, headers_only: bool = False) -> DataFrame:
+    return decode(read_records(spark, Dataset(spark, data_dir).path("block_files"), headers_only))
 
 
 def _decoded(spark: SparkSession, data_dir: str, *tx_fields: str) -> DecodedFiles:
@@ -135,4 +135,5 @@ def _decoded(spark: SparkSession, data_dir: str, *tx_fields: str) -> DecodedFile
     kept = [*LOCATION, "fault", "hash", "prev_hash"]
     if tx_fields:
         kept.append(F.arrays_zip(*[f"txs.{field}" for field in tx_fields]).alias("txs"))
-    return DecodedFiles(materialize(_decode(spark, data_dir).select(*kept)))
+    records = _decode(spark, data_dir, headers_only=not tx_fields)
+    return DecodedFiles(materialize(records.select(*kept)))

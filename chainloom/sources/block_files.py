@@ -20,8 +20,12 @@ KEY_FILE = "xor.dat"
 LOCATION = ["file_no", "byte_offset"]
 
 
-def read_records(spark: SparkSession, source: str) -> DataFrame:
-    """The records of a node's block folder, or of a Parquet archive with one row per file."""
+def read_records(spark: SparkSession, source: str, headers_only: bool = False) -> DataFrame:
+    """The records of a node's block folder, or of a Parquet archive with one row per file.
+
+    A node's files are of even size, so each is parsed where it is read and no raw byte is shuffled.
+    With ``headers_only``, transactions are checked for their lengths but not built.
+    """
     key = b""
     if files.last_match(spark, f"{source}/{FILE_NAMES}"):
         found = spark.read.format("binaryFile").load(source, pathGlobFilter=FILE_NAMES)
@@ -31,30 +35,24 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
             key = files.read_bytes(spark, key_file)
     else:
         contents = spark.read.schema(schemas.BLOCK_FILES).parquet(source)
-    return contents.mapInArrow(partial(wire.split_records, key=key), wire.RECORD)
+    parse = partial(wire.parse_files, key=key, headers_only=headers_only)
+    return contents.mapInArrow(parse, wire.HEADER_RECORD if headers_only else wire.RECORD)
 
 
 def decode(records: DataFrame) -> DataFrame:
     """Turn records into nested blocks, whose outputs carry scripts.
 
-    A record that holds no block has a ``fault``, ``torn`` or ``damaged``. Records are spread evenly
-    first, so that the parsing does not depend on how large single files are.
+    A record that holds no block has a ``fault``, ``torn`` or ``damaged``.
     """
-    header = F.substring("payload", 1, wire.HEADER_BYTES)
-    return (
-        records.hint("rebalance")
-        .withColumn("raw", wire.split_transactions("payload"))
-        .select(
-            *LOCATION,
-            F.expr("case when payload is null then 'torn' when raw is null then 'damaged' end")
-            .alias("fault"),
-            reverse_bytes(double_sha256(header)).alias("hash"),
-            reverse_bytes(F.substring(header, 5, 32)).alias("prev_hash"),
-            little_endian(F.substring(header, 69, 4)).alias("header_time"),
-            F.length("payload").alias("size"),
-            F.transform("raw", _identified).alias("txs"),
-        )
+    blocks = records.withColumns(
+        {
+            "hash": reverse_bytes(double_sha256("header")),
+            "prev_hash": reverse_bytes(F.substring("header", 5, 32)),
+            "header_time": little_endian(F.substring("header", 69, 4)),
+        }
     )
+    txs = [F.transform("raw", _identified).alias("txs")] if "raw" in records.columns else []
+    return blocks.select(*LOCATION, "fault", "hash", "prev_hash", "header_time", "size", *txs)
 
 
 def _identified(raw: Column) -> Column:

@@ -1,17 +1,17 @@
 """Find where records and transactions begin and end in raw bytes.
 
-Each length depends on the bytes before it, which column expressions cannot follow. So these two
-steps run as Arrow batches on executors; hashing and everything after is left to Spark.
+Each length depends on the bytes before it, which column expressions cannot follow. So the task
+that reads a file also walks it; hashing and everything after is left to Spark.
 """
 
 import sys
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from chainloom import schemas
@@ -27,42 +27,64 @@ HEADER_BYTES = 80
 WITNESS_MARK = bytes.fromhex("0001")
 WIDE_COUNTS = {0xFD: 2, 0xFE: 4, 0xFF: 8}
 
-RECORD = schemas.columns(file_no="long", byte_offset="long", payload="binary")
-RAW_TRANSACTIONS = ArrayType(
-    schemas.columns(
-        body="binary",
-        size="integer",
-        vin=ArrayType(schemas.TX_INPUT),
-        vout=ArrayType(schemas.columns(value="long", script="binary")),
-    )
+RAW_TRANSACTION = schemas.columns(
+    body="binary",
+    size="integer",
+    vin=ArrayType(schemas.TX_INPUT),
+    vout=ArrayType(schemas.columns(value="long", script="binary")),
+)
+HEADER_RECORD = schemas.columns(
+    file_no="long", byte_offset="long", fault="string", header="binary", size="integer"
 )
-_ARROW_RECORD = to_arrow_schema(RECORD)
-_ARROW_TRANSACTIONS = to_arrow_type(RAW_TRANSACTIONS)
-# Python objects are many times the size of their bytes, so they become Arrow data in portions.
-_BYTES_PER_CONVERSION = 2**16
+RECORD = schemas.columns(HEADER_RECORD, raw=ArrayType(RAW_TRANSACTION))
+_ARROW_HEADER_RECORD = to_arrow_schema(HEADER_RECORD)
+_BYTES_PER_BATCH = 1 << 22
+
+# Where a transaction starts, where its input and output lists start and end, and where it ends;
+# then where each input starts, and where each output, its script and the script's end are.
+_Layout = tuple[int, int, int, int, list[int], list[tuple[int, int, int]]]
 
 
-def split_records(files: Iterator[pa.RecordBatch], key: bytes = b"") -> Iterator[pa.RecordBatch]:
-    """Cut files into records. Bytes after the last one, if not padding, give a null payload.
+def parse_files(
+    files: Iterator[pa.RecordBatch], key: bytes = b"", headers_only: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Turn files into a ``RECORD`` for each of their records, or only a ``HEADER_RECORD``.
 
-    ``key`` undoes the repeating XOR mask that newer nodes lay over their files.
+    A record that is not exactly one block is ``damaged``, and bytes after the last one are ``torn``
+    unless they are padding. ``key`` undoes the XOR mask that newer nodes lay over their files.
     """
     for batch in files:
         for file_no, stored in zip(batch["file_no"].to_pylist(), batch["content"]):
             raw = stored.as_py()
             content = _unmask(raw, key)
-            records, offset = [], 0
-            while content.startswith(RECORD_START, offset):
+            records, blocks = [], []
+            for offset, end in _frames(raw, content):
                 start = offset + FRAME_BYTES
-                end = start + int.from_bytes(content[offset + len(RECORD_START) : start], "little")
-                if end > len(content):
-                    break
-                records.append((file_no, offset, content[start:end]))
-                offset = end
-            if raw[offset:].strip(b"\x00") and content[offset:].strip(b"\x00"):
-                records.append((file_no, offset, None))
+                layouts = _walk_block(content, start, end) if end else []
+                fault = None if layouts else "damaged" if end else "torn"
+                header = content[start : min(start + HEADER_BYTES, end)] if end else None
+                records.append((file_no, offset, fault, header, end and end - start))
+                if not headers_only:
+                    blocks.append(layouts)
+                if offset - records[0][1] > _BYTES_PER_BATCH:
+                    yield _record_batch(content, records, blocks)
+                    records, blocks = [], []
             if records:
-                yield pa.record_batch(list(zip(*records)), schema=_ARROW_RECORD)
+                yield _record_batch(content, records, blocks)
+
+
+def _frames(raw: bytes, content: bytes) -> Iterator[tuple[int, int | None]]:
+    """Where each record starts and ends; a torn one has no end."""
+    offset = 0
+    while content.startswith(RECORD_START, offset):
+        start = offset + FRAME_BYTES
+        end = start + int.from_bytes(content[offset + len(RECORD_START) : start], "little")
+        if end > len(content):
+            break
+        yield offset, end
+        offset = end
+    if raw[offset:].strip(b"\x00") and content[offset:].strip(b"\x00"):
+        yield offset, None
 
 
 def _unmask(content: bytes, key: bytes) -> bytes:
@@ -72,69 +94,87 @@ def _unmask(content: bytes, key: bytes) -> bytes:
     return (np.frombuffer(content, np.uint8) ^ mask).tobytes()
 
 
-class _Cursor:
-    """Reads a block from after its header; raises ``EOFError`` rather than run past its end."""
-
-    def __init__(self, block: bytes):
-        self.block = block
-        self.position = HEADER_BYTES
-
-    def take(self, length: int) -> bytes:
-        start, self.position = self.position, self.position + length
-        if self.position > len(self.block):
-            raise EOFError
-        return self.block[start : self.position]
-
-    def count(self) -> int:
-        first = self.take(1)[0]
-        width = WIDE_COUNTS.get(first)
-        return int.from_bytes(self.take(width), "little") if width else first
-
-    def input(self) -> dict:
-        outpoint = self.take(36)
-        self.take(self.count() + 4)
-        position = int.from_bytes(outpoint[32:], "little")
-        return {"prev_txid": outpoint[31::-1], "prev_index": position}
-
-    def output(self) -> dict:
-        value = int.from_bytes(self.take(8), "little", signed=True)
-        return {"value": value, "script": self.take(self.count())}
-
-    def transaction(self) -> dict:
-        start = self.position
-        version = self.take(4)
-        has_witness = self.block.startswith(WITNESS_MARK, self.position)
-        if has_witness:
-            self.take(len(WITNESS_MARK))
-        lists_start = self.position
-        vin = [self.input() for _ in range(self.count())]
-        vout = [self.output() for _ in range(self.count())]
-        lists = self.block[lists_start : self.position]
-        if has_witness:
-            for _ in vin:
-                for _ in range(self.count()):
-                    self.take(self.count())
-        body = version + lists + self.take(4)
-        return {"body": body, "size": self.position - start, "vin": vin, "vout": vout}
-
-
-def _transactions(block: bytes) -> list[dict] | None:
-    cursor = _Cursor(block)
+def _walk_block(content: bytes, start: int, end: int) -> list[_Layout]:
+    """The layouts of a block's transactions, which are only offsets; none if it is damaged."""
+    block, layouts = memoryview(content)[:end], []
     try:
-        found = [cursor.transaction() for _ in range(cursor.count())]
-    except EOFError:
-        return None
-    return found if found and cursor.position == len(block) else None
-
-
-@F.arrow_udf(RAW_TRANSACTIONS)
-def split_transactions(payloads: pa.Array) -> pa.Array:
-    """A block's transactions, each with its ``body`` without witness data; null if damaged."""
-    parts, found, parsed_bytes = [], [], 0
-    for payload in payloads.fill_null(b"").to_pylist():
-        found.append(_transactions(payload))
-        parsed_bytes += len(payload)
-        if parsed_bytes > _BYTES_PER_CONVERSION:
-            parts.append(pa.array(found, _ARROW_TRANSACTIONS))
-            found, parsed_bytes = [], 0
-    return pa.concat_arrays([*parts, pa.array(found, _ARROW_TRANSACTIONS)])
+        transactions, position = _count(block, start + HEADER_BYTES)
+        for _ in range(transactions):
+            layouts.append(_walk_transaction(block, position))
+            position = layouts[-1][3]
+    except IndexError:
+        return []
+    return layouts if position == end else []
+
+
+def _walk_transaction(block: memoryview, start: int) -> _Layout:
+    has_witness = block[start + 4 : start + 6] == WITNESS_MARK
+    lists_start = start + 4 + has_witness * len(WITNESS_MARK)
+    inputs, outputs = [], []
+    count, position = _count(block, lists_start)
+    for _ in range(count):
+        inputs.append(position)
+        length, script = _count(block, position + 36)
+        position = script + length + 4
+    count, position = _count(block, position)
+    for _ in range(count):
+        length, script = _count(block, position + 8)
+        outputs.append((position, script, script + length))
+        position = script + length
+    lists_end = position
+    for _ in inputs if has_witness else ():
+        count, position = _count(block, position)
+        for _ in range(count):
+            length, item = _count(block, position)
+            position = item + length
+    return start, lists_start, lists_end, position + 4, inputs, outputs
+
+
+def _count(block: memoryview, position: int) -> tuple[int, int]:
+    """The count at a position, and the position after it."""
+    first = block[position]
+    if first not in WIDE_COUNTS:
+        return first, position + 1
+    end = position + 1 + WIDE_COUNTS[first]
+    return int.from_bytes(block[position + 1 : end], "little"), end
+
+
+def _record_batch(content: bytes, records: list, blocks: list[list[_Layout]]) -> pa.RecordBatch:
+    batch = pa.record_batch(list(zip(*records)), schema=_ARROW_HEADER_RECORD)
+    return batch.append_column("raw", _transactions(content, blocks)) if blocks else batch
+
+
+def _transactions(content: bytes, blocks: list[list[_Layout]]) -> pa.Array:
+    """Fill one flat column per field; a ``body`` is a transaction without its witness data."""
+    data = np.frombuffer(content, np.uint8)
+
+    def numbers(starts: list[int], shift: int, kind: str) -> np.ndarray:
+        places = np.array(starts, np.int64)[:, None] + shift + np.arange(np.dtype(kind).itemsize)
+        return data[places].view(kind).ravel().astype(np.int64)
+
+    def lists(rows: list[list], **fields) -> pa.Array:
+        offsets = pa.array(accumulate(map(len, rows), initial=0), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+
+    layouts = list(chain.from_iterable(blocks))
+    vins, vouts = [layout[4] for layout in layouts], [layout[5] for layout in layouts]
+    inputs, outputs = list(chain.from_iterable(vins)), list(chain.from_iterable(vouts))
+    bodies = [
+        content[start : start + 4] + content[lists_start:lists_end] + content[end - 4 : end]
+        for start, lists_start, lists_end, end, _, _ in layouts
+    ]
+    return lists(
+        blocks,
+        body=pa.array(bodies, pa.binary()),
+        size=pa.array([layout[3] - layout[0] for layout in layouts], pa.int32()),
+        vin=lists(
+            vins,
+            prev_txid=pa.array([content[at + 31 : at - 1 : -1] for at in inputs], pa.binary()),
+            prev_index=numbers(inputs, 32, "<u4"),
+        ),
+        vout=lists(
+            vouts,
+            value=numbers([output[0] for output in outputs], 0, "<i8"),
+            script=pa.array([content[start:end] for _, start, end in outputs], pa.binary()),
+        ),
+    )

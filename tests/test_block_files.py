@@ -10,7 +10,7 @@ from chainloom.functions.scripts import script_addresses, script_kind
 from chainloom.plans import raw_files
 from chainloom.sources.block_files import DecodedFiles, decode, read_records
 from tests.builders import digest, frame, write_dataset
-from tests.comparing import rows_of
+from tests.comparing import final_plan, rows_of
 from tests.raw_blocks import NULL_OUTPOINT, RawBlock, RawTx, as_file, branch, record
 
 # The public genesis block, its hash, its coinbase's txid, and the key that it pays.
@@ -245,3 +245,10 @@ def test_loaded_accounts_equal_a_walk_over_the_decoded_blocks(spark, medium_dir)
 
     accounts = rows_of(raw_files.bulk_load_block_files(spark, medium_dir))
     assert accounts and accounts == sorted((address, balances[address]) for address in spenders)
+
+
+def test_decoding_shuffles_nothing_and_headers_need_no_transactions(spark, small_dir):
+    source = f"{small_dir}/block_files.parquet"
+    whole, headers = (decode(read_records(spark, source, only)) for only in (False, True))
+    assert "Exchange" not in final_plan(whole)
+    assert rows_of(headers) == rows_of(whole.drop("txs"))

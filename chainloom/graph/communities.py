@@ -3,46 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.graph.payments import parties, payments
+from chainloom.graph.payments import parties
 from chainloom.operators.coins import coins_of
 from chainloom.operators.forest import compose, find_roots
 from chainloom.operators.skew import attach
 from chainloom.sources.dataset import Dataset
 from chainloom.store.scratch import Staged, materialize, stage
 
-# A level that raises modularity by less than this is the last.
-MIN_GAIN = 0.01
-
 
 def merge_by_modularity(edges: DataFrame) -> tuple[DataFrame, float]:
     """The ``root`` of each ``node`` that joined another's community, and the modularity reached.
 
     ``edges`` has nodes ``a`` and ``b`` and a ``weight``; direction is ignored. At each level every
     community joins the neighbour with which it gains most, and the graph shrinks accordingly. The
-    number of communities that can still gain at least halves per level.
+    number of communities that can still gain at least halves per level, and levels follow each
+    other for as long as modularity rises at all.
     """
     both_ways = edges.selectExpr("stack(2, a, b, b, a) as (a, b)", "weight")
     graph = _summed(both_ways)
-    nodes = _weighed(graph)
+    nodes = _weighed(graph.frame)
     levels: list[DataFrame] = []
-    reached, gain = _modularity(nodes), MIN_GAIN
-    while gain >= MIN_GAIN:
-        roots = find_roots(_merge_links(graph, nodes)).select("node", "root")
-        graph = _summed(
-            graph.join(roots.toDF("a", "root_a"), "a", "left")
+    while (links := _merge_links(graph.frame, nodes)).rows:
+        roots = find_roots(links).select("node", "root")
+        merged = _summed(
+            graph.frame.join(roots.toDF("a", "root_a"), "a", "left")
             .join(roots.toDF("b", "root_b"), "b", "left")
             .selectExpr("coalesce(root_a, a) as a", "coalesce(root_b, b) as b", "weight")
         )
-        nodes = _weighed(graph)
-        gain = _modularity(nodes) - reached
-        if gain > 0:
-            levels.append(roots)
-            reached = _modularity(nodes)
-    return compose(levels or [roots.limit(0)]), reached
+        weighed = _weighed(merged.frame)
+        if _modularity(weighed) <= _modularity(nodes):
+            break
+        for superseded in (graph, nodes, links):
+            superseded.discard()
+        graph, nodes = merged, weighed
+        levels.append(roots)
+    return compose(levels or [links.frame.toDF("node", "root").limit(0)]), _modularity(nodes)
 
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("a", "b").agg(F.expr("sum(weight) as weight")))
+def _summed(edges: DataFrame) -> Staged:
+    return stage(edges.groupBy("a", "b").agg(F.expr("sum(weight) as weight")))
 
 
 def _weighed(graph: DataFrame) -> Staged:
@@ -87,23 +86,47 @@ def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     Two owners are tied by the number of transactions in which one pays the other. Each owner gets
     a ``community_id``, the community's lowest address, and the ``community_size``. ``modularity``,
     the same in every row, rates the whole split: 0 is chance and 1 the upper limit.
+
+    Senders are never paired with recipients. Each is linked to the transaction instead, with the
+    number of its ties there as the weight, so a wide transaction costs no more than its rows.
     """
     data = Dataset(spark, data_dir)
     coins = materialize(coins_of(data["outputs"]))
-    # Digests are far cheaper to shuffle than addresses; a collision would only join two owners.
-    digest = F.xxhash64("address")
-    tx_parties = materialize(parties(coins.withColumn("address", digest), data["inputs"]))
-    ties = payments(tx_parties).where("sender != recipient")
-    roots, modularity = merge_by_modularity(
-        ties.selectExpr("sender as a", "recipient as b", "1 as weight")
+    # Numbers are far cheaper to shuffle than addresses. They are written once, so they stay put.
+    owners = materialize(
+        coins.select("address").distinct().withColumn("node", F.monotonically_increasing_id())
     )
+    ties = _ties(materialize(attach(parties(coins, data["inputs"]), owners, "address")))
+    roots, _ = merge_by_modularity(ties.selectExpr("node as a", "tx_node as b", "weight"))
     members = materialize(
-        coins.select("address")
-        .distinct()
-        .join(roots, digest == F.col("node"), "left")
-        .select("address", F.coalesce("root", digest).alias("root"))
+        owners.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     )
     named = members.groupBy("root").agg(
         F.expr("min(address) as community_id"), F.expr("count(*) as community_size")
     )
-    return attach(members, named, "root").drop("root").withColumn("modularity", F.lit(modularity))
+    modularity = _modularity_between_owners(ties.join(members, "node"))
+    result = attach(members, named, "root").drop("node", "root")
+    return result.withColumn("modularity", F.lit(modularity))
+
+
+def _ties(tx_parties: DataFrame) -> DataFrame:
+    """Link each owner's ``node`` to a negative ``tx_node``, by how many it pays or is paid by."""
+    shapes = materialize(
+        tx_parties.groupBy("tx_hash")
+        .agg(F.expr("count(sent) as senders"), F.expr("count(received) as recipients"))
+        .withColumn("tx_node", -1 - F.monotonically_increasing_id())
+    )
+    roles = tx_parties.selectExpr(
+        "tx_hash", "node", "int(sent is not null) as sends", "int(received is not null) as receives"
+    )
+    weight = "sends * (recipients - receives) + receives * (senders - sends) as weight"
+    weighed = attach(roles, shapes, "tx_hash").selectExpr("* except (tx_hash)", weight)
+    return materialize(weighed.where("weight > 0").drop("senders", "recipients"))
+
+
+def _modularity_between_owners(ties: DataFrame) -> float:
+    """The modularity of the sender-to-recipient graph, from counts per transaction and ``root``."""
+    inside = "2 * (sum(sends) * sum(receives) - sum(sends * receives)) as inside"
+    shares = ties.groupBy("tx_node", "root").agg(F.expr(inside), F.expr("sum(weight) as degree"))
+    ends = "stack(2, root, inside, null, degree - inside) as (b, weight)"
+    return _modularity(_weighed(shares.selectExpr("root as a", ends)))

@@ -15,13 +15,18 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     enough, each on a smaller graph, and no step gathers a component or a node's neighbours.
     """
     phases: list[DataFrame] = []
+    previous = None
     while True:
         ends = edges.toDF("a", "b").selectExpr("greatest(a, b) as high", "least(a, b) as low")
         ordered = stage(ends.where("high != low").distinct())
+        if previous:
+            previous.discard()
+        previous = ordered
         if not ordered.rows:
             return compose(phases or [ordered.frame.toDF("node", "root")])
-        hooks = ordered.frame.groupBy(F.expr("high as node")).agg(F.expr("min(low) as parent"))
-        roots = find_roots(stage(hooks)).select("node", "root")
+        hooks = stage(ordered.frame.groupBy("high").agg(F.min("low")).toDF("node", "parent"))
+        roots = find_roots(hooks).select("node", "root")
+        hooks.discard()
         phases.append(roots)
         edges = (
             ordered.frame.join(roots.toDF("high", "high_root"), "high")

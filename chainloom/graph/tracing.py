@@ -62,7 +62,7 @@ def with_taint(coins: DataFrame, inputs: DataFrame, steps: int) -> DataFrame:
     shares = materialize(attach(funding, totals, "spender"))
     direct = shares.where("funder is null").withColumn("taint", F.lit(1.0))
 
-    tainted = direct.select("funder", "taint").limit(0)
+    tainted, previous = direct.select("funder", "taint").limit(0), None
     for _ in range(steps):
         step = stage(
             stacked(direct, shares.join(tainted, "funder"))
@@ -71,7 +71,9 @@ def with_taint(coins: DataFrame, inputs: DataFrame, steps: int) -> DataFrame:
             .where("taint != 0")
             .selectExpr("spender as funder", "taint")
         )
-        tainted = join_side(step)
+        if previous:
+            previous.discard()
+        tainted, previous = join_side(step), step
     mixed = coins.join(tainted.toDF("tx_hash", "taint"), "tx_hash", "left")
     return mixed.withColumn("taint", F.expr("if(flagged, 1D, coalesce(taint, 0D))"))
 

@@ -17,9 +17,6 @@ from chainloom.operators.spends import OUTPOINT
 from chainloom.sources.dataset import Dataset
 from chainloom.store.scratch import materialize
 
-# Rarer labels than the most frequent so many are never predicted.
-MAX_CLASSES = 64
-
 # Aggregates over an address's output rows, with the transactions that made and spent each.
 FEATURES = {
     "receipts": "count(*)",
@@ -76,14 +73,14 @@ def classify(examples: DataFrame, store: ModelStore) -> DataFrame:
     """Train on the train split, save the model, and score every address from the saved model."""
     known = ["address", "label", "split"]
     train = examples.where("split = 'train'")
-    sizes = dict(train.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES))
+    sizes = dict(train.groupBy("label").count().orderBy(F.desc("count"), "label").collect())
     if not sizes:
         unknown = ["string(null) as predicted", "double(null) as confidence"]
         return examples.selectExpr(*known, *unknown)
     labels = F.lit(list(sizes))
     targets = train.withColumn("target", F.array_position(labels, F.col("label")) - 1)
     forest = fit_forest(
-        targets.where("target >= 0"),
+        targets,
         sum(sizes.values()),
         ["address"],
         classes=len(sizes),

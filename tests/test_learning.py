@@ -11,8 +11,8 @@ from pyspark.ml.clustering import KMeansModel
 from chainloom import sqlfiles
 from chainloom.learning.change import detect_change_outputs
 from chainloom.learning.fee_forecast import forecast_fee_rate, with_lookbacks
-from chainloom.learning.holders import classify_addresses
-from chainloom.learning.models import ModelStore
+from chainloom.learning.holders import classify, classify_addresses
+from chainloom.learning.models import ModelStore, feature_vector
 from chainloom.learning.outliers import unusual_transactions
 from chainloom.learning.quick_spends import predict_quick_spend
 from chainloom.learning.segments import FIGURES, segment_addresses
@@ -197,3 +197,12 @@ def test_the_model_names_at_most_one_change_output(spark, tangled_dir):
     rows = detect_change_outputs(spark, tangled_dir).toPandas()
     assert not rows.duplicated(["tx_hash", "index"]).any() and rows.probability.between(0, 1).all()
     assert rows[rows.basis == "model"].groupby("tx_hash").is_change.sum().max() <= 1
+
+
+def test_the_rarest_of_many_labels_is_learned(spark, store):
+    numbers = spark.range(64 * 12 + 11).selectExpr("id", "id div 12 as kind")
+    examples = numbers.select("*", feature_vector({"is_rare": "kind = 64"})).selectExpr(
+        "string(id) as address", "string(kind) as label", "'train' as split", "features"
+    )
+    scored = classify(examples, store).where("label = '64'")
+    assert {row.predicted for row in scored.collect()} == {"64"}

@@ -119,7 +119,8 @@ class Ledger(TableStore):
 
     def _committed(self, before: Snapshot, now: Snapshot) -> None:
         def shown(snapshot: Snapshot) -> list:
-            return [snapshot.properties.get(_SQL_DATABASE), *map(snapshot.tables.get, schemas.LEDGER)]
+            tables = map(snapshot.tables.get, schemas.LEDGER)
+            return [snapshot.properties.get(_SQL_DATABASE), *tables]
 
         if all(shown(now)) and shown(now) != shown(before):
             self._define_views(now, now.properties[_SQL_DATABASE])

@@ -91,7 +91,9 @@ def provision_database(
     return spark.createDataFrame(lines, columns)
 
 
-def publish_sql_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def publish_sql_tables(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """Publish the stored tables as lasting views, then load the feed's new blocks behind them.
 
     Gives the control totals that another session reads from the views before and after the load.

@@ -58,7 +58,7 @@ def take_replies(transaction: Transaction, block_replies: DataFrame, tx_replies:
 
 
 def take_landed_files(transaction: Transaction, block_folder: str, tx_folder: str) -> None:
-    """Read the reply files that are new, and move the blocks that they complete to ``ready_blocks``.
+    """Read the new reply files, and move the blocks that they complete to ``ready_blocks``.
 
     Files are known by their paths, so fetchers may land replies in any order of their ids.
     """

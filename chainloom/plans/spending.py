@@ -49,7 +49,7 @@ def account_balances(
 ) -> DataFrame:
     """Received minus spent for every address that has done both, registered as ``accounts``.
 
-    A ledger's own ``spent`` is used, whatever its rules; other tables are matched by the bulk rules.
+    A ledger's own ``spent`` is used, whatever its rules; other tables follow the bulk rules.
     """
     data = Dataset(spark, data_dir)
     if "spent" in data.ledger.tables:

@@ -216,7 +216,9 @@ class Snapshot:
         table = self.tables[name]
         reader = self.spark.read.schema(table.schema)
         scans = [
-            reader.parquet(load.path).where(_not_skipped([load])).withColumn("load", F.lit(load.name))
+            reader.parquet(load.path)
+            .where(_not_skipped([load]))
+            .withColumn("load", F.lit(load.name))
             for load in loads
             if load.path
         ]

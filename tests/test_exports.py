@@ -110,7 +110,8 @@ def test_a_table_folder_holds_only_the_latest_export(spark, tmp_path, monkeypatc
 @pytest.mark.parametrize("partition", [False, True])
 def test_a_later_export_sends_only_the_new_rows(spark, partition):
     first, second, third = three_blocks()
-    chain = first_deliveries(frame(spark, deliveries(first, second, third | {"height": 250_000}), FEED))
+    delivered = deliveries(first, second, third | {"height": 250_000})
+    chain = first_deliveries(frame(spark, delivered, FEED))
     ledger, database = empty_ledger(spark), jdbc.Database(spark, jdbc.embedded_url(spark))
 
     def rows_sent() -> list[int]:

@@ -76,7 +76,7 @@ def test_cycle_size_and_restarts_do_not_change_the_result(spark, tangled_dir):
 
 def test_a_late_reply_with_a_lower_id_completes_its_block(spark, tmp_path):
     first, second, _ = three_blocks()
-    summaries = [reply(n, summary_body(one), one["height"]) for n, one in enumerate([first, second])]
+    summaries = [reply(n, summary_body(one), n) for n, one in enumerate([first, second])]
     answers = [tx_body(one, entry) for one in (first, second) for entry in one["txs"]]
     ledger = empty_ledger(spark, Rules.FOLLOW)
     ledger.publish_views("followed")

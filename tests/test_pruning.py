@@ -27,7 +27,7 @@ def filled(spark, **layout) -> Ledger:
     with ledger.transaction() as transaction:
         transaction.append(
             trxs=numbered(spark, "hash", *sizes, "id as block_id"),
-            outputs=numbered(spark, "id value", "0 index", "string(id % 7) address", "hash tx_hash"),
+            outputs=numbered(spark, "id value", "0 index", "hex(id % 7) address", "hash tx_hash"),
             inputs=numbered(spark, "hash tx_hash", "0 index", "hash in_hash", "id % 2 in_index"),
         )
         ingest.settle(transaction, before=None)
@@ -71,7 +71,8 @@ def test_a_delete_leaves_the_other_files_of_a_load_in_place(spark):
     expected = [row for row in rows_of(ledger.read("outputs")) if row[0] not in (3, 4, 9000)]
     for numbers in ([3], [4, 9000]):
         with ledger.transaction() as transaction:
-            transaction.delete(outputs=frame(spark, [(digest(n),) for n in numbers], "tx_hash binary"))
+            doomed = [(digest(number),) for number in numbers]
+            transaction.delete(outputs=frame(spark, doomed, "tx_hash binary"))
     history, rewritten = ledger.snapshot().tables["outputs"].loads
     assert (history.rows, rewritten.rows) == ((FILES - 2) * PER_FILE, 2 * PER_FILE - 3)
     assert all(file.exists() for file in files)
@@ -79,13 +80,18 @@ def test_a_delete_leaves_the_other_files_of_a_load_in_place(spark):
     ledger.publish_views("repaired")
     assert rows_of(ledger.read("outputs")) == rows_of(spark.table("repaired.outputs")) == expected
     statistics.refresh_statistics(ledger, ["outputs"])
-    assert {row.row_count for row in statistics.read_statistics(ledger).collect()} == {len(expected)}
+    profile = statistics.read_statistics(ledger).collect()
+    assert {row.row_count for row in profile} == {len(expected)}
 
 
 def test_even_buckets_are_joined_without_a_shuffle(spark, ledger, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
     bucketed = filled(spark, partition=True, buckets=max(8, spark.sparkContext.defaultParallelism))
-    shuffles = {spending.spent_by_spender: 0, spending.account_balances: 1, spending.address_totals: 1}
+    shuffles = {
+        spending.spent_by_spender: 0,
+        spending.account_balances: 1,
+        spending.address_totals: 1,
+    }
     for job, expected in shuffles.items():
         assert final_plan(job(spark, bucketed.path)).count("Exchange") == expected
         assert rows_of(job(spark, bucketed.path)) == rows_of(job(spark, ledger.path))

@@ -80,7 +80,7 @@ PATTERN_OUTPUTS = [
     *[("n", index, owner, 5) for index, owner in enumerate("AAB")],
 ]
 PATTERN_INPUTS = [
-    *[(name, 0, funder, 0) for name, funder in ["az", "ba", "ba", "cb", "dc", "ec", "hd", "fh", "gf"]],
+    *[(name, 0, funder, 0) for name, funder in "az ba ba cb dc ec hd fh gf".split()],
     *[(name, index, "z", index + 1) for name in "mn" for index in range(3)],
 ]
 
@@ -147,7 +147,10 @@ EXPECTED = {
         *[("u", 1, 6, 3, "A"), ("u", 2, 6, 1, None)],
     ],
     "stream_watchlist_alerts": [(6, 0, "A", "u", 2, 7, True), (6, 0, "B", "u", 1, 4, False)],
-    "stream_fork_alerts": [(1, "block 1", "q", True, 7, 1), (6, "block 6rival", "block 6", False, 2, 2)],
+    "stream_fork_alerts": [
+        (1, "block 1", "q", True, 7, 1),
+        (6, "block 6rival", "block 6", False, 2, 2),
+    ],
     "stream_assemble_blocks": [
         (7, "block 7", 3, 0, builders.START.replace(tzinfo=None) + timedelta(seconds=5 * 37)),
         (8, "block 8", 3, 2, None),
@@ -155,7 +158,7 @@ EXPECTED = {
 }
 EXPECTED_PATTERNS = {
     "equal_output_mixes": [("m", 7, 3, 3, 6)],
-    "peel_chains": [(name, "a", step, 4, step, name.upper()) for step, name in enumerate("abcd", 1)],
+    "peel_chains": [(name, "a", n, 4, n, name.upper()) for n, name in enumerate("abcd", 1)],
 }
 
 DIGESTED = [*"tuvw", "block 6rival", *(f"block {height}" for height in range(9))]

@@ -67,7 +67,9 @@ HARMLESS = (
 LENGTH_PRIOR = 20
 STEM_LENGTHS = range(3, 9)
 _LONGEST_TERM = 40
-_CONFIDENCE_Z = 3.0
+_CONFIDENCE_Z = 2.0
+# A weight is its certainty to this power, so that doubtful terms do little more than break ties.
+_WEIGHT_POWER = 4
 _STRENGTH_STEPS = 200
 
 
@@ -111,7 +113,7 @@ class ToxicityModel:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Patterns carry their word boundaries; an exception outweighs every term and has no name."""
+        """Patterns carry their word boundaries; an exception outweighs any term and has no name."""
         entries = sorted((weight, term, term) for term, weight in self.weights.items())
         entries += [(np.inf, "", phrase) for phrase in self.exceptions]
         automaton = ahocorasick.Automaton()
@@ -148,15 +150,15 @@ def fit_toxicity_model(
     labels: DataFrame,
     column: str = "toxic",
     seed: ToxicityModel | None = None,
-    min_weight: float = 0.45,
+    min_certainty: float = 0.35,
     max_terms: int = 20_000,
     max_labels: int = MAX_LABELS,
 ) -> ToxicityModel:
     """Extend ``seed`` from at most ``max_labels`` documents that are marked toxic (1) or not (0).
 
-    A word or stem weighs as much as its uses are, with confidence, more often toxic than chance.
-    The ``max_terms`` heaviest from ``min_weight`` on join the lexicon, and the curve is then fitted
-    to the labels. Null and tied labels are ignored; without both classes ``seed`` is returned.
+    A word or stem is as certain as its uses are, with confidence, more often toxic than chance.
+    The ``max_terms`` most certain from ``min_certainty`` on join the lexicon, and the curve is then
+    fitted to the labels. Null and tied labels are ignored; without both classes this is ``seed``.
     """
     seed = seed or ToxicityModel()
     sample = sample_labels(labels, column, max_labels)
@@ -171,9 +173,13 @@ def fit_toxicity_model(
     if originals.measures["share"] in (None, 0, 1):
         return seed
     examples = labelled_texts(docs, originals).drop("doc_id")
-    terms = _weighted_terms(examples, originals.measures["share"])
-    heaviest = terms.where(F.col("weight") >= min_weight).orderBy(F.desc("weight"), "term")
-    model = replace(seed, weights=seed.weights | dict(heaviest.limit(max_terms).collect()))
+    terms = _certainties(examples, originals.measures["share"])
+    surest = terms.where(F.col("certainty") >= min_certainty).orderBy(F.desc("certainty"), "term")
+    learned = {
+        term: max(certainty**_WEIGHT_POWER, seed.weights.get(term, 0))
+        for term, certainty in surest.limit(max_terms).collect()
+    }
+    model = replace(seed, weights=seed.weights | learned)
     step = F.round(F.col("strength") * _STRENGTH_STEPS) / _STRENGTH_STEPS
     histogram = score_toxicity(examples, model).groupBy(step, "label").count().collect()
     for table in (sample, originals):
@@ -200,8 +206,8 @@ def _word_uses(texts: pa.Array, labels: pa.Array) -> tuple:
     return list(uses), list(uses.values()), [toxic.get(word, 0) for word in uses]
 
 
-def _weighted_terms(examples: DataFrame, chance: float) -> DataFrame:
-    """Each word and stem with the lower Wilson bound of its toxic share, measured from ``chance``."""
+def _certainties(examples: DataFrame, chance: float) -> DataFrame:
+    """Each word and stem with the lower Wilson bound of its toxic share, beyond ``chance``."""
     totals = F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")
     stems = [
         F.when(F.length("word") >= length, F.concat(F.left("word", F.lit(length)), F.lit("*")))
@@ -218,7 +224,7 @@ def _weighted_terms(examples: DataFrame, chance: float) -> DataFrame:
         .withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
         .groupBy("term")
         .agg(*totals)
-        .select("term", ((lower_bound - chance) / (1 - chance)).alias("weight"))
+        .select("term", ((lower_bound - chance) / (1 - chance)).alias("certainty"))
     )
 
 

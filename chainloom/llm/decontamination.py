@@ -45,13 +45,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     windows = _benchmark_windows(benchmark, window)
     known = docs.sparkSession.sparkContext.broadcast(FingerprintFilter.of(windows))
     scan = partial(_scan, known, sorted(windows.measures["lengths"]) or [window])
-    scanned = stage(annotate(keyed(docs), scan, _SCAN, "text").drop("text"))
+    corpus = keyed(docs).selectExpr("text", "struct(doc_id, key) as document")
+    scanned = stage(annotate(corpus, scan, _SCAN, "text").drop("text"))
     facts = stage(
         scanned.frame.drop("hits")
         .distinct()
-        .join(_extend(scanned.frame, windows.frame), "key", "left")
+        .join(_extend(scanned.frame, windows.frame), "document", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
-        .selectExpr("*", "bigint(size(hit_words)) as n_hit", "size(hit_words) > 0 as contaminated")
+        .selectExpr("document.*", "* except (document)", "bigint(size(hit_words)) as n_hit")
+        .withColumn("contaminated", F.col("n_hit") > 0)
     )
     for table in (windows, scanned):
         table.discard()
@@ -131,12 +133,14 @@ def _scan(known: Broadcast, lengths: list[int], texts: pa.Array) -> tuple:
     words, found = split.hashes(), []
     for length in lengths:
         chosen, fingerprints = _fingerprints(words, length)
-        reach = np.stack([chosen, fingerprints, chosen - length + _gram_words(length), chosen + length])
+        leftmost = chosen - length + _gram_words(length)
+        reach = np.stack([chosen, fingerprints, leftmost, chosen + length])
         found.append(reach[:, known.value.may_hold(fingerprints)])
     hits = np.hstack(found)
     chosen, fingerprints, firsts, ends = hits[:, np.argsort(hits[0], kind="stable")]
     rows, positions = words.locate(chosen)
-    firsts, ends = np.maximum(firsts, words.offsets[rows]), np.minimum(ends, words.offsets[rows + 1])
+    firsts = np.maximum(firsts, words.offsets[rows])
+    ends = np.minimum(ends, words.offsets[rows + 1])
     around = ranges(firsts, ends - firsts)
     sizes = split.ends[around] - split.starts[around]
     spelled = Ragged(split.data[ranges(split.starts[around], sizes)], offsets_of(sizes)).to_binary()
@@ -150,23 +154,24 @@ def _scan(known: Broadcast, lengths: list[int], texts: pa.Array) -> tuple:
 
 
 def _extend(scanned: DataFrame, windows: DataFrame) -> DataFrame:
-    """The ``hit_words`` and ``item_ids`` of each document's ``key``.
+    """The ``hit_words`` and ``item_ids`` of each ``document``.
 
     A hit is extended once per way in which its fingerprint lies in any window, and only then meets
     the items. So a phrase that is common on both sides does not pair its occurrences.
     """
-    hits = scanned.selectExpr("key", "inline(hits)")
+    hits = scanned.selectExpr("document", "inline(hits)")
     extended = (
         attach(hits, windows.select("fingerprint", "offset", "length").distinct(), "fingerprint")
         .where("position >= offset")
         .withColumn("start", F.expr("position - offset"))
-        .withColumn("words", F.expr("slice(context, greatest(start - context_start, 0) + 1, length)"))
-        .selectExpr("key", "start", "array_join(words, ' ') as passage")
+        .withColumn("skipped", F.expr("greatest(start - context_start, 0)"))
+        .withColumn("words", F.expr("slice(context, skipped + 1, length)"))
+        .selectExpr("document", "start", "array_join(words, ' ') as passage")
     )
     spans = "collect_set(sequence(start, start + length - 1))"
     return (
         extended.join(windows, "passage")
-        .groupBy("key")
+        .groupBy("document")
         .agg(
             F.expr(f"sort_array(array_distinct(flatten({spans}))) as hit_words"),
             F.expr("sort_array(collect_set(item_id)) as item_ids"),

@@ -16,7 +16,7 @@ _SEPARATOR_CONTROLS = slice(0x1C, 0x20)
 
 @cache
 def classes() -> np.ndarray:
-    """``LETTER`` for Unicode's category L, ``NUMBER`` for N, ``WHITE`` for space, else ``OTHER``."""
+    """``LETTER`` for the category L, ``NUMBER`` for N, ``WHITE`` for space, else ``OTHER``."""
     points = np.arange(sys.maxunicode + 1, dtype="<u4")
     points[_SURROGATES] = ord("?")
     characters = pa.array(points.view("<U1"), pa.string())

@@ -195,7 +195,7 @@ class _Join:
         return members
 
     def _hopeful_sets(self, corpus: DataFrame, members: Staged) -> Staged:
-        """The ``grams`` of each set that its lone screened n-grams do not rule out, as a ``node``."""
+        """The ``grams`` and a ``node`` for each set that lone screened n-grams do not rule out."""
         shared = Matcher(self.shingles.screened, occurs_under_two_keys).marked_positions(
             corpus.select("text"), members.measures["screened"] or 0
         )
@@ -234,7 +234,7 @@ class _Join:
 
         The tokens from a node's first one in a group on bound the size of its partners there, its
         ``room``. The smaller of two linked sets has room for itself, so a node needs room for the
-        smallest such set of the group. That dissolves families which are alike but not alike enough.
+        smallest such set of the group. That dissolves families that are not quite alike enough.
         """
         above, below = self.shingles.threshold.as_integer_ratio()
         prefixes = sets.selectExpr(
@@ -244,7 +244,9 @@ class _Join:
             f"posexplode(slice(tokens.gram, 1, int(size(tokens) - {self._least_overlap()} + 1)))"
             " as (place, gram)",
         )
-        leaders = prefixes.groupBy("gram").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+        leaders = prefixes.groupBy("gram").agg(
+            F.min("node").alias("leader"), F.count("*").alias("n")
+        )
         room = f"max((n_tokens - place) * {above + below} div {above} - n_shingles) as room"
         nodes = stage(
             attach(prefixes, leaders.where("n > 1"), "gram")

@@ -117,9 +117,10 @@ def _hashes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def estimate(examples: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """A model for each ``lang`` from all of its ``text``, with its ``max_grams`` most seen n-grams."""
+    """A model for each ``lang`` from all its ``text``, with its ``max_grams`` commonest n-grams."""
     columns = "lang string, gram string, seen long"
-    blocks = map_blocks(examples.select("text", "lang"), partial(_count, order), columns, BLOCK_BYTES)
+    texts = examples.select("text", "lang")
+    blocks = map_blocks(texts, partial(_count, order), columns, BLOCK_BYTES)
     counted = stage(blocks.groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
     levels = [counted.frame.withColumn("count", F.col("seen"))]
     for _ in range(order - 1):

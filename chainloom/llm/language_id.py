@@ -98,9 +98,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its probability ``score``, its ``cross_entropy`` and ``rejected``.
 
     ``lang_pred`` is the learned language with the fewest bits per character, the first by name on
-    a tie. ``rejected`` says that the text fits even that language worse than its own texts do, so it
+    a tie. ``rejected`` says that the text fits even that language worse than its own texts do and
     is probably in another. Only the text is looked at, and nothing is shuffled. A text without a
-    letter, such as a null one, is ``und`` with score 0; so is every text if no language was learned.
+    letter, such as a null one, is ``und`` with score 0; so is any text if nothing was learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(
@@ -129,7 +129,8 @@ def _calibrated(model: LanguageModel, reserve: DataFrame, rejection_rate: float)
         losses=F.array(*(F.sum(F.col("losses")[index]) for index in range(len(_SHARPNESSES)))),
     )
     if trials.rows:
-        usual = dict(trials.frame.groupBy("lang").agg(F.percentile_approx("entropy", 0.5)).collect())
+        by_language = trials.frame.groupBy("lang")
+        usual = dict(by_language.agg(F.percentile_approx("entropy", 0.5)).collect())
         medians = F.map_from_arrays(F.lit(list(usual)), F.lit(list(usual.values())))
         excess = (F.col("entropy") - medians[F.col("lang")]) / F.col("noise")
         limit = trials.frame.agg(F.percentile_approx(excess, 1 - rejection_rate)).first()[0]

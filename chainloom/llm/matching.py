@@ -55,7 +55,8 @@ def pack(routes: np.ndarray, records: np.ndarray, buckets: int) -> pa.Table:
     order = np.argsort(numbers, kind="stable")
     runs = grouped(numbers := numbers[order], numbers)
     packed = Ragged(records.take(order).view(np.uint8), runs.offsets * records.itemsize)
-    return pa.table({"bucket": numbers[runs.firsts].astype(np.int64), "records": packed.to_binary()})
+    used = numbers[runs.firsts].astype(np.int64)
+    return pa.table({"bucket": used, "records": packed.to_binary()})
 
 
 def unpack(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
@@ -76,7 +77,7 @@ def piles(found: Iterable[Found]) -> Iterator[Found]:
 
 
 def per_bucket(packed: DataFrame, work: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
-    """Bring the ``PACKED`` rows of each bucket together, and replace them by what ``work`` gives."""
+    """Bring the rows of each ``bucket`` together, and replace them by what ``work`` gives."""
     return packed.groupBy("bucket").applyInArrow(lambda bucket: work(bucket), columns)
 
 

@@ -24,7 +24,7 @@ class _Node:
 class PrefixTree:
     """Stores sets of ascending token ranks so that common prefixes are held and visited once.
 
-    A set's size may exceed its number of tokens, since tokens that no other set has can be left out.
+    A set's size may exceed its number of tokens, as tokens that no other set has can be left out.
     """
 
     def __init__(self, sets: Ragged, sizes: np.ndarray):

@@ -140,7 +140,7 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
-    """Add ``score``, the probability that the text is good, and ``predicted``, 1 from ``threshold``.
+    """Add ``score``, the chance that the text is good, and ``predicted``, 1 from ``threshold`` on.
 
     Only the text is looked at. One without words, such as a null one, scores 0.
     """

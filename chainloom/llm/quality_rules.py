@@ -41,11 +41,13 @@ class Limits:
     min_kept_share: float = 0.5
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, host: str = "source", limits: Limits = Limits()
+) -> DataFrame:
     """Add each text's counts, its boilerplate lines, the ``kept_text`` and the verdict ``kept``.
 
     The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
-    ``n_dup_lines`` (lines with a word that equal an earlier one) and ``n_repeat_words``; they decide
+    ``n_dup_lines`` (lines with a word that equal an earlier one) and ``n_repeat_words``; they give
     ``base_failed``. ``removed_lines`` numbers the boilerplate from 0, and ``n_kept_words`` counts
     what is left. Lines are compared without regard to case, spacing, ASCII punctuation and the
     values of digits, and a line with nothing else stays.
@@ -121,7 +123,7 @@ def _within(lines: hashing.Words, words: hashing.Words) -> Ragged:
 
 
 def _lines(texts: pa.Array) -> tuple:
-    """Hash the normalised lines of each text, and give their numbers and how many words they have."""
+    """Hash the normalised lines of each text, and give their numbers and their word counts."""
     lowered = utf8(pc.utf8_lower(texts))
     zeroed = np.frombuffer(lowered.values.tobytes().translate(_ZERO_DIGITS), np.uint8)
     data = Ragged(zeroed, lowered.offsets)

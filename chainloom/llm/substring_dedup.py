@@ -133,7 +133,8 @@ class AnchorCover:
         next_word = np.append(words.starts, len(data.values))[ends]
         gap_ends = np.minimum(next_word, data.offsets[removed.locate(firsts)[0] + 1])
         kept = data.where(~covered(len(data.values), words.starts[firsts], gap_ends))
-        return removed.lengths, removed.sums(removed.values), marked_spans(removed), kept.to_binary()
+        n_removed = removed.sums(removed.values)
+        return removed.lengths, n_removed, marked_spans(removed), kept.to_binary()
 
 
 def _follows_another_document(equals: Ragged) -> np.ndarray:

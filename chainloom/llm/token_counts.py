@@ -25,7 +25,7 @@ TRIE_NODES = 1 << 19
 _BLOCK_BYTES = 1 << 20
 _COST_UNITS_PER_NAT = 1 << 16
 _UNKNOWN_PENALTY = 10.0
-# A score is a path's cost above this bit and its number of tokens below, so ties go to fewer tokens.
+# A score has a path's cost above this bit and its token count below, so ties go to fewer tokens.
 _COUNT_BITS = 32
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -77,7 +77,8 @@ class UnigramModel:
             suffixes = [tail[start:] for start in range(len(tail) + 1)]
             found = [(-len(suffix), scores[suffix]) for suffix in suffixes[:-1] if suffix in scores]
             if tail[-1] not in scores:
-                found.append((-1, score(unknown, len(tail[-1].encode()) if self.byte_fallback else 1)))
+                tokens = len(tail[-1].encode()) if self.byte_fallback else 1
+                found.append((-1, score(unknown, tokens)))
             return next(suffix for suffix in suffixes if suffix in prefixes), tuple(found)
 
         return ending_pieces

@@ -18,15 +18,21 @@ def sample_labels(labels: DataFrame, column: str, max_labels: int) -> Staged:
     frequent one, and is left out on a tie.
     """
     votes = labels.select(F.col("doc_id").cast("long"), F.col(column).cast("int").alias("vote"))
-    return stage(
+    voted = stage(
         votes.where("doc_id is not null and vote in (0, 1)")
         .groupBy("doc_id")
         .agg(F.avg("vote").alias("share"))
         .where("share != 0.5")
         .selectExpr("doc_id", "int(share > 0.5) as label")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labels)
     )
+    if voted.rows <= max_labels:
+        return voted
+    # Only a little more than the sample reaches the one task that cuts it to size.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = voted.frame.where(draw < (1.1 * max_labels + 100) / voted.rows)
+    sample = stage(likely.orderBy(draw, "doc_id").limit(max_labels))
+    voted.discard()
+    return sample
 
 
 def labelled_texts(docs: DataFrame, sample: Staged) -> DataFrame:

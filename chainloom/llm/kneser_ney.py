@@ -117,7 +117,10 @@ def _hashes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def estimate(examples: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """A model for each ``lang`` from all its ``text``, with its ``max_grams`` commonest n-grams."""
+    """A model for each ``lang`` from all of its ``text``.
+
+    Each keeps its most frequent n-grams, up to an equal share of ``max_grams``.
+    """
     columns = "lang string, gram string, seen long"
     texts = examples.select("text", "lang")
     blocks = map_blocks(texts, partial(_count, order), columns, BLOCK_BYTES)
@@ -162,11 +165,12 @@ def _discounts_and_floors(grams: DataFrame, max_grams: int) -> tuple[dict, dict]
     tallies = F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     histogram = grams.groupBy("lang", "length", "band").agg(*tallies).collect()
     rare = defaultdict(lambda: defaultdict(lambda: np.ones(2)))
-    sizes, floors = defaultdict(int), {}
+    sizes, floors, languages = defaultdict(int), {}, len({row.lang for row in histogram})
     for lang, length, band, size, once, twice in sorted(histogram, key=lambda row: -row.band):
         rare[lang][length] += once, twice
         sizes[lang] += size
-        floors[lang] = max(floors.get(lang, -1), band if sizes[lang] > max_grams else -1)
+        is_dropped = sizes[lang] * languages > max_grams
+        floors[lang] = max(floors.get(lang, -1), band if is_dropped else -1)
     discounts = {
         lang: {length: once / (once + 2 * twice) for length, (once, twice) in by_length.items()}
         for lang, by_length in rare.items()

@@ -74,12 +74,12 @@ def fit_language_model(
     docs: DataFrame,
     column: str = "lang",
     order: int = 4,
-    max_grams: int = 200_000,
+    max_grams: int = 2_000_000,
     rejection_rate: float = 0.005,
 ) -> LanguageModel:
     """Learn the languages named in ``column`` from all documents, and calibrate on a tenth of them.
 
-    ``max_grams`` bounds what is kept of one language. Rejection is set so that it strikes about
+    ``max_grams`` bounds the model, at up to 32 bytes each. Rejection is set to strike about
     ``rejection_rate`` of the texts that are in a learned language. Rows with a null language or
     without letters teach nothing. With too few texts to calibrate on, nothing is rejected.
     """

@@ -53,7 +53,8 @@ def pack(routes: np.ndarray, records: np.ndarray, buckets: int) -> pa.Table:
     """A ``PACKED`` row for each bucket that the ``routes`` send any of the records to."""
     numbers = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(numbers, kind="stable")
-    runs = grouped(numbers := numbers[order], numbers)
+    numbers = numbers[order]
+    runs = grouped(order, numbers)
     packed = Ragged(records.take(order).view(np.uint8), runs.offsets * records.itemsize)
     used = numbers[runs.firsts].astype(np.int64)
     return pa.table({"bucket": used, "records": packed.to_binary()})
@@ -129,16 +130,23 @@ class Matcher:
 
     def _combine(self, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for routes, records in piles(self.find(*block) for block in blocks_of(batches)):
-            order = sort_order(routes)
-            runs = grouped(order, routes[order], records["tag"][order])
-            order = order[runs.spread(runs.lengths > 1)]
-            equals = grouped(shared := records.take(order), routes[order], shared["tag"])
-            records["marked"][order] = settled = self.judge(equals)
-            settled[equals.firsts] = False
-            routes[order[settled]] = mix(shared["key"][settled])
-            sent = np.ones(len(records), bool)
-            sent[order[self._redundant(shared)]] = False
-            yield from pack(routes[sent], records.compress(sent), buckets).to_batches()
+            yield from pack(*self._settle(routes, records), buckets).to_batches()
+
+    def _settle(self, routes: np.ndarray, records: np.ndarray) -> Found:
+        """Judge the fingerprints that a pile has more than once, and reroute what that marks."""
+        order = sort_order(routes)
+        runs = grouped(order, routes[order], records["tag"][order])
+        repeated = order[runs.spread(runs.lengths > 1)]
+        shared = records.take(repeated)
+        equals = grouped(shared, routes[repeated], shared["tag"])
+        settled = self.judge(equals)
+        records["marked"][repeated] = settled
+        # The first place of each fingerprint goes on to its bucket, to stand for the others.
+        settled[equals.firsts] = False
+        routes[repeated[settled]] = mix(shared["key"][settled])
+        sent = np.ones(len(records), bool)
+        sent[repeated[self._redundant(shared)]] = False
+        return routes[sent], records.compress(sent)
 
     def _redundant(self, records: np.ndarray) -> np.ndarray:
         """The indexes of the records that equal an earlier one, as those of repeated rows do."""

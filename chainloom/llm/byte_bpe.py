@@ -116,6 +116,26 @@ def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return annotate(encoded, spelled, "decoded binary", *inputs)
 
 
+def round_trip(
+    docs: DataFrame,
+    vocabulary: ByteBpe,
+    keep: Callable[[pa.Array, Ragged, Ragged], tuple],
+    columns: str,
+) -> DataFrame:
+    """``encode`` and ``decode`` in one pass, and add only the ``columns``, given in DDL, that
+    ``keep`` derives from a block's texts, token ids and decoded bytes.
+
+    Ids and offsets are three times the size of a text. Here they need not go to Spark and back.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        ids, offsets = shared.value.encode(texts)
+        return keep(texts, ids, shared.value.decode(ids, offsets))
+
+    return annotate(docs, there_and_back, columns, whole_text(), block_bytes=_BLOCK_BYTES)
+
+
 def _merge_short(piece: bytes, rank_of: Callable) -> list[bytes]:
     """Merge the neighbours of the lowest rank, the leftmost first, until none can be merged."""
     parts = [_SINGLE_BYTES[byte] for byte in piece]

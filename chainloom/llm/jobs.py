@@ -20,7 +20,7 @@ from chainloom.llm.jaccard_join import jaccard_components
 from chainloom.llm.language_id import fit_language_model, identify_language
 from chainloom.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from chainloom.llm.quality_rules import apply_quality_rules
-from chainloom.llm.ragged import from_lists
+from chainloom.llm.ragged import Ragged
 from chainloom.llm.substring_dedup import remove_repeated_passages
 from chainloom.llm.suffix_dedup import remove_repeated_bytes
 from chainloom.llm.token_counts import UnigramModel, count_tokens
@@ -98,11 +98,10 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """The token ids of each document, and the bytes that they decode to."""
     vocabulary = byte_bpe.ByteBpe.from_file(tokenizer_file(BPE_RANKS_FILE, tokenizer_dir))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    decoded = byte_bpe.decode(encoded, vocabulary)
-    return annotate(decoded, _id_digests, "ids_sha256 string", "token_ids").selectExpr(
-        "doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) as decoded_sha256"
-    )
+    docs = read_table(spark, data_dir, "documents")
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    digested = byte_bpe.round_trip(docs, vocabulary, _token_digests, columns)
+    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,5 +159,6 @@ def _word_digests(texts: pa.Array) -> tuple:
     return ([hashlib.sha256(b" ".join(text.split())).hexdigest() for text in texts.to_pylist()],)
 
 
-def _id_digests(ids: pa.Array) -> tuple:
-    return ([hashlib.sha256(row.astype("<u4")).hexdigest() for row in from_lists(ids)],)
+def _token_digests(texts: pa.Array, ids: Ragged, decoded: Ragged) -> tuple:
+    of_ids = [hashlib.sha256(row.astype("<u4")).hexdigest() for row in ids]
+    return ids.lengths, of_ids, [hashlib.sha256(row).hexdigest() for row in decoded]

@@ -42,7 +42,7 @@ class ByteBpe:
         return type(self), (self._ranks,)
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
-        """The token ids of each text, and the byte offset in the text at which each token starts."""
+        """The token ids of each text, and the byte offset in it at which each token starts."""
         data, starts = utf8(texts), piece_starts(texts)
         slices = Ragged(data.values, np.append(starts, len(data.values)))
         pieces = slices.to_binary().dictionary_encode()

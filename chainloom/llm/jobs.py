@@ -70,7 +70,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of documents that share 85% of their 4-word shingles, link by link."""
     docs = read_table(spark, data_dir, "documents")
-    return jaccard_components(docs, n=4, threshold=0.85).select("doc_id", "n_shingles", "component_id")
+    joined = jaccard_components(docs, n=4, threshold=0.85)
+    return joined.select("doc_id", "n_shingles", "component_id")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

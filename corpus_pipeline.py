@@ -5,17 +5,22 @@ Each stage takes what the one before it kept. ``sf_dir`` holds ``documents.parqu
 columns that they were given, whatever their names, and an empty table passes through as such.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.llm import byte_bpe, jobs
 from chainloom.llm.decontamination import find_contamination
-from chainloom.llm.frames import stage, whole_text
+from chainloom.llm.frames import stage
 from chainloom.llm.jaccard_join import drop_near_duplicates
 from chainloom.llm.quality_classifier import score_quality
+from chainloom.llm.ragged import Ragged
 from chainloom.llm.substring_dedup import remove_repeated_passages
+from chainloom.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +55,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         if name in new_values:
             value = F.when(F.col("n_removed") > 0, new_values[name].cast(kind))
             row = row.withField(name, value.otherwise(F.col("row")[name]))
-    return cut.where("n_removed = 0 or n_removed < n_words").select(row.alias("row")).select("row.*")
+    kept = cut.where("n_removed = 0 or n_removed < n_words")
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,15 +75,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no tokens, and every row stays.
     """
     vocabulary = byte_bpe.ByteBpe.from_file(jobs.tokenizer_file(jobs.BPE_RANKS_FILE))
-    decoded = byte_bpe.decode(byte_bpe.encode(_wrapped(docs), vocabulary), vocabulary)
-    row = (
-        F.col("row")
-        .withField("n_tokens", F.col("n_tokens"))
-        .withField("token_ids", F.col("token_ids"))
-        .withField("round_trip", F.col("decoded") == whole_text().cast("binary"))
-        .dropFields("text")
-    )
-    return decoded.select(row.alias("row")).select("row.*")
+    columns = "n_tokens long, token_ids array<int>, round_trip boolean"
+    encoded = byte_bpe.round_trip(docs, vocabulary, _checked_tokens, columns)
+    return encoded.drop("text")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -104,6 +104,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _checked_tokens(texts: pa.Array, ids: Ragged, decoded: Ragged) -> tuple:
+    return ids.lengths, ids.to_lists(), pc.equal(decoded.to_binary(), texts.cast(pa.binary()))
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Keep the whole ``row`` in a struct, where no result column can replace one of its columns."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("sf_dir", help="the folder with the input tables")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.sf_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

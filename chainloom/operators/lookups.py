@@ -20,7 +20,7 @@ def outpoints(requests: DataFrame, outputs: DataFrame) -> DataFrame:
     """Per request for one output: its ``status`` and, if found, the lowest address and value."""
     count = requests.count()
     asked = _by_txid(requests, *OUTPOINT).where("index is not null")
-    candidates = narrowed(outputs, "tx_hash", asked)
+    candidates = narrowed(outputs, "tx_hash", asked, count)
     found = spends.lowest_matches(among(candidates, asked.select(*OUTPOINT), count))
     return attach(asked, found, *OUTPOINT, how="left").selectExpr(
         "request_id",
@@ -43,7 +43,7 @@ def transactions(
         outputs.selectExpr("tx_hash", "'outputs' as table_name", "index", "address", "value"),
         inputs.selectExpr("tx_hash", "'inputs' as table_name", "index", "in_hash", "in_index"),
     )
-    candidates = narrowed(rows, "tx_hash", asked)
+    candidates = narrowed(rows, "tx_hash", asked, count)
     return broadcast_if_small(asked, count).join(candidates, "tx_hash").drop("tx_hash")
 
 
@@ -55,7 +55,7 @@ def spenders(requests: DataFrame, inputs: DataFrame) -> DataFrame:
     """
     count = requests.count()
     asked = _by_txid(requests, "in_hash", "asked_index")
-    offered = narrowed(inputs, "in_hash", asked).selectExpr(
+    offered = narrowed(inputs, "in_hash", asked, count).selectExpr(
         "* except (in_hash)", "in_hash as funder", "explode(array(in_index, null)) as offered_index"
     )
     matches = F.expr("funder = in_hash and offered_index <=> asked_index")
@@ -66,9 +66,9 @@ def spenders(requests: DataFrame, inputs: DataFrame) -> DataFrame:
 def address_entries(requests: DataFrame, outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """The receipts and spends of the requested addresses, each address answered once."""
     count = requests.count()
-    candidates = narrowed(outputs, "address", requests)
+    candidates = narrowed(outputs, "address", requests, count)
     received = stage(among(candidates, requests.select("address"), count))
-    naming = narrowed(inputs, "in_hash", spends.as_named(received.frame))
+    naming = narrowed(inputs, "in_hash", spends.as_named(received.frame), received.rows)
     spent = spends.pairs(join_side(received), naming)
     return stacked(
         received.frame.selectExpr("address", "'received' as direction", *OUTPOINT, "value"),

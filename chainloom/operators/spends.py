@@ -62,8 +62,8 @@ def new_pairs(outputs: Increment, inputs: Increment, *of_input: str) -> DataFram
     Together with the old pairs they are all pairs, each once, in whatever order blocks arrive.
     The new rows' hashes are pushed into the scans of the old rows.
     """
-    old_inputs = narrowed(inputs.old, "in_hash", as_named(outputs.new))
-    old_outputs = narrowed(outputs.old, "tx_hash", named_outpoints(inputs.new))
+    old_inputs = narrowed(inputs.old, "in_hash", as_named(outputs.new), outputs.new_rows)
+    old_outputs = narrowed(outputs.old, "tx_hash", named_outpoints(inputs.new), inputs.new_rows)
     parts = {
         (True, True): pairs(outputs.new, inputs.new, *of_input),
         (True, False): pairs(outputs.probe(), old_inputs, *of_input),
@@ -101,8 +101,8 @@ def touched_matches(outputs: Increment, inputs: Increment) -> DataFrame:
     """
     touched = named_outpoints(inputs.new).union(outputs.new.select(*OUTPOINT))
     counts = [outputs.new_rows, inputs.new_rows]
-    candidates = complete(narrowed(outputs.old, "tx_hash", touched))
-    old = among(candidates, touched, None if None in counts else sum(counts))
+    at_most = None if None in counts else sum(counts)
+    old = among(complete(narrowed(outputs.old, "tx_hash", touched, at_most)), touched, at_most)
     match = "struct(address, cast(value as bigint) as value) as match"
     return (
         old.selectExpr(*OUTPOINT, match, "true as old")

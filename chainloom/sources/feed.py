@@ -55,9 +55,9 @@ def sort_out(feed: DataFrame) -> tuple[Chain, DataFrame]:
     count = picks.measures["rejects"]
     index = picks.frame.where("rejected is null").drop("rejected")
     ids = picks.frame.where("rejected is not null").select("arrival_id")
-    rejects = among(narrowed(feed, "arrival_id", ids), ids, count) if count else feed.limit(0)
+    suspects = narrowed(feed, "arrival_id", ids, count) if count else feed.limit(0)
     chain = Chain(feed, index, picks.rows - count, picks.measures["tip"])
-    return chain, rejects.withColumn("rules", broken_rules())
+    return chain, among(suspects, ids, count).withColumn("rules", broken_rules())
 
 
 def _pick(feed: DataFrame, which: str) -> Chain:

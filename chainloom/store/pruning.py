@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # More keys than this lie in nearly every bucket and row group, so listing them would gain nothing.
 MAX_PUSHED_KEYS = 10_000
@@ -22,21 +21,24 @@ def bloom_options(columns: Sequence[str]) -> dict[str, str]:
     return options
 
 
-def key_filter(column: str, keys: DataFrame) -> Column:
-    """A filter on the hashes or addresses in ``column`` of ``keys`` that a scan can apply.
+def narrowed(
+    rows: DataFrame, column: str, keys: DataFrame, at_most: int | None = None
+) -> DataFrame:
+    """Filter ``rows`` by the values that ``keys`` has in ``column``, in a way that scans can apply.
 
-    It lets all rows pass if the distinct keys are too many, so a join must still follow.
+    All rows pass if the distinct keys are too many, so a join must still follow. If ``keys`` is
+    known to have ``at_most`` few rows, they are fetched without a shuffle.
     """
-    wanted = keys.select(column).dropna().distinct().limit(MAX_PUSHED_KEYS + 1).toArrow()[0]
-    if len(wanted) > MAX_PUSHED_KEYS or not len(wanted):
-        return F.lit(len(wanted) > 0)
-    return F.expr(f"`{column}` in ({', '.join(map(_literal, wanted.to_pylist()))})")
-
-
-def narrowed(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """Apply the ``key_filter``; the keys are not even fetched if there are no rows to skip."""
-    is_empty = rows._jdf.queryExecution().analyzed().maxRows().contains(0)
-    return rows if is_empty else rows.where(key_filter(column, keys))
+    most_rows = rows._jdf.queryExecution().analyzed().maxRows()
+    if most_rows.isDefined() and most_rows.get() == 0:
+        return rows
+    values = keys.select(column).dropna()
+    if at_most is None or at_most > MAX_PUSHED_KEYS:
+        values = values.distinct().limit(MAX_PUSHED_KEYS + 1)
+    wanted = sorted(set(values.toArrow()[0].to_pylist()))
+    if len(wanted) > MAX_PUSHED_KEYS:
+        return rows
+    return rows.where(f"`{column}` in ({', '.join(map(_literal, wanted))})" if wanted else "false")
 
 
 def _literal(key: bytes | str | int) -> str:

@@ -125,12 +125,13 @@ def row_count(loads: Sequence[Load]) -> int | None:
     return None if None in counts else sum(counts)
 
 
-def _in_files(names: Sequence[str]) -> str:
-    return f"{_FILE} in ({', '.join(map(layouts.sql_text, names))})" if names else "false"
+def _not_skipped(loads: Sequence[Load]) -> str:
+    files = ", ".join(layouts.sql_text(name) for load in loads for name in load.skipped)
+    return f"{_FILE} not in ({files})" if files else "true"
 
 
-def _not_skipped(loads: Sequence[Load]) -> str:
-    return f"not {_in_files([name for load in loads for name in load.skipped])}"
+def _without_skipped(rows: DataFrame, loads: Sequence[Load]) -> DataFrame:
+    return rows.where(_not_skipped(loads)) if any(load.skipped for load in loads) else rows
 
 
 def _latest_per_key(rows: DataFrame, table: Table) -> DataFrame:
@@ -216,16 +217,14 @@ class Snapshot:
         table = self.tables[name]
         reader = self.spark.read.schema(table.schema)
         scans = [
-            reader.parquet(load.path)
-            .where(_not_skipped([load]))
-            .withColumn("load", F.lit(load.name))
+            _without_skipped(reader.parquet(load.path), [load]).withColumn("load", F.lit(load.name))
             for load in loads
             if load.path
         ]
         if own := [load for load in loads if not load.path]:
             names = [load.name for load in own]
             rows = table.layout.scan(self.spark, self.folder(name), table.file_schema, names)
-            scans.append(rows.where(_not_skipped(own)))
+            scans.append(_without_skipped(rows, own))
         return scans
 
     def _no_rows(self, table: Table) -> DataFrame:

@@ -4,7 +4,8 @@
    similar to any, which rules out most of a corpus early.
 2. The other sets are put in one global order, rarest n-gram first. Similar sets then share an
    n-gram of their prefixes, and meet in the group of the first set that has it, their leader.
-3. Groups are cut into cells of bounded size, and each cell is joined in a ``PrefixTree``.
+3. Groups are cut into cells of bounded size, and each cell is joined in a ``PrefixTree``. A group's
+   most central set, its hub, sits in all of them, since copies may resemble only their original.
 4. Cells of one group are joined with each other in tiles. For components, only the sets that step 3
    left outside the group's largest component take part, so a huge family of near copies costs time
    in proportion to its size.
@@ -136,14 +137,18 @@ class _Join:
 
     def components(self, docs: DataFrame) -> Staged:
         members, sets, groups = self._prepare(docs)
-        alone = groups.frame.withColumn("component", F.col("node"))
-        cells = alone.selectExpr("*", "cell as probe_cell", "true as stored", "true as probes")
+        cells = groups.frame.withColumn(
+            "cell", F.expr("explode(if(is_hub, sequence(0, cells - 1), array(cell)))")
+        ).selectExpr("*", "node as component", "cell as probe_cell", "true stored", "true probes")
         roots = lowest_connected(self._search(cells, sets.frame, spanning=True))
         if groups.measures["divided"]:
             divided = groups.frame.where("cells > 1").join(roots, "node", "left")
-            tiles = _tiles(_outsiders(divided.withColumn("component", F.coalesce("root", "node"))))
-            across = lowest_connected(self._search(tiles, sets.frame, spanning=True))
-            roots = compose([roots, across])
+            divided = divided.withColumn("component", F.coalesce("root", "node"))
+            unsettled = stage(_outsiders(divided))
+            if unsettled.rows:
+                links = self._search(_tiles(unsettled.frame), sets.frame, spanning=True)
+                roots = compose([roots, lowest_connected(links)])
+            unsettled.discard()
         rooted = sets.frame.join(roots, "node", "left").select(
             *_DIGEST, "set_id", F.coalesce("root", "node").alias("root")
         )
@@ -260,11 +265,17 @@ class _Join:
         seats = f"sum(ceil(n_shingles / {NGRAMS_PER_SEAT}))"
         sizes = seated.groupBy("leader").agg(
             F.expr("count(*) as members"),
+            F.expr("max_by(node, room - n_shingles) as hub"),
             F.expr(f"least(count(*) div 2, ceil({seats} / {self.cell_seats})) as cells"),
         )
         groups = stage(
             attach(seated, sizes.where("members > 1"), "leader").selectExpr(
-                "leader", "node", "members", "cells", "pmod(xxhash64(leader, node), cells) as cell"
+                "leader",
+                "node",
+                "members",
+                "cells",
+                "pmod(xxhash64(leader, node), cells) as cell",
+                "node = hub as is_hub",
             ),
             divided=F.expr("count_if(cells > 1)"),
         )

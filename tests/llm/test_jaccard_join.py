@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chainloom.llm import jobs
+from chainloom.llm import jaccard_join, jobs
 from chainloom.llm.jaccard_join import drop_near_duplicates, jaccard_components, similar_pairs
 from chainloom.llm.prefix_tree import PrefixTree
 from chainloom.llm.ragged import from_lists
@@ -51,6 +51,18 @@ def test_components_do_not_depend_on_how_groups_are_cut(spark, n, threshold, sea
     assert_same(results(found, *COLUMNS), brute_force.components(docs, n, threshold))
 
 
+def test_copies_that_resemble_only_their_original_need_no_tiles(spark, monkeypatch):
+    words = [f"w{number}" for number in range(120)]
+    texts = [
+        " ".join(f"{copy}.{at}" if at % 60 == 5 + copy % 50 else w for at, w in enumerate(words))
+        for copy in range(200)
+    ]
+    monkeypatch.delattr(jaccard_join, "_tiles")
+    docs = documents(spark, list(enumerate([*texts, " ".join(words)])))
+    found = jaccard_components(docs, n=4, threshold=0.872, cell_seats=8)
+    assert set(results(found, "component_id")) == {(0,)}
+
+
 def test_every_link_between_different_sets_is_listed(spark):
     docs = sorted(families(7))
     docs += [(5000, docs[0][1]), (5001, None)]

@@ -6,12 +6,16 @@ windows always meet:
 1. Winnowed probes rule out the windows that contain a string which occurs only once.
 2. Every other window has an anchor, the least hash of its short substrings. Neighbouring windows
    with the same anchor make a fragment, and fragments are dealt to shards by their anchor. Equal
-   fragments travel once, with their number.
+   fragments travel once, with their number. An anchor with too many different fragments, as in a
+   stock phrase, is replaced by ever longer ones until they spread.
 3. A shard builds the suffix array and the Burrows-Wheeler transform of its fragments, and expands
    intervals up to the minimum length (see ``bwt``). That decides, on the bytes, what is repeated.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +34,14 @@ from chainloom.llm.frames import (
 )
 from chainloom.llm.matching import Found, Matcher, bucket_count, occurs_twice, per_bucket, places
 from chainloom.llm.ragged import Ragged
+from chainloom.operators.frames import stacked
 from chainloom.operators.skew import attach, join_side
 from chainloom.store.scratch import Staged
 
 SHARD_BYTES = 8 << 20
 INDEX_BYTES = 1 << 18
 FRAGMENT_WINDOWS = 4096
+SPLIT_WAYS = 6
 
 _FRAGMENTS = "doc_id long, key long, start int, anchor long, content binary"
 _REPEATS = "anchor long, digest long, low long, high long"
@@ -61,9 +67,8 @@ def remove_repeated_bytes(
     if min_length < 1:
         raise ValueError("a repeat needs at least one byte")
     windows = Windows(min_length)
-    written = _fragments(docs, windows)
-    fragments = _split_crowded(written.frame, min_length, crowd_bytes)
-    shards = bucket_count(docs, written.measures["size"] or 0, SHARD_BYTES)
+    fragments, written = _split_crowded(_fragments(docs, windows), windows, crowd_bytes)
+    shards = bucket_count(docs, sum(table.text_bytes for table in written), SHARD_BYTES)
     distinct = (
         fragments.groupBy("anchor", "digest", "content")
         .agg(F.count("*").alias("copies"))
@@ -76,7 +81,8 @@ def remove_repeated_bytes(
         .groupBy("doc_id", "key")
         .agg(F.collect_set(span).alias("removed_spans"))
     )
-    written.discard()
+    for table in written:
+        table.discard()
     return annotate(with_facts(docs, spans.frame), _cut, _RESULT, whole_text(), "removed_spans")
 
 
@@ -119,11 +125,33 @@ class Windows:
         rows, positions = data.locate(starts)
         gaps = starts - np.arange(len(starts))
         runs = ragged.grouped(starts, rows, gaps, anchors, positions // FRAGMENT_WINDOWS)
-        firsts, sizes = runs.firsts, runs.lengths + self.length - 1
-        content = data.values[ragged.ranges(starts[firsts], sizes)]
-        content = Ragged(content, ragged.offsets_of(sizes)).to_binary()
-        rows = rows[firsts]
-        return doc_ids.take(rows), keys.take(rows), positions[firsts], anchors[firsts], content
+        rows, positions, content = self._cut_out(data, runs)
+        return doc_ids.take(rows), keys.take(rows), positions, anchors[runs.firsts], content
+
+    def finer_fragments(
+        self, width: int, contents: pa.Array, doc_ids: pa.Array, keys: pa.Array, origins: pa.Array
+    ) -> tuple:
+        """Cut fragments into runs of ``width`` windows, anchored by all bytes that those share.
+
+        The cuts are counted from each window's least substring, so equal windows still agree.
+        """
+        data = ragged.utf8(contents)
+        starts = np.flatnonzero(data.fits(self.length))
+        grams = hashing.byte_gram_hashes(data.values, self.gram)
+        least = hashing.sliding_argmin(grams, self.length - self.gram + 1)[starts]
+        cores = starts + (least - starts) % width
+        runs = ragged.grouped(starts, cores)
+        cores = cores[runs.firsts]
+        anchors = hashing.hash_slices(data.values, cores, cores + self.length - width + 1)
+        rows, positions, content = self._cut_out(data, runs)
+        positions += origins.to_numpy()[rows]
+        return doc_ids.take(rows), keys.take(rows), positions, anchors.view(np.int64), content
+
+    def _cut_out(self, data: Ragged, runs: Ragged) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The row, the position and the bytes of each run of window starts."""
+        starts, sizes = runs.values[runs.firsts], runs.lengths + self.length - 1
+        content = Ragged(data.values[ragged.ranges(starts, sizes)], ragged.offsets_of(sizes))
+        return *data.locate(starts), content.to_binary()
 
     def repeats(self, shard: pa.Table) -> pa.Table:
         """The repeated byte ranges of a shard's fragments, indexed a few anchors at a time."""
@@ -151,39 +179,41 @@ def _fragments(docs: DataFrame, windows: Windows) -> Staged:
     matcher = Matcher(windows.probes, occurs_twice)
     shared = matcher.marked_positions(corpus.select("text", "key"), expected)
     probed = corpus.join(shared.frame, "key").select("text", "doc_id", "key", "positions")
-    fragments = map_blocks(probed, windows.fragments, _FRAGMENTS)
-    written = stage(
-        fragments.withColumn("digest", F.xxhash64("content")), size=F.sum(F.length("content"))
-    )
+    written = _staged(probed, windows.fragments)
     shared.discard()
     return written
 
 
-def _split_crowded(fragments: DataFrame, length: int, crowd_bytes: int) -> DataFrame:
-    """Break the fragments of an overfull anchor into single windows, each its own anchor."""
-    crowded = stage(
-        fragments.select("anchor", "digest", F.length("content").alias("size"))
-        .distinct()
-        .groupBy("anchor")
-        .agg((F.sum("size") > crowd_bytes).alias("crowded"))
-        .where("crowded")
-    )
-    if not crowded.rows:
-        return fragments
-    shifts = F.expr(f"sequence(0, if(crowded, length(content) - {length}, 0))")
-    return (
-        attach(fragments, join_side(crowded), "anchor", how="left")
-        .withColumn("shift", F.explode(shifts))
-        .withColumn("content", F.expr(f"if(crowded, substr(content, shift + 1, {length}), content)"))
-        .selectExpr(
-            "doc_id",
-            "key",
-            "start + shift as start",
-            "if(crowded, xxhash64(anchor, content), anchor) as anchor",
-            "content",
-            "xxhash64(content) as digest",
+def _staged(rows: DataFrame, cut: Callable[..., tuple]) -> Staged:
+    return stage(map_blocks(rows, cut, _FRAGMENTS).withColumn("digest", F.xxhash64("content")))
+
+
+def _split_crowded(
+    level: Staged, windows: Windows, crowd_bytes: int
+) -> tuple[DataFrame, list[Staged]]:
+    """Fragments of which no anchor is overfull, and the tables that they are read from.
+
+    At the latest a single window is its own anchor, and then all fragments of an anchor are equal.
+    """
+    settled, written, width = [], [level], windows.length
+    while width > 1:
+        crowded = stage(
+            level.frame.select("anchor", "digest", F.length("content").alias("size"))
+            .distinct()
+            .groupBy("anchor")
+            .agg(F.sum("size").alias("size"), F.count("*").alias("fragments"))
+            .where(f"size > {crowd_bytes} and fragments > 1")
+            .select("anchor")
         )
-    )
+        if not crowded.rows:
+            break
+        width = math.ceil(width / SPLIT_WAYS)
+        settled.append(level.frame.join(join_side(crowded), "anchor", "left_anti"))
+        overfull = level.frame.join(join_side(crowded), "anchor", "left_semi")
+        finer = partial(windows.finer_fragments, width)
+        level = _staged(overfull.select("content", "doc_id", "key", "start"), finer)
+        written += [crowded, level]
+    return stacked(*settled, level.frame), written
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> tuple:

@@ -81,18 +81,26 @@ def take_landed_files(transaction: Transaction, block_folder: str, tx_folder: st
     )
     fresh = transaction.scan("summaries", transaction.loads_since(before, "summaries"))
     wanted = gaps.absent(stacked(before.read("open_summaries"), fresh), before.read("blocks"))
-    complete = assembly.complete_blocks(wanted, transaction.read("tx_replies"))
-    transaction.append(taken_files=spark.createDataFrame(landed), ready_blocks=complete)
-    _retire(transaction, wanted.join(transaction.read("ready_blocks"), "height", "left_anti"))
+    sorted_out = _sorted_out(transaction, wanted)
+    for name in ("open_summaries", "tx_replies"):
+        transaction.truncate(name)
+    transaction.append(taken_files=spark.createDataFrame(landed), **sorted_out)
 
 
-def _retire(transaction: Transaction, still_open: DataFrame) -> None:
-    """Keep only the open summaries, and the replies whose block is open or not yet announced."""
-    closed = transaction.read("summaries").join(still_open, "hash", "left_anti")
-    waiting = transaction.read("tx_replies").join(
-        closed.selectExpr("hash as block_hash"), "block_hash", "left_anti"
-    )
-    transaction.replace(open_summaries=still_open, tx_replies=waiting)
+def _sorted_out(snapshot: Snapshot, wanted: DataFrame) -> dict[str, DataFrame]:
+    """The wanted blocks that are complete, those that are not, and the replies still needed.
+
+    A reply is retired once its block has been announced and is no longer open.
+    """
+    answers = snapshot.read("tx_replies")
+    still_open = wanted.join(assembly.missing_transactions(wanted, answers), "height", "left_semi")
+    closed = snapshot.read("summaries").join(still_open, "hash", "left_anti")
+    retired = closed.selectExpr("hash as block_hash")
+    return {
+        "ready_blocks": assembly.complete_blocks(wanted, answers),
+        "open_summaries": still_open,
+        "tx_replies": answers.join(retired, "block_hash", "left_anti"),
+    }
 
 
 def source_tip(snapshot: Snapshot) -> int | None:

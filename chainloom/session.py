@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Outputs and inputs are bucketed by hash, which is only a part of the key that joins them.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Followers, streams and iterative jobs repeat more plans than the default cache holds, and a
+    # stream's own class loader would keep it from sharing their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

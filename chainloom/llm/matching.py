@@ -8,6 +8,7 @@ A task first compares its own fingerprints. What that settles is not sent to the
 bucket, so a passage in a third of all documents arrives there about once per task.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +24,7 @@ from chainloom.llm.ragged import Ragged, changes, grouped, utf8
 from chainloom.store.scratch import Staged
 
 BUCKET_RECORDS = 1 << 19
-PACKED = "bucket long, records binary"
+PACKED = "bucket int, records binary"
 
 # A place's ``tag`` and the number of its bucket together make up its fingerprint.
 PLACE = np.dtype([("tag", "<u4"), ("position", "<i4"), ("marked", "?"), ("key", "<i8")])
@@ -32,8 +33,15 @@ Found = tuple[np.ndarray, np.ndarray]
 
 
 def bucket_count(rows: DataFrame, records: float, per_bucket: int = BUCKET_RECORDS) -> int:
-    """Enough buckets for so many records, and to keep every core busy."""
-    return max(int(records // per_bucket) + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    """Enough buckets for so many records and for all cores, and equally many for each task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    needed = max(math.ceil(records / per_bucket), cores)
+    tasks = min(needed, _shuffle_partitions(rows))
+    return math.ceil(needed / tasks) * tasks
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def make_records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -56,7 +64,7 @@ def pack(routes: np.ndarray, records: np.ndarray, buckets: int) -> pa.Table:
     numbers = numbers[order]
     runs = grouped(order, numbers)
     packed = Ragged(records.take(order).view(np.uint8), runs.offsets * records.itemsize)
-    used = numbers[runs.firsts].astype(np.int64)
+    used = numbers[runs.firsts].astype(np.int32)
     return pa.table({"bucket": used, "records": packed.to_binary()})
 
 
@@ -78,8 +86,12 @@ def piles(found: Iterable[Found]) -> Iterator[Found]:
 
 
 def per_bucket(packed: DataFrame, work: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
-    """Bring the rows of each ``bucket`` together, and replace them by what ``work`` gives."""
-    return packed.groupBy("bucket").applyInArrow(lambda bucket: work(bucket), columns)
+    """Bring the rows of each ``bucket`` together, and replace them by what ``work`` gives.
+
+    Buckets are dealt to the tasks in turn. Hashing so few keys would give some tasks several.
+    """
+    dealt = packed.repartitionById(_shuffle_partitions(packed), F.col("bucket"))
+    return dealt.groupBy("bucket").applyInArrow(lambda bucket: work(bucket), columns)
 
 
 def occurs_twice(equals: Ragged) -> np.ndarray:

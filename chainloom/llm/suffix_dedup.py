@@ -72,7 +72,7 @@ def remove_repeated_bytes(
     distinct = (
         fragments.groupBy("anchor", "digest", "content")
         .agg(F.count("*").alias("copies"))
-        .withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+        .withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int"))
     )
     repeats = per_bucket(distinct, windows.repeats, _REPEATS)
     span = F.expr("struct(int(start + low) as start, int(start + high) as end)")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.llm import hashing
-from chainloom.llm.frames import annotate, keyed, stage, whole_text, with_facts
+from chainloom.llm.frames import annotate, keyed, stage, whole_text, with_facts, without
 from chainloom.llm.ragged import Ragged, offsets_of, ranges, struct_lists, utf8
 from chainloom.operators.skew import attach
 from chainloom.store.scratch import Staged
@@ -40,6 +40,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     A null or empty text has no words, so it neither hits nor is hit. A repeated item counts once,
     and one without an id hits words but is not listed. An empty benchmark hits nothing.
     """
+    return with_facts(docs, _findings(docs, benchmark, window).frame)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, with their columns as they are."""
+    findings = _findings(docs, benchmark, window)
+    contaminated = stage(findings.frame.where("contaminated").select("doc_id", "key"))
+    findings.discard()
+    return without(docs, contaminated)
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> Staged:
     if window < 1:
         raise ValueError("a window needs at least one word")
     windows = _benchmark_windows(benchmark, window)
@@ -57,7 +69,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     )
     for table in (windows, scanned):
         table.discard()
-    return with_facts(docs, facts.frame)
+    return facts
 
 
 @dataclass(frozen=True)

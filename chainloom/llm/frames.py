@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 import chainloom
 from chainloom.llm.ragged import offsets_of, portions
+from chainloom.operators.skew import join_side
 from chainloom.session import changed_settings
 from chainloom.store import scratch
 from chainloom.store.files import OwnFolder, write_bytes
@@ -98,6 +99,14 @@ def with_facts(docs: DataFrame, facts: DataFrame, **more_keys: Column) -> DataFr
     )
 
 
+def without(docs: DataFrame, unwanted: scratch.Staged) -> DataFrame:
+    """The rows whose ``doc_id`` and ``key`` are not listed. A short list needs no shuffle."""
+    name = _unused_name(docs, "unwanted")
+    listed = join_side(unwanted.select(f"struct(doc_id, key) as {name}"))
+    matches = [_key() == F.col(name)["key"], _doc_id().eqNullSafe(F.col(name)["doc_id"])]
+    return docs.join(listed, matches, "left_anti")
+
+
 def annotate(
     docs: DataFrame,
     compute: Callable[..., Sequence],

@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.graph.components import lowest_connected
-from chainloom.llm.frames import annotate, keyed, stage, with_facts
+from chainloom.llm.frames import annotate, keyed, stage, with_facts, without
 from chainloom.llm.hashing import gram_hashes, lower_ascii, mix, split_words
 from chainloom.llm.matching import Found, Matcher, occurs_under_two_keys, places
 from chainloom.llm.prefix_tree import PrefixTree
 from chainloom.llm.ragged import Ragged, changes, from_lists, utf8
 from chainloom.operators.forest import compose
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import attach
+from chainloom.operators.skew import attach, join_side
 from chainloom.store.scratch import Staged
 
 # A set takes one seat of a cell for every so many n-grams.
@@ -63,12 +63,9 @@ def drop_near_duplicates(
     agree in both ``doc_id`` and text are reduced to one.
     """
     components = _Join(Shingles(n, _exact(threshold)), cell_seats).components(docs)
-    later = components.frame.where("component_id < doc_id").select("doc_id", "key", "component_id")
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    kept = with_facts(wrapped, later).where("component_id is null")
-    if components.measures["repeated_rows"]:
-        kept = kept.dropDuplicates(["doc_id", "text"])
-    return kept.select("row.*")
+    kept = without(docs, stage(components.frame.where("component_id < doc_id")))
+    components.discard()
+    return kept.dropDuplicates(["doc_id", "text"]) if components.measures["repeated_rows"] else kept
 
 
 def similar_pairs(
@@ -205,18 +202,19 @@ class _Join:
             corpus.select("text"), members.measures["screened"] or 0
         )
         counts = shared.frame.selectExpr("key as digest", "size(positions) as n_shared")
-        hopeful = (
+        hopeful = stage(
             members.frame.where("doc_id = set_id and n_shingles > 0")
             .join(counts, "digest", "left")
             .where(f"n_shingles - n_screened + coalesce(n_shared, 0) >= {self._least_overlap()}")
-            .join(corpus, ["doc_id", "key"])
         )
+        texts = corpus.join(join_side(hopeful), ["doc_id", "key"])
         sets = stage(
-            annotate(hopeful, self.shingles.listed, "grams array<long>", "text")
+            annotate(texts, self.shingles.listed, "grams array<long>", "text")
             .select(*_DIGEST, "set_id", "n_shingles", "grams")
             .withColumn("node", F.monotonically_increasing_id())
         )
-        shared.discard()
+        for table in (shared, hopeful):
+            table.discard()
         return sets
 
     def _ordered_sets(self, sets: Staged) -> Staged:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.llm import byte_bpe, jobs
-from chainloom.llm.decontamination import find_contamination
+from chainloom.llm.decontamination import drop_contaminated
 from chainloom.llm.frames import stage
 from chainloom.llm.jaccard_join import drop_near_duplicates
 from chainloom.llm.quality_classifier import score_quality
@@ -59,14 +59,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.select(row.alias("row")).select("row.*")
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain 10 words in a row of a benchmark item, or a shorter item.
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
-    benchmark = jobs.read_table(spark, sf_dir, "benchmark")
-    marked = find_contamination(_wrapped(docs), benchmark, window=10)
-    return marked.where("not contaminated").select("row.*")
+    return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,7 +82,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
     ("quality_classifier", keep_good_quality),
     ("jaccard_join", keep_one_of_each_family),
     ("substring_dedup", cut_repeated_passages),
-    ("decontamination", drop_contaminated),
+    ("decontamination", keep_uncontaminated),
     ("byte_bpe", tokenize),
 ]
 

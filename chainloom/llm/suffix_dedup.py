@@ -40,7 +40,6 @@ from chainloom.store.scratch import Staged
 
 SHARD_BYTES = 8 << 20
 INDEX_BYTES = 1 << 18
-FRAGMENT_WINDOWS = 4096
 SPLIT_WAYS = 6
 
 _FRAGMENTS = "doc_id long, key long, start int, anchor long, content binary"
@@ -113,7 +112,10 @@ class Windows:
     def fragments(
         self, texts: pa.Array, doc_ids: pa.Array, keys: pa.Array, shared_probes: pa.Array
     ) -> tuple:
-        """Cut the windows all of whose probes are shared into runs with one anchor."""
+        """Cut the windows all of whose probes are shared into runs with one anchor.
+
+        Only periodic text keeps an anchor for long. It is cut into equal parts, which travel once.
+        """
         data, probes = ragged.utf8(texts), ragged.from_lists(shared_probes)
         grams = hashing.byte_gram_hashes(data.values, self.gram)
         is_shared = np.zeros(len(grams), bool)
@@ -122,9 +124,10 @@ class Windows:
         possible = hashing.sliding_min(stretches, self.length - self.stretch + 1)
         starts = np.flatnonzero(possible & data.fits(self.length))
         anchors = hashing.sliding_min(grams, self.length - self.gram + 1)[starts].view(np.int64)
-        rows, positions = data.locate(starts)
         gaps = starts - np.arange(len(starts))
-        runs = ragged.grouped(starts, rows, gaps, anchors, positions // FRAGMENT_WINDOWS)
+        whole = ragged.grouped(starts, data.locate(starts)[0], gaps, anchors)
+        steps = starts - whole.spread(starts[whole.firsts])
+        runs = ragged.grouped(starts, starts - steps % self.length)
         rows, positions, content = self._cut_out(data, runs)
         return doc_ids.take(rows), keys.take(rows), positions, anchors[runs.firsts], content
 

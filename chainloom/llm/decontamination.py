@@ -59,15 +59,16 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> Staged:
     scan = partial(_scan, known, sorted(windows.measures["lengths"]) or [window])
     corpus = keyed(docs).selectExpr("text", "struct(doc_id, key) as document")
     scanned = stage(annotate(corpus, scan, _SCAN, "text").drop("text"))
+    occurrences = stage(_extend(scanned.frame, windows.frame))
     facts = stage(
         scanned.frame.drop("hits")
         .distinct()
-        .join(_extend(scanned.frame, windows.frame), "document", "left")
+        .join(_by_document(occurrences.frame, windows.frame), "document", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
         .selectExpr("document.*", "* except (document)", "bigint(size(hit_words)) as n_hit")
         .withColumn("contaminated", F.col("n_hit") > 0)
     )
-    for table in (windows, scanned):
+    for table in (windows, scanned, occurrences):
         table.discard()
     return facts
 
@@ -166,10 +167,10 @@ def _scan(known: Broadcast, lengths: list[int], texts: pa.Array) -> tuple:
 
 
 def _extend(scanned: DataFrame, windows: DataFrame) -> DataFrame:
-    """The ``hit_words`` and ``item_ids`` of each ``document``.
+    """The ``start`` and ``length`` of each benchmark ``passage`` that occurs in a ``document``.
 
-    A hit is extended once per way in which its fingerprint lies in any window, and only then meets
-    the items. So a phrase that is common on both sides does not pair its occurrences.
+    A hit is extended once per way in which its fingerprint lies in any window, and then meets only
+    distinct passages. So a phrase that is common on both sides does not pair its occurrences.
     """
     hits = scanned.selectExpr("document", "inline(hits)")
     extended = (
@@ -180,12 +181,22 @@ def _extend(scanned: DataFrame, windows: DataFrame) -> DataFrame:
         .withColumn("words", F.expr("slice(context, skipped + 1, length)"))
         .selectExpr("document", "start", "array_join(words, ' ') as passage")
     )
+    return attach(extended, windows.select("passage", "length").distinct(), "passage")
+
+
+def _by_document(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``hit_words`` and ``item_ids`` of each ``document``.
+
+    A passage leads from a document to an item once, however often either of them repeats it.
+    """
     spans = "collect_set(sequence(start, start + length - 1))"
-    return (
-        extended.join(windows, "passage")
+    words = occurrences.groupBy("document").agg(
+        F.expr(f"sort_array(array_distinct(flatten({spans}))) as hit_words")
+    )
+    found = occurrences.select("document", "passage").distinct()
+    items = (
+        attach(found, windows.select("passage", "item_id").distinct(), "passage")
         .groupBy("document")
-        .agg(
-            F.expr(f"sort_array(array_distinct(flatten({spans}))) as hit_words"),
-            F.expr("sort_array(collect_set(item_id)) as item_ids"),
-        )
+        .agg(F.expr("sort_array(collect_set(item_id)) as item_ids"))
     )
+    return words.join(items, "document")

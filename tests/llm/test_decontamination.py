@@ -38,6 +38,15 @@ def test_ten_words_of_an_item_contaminate_and_nine_do_not(spark):
     assert_same(results(found, "doc_id", "n_hit", "contaminated"), expected)
 
 
+def test_a_refrain_on_both_sides_does_not_pair_its_occurrences(spark):
+    # Pairing them would make two billion rows.
+    docs = [(1, "la " * 20_000), (2, "la " * 9)]
+    items = frame(spark, [(number, "la " * 10_000) for number in range(10)], ITEMS)
+    found = find_contamination(documents(spark, docs), items)
+    expected = [(1, 20_000, list(range(10))), (2, 0, [])]
+    assert_same(results(found, "doc_id", "n_hit", "item_ids"), expected)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "a b")]), frame(spark, [], ITEMS))
     assert results(found, *COLUMNS) == [(1, 2, [], [])]

@@ -4,7 +4,7 @@ import base64
 import heapq
 import sys
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import Self
@@ -17,6 +17,7 @@ from chainloom.llm.frames import annotate, whole_text
 from chainloom.llm.pretokenizer import piece_starts
 from chainloom.llm.ragged import Ragged, from_lists, offsets_of, ranges, utf8
 
+# Only short pieces are cached, so that this number bounds the cache's bytes too.
 CACHED_PIECES = 1 << 18
 _BLOCK_BYTES = 1 << 20
 _SHORT_PIECE = 64
@@ -46,7 +47,7 @@ class ByteBpe:
         data, starts = utf8(texts), piece_starts(texts)
         slices = Ragged(data.values, np.append(starts, len(data.values)))
         pieces = slices.to_binary().dictionary_encode()
-        merged = utf8(pa.array(map(self._merged, pieces.dictionary.to_numpy(False)), pa.binary()))
+        merged = utf8(pa.array(self._merged(pieces.dictionary.to_numpy(False)), pa.binary()))
         distinct = Ragged(merged.values.view(np.int32), merged.offsets // 4)
         by_piece = distinct.take(pieces.indices.to_numpy())
         ids = Ragged(by_piece.values, by_piece.offsets[np.searchsorted(starts, data.offsets)])
@@ -71,18 +72,21 @@ class ByteBpe:
         tokens = {rank: token for token, rank in self._ranks.items()}
         return utf8(pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)]))
 
-    @cached_property
-    def _merged(self) -> Callable[[bytes], bytes]:
-        """A piece's ids as packed integers, from a cache that lasts as long as the worker."""
-        ranks = self._ranks
+    def _merged(self, pieces: Iterable[bytes]) -> list[bytes]:
+        """Each piece's ids as packed integers."""
+        cached, merge = self._cached_merge, self._merge
+        return [cached(piece) if len(piece) <= _SHORT_PIECE else merge(piece) for piece in pieces]
 
-        @lru_cache(CACHED_PIECES)
-        def merged(piece: bytes) -> bytes:
-            merge = _merge_short if len(piece) <= _SHORT_PIECE else _merge_long
-            parts = [piece] if piece in ranks else merge(piece, ranks.get)
-            return array("i", [ranks[part] for part in parts]).tobytes()
+    @cached_property
+    def _cached_merge(self) -> Callable[[bytes], bytes]:
+        """``_merge`` behind a cache that lasts as long as the worker."""
+        return lru_cache(CACHED_PIECES)(self._merge)
 
-        return merged
+    def _merge(self, piece: bytes) -> bytes:
+        ranks = self._ranks
+        merge = _merge_short if len(piece) <= _SHORT_PIECE else _merge_long
+        parts = [piece] if piece in ranks else merge(piece, ranks.get)
+        return array("i", [ranks[part] for part in parts]).tobytes()
 
 
 def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -151,24 +155,33 @@ def _merge_short(piece: bytes, rank_of: Callable) -> list[bytes]:
     return parts
 
 
-def _merge_long(piece: bytes, rank_of: Callable) -> list[bytes]:
-    """The same merges with a heap and linked parts, so that the time is not quadratic."""
+def _merge_long(piece: bytes, rank_of: Callable) -> Iterator[bytes]:
+    """The same merges with a heap and linked parts, so that the time is not quadratic.
+
+    A heap entry is one integer of rank and start. It is stale once that start has another rank.
+    """
     size = len(piece)
-    ends, previous = list(range(1, size + 1)), list(range(-1, size))
-    heap: list[tuple[int, int, int, int]] = []
+    ends, previous = array("i", range(1, size + 1)), array("i", range(-1, size))
+    ranks = array("q", [_NO_MERGE]) * size
+    heap: list[int] = []
 
     def offer(start: int) -> None:
-        if start >= 0 and (middle := ends[start]) < size:
-            rank = rank_of(piece[start : ends[middle]])
-            if rank is not None:
-                heapq.heappush(heap, (rank, start, middle, ends[middle]))
+        middle = ends[start]
+        rank = rank_of(piece[start : ends[middle]], _NO_MERGE) if middle < size else _NO_MERGE
+        ranks[start] = rank
+        if rank != _NO_MERGE:
+            heapq.heappush(heap, rank * size + start)
 
     for start in range(size):
         offer(start)
     while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if ends[start] == middle and ends[middle] == end:
-            ends[start], ends[middle], previous[end] = end, 0, start
-            offer(previous[start])
+        rank, start = divmod(heapq.heappop(heap), size)
+        if ranks[start] == rank:
+            middle = ends[start]
+            end = ends[middle]
+            ends[start], previous[end] = end, start
+            ends[middle], ranks[middle] = 0, _NO_MERGE
             offer(start)
-    return [piece[start:end] for start, end in enumerate(ends) if end]
+            if start:
+                offer(previous[start])
+    return (piece[start:end] for start, end in enumerate(ends) if end)

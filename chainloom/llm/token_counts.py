@@ -22,11 +22,14 @@ from chainloom.llm.ragged import Ragged, utf8
 
 # A worker starts a new trie when its trie has this many nodes, about 80 MB.
 TRIE_NODES = 1 << 19
+# Longer prefixes are hardly ever shared, so their scores are computed but not stored.
+TRIE_DEPTH = 256
 _BLOCK_BYTES = 1 << 20
 _COST_UNITS_PER_NAT = 1 << 16
 _UNKNOWN_PENALTY = 10.0
 # A score has a path's cost above this bit and its token count below, so ties go to fewer tokens.
 _COUNT_BITS = 32
+_COUNT_MASK = (1 << _COUNT_BITS) - 1
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -105,7 +108,7 @@ class ScoreTrie(dict):
             self._reset()
         children, scores, tails = self._children, self._scores, self._tails
         node, path = 0, [0]
-        for character in pretoken:
+        for character in pretoken[:TRIE_DEPTH]:
             child = children.setdefault(ord(character) << 32 | node, len(scores))
             if child == len(scores):
                 tail, pieces = self._ending_pieces(tails[node] + character)
@@ -117,16 +120,27 @@ class ScoreTrie(dict):
                 tails.append(tail)
             node = child
             path.append(scores[node])
-        self[pretoken] = count = scores[node] & ((1 << _COUNT_BITS) - 1)
+        if len(pretoken) > TRIE_DEPTH:
+            return self._score_beyond(path, tails[node], pretoken[TRIE_DEPTH:]) & _COUNT_MASK
+        self[pretoken] = count = scores[node] & _COUNT_MASK
         return count
 
+    def _score_beyond(self, path: list[int], tail: str, rest: str) -> int:
+        """Go on from the scores of a ``path``, keeping only those that a piece can still follow."""
+        for character in rest:
+            tail, pieces = self._ending_pieces(tail + character)
+            path.append(min([path[back] + score for back, score in pieces]))
+            del path[: -len(tail) - 1]
+        return path[-1]
+
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add ``n_pretokens`` and ``n_tokens``, the length of the text's most probable segmentation.
 
     As in SentencePiece, a space is put in front of the text. A pre-token is a line feed, or a run
     of spaces with what follows it up to the next space or line feed. Of equally probable
-    segmentations the shorter counts. A null or empty text has no tokens. Nothing is shuffled.
+    segmentations the shorter counts. A null or empty text has no tokens, and a pre-token of any
+    length is counted whole without outgrowing the trie. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -53,6 +53,15 @@ def test_ids_match_for_all_scripts_and_for_very_long_pieces():
     assert [row.tolist() for row in ids] == known.encode_ordinary_batch(texts)
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.text("aaeehnst日é", min_size=65, max_size=400))
+def test_long_pieces_merge_alike_and_stay_out_of_the_cache(piece):
+    own, known = vocabularies()
+    before = own._cached_merge.cache_info()
+    assert own.encode(pa.array([piece]))[0].values.tolist() == known.encode_ordinary(piece)
+    assert own._cached_merge.cache_info() == before
+
+
 def test_documents_make_the_round_trip_with_their_offsets(spark):
     own, known = vocabularies()
     docs, expected = tangled(6), []
@@ -119,6 +128,16 @@ def test_a_shared_prefix_is_scored_once_and_a_full_trie_starts_anew(monkeypatch)
     assert [trie[word] for word in words] == counts
 
 
+@pytest.mark.parametrize("depth", [1, 2, 7])
+def test_a_pretoken_deeper_than_the_trie_is_counted_whole_but_not_stored(monkeypatch, depth):
+    monkeypatch.setattr(token_counts, "TRIE_DEPTH", depth)
+    rng = Random(depth)
+    for size in range(depth + 1, 150):
+        trie, pretoken = UnigramModel(PIECES).trie, "".join(rng.choices("aaabbbé日", k=size))
+        assert trie[pretoken] == best_segmentation(pretoken)[1]
+        assert (trie.nodes, len(trie)) == (depth + 1, 0)
+
+
 def test_counts_come_close_to_those_of_the_vocabulary_s_own_tokenizer(spark, small_dir):
     model = sentencepiece.SentencePieceProcessor(str(jobs.tokenizer_file(jobs.PIECE_MODEL_FILE)))
     true = sum(len(model.encode(text)) for (text,) in stored_rows(small_dir, "documents", "text"))

@@ -6,9 +6,10 @@
    n-gram of their prefixes, and meet in the group of the first set that has it, their leader.
 3. Groups are cut into cells of bounded size, and each cell is joined in a ``PrefixTree``. A group's
    most central set, its hub, sits in all of them, since copies may resemble only their original.
-4. Cells of one group are joined with each other in tiles. For components, only the sets that step 3
-   left outside the group's largest component take part, so a huge family of near copies costs time
-   in proportion to its size.
+4. Cells of one group are joined with each other in tiles. For components, each large family that
+   step 3 found is a part by itself, and is probed only by the other sets that share enough n-grams
+   with the family as a whole. So huge families of near copies cost time in proportion to their
+   size, also where several lie in one group.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.graph.components import lowest_connected
@@ -33,7 +34,13 @@ from chainloom.store.scratch import Staged
 
 # A set takes one seat of a cell for every so many n-grams.
 NGRAMS_PER_SEAT = 512
+# A component is a large family if it fills more than a cell and one part in so many of its group.
+FAMILY_ONE_IN = 32
 
+# The part of a group that holds all sets outside its large families.
+_MIXED = -1
+_TILE = ["leader", "part", "cell", "probe_cell"]
+_MEETS_ITSELF = ["cell as probe_cell", "true as stored", "true as probes"]
 _DIGEST = ["digest", "check"]
 _SUMMARY = "n_shingles long, n_screened long, digest long, check long"
 
@@ -134,18 +141,9 @@ class _Join:
 
     def components(self, docs: DataFrame) -> Staged:
         members, sets, groups = self._prepare(docs)
-        cells = groups.frame.withColumn(
-            "cell", F.expr("explode(if(is_hub, sequence(0, cells - 1), array(cell)))")
-        ).selectExpr("*", "node as component", "cell as probe_cell", "true stored", "true probes")
-        roots = lowest_connected(self._search(cells, sets.frame, spanning=True))
+        roots = lowest_connected(self._search(_cells(groups.frame), sets.frame, spanning=True))
         if groups.measures["divided"]:
-            divided = groups.frame.where("cells > 1").join(roots, "node", "left")
-            divided = divided.withColumn("component", F.coalesce("root", "node"))
-            unsettled = stage(_outsiders(divided))
-            if unsettled.rows:
-                links = self._search(_tiles(unsettled.frame), sets.frame, spanning=True)
-                roots = compose([roots, lowest_connected(links)])
-            unsettled.discard()
+            roots = self._across_cells(groups.frame.where("cells > 1"), sets.frame, roots)
         rooted = sets.frame.join(roots, "node", "left").select(
             *_DIGEST, "set_id", F.coalesce("root", "node").alias("root")
         )
@@ -164,10 +162,10 @@ class _Join:
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         members, sets, groups = self._prepare(docs)
-        everyone = groups.frame.join(sets.frame.selectExpr("node", "set_id as component"), "node")
-        tiles = _tiles(everyone.selectExpr("*", "true as outsider", "cells as probe_cells"))
-        links = self._search(tiles, sets.frame, spanning=False).toDF("left_id", "right_id")
-        pairs = stage(links.where("left_id < right_id").distinct())
+        named = sets.frame.selectExpr("node", "set_id as component", f"{_MIXED} as part")
+        everyone = groups.frame.join(named, "node")
+        links = self._search(_tiles(everyone, everyone), sets.frame, spanning=False)
+        pairs = stage(links.selectExpr("least(a, b) left_id", "greatest(a, b) right_id").distinct())
         for table in (sets, groups):
             table.discard()
         return pairs.frame, members.frame.select("doc_id", "key", "n_shingles", "set_id")
@@ -280,50 +278,129 @@ class _Join:
         nodes.discard()
         return groups
 
+    def _across_cells(self, groups: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+        """The ``roots`` that the links within cells gave, after the links between cells."""
+
+        def merged(known: DataFrame, tiles: DataFrame) -> DataFrame:
+            return compose([known, lowest_connected(self._search(tiles, sets, spanning=True))])
+
+        written = [placed := stage(_parts(groups, roots))]
+        if placed.rows:
+            written.append(scattered := stage(_dealt_anew(placed.frame)))
+            if scattered.rows:
+                roots = merged(roots, scattered.frame)
+                written.append(placed := stage(_parts(groups, roots)))
+            mixed = placed.frame.where(f"part = {_MIXED}")
+            written.append(probes := stage(stacked(mixed, self._near_families(placed.frame, sets))))
+            if probes.rows:
+                roots = merged(roots, _tiles(placed.frame, probes.frame))
+        for table in written:
+            table.discard()
+        return roots
+
+    def _near_families(self, placed: DataFrame, sets: DataFrame) -> DataFrame:
+        """Each node once for every ``part`` that is a larger family and may hold a link for it.
+
+        No member shares more tokens with a node than the whole family does, and none is smaller
+        than the family's smallest.
+        """
+        above, below = self.shingles.threshold.as_integer_ratio()
+        held = placed.join(sets, "node").selectExpr(
+            "leader", "node", "n_shingles", "family_size", "part", "explode(tokens.gram) as gram"
+        )
+        pools = (
+            held.where(f"part != {_MIXED}")
+            .groupBy("leader", "gram", F.expr("part as pool"), F.expr("family_size as pool_size"))
+            .agg(F.min("n_shingles").alias("smallest"))
+        )
+        largest = placed.groupBy("leader").agg(
+            F.expr("max_by(part, struct(family_size, part)) as largest")
+        )
+        outsiders = attach(placed, largest, "leader").where("part != largest")
+        asked = outsiders.join(sets, "node").withColumn("gram", F.explode("tokens.gram"))
+        return (
+            attach(asked, pools, "leader", "gram")
+            .where("family_size < pool_size or (family_size = pool_size and part < pool)")
+            .groupBy("leader", "pool", "node", "component", "members", "cells", "n_shingles")
+            .agg(F.count("*").alias("overlap"), F.min("smallest").alias("smallest"))
+            .withColumn("both_sizes", F.expr("n_shingles + greatest(smallest, overlap)"))
+            .where(f"overlap * {above + below} >= both_sizes * {above}")
+            .selectExpr("leader", "pool as part", "node", "component", "members", "cells")
+        )
+
     def _search(self, tiles: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
         links = partial(_links, self.shingles.threshold, spanning)
         return (
-            tiles.select("leader", "cell", "probe_cell", "node", "component", "stored", "probes")
+            tiles.select(*_TILE, "node", "component", "stored", "probes")
             .join(sets.selectExpr("node", "n_shingles", "tokens.count", "tokens.gram"), "node")
-            .groupBy("leader", "cell", "probe_cell")
+            .groupBy(*_TILE)
             .applyInArrow(lambda tile: links(tile), "a long, b long")
         )
 
 
-def _outsiders(groups: DataFrame) -> DataFrame:
-    """Mark the nodes outside their group's largest component; drop the groups that have none."""
-    largest = (
-        groups.groupBy("leader", "component")
-        .count()
-        .groupBy("leader")
-        .agg(F.max(F.struct("count", "component")).alias("largest"))
+def _cells(groups: DataFrame) -> DataFrame:
+    """Let each cell meet itself, with its group's hub in it."""
+    seats = F.expr("explode(if(is_hub, sequence(0, cells - 1), array(cell)))")
+    return groups.withColumn("cell", seats).selectExpr(
+        "*", "node as component", f"{_MIXED} as part", *_MEETS_ITSELF
     )
+
+
+def _parts(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each node's ``component`` and ``part``, and drop the groups that are one component.
+
+    ``family_size`` counts the members of a large family, and is 0 in the mixed part.
+    """
+    nodes = groups.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
+    is_family = f"count * cells > members and count * {FAMILY_ONE_IN} >= members"
     return (
-        attach(groups, largest, "leader")
-        .where("largest.count < members")
-        .withColumn("outsider", F.expr("component != largest.component"))
-        .withColumn("probe_cells", F.expr("ceil((members - largest.count) / members * cells)"))
+        attach(nodes, nodes.groupBy("leader", "component").count(), "leader", "component")
+        .where("count < members")
+        .withColumn("part", F.expr(f"if({is_family}, component, {_MIXED})"))
+        .withColumn("family_size", F.expr(f"if({is_family}, count, 0)"))
+        .select("leader", "part", "node", "component", "members", "cells", "family_size")
     )
 
 
-def _tiles(groups: DataFrame) -> DataFrame:
-    """Let each of a group's ``probe_cells`` of outsiders meet each of its cells."""
-    kept = "leader", "node", "component"
-    stored = groups.selectExpr(
-        *kept,
-        "cell",
-        "explode(sequence(0, probe_cells - 1)) as probe_cell",
-        "true as stored",
-        "false as probes",
+def _dealt_anew(placed: DataFrame) -> DataFrame:
+    """Other cells for the mixed parts that fill more than two.
+
+    A family without the hub has one piece in each of its group's cells. New cells connect those.
+    """
+    mixed = placed.where(f"part = {_MIXED}")
+    sizes = mixed.groupBy("leader").agg(F.expr("ceil(count(*) * max(cells / members)) as filled"))
+    return (
+        attach(mixed, sizes.where("filled > 2"), "leader")
+        .withColumn("cell", F.expr("pmod(xxhash64(node, leader), filled)"))
+        .selectExpr("*", *_MEETS_ITSELF)
     )
-    probes = groups.where("outsider").selectExpr(
-        *kept,
-        "explode(sequence(0, cells - 1)) as cell",
-        "pmod(xxhash64(node), probe_cells) as probe_cell",
-        "false as stored",
-        "true as probes",
+
+
+def _tiles(stored: DataFrame, probes: DataFrame) -> DataFrame:
+    """Cut both sides of each ``part`` into cells, and let each meet all cells of the other side.
+
+    The mixed part has the same nodes on both sides, so half of its tiles suffice.
+    """
+    kept = "leader", "part", "node", "component", "cells / members as share"
+    sides = stacked(
+        stored.selectExpr(*kept, "true as stored", "false as probes"),
+        probes.selectExpr(*kept, "false as stored", "true as probes"),
+    )
+    sizes = sides.groupBy("leader", "part").agg(
+        F.expr("ceil(count_if(stored) * max(share)) as cells"),
+        F.expr("ceil(count_if(probes) * max(share)) as probe_cells"),
+    )
+
+    def seats(side: str, cells: str) -> Column:
+        own = f"array(pmod(xxhash64(node), {cells}))"
+        return F.expr(f"explode(if({side}, {own}, sequence(0, {cells} - 1)))")
+
+    return (
+        attach(sides, sizes.where("probe_cells > 0"), "leader", "part")
+        .withColumn("cell", seats("stored", "cells"))
+        .withColumn("probe_cell", seats("probes", "probe_cells"))
+        .where(f"part != {_MIXED} or cell <= probe_cell")
     )
-    return stacked(stored, probes)
 
 
 def _links(threshold: Fraction, spanning: bool, tile: pa.Table) -> pa.Table:

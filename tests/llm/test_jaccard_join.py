@@ -1,5 +1,6 @@
 """The Jaccard join, against a comparison of all pairs."""
 
+from collections import Counter
 from fractions import Fraction
 from random import Random
 
@@ -90,3 +91,35 @@ def test_the_report_on_sample_documents(spark, small_dir):
     docs = stored_rows(small_dir, "documents", "doc_id", "text")
     expected = brute_force.components(docs, 4, "0.85")
     assert_same(results(jobs.jaccard_join(spark, small_dir), "*"), expected)
+
+
+def neighbouring_families(copies: int) -> list[list[str]]:
+    """Six families of three bodies with two footers; the bodies are rarer, so they group them."""
+    rng = Random(9)
+    bodies = [[f"body{body}.{at}" for at in range(80)] for body in range(3)]
+    footers = [[f"footer{footer}.{at}" for at in range(20)] for footer in range(2)]
+    texts = [body + footer for body in bodies for footer in footers for _ in range(copies)]
+    for number, words in enumerate(texts):
+        words.insert(rng.randrange(len(words)), f"own{number}")
+    return texts
+
+
+def family_sizes(spark, texts: list[list[str]]) -> list[int]:
+    docs = documents(spark, [(number, " ".join(words)) for number, words in enumerate(texts)])
+    joined = jaccard_components(docs, n=1, threshold=0.8, cell_seats=12)
+    return sorted(Counter(results(joined, "component_id")).values())
+
+
+def test_large_families_of_one_group_are_told_apart_without_tiles(spark, monkeypatch):
+    monkeypatch.delattr(jaccard_join, "_tiles")
+    assert family_sizes(spark, neighbouring_families(60)) == [60] * 6
+
+
+def test_a_single_link_between_large_families_is_found_right_on_the_threshold(spark):
+    texts = neighbouring_families(60)
+    for body, fillers in enumerate([(0, 0), (0, 1)]):
+        shared = [f"body{body}.{at}" for at in range(80)]
+        for footer, filler in enumerate(fillers):
+            # The two texts of the first body share 80 of 100 words, those of the second 80 of 101.
+            texts.append(shared + [f"footer{footer}.{at}" for at in range(10 + filler)])
+    assert family_sizes(spark, texts) == [60, 60, 61, 61, 122]

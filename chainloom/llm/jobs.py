@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from chainloom.llm import byte_bpe
 from chainloom.llm.decontamination import find_contamination
-from chainloom.llm.frames import annotate
 from chainloom.llm.jaccard_join import jaccard_components
 from chainloom.llm.language_id import fit_language_model, identify_language
 from chainloom.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
@@ -90,8 +89,8 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words left of each document without the 13-word windows that an earlier one has."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=13)
-    digested = annotate(cut, _word_digests, "kept_sha256 string", F.col("kept_text").cast("binary"))
-    return digested.select("doc_id", "n_words", "n_removed", "kept_sha256")
+    words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def byte_bpe_round_trip(
@@ -156,10 +155,6 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~_label_held_out())
 
 
-def _word_digests(texts: pa.Array) -> tuple:
-    return ([hashlib.sha256(b" ".join(text.split())).hexdigest() for text in texts.to_pylist()],)
-
-
 def _token_digests(texts: pa.Array, ids: Ragged, decoded: Ragged) -> tuple:
     of_ids = [hashlib.sha256(row.astype("<u4")).hexdigest() for row in ids]
     return ids.lengths, of_ids, [hashlib.sha256(row).hexdigest() for row in decoded]

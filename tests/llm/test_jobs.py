@@ -1,5 +1,6 @@
 """The reports against their SQL, and the classifiers on the labels that they were not shown."""
 
+import hashlib
 import shutil
 import zlib
 
@@ -11,7 +12,7 @@ import pytest
 from chainloom import sqlfiles
 from chainloom.llm import jobs
 from tests.comparing import assert_same_table
-from tests.llm.corpora import stored_rows
+from tests.llm.corpora import assert_same, results, stored_rows
 
 CLASSIFIERS = {"quality": jobs.quality_classifier, "toxic": jobs.toxicity}
 
@@ -29,6 +30,15 @@ def test_report_matches_its_sql(spark, medium_dir, job):
     assert_same_table(job(spark, medium_dir).toArrow(), expected)
 
 
+def test_kept_words_are_digested_with_one_space_for_any_ascii_white_space(spark, tmp_path):
+    texts = [None, "", " \r\n", "\ta\vb\f\fc \n d  ", "\xa0a\x85b\u2003\x1c", "\x00 a \x00"]
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    spaced = [b" ".join((text or "").encode().split()) for text in texts]
+    expected = [(number, hashlib.sha256(words).hexdigest()) for number, words in enumerate(spaced)]
+    assert_same(results(jobs.substring_dedup(spark, tmp_path), "doc_id", "kept_sha256"), expected)
+
+
 @pytest.mark.parametrize(("column", "least_recall"), [("quality", 0.95), ("toxic", 0.85)])
 def test_held_out_labels_of_both_classes_are_predicted(spark, large_dir, column, least_recall):
     report = CLASSIFIERS[column](spark, large_dir).toPandas()

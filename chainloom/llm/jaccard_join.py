@@ -27,9 +27,10 @@ from chainloom.llm.hashing import gram_hashes, lower_ascii, mix, split_words
 from chainloom.llm.matching import Found, Matcher, occurs_under_two_keys, places
 from chainloom.llm.prefix_tree import PrefixTree
 from chainloom.llm.ragged import Ragged, changes, from_lists, utf8
+from chainloom.llm.rarity import rarest_first
 from chainloom.operators.forest import compose
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import attach, join_side
+from chainloom.operators.skew import among, attach, join_side
 from chainloom.store.scratch import Staged
 
 # A set takes one seat of a cell for every so many n-grams.
@@ -209,24 +210,17 @@ class _Join:
         sets = stage(
             annotate(texts, self.shingles.listed, "grams array<long>", "text")
             .select(*_DIGEST, "set_id", "n_shingles", "grams")
-            .withColumn("node", F.monotonically_increasing_id())
+            .withColumn("node", F.monotonically_increasing_id()),
+            grams=F.sum("n_shingles"),
         )
         for table in (shared, hopeful):
             table.discard()
         return sets
 
     def _ordered_sets(self, sets: Staged) -> Staged:
-        """Order each set's ``tokens`` by how many sets have them, and leave out its lone ones."""
-        held = sets.frame.select("node", F.explode("grams").alias("gram"))
-        counts = held.groupBy("gram").count().where("count > 1")
-        ordered = stage(
-            attach(held, counts, "gram")
-            .repartition("node")
-            .groupBy("node")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("tokens"))
-            .join(sets.frame.drop("grams"), "node")
-            .where(f"size(tokens) >= {self._least_overlap()}")
-        )
+        """Order each set's ``grams`` by how many sets have them, and leave out its lone ones."""
+        shared = rarest_first(sets.frame, sets.measures["grams"] or 0)
+        ordered = stage(shared.where(f"size(grams) >= {self._least_overlap()}"))
         sets.discard()
         return ordered
 
@@ -241,8 +235,8 @@ class _Join:
         prefixes = sets.selectExpr(
             "node",
             "n_shingles",
-            "bigint(size(tokens)) as n_tokens",
-            f"posexplode(slice(tokens.gram, 1, int(size(tokens) - {self._least_overlap()} + 1)))"
+            "bigint(size(grams)) as n_tokens",
+            f"posexplode(slice(grams, 1, int(size(grams) - {self._least_overlap()} + 1)))"
             " as (place, gram)",
         )
         leaders = prefixes.groupBy("gram").agg(
@@ -286,6 +280,11 @@ class _Join:
 
         written = [placed := stage(_parts(groups, roots))]
         if placed.rows:
+            # Few sets are still undecided, and each of the steps below reads or shuffles them.
+            undecided = stage(among(sets, placed.frame.select("node"), placed.rows))
+            written.append(undecided)
+            # Near copies compress so well that Spark would take many of them for a small table.
+            sets = undecided.frame.hint("merge")
             written.append(scattered := stage(_dealt_anew(placed.frame)))
             if scattered.rows:
                 roots = merged(roots, scattered.frame)
@@ -306,7 +305,7 @@ class _Join:
         """
         above, below = self.shingles.threshold.as_integer_ratio()
         held = placed.join(sets, "node").selectExpr(
-            "leader", "node", "n_shingles", "family_size", "part", "explode(tokens.gram) as gram"
+            "leader", "node", "n_shingles", "family_size", "part", "explode(grams) as gram"
         )
         pools = (
             held.where(f"part != {_MIXED}")
@@ -317,7 +316,7 @@ class _Join:
             F.expr("max_by(part, struct(family_size, part)) as largest")
         )
         outsiders = attach(placed, largest, "leader").where("part != largest")
-        asked = outsiders.join(sets, "node").withColumn("gram", F.explode("tokens.gram"))
+        asked = outsiders.join(sets, "node").withColumn("gram", F.explode("grams"))
         return (
             attach(asked, pools, "leader", "gram")
             .where("family_size < pool_size or (family_size = pool_size and part < pool)")
@@ -332,7 +331,7 @@ class _Join:
         links = partial(_links, self.shingles.threshold, spanning)
         return (
             tiles.select(*_TILE, "node", "component", "stored", "probes")
-            .join(sets.selectExpr("node", "n_shingles", "tokens.count", "tokens.gram"), "node")
+            .join(sets.select("node", "n_shingles", "counts", "grams"), "node")
             .groupBy(*_TILE)
             .applyInArrow(lambda tile: links(tile), "a long, b long")
         )
@@ -405,7 +404,7 @@ def _tiles(stored: DataFrame, probes: DataFrame) -> DataFrame:
 
 def _links(threshold: Fraction, spanning: bool, tile: pa.Table) -> pa.Table:
     """The links between the components of a tile's sets: all, or just enough to connect them."""
-    sets = _ranked(*(from_lists(tile[name].combine_chunks()) for name in ("count", "gram")))
+    sets = _ranked(*(from_lists(tile[name].combine_chunks()) for name in ("counts", "grams")))
     sizes, components = tile["n_shingles"].to_numpy(), tile["component"].to_numpy().copy()
     stored, probes = (np.flatnonzero(tile[name].to_numpy()) for name in ("stored", "probes"))
     tree = PrefixTree(sets.take(stored), sizes[stored])

@@ -14,6 +14,9 @@ from chainloom.llm import jaccard_join, jobs
 from chainloom.llm.jaccard_join import drop_near_duplicates, jaccard_components, similar_pairs
 from chainloom.llm.prefix_tree import PrefixTree
 from chainloom.llm.ragged import from_lists
+from chainloom.llm.rarity import rarest_first
+from tests.builders import frame
+from tests.comparing import executed_nodes
 from tests.llm import brute_force
 from tests.llm.corpora import assert_same, documents, edited, prose, results, stored_rows, tangled
 
@@ -123,3 +126,30 @@ def test_a_single_link_between_large_families_is_found_right_on_the_threshold(sp
             # The two texts of the first body share 80 of 100 words, those of the second 80 of 101.
             texts.append(shared + [f"footer{footer}.{at}" for at in range(10 + filler)])
     assert family_sizes(spark, texts) == [60, 60, 61, 61, 122]
+
+
+def test_no_shuffle_has_a_row_for_each_ngram(spark, monkeypatch):
+    stage, shuffled = jaccard_join.stage, []
+
+    def counting(rows, **measures):
+        for exchange in executed_nodes(rows, "Exchange"):
+            shuffled.append(exchange.metrics().apply("shuffleRecordsWritten").value())
+        return stage(rows, **measures)
+
+    monkeypatch.setattr(jaccard_join, "stage", counting)
+    bodies = [[f"body{body}.{at}" for at in range(1000)] for body in range(5)]
+    texts = [[*body, ending] for body in bodies for ending in ("yes", "no")]
+    assert family_sizes(spark, texts) == [2] * 5
+    assert 0 < max(shuffled) < sum(map(len, texts)) / 4
+
+
+def test_shared_ngrams_are_ordered_by_their_counts_in_all_sets(spark):
+    rng = Random(4)
+    pool = [rng.randrange(-(2**63), 2**63) for _ in range(900)]
+    sets = [sorted({7, *rng.sample(pool, 6)}) for _ in range(300)] + [[], [1, 2]]
+    counts = Counter(gram for one in sets for gram in one)
+    rows = frame(spark, list(enumerate(sets)), "node long, grams array<long>").repartition(3)
+    found = results(rarest_first(rows, counts.total()), "node", "counts", "grams")
+    assert [list(zip(*lists)) for _, *lists in sorted(found)] == [
+        sorted((counts[gram], gram) for gram in one if counts[gram] > 1) for one in sets
+    ]

@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 BLOCKS_PER_CYCLE = 10
 PAUSE_SECONDS = 15
 BLOCKS_PER_CATCH_UP_CYCLE = 250
+# Growing cycles stop doubling here, which bounds the work that a failure loses.
+BLOCKS_PER_GROWN_CYCLE = 128_000
 
 
 @dataclass(frozen=True)
@@ -53,20 +55,28 @@ class Follower:
         blocks_per_cycle: int = BLOCKS_PER_CYCLE,
         pause_seconds: float = PAUSE_SECONDS,
         until_caught_up: bool = False,
+        growing: bool = False,
     ) -> Cycle:
         """Repeat cycles for ever, or until no complete block is left to append.
 
         Whenever the follower has caught up, the table ``missing_ranges`` lists what stays missing.
+
+        Every cycle searches the stored tables, so a long backlog in cycles of one size costs its
+        length times theirs. With ``growing``, each full cycle is followed by one twice as large,
+        until the follower has caught up and returns to ``blocks_per_cycle``.
         """
-        reported = None
+        reported, size = None, blocks_per_cycle
         while True:
-            cycle = self.cycle(blocks_per_cycle)
-            if cycle.appended < blocks_per_cycle:
+            cycle = self.cycle(size)
+            if cycle.appended < size:
+                size = blocks_per_cycle
                 if reported != (cycle.tip, cycle.missing):
                     reported = (cycle.tip, cycle.missing)
                     self._report_missing(cycle.tip)
                 if until_caught_up:
                     return cycle
+            elif growing and 2 * size <= BLOCKS_PER_GROWN_CYCLE:
+                size *= 2
             sleep(pause_seconds)
 
     def cycle(self, blocks: int = BLOCKS_PER_CYCLE) -> Cycle:
@@ -95,7 +105,8 @@ class Follower:
 def _append_lowest(transaction: Transaction, count: int) -> int:
     """Choose by the heights alone, and read only the chosen blocks, however long the backlog is."""
     heights = transaction.read("ready_blocks").select("height")
-    waiting = gaps.absent(heights, transaction.read("blocks"))
+    # A broadcast would take all stored heights through the driver in every cycle.
+    waiting = gaps.absent(heights, transaction.read("blocks").hint("merge"))
     with Scratch(transaction.spark) as scratch:
         lowest = scratch.stage(waiting.orderBy("height").limit(count))
         if lowest.rows:
@@ -148,10 +159,10 @@ def follow_catch_up(
 ) -> DataFrame:
     """Follow until every complete block is stored, and give the spends that this resolved.
 
-    All replies have landed already, so the cycles are large and follow each other without a pause.
+    All replies have landed already, so the cycles grow and follow each other without a pause.
     """
     follower = _follower(spark, data_dir)
-    follower.run(blocks_per_cycle, pause_seconds=0, until_caught_up=True)
+    follower.run(blocks_per_cycle, pause_seconds=0, until_caught_up=True, growing=True)
     return display(follower.ledger.views()["spent"])
 
 

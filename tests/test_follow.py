@@ -95,3 +95,18 @@ def test_a_late_reply_with_a_lower_id_completes_its_block(spark, tmp_path):
     assert blocks_seen_and_replies_kept() == (1, 1, 1)
     land(tmp_path / "txs", [reply(7, answers[2]), reply(8, answers[0])], TX_REPLIES)
     assert blocks_seen_and_replies_kept() == (2, 2, 0)
+
+
+def test_catching_up_doubles_its_cycles_and_resolves_the_same_spends(
+    spark, tangled_dir, monkeypatch
+):
+    cycle, sizes = Follower.cycle, []
+
+    def recording(follower: Follower, blocks: int) -> Cycle:
+        sizes.append(blocks)
+        return cycle(follower, blocks)
+
+    monkeypatch.setattr(Follower, "cycle", recording)
+    spent = follow.follow_catch_up(spark, tangled_dir, blocks_per_cycle=3)
+    assert len(sizes) > 1 and sizes == [3 << number for number in range(len(sizes))]
+    assert_matches_sql(spent, sqlfiles.statement("follow_catch_up"), tangled_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chainloom.graph.payments import parties
 from chainloom.operators.coins import coins_of
 from chainloom.operators.forest import compose, find_roots
-from chainloom.operators.skew import attach
+from chainloom.operators.skew import attach, join_side
 from chainloom.sources.dataset import Dataset
 from chainloom.store.scratch import Staged, materialize, stage
 
@@ -19,9 +19,8 @@ def merge_by_modularity(edges: DataFrame) -> tuple[DataFrame, float]:
     number of communities that can still gain at least halves per level, and levels follow each
     other for as long as modularity rises at all.
     """
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) as (a, b)", "weight")
-    graph = _summed(both_ways)
-    nodes = _weighed(graph.frame)
+    graph = _summed(edges)
+    nodes = _weighed(_both_ways(graph.frame))
     levels: list[DataFrame] = []
     while (links := _merge_links(graph.frame, nodes)).rows:
         roots = find_roots(links).select("node", "root")
@@ -30,7 +29,7 @@ def merge_by_modularity(edges: DataFrame) -> tuple[DataFrame, float]:
             .join(roots.toDF("b", "root_b"), "b", "left")
             .selectExpr("coalesce(root_a, a) as a", "coalesce(root_b, b) as b", "weight")
         )
-        weighed = _weighed(merged.frame)
+        weighed = _weighed(_both_ways(merged.frame))
         if _modularity(weighed) <= _modularity(nodes):
             break
         for superseded in (graph, nodes, links):
@@ -41,7 +40,13 @@ def merge_by_modularity(edges: DataFrame) -> tuple[DataFrame, float]:
 
 
 def _summed(edges: DataFrame) -> Staged:
-    return stage(edges.groupBy("a", "b").agg(F.expr("sum(weight) as weight")))
+    """Each edge once, from its lower end, so that it is also stored and joined only once."""
+    ordered = edges.selectExpr("least(a, b) as a", "greatest(a, b) as b", "weight")
+    return stage(ordered.groupBy("a", "b").agg(F.expr("sum(weight) as weight")))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, a, b, b, a) as (a, b)", "* except (a, b)")
 
 
 def _weighed(graph: DataFrame) -> Staged:
@@ -67,17 +72,17 @@ def _merge_links(graph: DataFrame, nodes: Staged) -> Staged:
     """
     degrees = nodes.frame.selectExpr("a", "cast(degree as double)")
     by_chance = f"degree_a * degree_b / {nodes.measures['total'] or 1}"
-    choices = materialize(
+    gains = (
         graph.where("a != b")
         .join(degrees.toDF("a", "degree_a"), "a")
         .join(degrees.toDF("b", "degree_b"), "b")
         .selectExpr("a", "b", f"(weight - {by_chance}) / sqrt(degree_a * degree_b) as gain")
         .where("gain > 0")
-        .groupBy(F.expr("a as node"))
-        .agg(F.expr("min_by(b, struct(-gain, b)) as parent"))
     )
-    downward = choices.where("node > parent").selectExpr("parent as node", "node as parent")
-    return stage(choices.join(downward, ["node", "parent"], "left_anti"))
+    choices = _both_ways(gains).groupBy("a").agg(F.expr("min(struct(-gain, b)).b as b"))
+    pairs = choices.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    links = pairs.agg(F.expr("max(a) as node"))
+    return stage(links.selectExpr("node", "if(node = high, low, high) as parent"))
 
 
 def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +110,7 @@ def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("min(address) as community_id"), F.expr("count(*) as community_size")
     )
     modularity = _modularity_between_owners(ties.join(members, "node"))
-    result = attach(members, named, "root").drop("node", "root")
+    result = attach(members, join_side(stage(named)), "root").drop("node", "root")
     return result.withColumn("modularity", F.lit(modularity))
 
 

@@ -146,3 +146,21 @@ def test_communities_cover_all_owners_and_report_their_true_modularity(spark, da
     modularity = inside - sum((degree / (2 * len(ties))) ** 2 for degree in degrees.values())
     assert rows[0].modularity == pytest.approx(modularity)
     assert inside > 0.5 and modularity > 0.4
+
+
+def test_merging_communities_writes_each_edge_once(spark, monkeypatch):
+    written = []
+
+    def recording(rows, **measures):
+        written.append(stage(rows, **measures))
+        return written[-1]
+
+    monkeypatch.setattr(communities, "stage", recording)
+    edges = [(a, b, 1) for start in (0, 5) for a, b in combinations(range(start, start + 5), 2)]
+    edges += [(5, 4, 1), (1, 0, 1), (9, 9, 1)]
+    graph = frame(spark, edges, "a int, b int, weight int")
+    roots, modularity = communities.merge_by_modularity(graph)
+    found = by_hand.components(range(10), rows_of(roots))
+    assert (found[0], found[9]) == (set(range(5)), set(range(5, 10)))
+    assert modularity == pytest.approx(22 / 23 - 1 / 2)
+    assert max(table.rows for table in written) == len({frozenset(edge[:2]) for edge in edges})

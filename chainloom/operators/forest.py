@@ -1,10 +1,12 @@
 """Follow parent links to their end by pointer jumping, in a logarithmic number of passes."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.operators.frames import stacked
-from chainloom.operators.skew import attach, broadcast_if_small, may_broadcast
+from chainloom.operators.skew import attach, may_broadcast
 from chainloom.store.scratch import Staged, materialize, stage
 
 # A pass of n jumps covers n + 1 times the distance. Jumps cost little if they need no shuffle.
@@ -17,14 +19,19 @@ def find_roots(links: Staged) -> DataFrame:
 
     ``links`` has one row per node. A parent without a row of its own is a root. Nodes that lead
     into a cycle have no root and are left out. A pass moves only the nodes still under way.
+
+    Each pass looks up all links anew. Those after the first broadcast them only if all the passes
+    that a single chain would need stay within the limit of one broadcast together.
     """
-    jumps = JUMPS_BY_BROADCAST if may_broadcast(links.frame, links.rows) else JUMPS_BY_SHUFFLE
+    most_passes = 1 + math.ceil(math.log(links.rows + 1, JUMPS_BY_BROADCAST + 1))
     moving = links.frame.selectExpr("*", "parent as root", "1L as depth", "false as arrived")
     finished: list[DataFrame] = []
     while True:
         known = stacked(moving, *finished)
         onward = known.selectExpr("node as via", "struct(root, depth, arrived) as onward")
-        onward = broadcast_if_small(onward, links.rows)
+        jumps = JUMPS_BY_SHUFFLE
+        if may_broadcast(onward, links.rows * (most_passes if finished else 1)):
+            onward, jumps = F.broadcast(onward), JUMPS_BY_BROADCAST
         for _ in range(jumps):
             moving = _jump(moving, onward)
         result = stage(moving, arrived=F.count_if("arrived"))

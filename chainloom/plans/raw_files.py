@@ -42,7 +42,7 @@ def load_block_files(
         ledger.create(rules, partition, buckets)
         with ledger.transaction() as transaction:
             transaction.publish(**reports)
-        load_chain(ledger, files.main_chain.between(start, end))
+        load_chain(ledger, files.chain_to_load().between(start, end))
     refresh_statistics(ledger)
     ledger.register_views()
     return ledger

@@ -1,6 +1,6 @@
 """The raw block files of a stopped node: unordered, with repeats, stale branches and damage."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,6 +88,15 @@ class DecodedFiles:
         index = stage(main_chain.number_main_chain(self._headers), tip=F.max("height"))
         return Chain(self.records, index.frame, index.rows, index.measures["tip"])
 
+    def chain_to_load(self) -> Chain:
+        """``main_chain`` with a checksum in place of the two hashes in its index.
+
+        The write of each table broadcasts the index again, and hashes would be most of its bytes.
+        """
+        chain, checksum = self.main_chain, F.hash("hash").alias("checksum")
+        index = chain.index.select("height", *LOCATION, checksum)
+        return replace(chain, records=self.records.select("*", checksum), index=index)
+
     def side_branches(self) -> DataFrame:
         """The blocks off the main chain and where they forked from it."""
         return main_chain.side_branches(self.headers(), self.main_chain.index)

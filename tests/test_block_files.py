@@ -4,13 +4,17 @@ from itertools import cycle
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainloom.functions.hashes import NULL_HASH
 from chainloom.functions.scripts import script_addresses, script_kind
+from chainloom.operators.forest import find_roots
+from chainloom.operators.skew import BROADCAST_BYTES_SETTING
 from chainloom.plans import raw_files
 from chainloom.sources.block_files import DecodedFiles, decode, read_records
+from chainloom.store.scratch import stage
 from tests.builders import digest, frame, write_dataset
-from tests.comparing import final_plan, rows_of
+from tests.comparing import executed_nodes, final_plan, rows_of
 from tests.raw_blocks import NULL_OUTPOINT, RawBlock, RawTx, as_file, branch, record
 
 # The public genesis block, its hash, its coinbase's txid, and the key that it pays.
@@ -252,3 +256,32 @@ def test_decoding_shuffles_nothing_and_headers_need_no_transactions(spark, small
     whole, headers = (decode(read_records(spark, source, only)) for only in (False, True))
     assert "Exchange" not in final_plan(whole)
     assert rows_of(headers) == rows_of(whole.drop("txs"))
+
+
+def test_the_passes_along_a_chain_share_one_broadcast_limit(spark, settings, monkeypatch):
+    settings({BROADCAST_BYTES_SETTING: "20000"})
+    broadcast, sent = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    chain = [(height + 1, height) for height in range(300)]
+    found = find_roots(stage(frame(spark, chain, "node int, parent int")))
+    assert rows_of(found) == [(node, parent, 0, node) for node, parent in chain]
+    assert sent == [300]
+
+
+def test_loading_the_main_chain_broadcasts_no_hashes(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    load_chain, sent = raw_files.load_chain, []
+
+    def recording(ledger, chain):
+        for exchange in executed_nodes(chain.blocks(), "BroadcastExchange"):
+            sent.extend(field.dataType().typeName() for field in exchange.schema().fields())
+        load_chain(ledger, chain)
+
+    monkeypatch.setattr(raw_files, "load_chain", recording)
+    main = branch(NULL_HASH, 3, "main")
+    files = [(0, as_file(*main)), (1, as_file(*branch(NULL_HASH, 1, "stale"), main[1]))]
+    source = f"{write_dataset(tmp_path, block_files=files)}/block_files.parquet"
+    ledger = raw_files.load_block_files(spark, source, str(tmp_path / "ledger"))
+    stored = ledger.read("blocks").orderBy("id").collect()
+    assert [(row.id, row.hash) for row in stored] == [(n, one.hash) for n, one in enumerate(main)]
+    assert sent and "binary" not in sent

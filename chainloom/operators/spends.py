@@ -113,12 +113,12 @@ def touched_matches(outputs: Increment, inputs: Increment) -> DataFrame:
     )
 
 
-def still_waiting(inputs: DataFrame, matches: DataFrame) -> DataFrame:
-    """The inputs that have none of the ``as_named`` matches but may get one later.
+def still_waiting(joined: DataFrame) -> DataFrame:
+    """Of inputs left-joined to their matches, those that have none but may get one later.
 
     No block can bring an output at a negative position, so null inputs do not wait.
     """
-    return inputs.where("in_index >= 0").join(matches, NAMED_OUTPOINT, "left_anti")
+    return joined.where("address is null and in_index >= 0").drop("address", "value")
 
 
 def spend_counts(inputs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chainloom import schemas
 from chainloom.ledger import LOADED_TABLES, Ledger, rules_of
 from chainloom.operators import accounts, flatten, spends
-from chainloom.operators.skew import BROADCAST_ROWS, broadcast_if_small, join_side
+from chainloom.operators.skew import BROADCAST_ROWS, attach, broadcast_if_small, join_side
 from chainloom.operators.spends import NAMED_OUTPOINT, Increment
 from chainloom.rules import Rules
 from chainloom.session import changed_settings
@@ -118,18 +118,23 @@ def resolve_inputs(transaction: Transaction, outputs: Increment, inputs: Increme
     """
     columns = transaction.tables["pending"].schema.names
     open_inputs = transaction.read("pending").union(inputs.new.select(*columns))
+    matches = spends.as_named(spends.touched_matches(outputs, inputs))
     with Scratch(transaction.spark) as scratch:
-        matches = scratch.stage(
-            spends.as_named(spends.touched_matches(outputs, inputs)),
-            revised=F.expr("count_if(revised)"),
-        )
-        if revised := matches.measures["revised"]:
-            _revise_spent(transaction, broadcast_if_small(matches.frame.where("revised"), revised))
+        # The matches are needed twice only if there are earlier spends that they may revise.
+        if transaction.tables["spent"].loads:
+            staged = scratch.stage(matches, revised=F.expr("count_if(revised)"))
+            matches = staged.frame
+            if revised := staged.measures["revised"]:
+                _revise_spent(transaction, broadcast_if_small(matches.where("revised"), revised))
+        joined = attach(open_inputs, matches.drop("revised"), *NAMED_OUTPOINT, how="left")
         transaction.truncate("pending")
-        transaction.append(
-            spent=open_inputs.join(matches.frame, NAMED_OUTPOINT),
-            pending=spends.still_waiting(open_inputs, matches.frame),
-        )
+        record_spends(transaction, joined, scratch)
+
+
+def record_spends(transaction: Transaction, joined: DataFrame, scratch: Scratch) -> None:
+    """Run a left join of inputs to their matches once, and add it to ``spent`` and ``pending``."""
+    rows = scratch.stage(joined).frame
+    transaction.append(spent=rows.where("address is not null"), pending=spends.still_waiting(rows))
 
 
 def _revise_spent(transaction: Transaction, revised: DataFrame) -> None:

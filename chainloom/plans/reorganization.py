@@ -5,6 +5,7 @@ mind about one.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from chainloom import schemas
 from chainloom.ledger import Ledger, control_totals, rules_of
 from chainloom.operators import spends
-from chainloom.operators.skew import join_side
+from chainloom.operators.skew import attach, join_side
 from chainloom.plans import ingest
 from chainloom.plans.workspace import imported_ledger
 from chainloom.rules import Rules
@@ -72,10 +73,8 @@ def _remove_heights(transaction: Transaction, heights: DataFrame, scratch: Scrat
         transaction.append(spent=spends.pairs(outputs, inputs).withColumns(old))
     else:
         transaction.delete(**doomed, spent=named, pending=named)
-        transaction.append(
-            spent=spends.by_spender(outputs, inputs),
-            pending=spends.still_waiting(inputs, spends.as_named(spends.complete(outputs))),
-        )
+        joined = spends.by_spender(outputs, inputs, partial(attach, how="left"))
+        ingest.record_spends(transaction, joined, scratch)
     if "totals" in transaction.tables:
         ingest.update_totals(transaction, before)
 

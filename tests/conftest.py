@@ -1,9 +1,9 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from chainloom.session import build_session, changed_settings
 from tests import builders, tangled
@@ -34,6 +34,25 @@ def settings(spark) -> Iterator:
         yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
+@pytest.fixture
+def passes_over(spark, monkeypatch) -> Callable[[str], int]:
+    """Count the test's writes and collects whose plans read a file with some text in its path."""
+    frame_type, files_read = type(spark.range(0)), []
+    write, collect = DataFrameWriter.parquet, frame_type.collect
+
+    def recording_write(writer, *args, **options):
+        files_read.append(writer._df.inputFiles())
+        return write(writer, *args, **options)
+
+    def recording_collect(frame):
+        files_read.append(frame.inputFiles())
+        return collect(frame)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    monkeypatch.setattr(frame_type, "collect", recording_collect)
+    return lambda text: sum(any(text in file for file in files) for files in files_read)
+
+
 def sample_tables(scale: str) -> str:
     if not (folder := os.environ.get("TEST_DATA_DIR")):
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)

@@ -21,7 +21,7 @@ from chainloom.sources.chain import Chain
 from chainloom.sources.dataset import Dataset
 from chainloom.sources.feed import last_deliveries
 from chainloom.store.scratch import Scratch
-from chainloom.store.tables import Table, Transaction
+from chainloom.store.tables import PLACE, Table, Transaction
 
 REPLACED_BLOCKS = Table(schemas.columns(height="long", old_hash="binary", new_hash="binary"))
 
@@ -40,7 +40,7 @@ def replace_blocks(ledger: Ledger, chain: Chain) -> int:
             _remove_heights(transaction, heights, scratch)
             index = chain.index.join(heights, "height", "left_semi")
             successors = replace(chain, index=index, length=swaps.rows)
-            ingest.append_blocks(transaction, successors.blocks())
+            ingest.append_blocks(transaction, scratch.stage(successors.blocks()).frame)
             transaction.create(replaced_blocks=REPLACED_BLOCKS)
             transaction.append(replaced_blocks=swaps.frame)
     return swaps.rows
@@ -50,7 +50,8 @@ def _remove_heights(transaction: Transaction, heights: DataFrame, scratch: Scrat
     """Delete blocks, and all that stems from the transactions that no other block holds."""
     before = transaction.mark()
     block_ids = heights.toDF("block_id")
-    suspects = join_side(scratch.stage(before.read("trxs", among=block_ids).select("hash")))
+    members = scratch.stage(before.locate("trxs", block_ids).select("hash", *PLACE))
+    suspects = join_side(members.select("hash"))
     fates = (
         before.read("trxs", among=suspects)
         .join(block_ids.withColumn("removed", F.lit(True)), "block_id", "left")
@@ -61,18 +62,24 @@ def _remove_heights(transaction: Transaction, heights: DataFrame, scratch: Scrat
     doomed = {"blocks": heights.toDF("id"), "trxs": block_ids, "outputs": lost, "inputs": lost}
 
     # Spends are derived again for the outpoints that lose an output row or an input.
-    made = before.read("outputs", among=lost).select(*spends.OUTPOINT)
-    used = spends.named_outpoints(before.read("inputs", among=lost))
-    disturbed = join_side(scratch.stage(made.union(used)))
+    made = before.locate("outputs", lost).selectExpr(*spends.OUTPOINT, *PLACE, "true as made")
+    used = spends.named_outpoints(before.locate("inputs", lost), *PLACE, "false as made")
+    losses = scratch.stage(made.union(used))
+    located = {
+        "trxs": members.frame,
+        "outputs": losses.frame.where("made"),
+        "inputs": losses.frame.where("not made"),
+    }
+    disturbed = join_side(losses.select(*spends.OUTPOINT))
     named = spends.as_named(disturbed)
     outputs = before.read("outputs", among=disturbed).join(lost, "tx_hash", "left_anti")
     inputs = before.read("inputs", among=named).join(lost, "tx_hash", "left_anti")
     if rules_of(transaction) is Rules.BULK:
-        transaction.delete(**doomed, spent=disturbed)
+        transaction.delete(located, **doomed, spent=disturbed)
         old = {"output_is_new": F.lit(False), "input_is_new": F.lit(False)}
         transaction.append(spent=spends.pairs(outputs, inputs).withColumns(old))
     else:
-        transaction.delete(**doomed, spent=named, pending=named)
+        transaction.delete(located, **doomed, spent=named, pending=named)
         joined = spends.by_spender(outputs, inputs, partial(attach, how="left"))
         ingest.record_spends(transaction, joined, scratch)
     if "totals" in transaction.tables:

@@ -29,6 +29,8 @@ from chainloom.store.pruning import narrowed
 T = TypeVar("T")
 
 FILE_BYTES = 128 * 2**20
+# The columns by which ``locate`` says where a row lies.
+PLACE = ["load", "file"]
 
 # A row's file, named from its load's folder on. Spark applies a filter on it when it lists files.
 _FILE = "substring_index(_metadata.file_path, '/load=', -1)"
@@ -134,6 +136,12 @@ def _without_skipped(rows: DataFrame, loads: Sequence[Load]) -> DataFrame:
     return rows.where(_not_skipped(loads)) if any(load.skipped for load in loads) else rows
 
 
+def _agreeing(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
+    for column in set(table.indexed).intersection(keys.columns):
+        rows = narrowed(rows, column, keys)
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def _latest_per_key(rows: DataFrame, table: Table) -> DataFrame:
     values = [name for name in table.file_schema.names if name not in table.key]
     latest = F.max_by(F.struct(*values), "load").alias("latest")
@@ -155,15 +163,17 @@ class Snapshot:
         rows = self.scan(name)
         table = self.tables[name]
         if among is not None:
-            for column in set(table.indexed).intersection(among.columns):
-                rows = narrowed(rows, column, among)
-            rows = rows.join(among, among.columns, "left_semi")
+            rows = _agreeing(rows, table, among)
         if table.key:
             if len(table.loads) > 1:
                 rows = _latest_per_key(rows, table)
             rows = rows.where("not deleted")
         return rows.select(*table.schema.names)
 
+    def locate(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table without a key that agree with a row of ``keys``, with their place."""
+        return _agreeing(self._placed_rows(name), self.tables[name], keys)
+
     def scan(self, name: str, loads: Sequence[Load] | None = None) -> DataFrame:
         """The rows of all or some loads as they lie in the files, with their folder columns."""
         if name not in self.tables:
@@ -227,6 +237,14 @@ class Snapshot:
             scans.append(_without_skipped(rows, own))
         return scans
 
+    def _placed_rows(self, name: str) -> DataFrame:
+        table = self.tables[name]
+        if not table.loads:
+            return self._no_rows(table).withColumn("file", F.lit(""))
+        scans = self._file_scans(name, table.loads)
+        placed = [scan.withColumn("file", F.expr(_FILE)) for scan in scans]
+        return reduce(DataFrame.unionByName, placed)
+
     def _no_rows(self, table: Table) -> DataFrame:
         fields = schemas.columns(table.file_schema, load="string")
         nulls = [f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in fields]
@@ -285,12 +303,16 @@ class Transaction(Snapshot):
             self.tables[name] = Table(rows.schema.toNullable())
         self.append(**results)
 
-    def delete(self, **keys: DataFrame) -> None:
+    def delete(self, located: dict[str, DataFrame] | None = None, /, **keys: DataFrame) -> None:
         """Delete the rows that agree with a row of ``keys``, from tables without a key.
 
-        Only the files that hold such rows are written again.
+        Only the files that hold such rows are written again. A table is not searched for them if
+        ``located`` has what ``locate`` found for its keys since its last change.
         """
-        releases = {name: partial(self._release_files, name, keys[name]) for name in keys}
+        releases = {
+            name: partial(self._release_files, name, keys[name], (located or {}).get(name))
+            for name in keys
+        }
         survivors = {
             name: rows.join(keys[name], keys[name].columns, "left_anti")
             for name, rows in side_by_side(self.spark, releases).items()
@@ -371,19 +393,24 @@ class Transaction(Snapshot):
             raise ConstraintError(f"{counts['invalid']} rows for {name} do not satisfy {valid}")
         return Load(load, counts["rows"])
 
-    def _release_files(self, name: str, keys: DataFrame) -> DataFrame | None:
+    def _release_files(
+        self, name: str, keys: DataFrame, located: DataFrame | None
+    ) -> DataFrame | None:
         """Stop listing the files that hold any of the keys, and give all rows of those files."""
         loads = self.tables[name].loads
         if not loads:
             return None
-        scans = [scan.withColumn("file", F.expr(_FILE)) for scan in self._file_scans(name, loads)]
-        rows = reduce(DataFrame.unionByName, scans)
-        holding = rows.join(keys, keys.columns, "left_semi").groupBy("load")
+        holding = (self.locate(name, keys) if located is None else located).groupBy("load")
         files = dict(holding.agg(F.sort_array(F.collect_set("file"))).collect())
         if not files:
             return None
+        rows = self._placed_rows(name)
         released = rows.where(F.col("file").isin([file for own in files.values() for file in own]))
-        counts = dict(released.groupBy("load").count().collect())
+        counts = {}
+        # An adopted load has no row count to correct.
+        if counted := [load.name for load in loads if load.rows and load.name in files]:
+            own_rows = released.where(F.col("load").isin(counted))
+            counts = dict(own_rows.groupBy("load").count().collect())
         reduced = [
             dataclasses.replace(
                 load,

follow_catch_up: search the stored outputs once per backlog

Symptom: Catching up read all stored outputs again in every cycle.
Evidence: On the large input four cycles read the same 666,046 outputs, 63% of all rows read, as they name too many hashes to skip row groups; the incomplete blocks were also worked out twice.
Fix: Growing cycles share one search for the outputs that the backlog names, and search everything only for later blocks or after outputs were rewritten; the incomplete blocks are staged once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 870 -> 891 s, shuffle 0.81 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.57 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 2182 -> 1928 s, shuffle 16.87 -> 11.35 GB, spill 0.00 -> 0.00 GB, read 27.97 -> 17.11 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 201 -> 206 MB; with hot keys, at 1 GB of input CPU 841 -> 833 s, shuffle 0.81 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.57 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -1,19 +1,21 @@
 """Keep a ledger current from a node's landed replies, a few blocks at a time."""
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.ledger import Ledger
+from chainloom.ledger import Ledger, rules_of
 from chainloom.operators import assembly, flatten, gaps
 from chainloom.operators.display import display
 from chainloom.operators.frames import stacked
 from chainloom.operators.skew import attach, join_side
 from chainloom.operators.spends import NAMED_OUTPOINT
 from chainloom.plans import inbox, ingest
+from chainloom.plans.backlog import BacklogOutputs
 from chainloom.plans.compaction import merge_small_loads
 from chainloom.plans.workspace import imported_ledger, new_store
 from chainloom.rules import Rules
@@ -49,6 +51,7 @@ class Follower:
         self.ledger = ledger
         self._block_replies = block_replies
         self._tx_replies = tx_replies
+        self._backlog = BacklogOutputs()
 
     def run(
         self,
@@ -63,21 +66,24 @@ class Follower:
 
         Every cycle searches the stored tables, so a long backlog in cycles of one size costs its
         length times theirs. With ``growing``, each full cycle is followed by one twice as large,
-        until the follower has caught up and returns to ``blocks_per_cycle``.
+        until the follower has caught up and returns to ``blocks_per_cycle``. Such cycles name too
+        many hashes to skip row groups, so under the follow rules they share one search of outputs.
         """
         reported, size = None, blocks_per_cycle
-        while True:
-            cycle = self.cycle(size)
-            if cycle.appended < size:
-                size = blocks_per_cycle
-                if reported != (cycle.tip, cycle.missing):
-                    reported = (cycle.tip, cycle.missing)
-                    self._report_missing(cycle.tip)
-                if until_caught_up:
-                    return cycle
-            elif growing and 2 * size <= BLOCKS_PER_GROWN_CYCLE:
-                size *= 2
-            sleep(pause_seconds)
+        with self._backlog if growing else nullcontext():
+            while True:
+                cycle = self.cycle(size)
+                if cycle.appended < size:
+                    size = blocks_per_cycle
+                    self._backlog.discard()
+                    if reported != (cycle.tip, cycle.missing):
+                        reported = (cycle.tip, cycle.missing)
+                        self._report_missing(cycle.tip)
+                    if until_caught_up:
+                        return cycle
+                elif growing and 2 * size <= BLOCKS_PER_GROWN_CYCLE:
+                    size *= 2
+                sleep(pause_seconds)
 
     def cycle(self, blocks: int = BLOCKS_PER_CYCLE) -> Cycle:
         """Append the lowest missing heights whose replies are complete, in one commit.
@@ -88,7 +94,7 @@ class Follower:
         with self.ledger.transaction() as transaction:
             inbox.take_landed_files(transaction, self._block_replies, self._tx_replies)
             tip = inbox.source_tip(transaction)
-            appended = _append_lowest(transaction, blocks)
+            appended = _append_lowest(transaction, blocks, self._backlog)
             missing = gaps.read_status(transaction.read("blocks"), tip).missing_count
             transaction.properties["backlog"] = missing
         log.info("tip %s: appended %d blocks, %d heights missing", tip, appended, missing)
@@ -102,16 +108,21 @@ class Follower:
         self.ledger.publish("missing_ranges", ranges)
 
 
-def _append_lowest(transaction: Transaction, count: int) -> int:
+def _append_lowest(transaction: Transaction, count: int, backlog: BacklogOutputs) -> int:
     """Choose by the heights alone, and read only the chosen blocks, however long the backlog is."""
-    heights = transaction.read("ready_blocks").select("height")
+    heights = transaction.scan("ready_blocks").select("height", "load")
     # A broadcast would take all stored heights through the driver in every cycle.
     waiting = gaps.absent(heights, transaction.read("blocks").hint("merge"))
     with Scratch(transaction.spark) as scratch:
-        lowest = scratch.stage(waiting.orderBy("height").limit(count))
+        lowest = scratch.stage(waiting.orderBy("height").limit(count), newest=F.max("load"))
         if lowest.rows:
-            blocks = scratch.stage(transaction.read("ready_blocks", among=join_side(lowest)))
-            ingest.append_blocks(transaction, blocks.frame)
+            chosen = join_side(lowest.select("height"))
+            blocks = scratch.stage(transaction.read("ready_blocks", among=chosen))
+            more_may_wait = lowest.rows == count < transaction.row_count("ready_blocks")
+            if more_may_wait and rules_of(transaction) is Rules.FOLLOW:
+                backlog.search_once(transaction.mark())
+            candidates = backlog.candidates(transaction, lowest.measures["newest"])
+            ingest.append_blocks(transaction, blocks.frame, candidates)
         else:
             transaction.truncate("ready_blocks")
     return lowest.rows

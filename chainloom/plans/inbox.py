@@ -81,19 +81,21 @@ def take_landed_files(transaction: Transaction, block_folder: str, tx_folder: st
     )
     fresh = transaction.scan("summaries", transaction.loads_since(before, "summaries"))
     wanted = gaps.absent(stacked(before.read("open_summaries"), fresh), before.read("blocks"))
-    sorted_out = _sorted_out(transaction, wanted)
-    for name in ("open_summaries", "tx_replies"):
-        transaction.truncate(name)
-    transaction.append(taken_files=spark.createDataFrame(landed), **sorted_out)
+    with Scratch(spark) as scratch:
+        sorted_out = _sorted_out(transaction, wanted, scratch)
+        for name in ("open_summaries", "tx_replies"):
+            transaction.truncate(name)
+        transaction.append(taken_files=spark.createDataFrame(landed), **sorted_out)
 
 
-def _sorted_out(snapshot: Snapshot, wanted: DataFrame) -> dict[str, DataFrame]:
+def _sorted_out(snapshot: Snapshot, wanted: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
     """The wanted blocks that are complete, those that are not, and the replies still needed.
 
     A reply is retired once its block has been announced and is no longer open.
     """
     answers = snapshot.read("tx_replies")
-    still_open = wanted.join(assembly.missing_transactions(wanted, answers), "height", "left_semi")
+    missing = assembly.missing_transactions(wanted, answers)
+    still_open = scratch.stage(wanted.join(missing, "height", "left_semi")).frame
     closed = snapshot.read("summaries").join(still_open, "hash", "left_anti")
     retired = closed.selectExpr("hash as block_hash")
     return {

@@ -1,6 +1,7 @@
 """The steps that every loader takes inside a transaction, whether batch or streaming."""
 
 from contextlib import AbstractContextManager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,19 +76,28 @@ def unseen_rejects(snapshot: Snapshot, rejects: DataFrame) -> DataFrame:
     return rejects.join(snapshot.read("quarantine"), "arrival_id", "left_anti")
 
 
-def append_blocks(transaction: Transaction, nested: DataFrame) -> None:
-    """Add nested blocks to all five tables, under the ledger's rules."""
+def append_blocks(
+    transaction: Transaction, nested: DataFrame, candidates: DataFrame | None = None
+) -> None:
+    """Add nested blocks to all five tables, under the ledger's rules; see also ``settle``."""
     before = transaction.mark()
     transaction.append(**flatten.tables(nested, rules_of(transaction)))
-    settle(transaction, before)
+    settle(transaction, before, candidates)
 
 
-def settle(transaction: Transaction, before: Snapshot | None) -> None:
-    """Bring the derived tables up to date with the outputs and inputs added since ``before``."""
+def settle(
+    transaction: Transaction, before: Snapshot | None, candidates: DataFrame | None = None
+) -> None:
+    """Bring the derived tables up to date with the outputs and inputs added since ``before``.
+
+    Under the follow rules, ``candidates`` are searched in place of the older outputs. They must
+    include every complete older row with a hash that a new input names or a new output has.
+    """
     outputs = increment(transaction, before, "outputs")
     inputs = increment(transaction, before, "inputs")
     if rules_of(transaction) is Rules.FOLLOW:
-        resolve_inputs(transaction, outputs, inputs)
+        searched = outputs if candidates is None else replace(outputs, old=candidates)
+        resolve_inputs(transaction, searched, inputs)
     else:
         with joining_by_bucket(transaction, outputs, inputs):
             transaction.append(spent=spends.new_pairs(outputs, inputs))
